@@ -22,10 +22,13 @@ class Feed:
     def staged_table(self) -> str:
         return f"staged_{self.name}"
 
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"{name} {kind}" for name, kind in self.fields.items())
+
     @property
     def staged_schema(self) -> str:
-        fields = ", ".join(f"{name} {kind}" for name, kind in self.fields.items())
-        return f"seq bigint, polled_at timestamp, {fields}"
+        return f"seq bigint, polled_at timestamp, {self.schema}"
 
 
 # Field names, in order, as the provider sends them, with the types they are staged as.

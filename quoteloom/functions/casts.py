@@ -31,6 +31,7 @@ def to_timestamp(epoch_millis: Column) -> Column:
 
 
 _CASTS = {"int": to_int, "double": to_double, "boolean": to_boolean, "timestamp": to_timestamp}
+CONVERTED_KINDS = tuple(_CASTS)
 
 
 def typed(text: Column, kind: str) -> Column:

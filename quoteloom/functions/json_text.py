@@ -21,12 +21,13 @@ def parse_object(text: Column, kind: str) -> Column:
     return F.get(F.get(whole, 0)["items"], 0)
 
 
-def number_as_sent(text: Column, member: str, parsed: Column) -> Column:
+def number_as_sent(text: Column, member: Column, parsed: Column) -> Column:
     """The original spelling of a member that ``parse_object`` read as ``parsed``.
 
     The parser respells bare fractions (``1e3`` as ``1000.0``, ``12345678.5`` with an exponent),
     which would make them read differently from quoted ones as integers.
     """
-    bare = F.regexp_extract(text, rf'"{member}"\s*:\s*(-?\d[\d.eE+-]*)', 1)
+    pattern = F.concat(F.lit('"'), member, F.lit(r'"\s*:\s*(-?\d[\d.eE+-]*)'))
+    bare = F.call_function("regexp_extract", text, pattern)
     respelled = parsed.contains(".") & (bare.try_cast("double") == parsed.try_cast("double"))
     return F.when(respelled, bare).otherwise(parsed)

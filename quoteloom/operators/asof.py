@@ -1,63 +1,91 @@
-"""Point-in-time joins: each row meets the version of an id that was known when it was polled."""
+"""Point-in-time joins: each row meets the version of an id that was known when it was polled.
+
+A history has ``id``, ``polled_at``, ``seq`` and the columns to hand on. It is turned into periods
+of validity within slots of time, and the rows meet those in an ordinary join on id and slot, which
+Spark can broadcast or split. The rows are never sorted by id, and each is compared only with the
+versions of one slot.
+"""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.feeds import POLL_ORDER
-from quoteloom.functions.times import DAY, HOUR, period_index, period_start
-from quoteloom.operators.latest import latest
+from quoteloom.functions.times import DAY, HOUR, period_index, period_start, shifted
+from quoteloom.operators.lineage import checkpoint
 from quoteloom.operators.ordered import following, look_along, previous
 
 
-def _validity(rows: DataFrame, key: str, history: DataFrame) -> DataFrame:
-    """The period in which each version was current, cut at the hours in which ``rows`` ask."""
-    payload = [name for name in history.columns if name not in ("id", *POLL_ORDER)]
-    versions = latest(history.where(F.col("id").isNotNull()), ["id", "polled_at"], ["seq"]).select(
-        F.col("id").alias("_id"),
-        F.col("polled_at").alias("_from"),
-        F.lit(False).alias("_cut"),
-        F.struct(*payload).alias("_version"),
+def _versions(history: DataFrame, name: str) -> DataFrame:
+    """``_id``, ``_from`` and, as the struct ``name``, what the poll at that time last said."""
+    payload = F.struct(*(column for column in history.columns if column not in ("id", *POLL_ORDER)))
+    return (
+        history.where(F.col("id").isNotNull())
+        .groupBy(F.col("id").alias("_id"), F.col("polled_at").alias("_from"))
+        .agg(F.max_by(payload, "seq").alias(name))
     )
-    asked = rows.where(F.col(key).isNotNull()).select(
-        F.col(key).alias("_id"), period_start("polled_at", HOUR).alias("_from")
+
+
+def _is_current(key: str, slot_seconds: int) -> Column:
+    polled_at = F.col("polled_at")
+    return (
+        (F.col(key) == F.col("_id"))
+        & (period_index(polled_at, slot_seconds) == F.col("_slot"))
+        & (polled_at >= F.col("_from"))
+        & (F.col("_until").isNull() | (polled_at < F.col("_until")))
     )
-    cuts = asked.distinct().withColumn("_cut", F.lit(True))
-    timeline = look_along(
-        versions.unionByName(cuts, allowMissingColumns=True),
-        keys=["_id"],
+
+
+def _validity(rows: DataFrame, histories: Mapping[str, DataFrame]) -> DataFrame:
+    """The periods of all histories, told apart by ``_key``, cut at the hours in which rows ask."""
+    uses = [F.struct(F.lit(key).alias("_key"), F.col(key).alias("_id")) for key in histories]
+    asked = rows.select(F.inline(F.array(*uses)), period_start("polled_at", HOUR).alias("_from"))
+    timeline = asked.where(F.col("_id").isNotNull()).distinct().withColumn("_cut", F.lit(True))
+    for key, history in histories.items():
+        versions = _versions(history, key).withColumns({"_key": F.lit(key), "_cut": F.lit(False)})
+        timeline = timeline.unionByName(versions, allowMissingColumns=True)
+
+    own = F.when(~F.col("_cut"), F.struct(*histories))
+    periods = look_along(
+        timeline,
+        keys=["_key", "_id"],
         order=["_from", "_cut"],
         block=period_index("_from", DAY),
-        _inherited=previous(F.col("_version")),
+        _inherited=previous(own),
         _until=following(F.col("_from")),
-    )
-    periods = timeline.select(
-        "_id", "_from", "_until", F.coalesce("_version", "_inherited").alias("_version")
-    )
+    ).select("_key", "_id", "_from", "_until", F.coalesce(own, "_inherited").alias("_version"))
     return periods.where(F.col("_version").isNotNull())
 
 
 def join_as_polled(
     rows: DataFrame, histories: Mapping[str, DataFrame], how: str = "inner"
 ) -> DataFrame:
-    """Give each row the columns of the last version polled at or before its own ``polled_at``.
+    """Give each row the last versions polled at or before its own ``polled_at``, however old.
+
+    ``histories`` maps an id column of ``rows`` to the history of those ids. With ``how="left"`` a
+    row without a version stays.
+    """
+    periods = checkpoint(_validity(rows, histories)).join_side
+    periods = periods.withColumn("_slot", period_index("_from", HOUR))
+    for key in histories:
+        matched = rows.join(periods.where(F.col("_key") == key), _is_current(key, HOUR), how)
+        rows = matched.select(*rows.columns, f"_version.{key}.*")
+    return rows
+
 
-    ``histories`` maps an id column of ``rows`` to the versions of those ids: ``id``, ``polled_at``,
-    ``seq`` and the columns to add. With ``how="left"`` a row without a version stays.
+def join_fresh(rows: DataFrame, key: str, history: DataFrame, max_age: int) -> DataFrame:
+    """Give each row the last version polled up to ``max_age`` seconds before it, or nulls.
 
-    The rows are never sorted by id. They meet the versions in an ordinary join on id and hour,
-    which Spark can broadcast or split, and each is compared with one hour of versions at most.
+    With slots of that length, a version can serve only its own slot and the next.
     """
-    polled_at = F.col("polled_at")
-    current = (
-        (period_index(polled_at, HOUR) == period_index("_from", HOUR))
-        & (polled_at >= F.col("_from"))
-        & (F.col("_until").isNull() | (polled_at < F.col("_until")))
+    own_slot = period_index("_from", max_age)
+    in_slot = Window.partitionBy("_id", "_slot").orderBy("_from")
+    periods = (
+        _versions(history, "_version")
+        .withColumn("_slot", F.explode(F.array(own_slot, own_slot + 1)))
+        .withColumn("_until", F.lead("_from").over(in_slot))
     )
-    joined = rows
-    for key, history in histories.items():
-        periods = _validity(rows, key, history)
-        matched = joined.join(periods, (F.col(key) == F.col("_id")) & current, how)
-        joined = matched.select(*joined.columns, "_version.*")
-    return joined
+    is_fresh = F.col("polled_at") <= shifted("_from", max_age)
+    matched = rows.join(periods, _is_current(key, max_age) & is_fresh, "left")
+    return matched.select(*rows.columns, "_version.*")

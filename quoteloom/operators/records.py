@@ -34,15 +34,16 @@ def parse_feed(messages: DataFrame, feed: Feed) -> DataFrame:
     return parse(decode(messages.where(F.col("topic") == feed.name)), text_struct(feed.columns))
 
 
-def field_text(feed: Feed, name: str) -> Column:
+def field_text(name: Column | str, kind: str) -> Column:
     """One field of a parsed message, as the text that typing reads."""
     text = F.col("record")[name]
-    return number_as_sent(F.col("message"), name, text) if feed.fields[name] == "int" else text
+    return number_as_sent(F.col("message"), F.lit(name), text) if kind == "int" else text
 
 
 def flatten(parsed: DataFrame, feed: Feed) -> DataFrame:
     """``seq``, ``polled_at`` and one text column for each field of the feed."""
-    return parsed.select("seq", "polled_at", *(field_text(feed, n).alias(n) for n in feed.fields))
+    texts = (field_text(name, kind).alias(name) for name, kind in feed.fields.items())
+    return parsed.select("seq", "polled_at", *texts)
 
 
 def cast_fields(texts: DataFrame, feed: Feed) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.times import utc_day
-from quoteloom.operators.lineage import working_table
+from quoteloom.operators.lineage import checkpoint
 from quoteloom.operators.stack import stack, union_all
 from quoteloom.plans.star import FACT_MARKETS
 from quoteloom.plans.wide import join_versions, project, renamed, with_text_times
@@ -63,8 +63,8 @@ def merge_days(staging: Staging, path: str, through: date | None = None) -> Appe
     Each day is one atomic write, so a run that stopped can simply be repeated. Merge only days
     whose polls are all staged: a day that is stored is not looked at again.
     """
-    versions = project(with_text_times(staging), "polled_at").transform(_first_seen)
-    versions = versions._replace(markets=working_table(versions.markets, "market-versions"))
+    *dimensions, quotes = project(with_text_times(staging), "polled_at").transform(_first_seen)
+    versions = Staging(*(checkpoint(rows).join_side for rows in dimensions), checkpoint(quotes).frame)
     spark = staging.markets.sparkSession
     no_rows = join_versions(versions.transform(lambda rows: rows.drop("first_seen")))
     fact = AppendedTable(spark, path, _as_fact(no_rows, None).schema)

@@ -30,7 +30,7 @@ def row_cap(spark: SparkSession, data: str, limit: int = wide.EXTRACT_LIMIT) ->
 def load_wide(spark: SparkSession, data: str, table: str = star.WIDE) -> DataFrame:
     """Export the wide table as Parquet and append the files to a warehouse table."""
     warehouse = Warehouse.scratch(spark)
-    star.load(read_staging(spark, data), warehouse, table, scratch_folder(spark, "export"))
+    star.load(read_staging(spark, data), warehouse, table)
     return warehouse.table(table)
 
 
@@ -112,9 +112,8 @@ def backfill_markets_year(
 
     The backfill is run ``runs`` times, as after a retry; the later runs change nothing.
     """
-    quotes = read_staged(spark, data, MARKETS).select(*MARKETS.columns)
-    target = upkeep.table_by_day(spark, scratch_folder(spark, "markets"), quotes.schema)
-    target.replace(quotes)
+    target = upkeep.quotes_by_day(spark, scratch_folder(spark, "markets"))
+    target.replace(read_staged(spark, data, MARKETS).select(*MARKETS.columns))
     for _ in range(runs):
         upkeep.backfill(target, FileTopics(spark, data).read(), year)
     return upkeep.daily_contents(target.read())

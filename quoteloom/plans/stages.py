@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.feeds import EXCHANGES
 from quoteloom.plans import star, wide
-from quoteloom.session import scratch_folder
 from quoteloom.sources.tables import read_staged, read_staging
 from quoteloom.sources.warehouse import Warehouse
 
@@ -50,13 +49,9 @@ def wide_rows(spark: SparkSession, data: str) -> DataFrame:
 
 def exported_wide_rows(spark: SparkSession, data: str) -> DataFrame:
     """Export the wide rows as Parquet and show what the files hold."""
-    path = scratch_folder(spark, "export")
-    star.export(read_staging(spark, data), path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(star.export(read_staging(spark, data), Warehouse.scratch(spark)))
 
 
-def stored_wide_rows(spark: SparkSession, data: str) -> DataFrame:
-    """Load the wide table directly and read it by name, as the marts do."""
-    warehouse = Warehouse.scratch(spark)
-    star.load(read_staging(spark, data), warehouse)
-    return warehouse.table(star.WIDE)
+def previewed_wide_rows(spark: SparkSession, data: str) -> DataFrame:
+    """Show the five rows that an extract prints."""
+    return wide.preview(wide.wide_table(read_staging(spark, data)))

@@ -90,28 +90,20 @@ FACT_MARKETS = Mart(
 MARTS = (DIM_ASSETS, DIM_RATES, DIM_EXCHANGES, FACT_MARKETS)
 
 
-def export(staging: Staging, path: str, limit: int | None = None) -> None:
-    """Write the wide rows, with times as text, as Parquet to a folder that must not exist yet."""
-    wide_table(with_text_times(staging), limit).write.parquet(path)
+def export(
+    staging: Staging, warehouse: Warehouse, table: str = WIDE, limit: int | None = None
+) -> str:
+    """Write the wide rows, with times as text, as Parquet files and return their folder."""
+    return warehouse.export(table, wide_table(with_text_times(staging), limit))
 
 
 def load(
-    staging: Staging,
-    warehouse: Warehouse,
-    table: str = WIDE,
-    export_to: str | None = None,
-    limit: int | None = None,
+    staging: Staging, warehouse: Warehouse, table: str = WIDE, limit: int | None = None
 ) -> None:
-    """Append the wide rows, with times as text, to a warehouse table. A failed load raises.
-
-    With ``export_to`` they are first left in that folder and loaded from its files.
-    """
+    """Export the wide rows and append the files to a warehouse table, creating it and its
+    namespace if they are missing. A failed load raises and adds nothing."""
     log.info("loading %s.%s", warehouse.namespace, table)
-    if export_to is None:
-        warehouse.append(table, wide_table(with_text_times(staging), limit))
-    else:
-        export(staging, export_to, limit)
-        warehouse.append_files(table, export_to)
+    warehouse.append_files(table, export(staging, warehouse, table, limit))
 
 
 def rebuild(warehouse: Warehouse, mart: Mart, source: str = WIDE) -> None:

@@ -10,7 +10,9 @@ from quoteloom.operators.records import typed_rows
 from quoteloom.sources.versioned import VersionedTable
 
 
-def table_by_day(spark: SparkSession, path: str, schema: StructType | str) -> VersionedTable:
+def quotes_by_day(
+    spark: SparkSession, path: str, schema: StructType | str = MARKETS.schema
+) -> VersionedTable:
     """A table of quotes laid out by the UTC day of ``updated``. Null times form a day too."""
     return VersionedTable(spark, path, schema, day=utc_day("updated"))
 
@@ -27,7 +29,7 @@ def without_repeats(markets: DataFrame) -> DataFrame:
 def compact(markets: DataFrame, path: str) -> VersionedTable:
     """Store the quotes without repeats at ``path``, laid out by day."""
     compacted = without_repeats(markets)
-    table = table_by_day(markets.sparkSession, path, compacted.schema)
+    table = quotes_by_day(markets.sparkSession, path, compacted.schema)
     table.replace(compacted)
     return table
 

@@ -6,12 +6,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.feeds import FEEDS, Feed
-from quoteloom.functions.casts import typed
+from quoteloom.feeds import FEEDS
+from quoteloom.functions.casts import CONVERTED_KINDS, typed
 from quoteloom.operators.records import decode, field_text, parse
 
-_FINDINGS = ("absent", "null_values", "unreadable")
-
 
 def _objects(messages: DataFrame) -> DataFrame:
     """The feeds' messages that are whole JSON objects, with all their members in ``record``."""
@@ -19,41 +17,41 @@ def _objects(messages: DataFrame) -> DataFrame:
     return parse(decode(known), "map<string, string>").where(F.col("record").isNotNull())
 
 
-def _finding(feed: Feed, name: str) -> Column:
-    return (
-        F.when(~F.map_contains_key("record", name), "absent")
-        .when(F.col("record")[name].isNull(), "null_values")
-        .when(typed(field_text(feed, name), feed.fields[name]).isNull(), "unreadable")
+def _declared_fields() -> Column:
+    """One row, ``field`` and ``kind``, for each declared field of the row's topic."""
+    fields = (
+        F.map_from_arrays(F.lit(feed.columns), F.lit(list(feed.fields.values())))
+        for feed in FEEDS.values()
     )
+    by_topic = F.map_from_arrays(F.lit(list(FEEDS)), F.array(*fields))
+    return F.explode(by_topic[F.col("topic")]).alias("field", "kind")
 
 
 def field_quality(messages: DataFrame) -> DataFrame:
     """For every feed field, in how many objects it is absent, null or lost in typing.
 
-    Messages are counted by their whole list of findings, which few have any of, and only those
-    counts are broken down by field. Every feed also gets a count of zero, so none goes unreported.
+    Each topic gets one extra row without a record, so that a silent feed is reported with zeros.
     """
-    findings = F.coalesce(
-        *(
-            F.when(F.col("topic") == topic, F.array(*(_finding(feed, n) for n in feed.fields)))
-            for topic, feed in FEEDS.items()
-        )
-    )
-    counted = _objects(messages).groupBy("topic", findings.alias("findings")).count()
     every_topic = messages.sparkSession.tvf.explode(F.lit(list(FEEDS))).toDF("topic")
-    fields = F.map_from_arrays(
-        F.lit(list(FEEDS)), F.array(*(F.lit(feed.columns) for feed in FEEDS.values()))
+    members = (
+        _objects(messages)
+        .unionByName(every_topic, allowMissingColumns=True)
+        .select("topic", "message", "record", _declared_fields())
     )
-    by_field = counted.unionByName(every_topic, allowMissingColumns=True).select(
-        "*", F.posexplode(fields[F.col("topic")]).alias("place", "field")
+    field = F.col("field")
+    text, is_sent = F.col("record")[field], F.map_contains_key("record", field)
+    is_lost = reduce(
+        or_,
+        (
+            (F.col("kind") == kind) & typed(field_text(field, kind), kind).isNull()
+            for kind in CONVERTED_KINDS
+        ),
     )
-
-    def total(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
-
-    return by_field.groupBy("topic", "field").agg(
-        total(F.lit(True)).alias("messages"),
-        *(total(F.get("findings", "place") == finding).alias(finding) for finding in _FINDINGS),
+    return members.groupBy("topic", "field").agg(
+        F.count("record").alias("messages"),
+        F.count_if(~is_sent).alias("absent"),
+        F.count_if(text.isNull() & is_sent).alias("null_values"),
+        F.count_if(text.isNotNull() & is_lost).alias("unreadable"),
     )
 
 

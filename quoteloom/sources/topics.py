@@ -119,8 +119,10 @@ class KafkaTopics:
         messages.select("topic", "value").write.save(format="kafka", **self._connection)
 
 
-def open_topics(spark: SparkSession, address: str) -> Topics:
+def open_topics(
+    spark: SparkSession, address: str, options: Mapping[str, str] | None = None
+) -> Topics:
     """Kafka for ``kafka://host:port[,host:port]``, otherwise the topics in that folder."""
     if address.startswith("kafka://"):
-        return KafkaTopics(spark, address.removeprefix("kafka://"))
-    return FileTopics(spark, address)
+        return KafkaTopics(spark, address.removeprefix("kafka://"), options or {})
+    return FileTopics(spark, address, options or {})

@@ -53,7 +53,11 @@ class _NumberedWrites:
             return None
         return {label for (label,) in rows.select(self._label).distinct().collect()}
 
-    def _write(self, rows: DataFrame, version: int) -> str:
+    def _write(self, rows: DataFrame, version: int | None) -> str:
+        if version is None:
+            version = max(complete_writes(self.spark, self.path), default=-1) + 1
+        elif self.is_written(version):
+            return complete_writes(self.spark, self.path)[version]
         name = f"v{version:010d}-{uuid.uuid4().hex[:8]}"
         folder = f"{self.path}/{name}"
         if self._column is None:
@@ -93,10 +97,10 @@ def complete_writes(spark: SparkSession, path: str) -> dict[int, str]:
 class AppendedTable(_NumberedWrites):
     """A table that only grows. Stored rows are never rewritten."""
 
-    def append(self, rows: DataFrame, version: int) -> None:
-        """Add ``rows``, unless this version was added before."""
-        if not self.is_written(version):
-            self._write(rows, version)
+    def append(self, rows: DataFrame, version: int | None = None) -> str:
+        """Add ``rows`` as the next version, or as the given one unless it is stored already.
+        Returns their folder."""
+        return self._write(rows, version)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         return self._read([folder for _, folder in self._pieces(partitions)])
@@ -109,9 +113,8 @@ class VersionedTable(_NumberedWrites):
         return self._read(dict(self._pieces(partitions)).values())
 
     def replace(self, rows: DataFrame, version: int | None = None) -> str:
-        """Write ``rows`` as the given or else the next version, and return their folder."""
-        if version is None:
-            version = max(complete_writes(self.spark, self.path), default=-1) + 1
+        """Write ``rows`` as the next version, or as the given one unless it is stored already.
+        Returns their folder."""
         folder = self._write(rows, version)
         if len(self._own_writes) > _KEPT_FOR_READERS:
             self._remove_own_old_writes()

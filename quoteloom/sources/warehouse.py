@@ -1,33 +1,39 @@
-"""The warehouse: named Parquet tables in one namespace of Spark's catalog."""
+"""The warehouse: named Parquet tables in one namespace of Spark's catalog.
+
+Rows are always written to a new folder first, and only then is the catalog pointed at the files.
+Appending and replacing are therefore atomic, and neither copies nor deletes any data.
+"""
 
 import re
 import uuid
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from quoteloom.session import scratch_folder
-from quoteloom.sources.versioned import VersionedTable, complete_writes
+from quoteloom.sources import files
+from quoteloom.sources.versioned import AppendedTable, VersionedTable, complete_writes
+
+# The partition column of an appended table, which names the load that a row came with.
+LOAD = "_load"
 
 
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"\w+", name, re.ASCII):
         raise ValueError(f"not a valid namespace or table name: {name!r}")
-    return f"`{name}`"
+    return name
 
 
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-@dataclass(frozen=True)
 class Warehouse:
-    """Tables live under ``location``, so they outlast a session that has no metastore."""
+    """Tables live under ``location``, where a session without a metastore finds them again."""
 
-    spark: SparkSession
-    namespace: str
-    location: str
+    def __init__(self, spark: SparkSession, namespace: str, location: str) -> None:
+        self.spark = spark
+        self.namespace = _identifier(namespace)
+        self.location = files.qualified(spark, location)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -36,44 +42,62 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         if not self._is_registered(name):
-            writes = complete_writes(self.spark, self._folder(name))
-            self._register(name, writes[max(writes)] if writes else self._folder(name))
-        return self.spark.table(self._qualified(name))
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, which the first call creates with their schema."""
+            if builds := complete_writes(self.spark, self._folder(name, "builds")):
+                self._point_at(name, builds[max(builds)])
+            elif loads := complete_writes(self.spark, self._folder(name, "loads")):
+                self.append_files(name, loads[max(loads)])
+        return self.spark.table(self._qualified(name)).drop(LOAD)
+
+    def export(self, name: str, rows: DataFrame) -> str:
+        """Write rows that are meant for a table as Parquet files, and return their folder."""
+        loads = AppendedTable(self.spark, self._folder(name, "loads"), rows.schema)
+        if loads.exists():
+            self._check_columns(name, rows)
+        return loads.append(rows)
+
+    def append_files(self, name: str, exported: str) -> None:
+        """Make exported files part of a table. The first call creates it with their schema."""
+        folders = [exported]
         if not self._is_registered(name):
-            # Registering first matters: saveAsTable would clear the folder of an unknown table.
-            self._register(name, self._folder(name), rows.schema)
-        rows.write.saveAsTable(self._qualified(name), format="parquet", mode="append")
-
-    def append_files(self, name: str, path: str) -> None:
-        """Add the rows of exported Parquet files to a table, which takes their schema."""
-        self.append(name, self.spark.read.parquet(path))
+            loads = self._folder(name, "loads")
+            self._create(name, exported, f"PARTITIONED BY ({LOAD} string) LOCATION {_literal(loads)}")
+            folders = complete_writes(self.spark, loads).values()
+        partitions = " ".join(
+            f"PARTITION ({LOAD} = {_literal(folder.rpartition('/')[2])}) LOCATION {_literal(folder)}"
+            for folder in folders
+        )
+        self.spark.sql(f"ALTER TABLE {self._qualified(name)} ADD IF NOT EXISTS {partitions}")
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Rebuild a table in full and return it. Until the new rows are complete, and if writing
         them fails, the name points to the old ones."""
-        table, registered = self._qualified(name), self._is_registered(name)
-        if registered and self.spark.table(table).dtypes != rows.dtypes:
-            raise ValueError(f"the new rows of {table} do not have its columns; drop it first")
-        folder = VersionedTable(self.spark, self._folder(name), rows.schema).replace(rows)
-        if registered:
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(folder)}")
-        else:
-            self._register(name, folder, rows.schema)
-        return self.spark.table(table)
+        if self._is_registered(name):
+            self._check_columns(name, rows)
+        builds = VersionedTable(self.spark, self._folder(name, "builds"), rows.schema)
+        self._point_at(name, builds.replace(rows))
+        return self.table(name)
 
-    def _folder(self, name: str) -> str:
-        return f"{self.location}/{name}"
+    def _folder(self, name: str, kind: str) -> str:
+        return f"{self.location}/{_identifier(name)}/{kind}"
 
     def _qualified(self, name: str) -> str:
-        return f"{_identifier(self.namespace)}.{_identifier(name)}"
+        return f"`{self.namespace}`.`{_identifier(name)}`"
 
     def _is_registered(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self._qualified(name))
 
-    def _register(self, name: str, folder: str, schema: StructType | None = None) -> None:
-        namespace, location = _identifier(self.namespace), _literal(self.location)
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {location}")
-        self.spark.catalog.createTable(self._qualified(name), folder, "parquet", schema)
+    def _check_columns(self, name: str, rows: DataFrame) -> None:
+        if self.table(name).dtypes != rows.dtypes:
+            raise ValueError(f"the new rows do not have the columns of {self._qualified(name)}")
+
+    def _point_at(self, name: str, folder: str) -> None:
+        if self._is_registered(name):
+            self.spark.sql(f"ALTER TABLE {self._qualified(name)} SET LOCATION {_literal(folder)}")
+        else:
+            self._create(name, folder, f"LOCATION {_literal(folder)}")
+
+    def _create(self, name: str, like_files: str, storage: str) -> None:
+        columns = self.spark.read.parquet(like_files).schema.toDDL()
+        location = _literal(self.location)
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` LOCATION {location}")
+        self.spark.sql(f"CREATE TABLE {self._qualified(name)} ({columns}) USING parquet {storage}")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quoteloom.feeds import MARKETS, RATES
 from quoteloom.functions.numbers import is_positive
 from quoteloom.functions.times import HOUR, MINUTE, shifted, utc_hour_label
-from quoteloom.operators.asof import join_as_polled
+from quoteloom.operators.asof import join_fresh
 from quoteloom.operators.joins import all_present
 from quoteloom.operators.latest import latest
 from quoteloom.operators.lineage import cached
@@ -37,17 +37,9 @@ def _usable_rates(messages: DataFrame) -> DataFrame:
 
 def convert(quotes: DataFrame, rates: DataFrame, max_age: int) -> DataFrame:
     """Price each quote with the last rate polled in the ``max_age`` seconds up to its own poll."""
-    history = rates.select(
-        "id", "polled_at", "seq", F.struct("seq", "polled_at", "rateUsd").alias("rate")
-    )
-    is_fresh = F.col("rate.polled_at") >= shifted("polled_at", -max_age)
-    rate = F.when(is_fresh, F.col("rate"))
-    return join_as_polled(quotes, {"quoteId": history}, "left").select(
-        *quotes.columns,
-        rate["seq"].alias("rate_seq"),
-        rate["rateUsd"].alias("rate_usd"),
-        (F.col("priceQuote") * rate["rateUsd"]).alias("price_usd"),
-    )
+    history = rates.withColumn("rate_seq", F.col("seq")).withColumn("rate_usd", F.col("rateUsd"))
+    priced = join_fresh(quotes, "quoteId", history.drop("rateUsd"), max_age)
+    return priced.withColumn("price_usd", F.col("priceQuote") * F.col("rate_usd"))
 
 
 def _reach(rows: DataFrame, seconds: int) -> DataFrame:

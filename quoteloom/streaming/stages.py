@@ -33,7 +33,7 @@ def _conversions(spark: SparkSession, data: str, kind: str) -> DataFrame:
 
     def of_feed(feed: Feed) -> DataFrame:
         texts = [
-            F.struct(F.lit(name).alias("field"), records.field_text(feed, name).alias("text"))
+            F.struct(F.lit(name).alias("field"), records.field_text(name, kind).alias("text"))
             for name in feed.fields
             if feed.fields[name] == kind
         ]
