@@ -10,6 +10,7 @@ from quoteloom.feeds import PAIR, POLL_ORDER
 from quoteloom.functions.numbers import is_positive, percent_change
 from quoteloom.functions.times import DAY, MICROS, period_index, utc_day
 from quoteloom.operators.asof import join_as_polled
+from quoteloom.operators.grouping import aggregate
 from quoteloom.operators.joins import all_present
 from quoteloom.operators.latest import last_polled, latest
 from quoteloom.operators.lineage import checkpoint
@@ -24,7 +25,7 @@ def _turnover() -> Column:
 def quotes_in_usd(markets: DataFrame, rates: DataFrame) -> DataFrame:
     """Every quote converted at the rate known at its poll, beside the provider's own figure."""
     quotes = markets.where(is_positive("priceQuote"))
-    quotes = quotes.select(*POLL_ORDER, "quoteId", "priceQuote", "priceUsd").distinct()
+    quotes = quotes.select(*POLL_ORDER, "quoteId", "priceQuote", "priceUsd")
     history = rates.where(is_positive("rateUsd")).select(
         "id",
         *POLL_ORDER,
@@ -144,16 +145,14 @@ def top_movers(markets: DataFrame, count: int = 10) -> DataFrame:
 def cross_exchange_spreads(markets: DataFrame) -> DataFrame:
     """For each pair and hour, where it was cheapest and dearest, and the gap between them."""
     price = F.col("priceQuote")
-    return (
-        hourly_closes(markets, "priceQuote")
-        .groupBy(*PAIR, "hour_start")
-        .agg(
-            F.count("*").alias("exchanges"),
-            F.min_by("exchangeId", F.struct(price, "exchangeId")).alias("low_exchange"),
-            F.min(price).alias("low_price"),
-            F.min_by("exchangeId", F.struct(-price, "exchangeId")).alias("high_exchange"),
-            F.max(price).alias("high_price"),
-        )
-        .where(F.col("exchanges") > 1)
-        .withColumn("spread_percent", percent_change("low_price", "high_price"))
+    ends = aggregate(
+        hourly_closes(markets, "priceQuote"),
+        [*PAIR, "hour_start"],
+        F.count("*").alias("exchanges"),
+        F.min_by("exchangeId", F.struct(price, "exchangeId")).alias("low_exchange"),
+        F.min(price).alias("low_price"),
+        F.min_by("exchangeId", F.struct(-price, "exchangeId")).alias("high_exchange"),
+        F.max(price).alias("high_price"),
     )
+    spread = percent_change("low_price", "high_price")
+    return ends.where(F.col("exchanges") > 1).withColumn("spread_percent", spread)

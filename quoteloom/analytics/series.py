@@ -72,19 +72,20 @@ def price_changes(markets: DataFrame, seconds: int = DAY) -> DataFrame:
     """Each tick's percent change against the market's last tick at least ``seconds`` older.
 
     A tick enters the market's timeline twice: as a price at its own time, and as a question at the
-    earlier time. Each question takes the last price before it.
+    earlier time, placed just after any price of that moment. It takes the last price before it.
     """
     asking = F.col("asking")
+    time = F.when(asking, shifted("updated", -seconds)).otherwise(F.col("updated"))
     timeline = (
         ticks(markets, "priceUsd")
         .withColumn("asking", F.explode(F.lit([False, True])))
-        .withColumn("at", F.when(asking, shifted("updated", -seconds)).otherwise(F.col("updated")))
+        .withColumn("place", 2 * F.unix_micros(time) + asking.cast("int"))
     )
     answered = look_along(
         timeline,
         keys=MARKET,
-        order=["at", "asking"],
-        block=period_index("at", DAY),
+        order=["place"],
+        block=period_index(time, DAY),
         earlier_updated=previous(F.when(~asking, F.col("updated"))),
         earlier_price=previous(F.when(~asking, F.col("priceUsd"))),
     )

@@ -29,5 +29,5 @@ def number_as_sent(text: Column, member: Column, parsed: Column) -> Column:
     """
     pattern = F.concat(F.lit('"'), member, F.lit(r'"\s*:\s*(-?\d[\d.eE+-]*)'))
     bare = F.call_function("regexp_extract", text, pattern)
-    respelled = parsed.contains(".") & (bare.try_cast("double") == parsed.try_cast("double"))
-    return F.when(respelled, bare).otherwise(parsed)
+    is_same_number = bare.try_cast("double") == parsed.try_cast("double")
+    return F.coalesce(F.when(parsed.contains("."), F.when(is_same_number, bare)), parsed)

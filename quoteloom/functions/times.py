@@ -11,7 +11,7 @@ DAY = 24 * HOUR
 MICROS = 1_000_000
 
 
-def period_index(time: Column | str, seconds: int) -> Column:
+def period_index(time: Column | str, seconds: Column | int) -> Column:
     """The number of whole periods of the given length since the epoch."""
     return F.floor(F.unix_seconds(time) / seconds)
 

@@ -6,141 +6,138 @@ task. The others are searched with joins, so that no book has to fit anywhere.
 """
 
 import math
+from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.analytics.ticks import hourly_closes
-from quoteloom.graph.links import between_two_currencies
-from quoteloom.graph.triangles import BOOK
+from quoteloom.feeds import PAIR
+from quoteloom.graph.links import BOOK, book_prices
+from quoteloom.operators.grouping import aggregate
 from quoteloom.operators.joins import attach
 from quoteloom.operators.latest import latest
 from quoteloom.operators.lineage import checkpoint, working_table
 from quoteloom.operators.stack import union_all
 
-IN_TASK_TRADES = 10_000
+IN_TASK_MARKETS = 20_000
 
 # A smaller improvement of a logarithm is floating-point noise.
 _NOISE = 1e-12
 
 
-def best_trades(markets: DataFrame, kept: float) -> DataFrame:
-    """For each book, the best ``rate`` at which ``source`` buys ``target`` after the fee."""
-    price = F.col("priceQuote")
-    directions = [
-        F.struct(F.col(source).alias("source"), F.col(target).alias("target"), rate.alias("rate"))
-        for source, target, rate in (
-            ("baseId", "quoteId", kept * price),
-            ("quoteId", "baseId", kept / price),
-        )
-    ]
-    return (
-        hourly_closes(between_two_currencies(markets), "priceQuote")
-        .select(*BOOK, F.inline(F.array(*directions)))
-        .groupBy(*BOOK, "source", "target")
-        .agg(F.max("rate").alias("rate"))
-    )
-
-
-def _cycle_among(arrivals: dict[str, dict]) -> dict | None:
-    """A cycle of the trades by which each currency was last improved, if they form one."""
+def _cycle_among(came_from: dict[str, str]) -> list[str] | None:
+    """A closed route among the trades by which each currency was last improved, if any."""
     walked_from = {}
-    for start in arrivals:
+    for start in came_from:
         currency = start
-        while currency in arrivals and currency not in walked_from:
+        while currency in came_from and currency not in walked_from:
             walked_from[currency] = start
-            currency = arrivals[currency]["source"]
+            currency = came_from[currency]
         if walked_from.get(currency) == start:
-            steps = [arrivals[currency]]
-            while steps[-1]["source"] != currency:
-                steps.append(arrivals[steps[-1]["source"]])
-            route = [currency, *(step["target"] for step in reversed(steps))]
-            return {"route": route, "gain": math.prod(step["rate"] for step in reversed(steps))}
+            backwards = [currency, came_from[currency]]
+            while backwards[-1] != currency:
+                backwards.append(came_from[backwards[-1]])
+            return backwards[::-1]
     return None
 
 
-def gaining_cycle(trades: list[dict]) -> dict | None:
-    """The ``route`` and ``gain`` of a profitable cycle among one book's trades, or None."""
-    weighted = [(t["source"], t["target"], math.log(t["rate"]), t) for t in trades]
-    worth = dict.fromkeys((trade["source"] for trade in trades), 0.0)
-    arrivals = {}
+def _gaining_cycle(book: list[dict], kept: float) -> dict | None:
+    """The ``route`` and ``gain`` of a profitable cycle among one book's markets, or None."""
+    rates = {}
+    for market in book:
+        base, quote, price = market["baseId"], market["quoteId"], market["priceQuote"]
+        rates[base, quote] = max(rates.get((base, quote), 0), kept * price)
+        rates[quote, base] = max(rates.get((quote, base), 0), kept / price)
+    trades = [(*trade, math.log(rate) - _NOISE) for trade, rate in sorted(rates.items())]
+    worth, came_from = {source: 0.0 for source, _ in rates}, {}
     while True:
         improved = False
-        for source, target, weight, trade in weighted:
-            if worth[source] + weight > worth[target] + _NOISE:
-                worth[target], arrivals[target], improved = worth[source] + weight, trade, True
+        for source, target, weight in trades:
+            if worth[source] + weight > worth[target]:
+                worth[target], came_from[target], improved = worth[source] + weight, source, True
         if not improved:
             return None
-        if cycle := _cycle_among(arrivals):
-            return cycle
+        if route := _cycle_among(came_from):
+            return {"route": route, "gain": math.prod(rates[trade] for trade in pairwise(route))}
 
 
-def _search_in_tasks(trades: DataFrame) -> DataFrame:
+def _search_in_tasks(prices: DataFrame, kept: float) -> DataFrame:
     @F.arrow_udf("route array<string>, gain double")
     def search(books: pa.Array) -> pa.Array:
-        cycle = pa.struct([("route", pa.list_(pa.string())), ("gain", pa.float64())])
-        return pa.array([gaining_cycle(book.as_py()) for book in books], cycle)
+        cycles = [_gaining_cycle(book, kept) for book in books.to_numpy(zero_copy_only=False)]
+        return pa.array(cycles, pa.struct({"route": pa.list_(pa.string()), "gain": pa.float64()}))
 
-    book = F.sort_array(F.collect_list(F.struct("source", "target", "rate")))
-    books = trades.groupBy(*BOOK).agg(book.alias("trades"))
+    books = aggregate(prices, BOOK, F.collect_list(F.struct(*PAIR, "priceQuote")).alias("markets"))
     # Leaving a generator, the result cannot be filtered early, which would run the search twice.
-    cycles = books.select(*BOOK, F.inline(F.array(search("trades"))))
+    cycles = books.where(F.size("markets") > 1).select(*BOOK, F.inline(F.array(search("markets"))))
     return cycles.where(F.col("gain").isNotNull())
 
 
-def _search_with_joins(trades: DataFrame) -> DataFrame:
-    """Relax all books at once. Each currency keeps its best walk; a book is done when a walk
-    returns to a currency it has passed, which closes a profitable cycle, or when none improves."""
-    walks = trades.select(*BOOK, "source").distinct().withColumns(
-        {
-            "worth": F.lit(0.0),
-            "route": F.array("source"),
-            "rates": F.array().cast("array<double>"),
-            "improved": F.lit(True),
-        }
+def _best_trades(prices: DataFrame, kept: float) -> DataFrame:
+    """For each book, the best ``rate`` at which ``currency`` buys ``target`` after the fee."""
+
+    def trade(sold: str, bought: str, rate: Column) -> Column:
+        ends = F.col(sold).alias("currency"), F.col(bought).alias("target")
+        return F.struct(*ends, rate.alias("rate"))
+
+    price = F.col("priceQuote")
+    both = F.array(trade(*PAIR, kept * price), trade(*reversed(PAIR), kept / price))
+    trades = prices.select(*BOOK, F.inline(both))
+    return trades.groupBy(*BOOK, "currency", "target").agg(F.max("rate").alias("rate"))
+
+
+def _relax(walks: DataFrame, trades: DataFrame) -> DataFrame:
+    """Extend the walks that are not ``settled`` by one trade, and keep each currency's best."""
+    extended = attach(trades, walks.where(~F.col("settled")), [*BOOK, "currency"]).select(
+        *BOOK,
+        F.col("target").alias("currency"),
+        (F.col("worth") + (F.ln("rate") - _NOISE)).alias("worth"),
+        F.array_append("route", F.col("target")).alias("route"),
+        F.array_append("rates", F.col("rate")).alias("rates"),
+        "settled",
     )
-    entered = F.array_position("route", F.col("source")).cast("int")
+    offers = walks.withColumn("settled", F.lit(True)).unionByName(extended)
+    return latest(offers, [*BOOK, "currency"], ["worth", "settled", "route"])
+
+
+def _search_with_joins(prices: DataFrame, kept: float) -> DataFrame:
+    """Relax all books at once. A book is done when no walk improves, or when an improving walk
+    returns to a currency it has passed, which closes a profitable cycle."""
+    trades = working_table(_best_trades(prices, kept), "trades")
+    start = {
+        "worth": F.lit(0.0),
+        "route": F.array("currency"),
+        "rates": F.array().cast("array<double>"),
+        "settled": F.lit(False),
+    }
+    walks = trades.select(*BOOK, "currency").distinct().withColumns(start)
+
+    entered = F.array_position("route", F.col("currency")).cast("int")
     length = F.size("route") - entered
+    route = F.slice("route", entered, length + 1)
+    gain = F.aggregate(F.slice("rates", entered, length), F.lit(1.0), lambda gain, rate: gain * rate)
+    is_open = ~F.bool_and("settled") & (F.max(length) == 0)
     found = []
     while True:
-        extended = attach(trades, walks.where("improved"), [*BOOK, "source"]).select(
-            *BOOK,
-            F.col("target").alias("source"),
-            (F.col("worth") + F.ln("rate") - _NOISE).alias("worth"),
-            F.array_append("route", F.col("target")).alias("route"),
-            F.array_append("rates", F.col("rate")).alias("rates"),
-            "improved",
-        )
-        offers = walks.withColumn("improved", F.lit(False)).unionByName(extended)
-        ranked = offers.withColumn("standing", ~F.col("improved"))
-        best = latest(ranked, [*BOOK, "source"], ["worth", "standing", "route"]).drop("standing")
-        walks = working_table(best, "walks")
-
-        cycles = walks.where(length > 0).select(
-            *BOOK,
-            F.slice("route", entered, length + 1).alias("route"),
-            F.aggregate(F.slice("rates", entered, length), F.lit(1.0), lambda a, b: a * b).alias("gain"),
-        )
-        found.append(cycles)
-        states = walks.groupBy(*BOOK).agg((F.bool_or("improved") & (F.max(length) == 0)).alias("open"))
-        open_books = checkpoint(states.where("open").drop("open"))
+        walks = working_table(_relax(walks, trades), "walks")
+        found.append(walks.where(length > 0).select(*BOOK, route.alias("route"), gain.alias("gain")))
+        open_books = checkpoint(walks.groupBy(*BOOK).agg(is_open.alias("open")).where("open"))
         if not open_books.rows:
             return latest(union_all(found), BOOK, ["gain", "route"])
         walks = attach(walks, open_books.join_side, BOOK, "semi")
 
 
 def arbitrage_cycles(
-    markets: DataFrame, kept: float = 0.999, in_task_trades: int = IN_TASK_TRADES
+    markets: DataFrame, kept: float = 0.999, in_task_markets: int = IN_TASK_MARKETS
 ) -> DataFrame:
     """One profitable ``route`` and its ``gain`` for each book that has any.
 
     ``kept`` is the share of each trade that the fee leaves.
     """
-    trades = checkpoint(best_trades(markets, kept)).frame
-    size = F.col("count")
-    sizes = checkpoint(trades.groupBy(*BOOK).count().where(size > in_task_trades))
-    if not sizes.rows:
-        return _search_in_tasks(trades)
-    small, large = (attach(trades, sizes.join_side, BOOK, how) for how in ("anti", "semi"))
-    return _search_in_tasks(small).unionByName(_search_with_joins(working_table(large, "trades")))
+    prices = checkpoint(book_prices(markets)).frame
+    large_books = checkpoint(prices.groupBy(*BOOK).count().where(F.col("count") > in_task_markets))
+    if not large_books.rows:
+        return _search_in_tasks(prices, kept)
+    small, large = (attach(prices, large_books.join_side, BOOK, how) for how in ("anti", "semi"))
+    return _search_in_tasks(small, kept).unionByName(_search_with_joins(large, kept))

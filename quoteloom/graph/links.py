@@ -3,12 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.analytics.ticks import hourly_closes
+
+# A book is one exchange's prices in one hour.
+BOOK = ("exchangeId", "hour_start")
+
 
 def between_two_currencies(markets: DataFrame) -> DataFrame:
     """The rows whose base and quote are both known and differ."""
     return markets.where(F.col("baseId") != F.col("quoteId"))
 
 
+def book_prices(markets: DataFrame) -> DataFrame:
+    """The last ``priceQuote`` of every market in every book."""
+    return hourly_closes(between_two_currencies(markets), "priceQuote")
+
+
 def both_ways(links: DataFrame, one: str, other: str) -> DataFrame:
     """Each link as ``source`` and ``target``, once in each direction."""
     directions = [

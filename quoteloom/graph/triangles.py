@@ -1,16 +1,13 @@
 """A market's direct price against the price through a third currency on the same exchange."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.analytics.ticks import hourly_closes
-from quoteloom.graph.links import between_two_currencies
+from quoteloom.feeds import PAIR
+from quoteloom.graph.links import BOOK, book_prices
 from quoteloom.operators.joins import attach
 from quoteloom.operators.lineage import checkpoint
 
-# A book is one exchange's prices in one hour.
-BOOK = ("exchangeId", "hour_start")
-
 
 def _legs(prices: DataFrame) -> DataFrame:
     """Each market as seen from either ``end``, with the currency at the other end as ``viaId``."""
@@ -30,21 +27,24 @@ def triangles(markets: DataFrame) -> DataFrame:
     looks for a third currency from whichever of its ends has fewer markets, and then checks the
     closing leg by a lookup. A book of m markets takes m^1.5 steps at worst.
     """
-    prices = checkpoint(hourly_closes(between_two_currencies(markets), "priceQuote")).frame
-    legs, at_end = _legs(prices), [*BOOK, "from_base", "end"]
-    from_base = F.col("from_base")
-    end = F.when(from_base, F.col("baseId")).otherwise(F.col("quoteId"))
-
+    prices = checkpoint(book_prices(markets)).frame
     direct = prices
-    for side in ("baseId", "quoteId"):
+    for side in PAIR:
         degrees = prices.groupBy(*BOOK, side).agg(F.count("*").alias(f"{side}_markets"))
         direct = attach(direct, degrees.where(F.col(f"{side}_markets") > 1), [*BOOK, side])
-    direct = direct.withColumn("from_base", F.col("baseId_markets") <= F.col("quoteId_markets"))
 
-    opened = attach(direct.withColumn("end", end), legs, at_end).withColumnRenamed("leg", "near_leg")
-    turned = opened.withColumn("from_base", ~from_base).withColumn("end", end)
-    cross_price = F.col("near_leg") * F.col("leg")
-    return attach(turned, legs, [*at_end, "viaId"]).select(
+    def either(if_from_base: str, if_from_quote: str) -> Column:
+        return F.when(F.col("from_base"), F.col(if_from_base)).otherwise(F.col(if_from_quote))
+
+    direct = direct.withColumn("from_base", F.col("baseId_markets") <= F.col("quoteId_markets"))
+    direct = direct.withColumn("end", either("baseId", "quoteId"))
+    opened = attach(direct, _legs(prices), [*BOOK, "from_base", "end"]).withColumns(
+        {"closing_base": either("viaId", "baseId"), "closing_quote": either("quoteId", "viaId")}
+    )
+    closing_market = [*BOOK, "closing_base", "closing_quote"]
+    closing = prices.select(*BOOK, *PAIR, "priceQuote").toDF(*closing_market, "closing_leg")
+    cross_price = F.col("leg") * F.col("closing_leg")
+    return attach(opened, closing, closing_market).select(
         *BOOK,
         "baseId",
         "viaId",

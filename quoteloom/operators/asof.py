@@ -6,15 +6,18 @@ Spark can broadcast or split. The rows are never sorted by id, and each is compa
 versions of one slot.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.feeds import POLL_ORDER
-from quoteloom.functions.times import DAY, HOUR, period_index, period_start, shifted
+from quoteloom.functions.times import DAY, HOUR, MINUTE, period_index, period_start, shifted
 from quoteloom.operators.lineage import checkpoint
 from quoteloom.operators.ordered import following, look_along, previous
+from quoteloom.operators.stack import union_all
+
+_POLLS_PER_SLOT = 200
 
 
 def _versions(history: DataFrame, name: str) -> DataFrame:
@@ -37,10 +40,25 @@ def _is_current(key: str, slot_seconds: int) -> Column:
     )
 
 
-def _validity(rows: DataFrame, histories: Mapping[str, DataFrame]) -> DataFrame:
-    """The periods of all histories, told apart by ``_key``, cut at the hours in which rows ask."""
+def _slot_seconds(histories: Iterable[DataFrame]) -> int:
+    """The longest of a day, an hour and a minute that never holds many polls.
+
+    Longer slots need fewer periods; shorter ones mean fewer comparisons for each row.
+    """
+    polls = union_all(history.select("polled_at") for history in histories).distinct()
+    slots = polls.withColumn("seconds", F.explode(F.lit([DAY, HOUR])))
+    crowded = (
+        slots.groupBy("seconds", period_index("polled_at", F.col("seconds")))
+        .count()
+        .where(F.col("count") > _POLLS_PER_SLOT)
+    )
+    return {None: DAY, DAY: HOUR, HOUR: MINUTE}[crowded.agg(F.min("seconds")).first()[0]]
+
+
+def _validity(rows: DataFrame, histories: Mapping[str, DataFrame], slot: int) -> DataFrame:
+    """The periods of all histories, told apart by ``_key``, cut at the slots in which rows ask."""
     uses = [F.struct(F.lit(key).alias("_key"), F.col(key).alias("_id")) for key in histories]
-    asked = rows.select(F.inline(F.array(*uses)), period_start("polled_at", HOUR).alias("_from"))
+    asked = rows.select(F.inline(F.array(*uses)), period_start("polled_at", slot).alias("_from"))
     timeline = asked.where(F.col("_id").isNotNull()).distinct().withColumn("_cut", F.lit(True))
     for key, history in histories.items():
         versions = _versions(history, key).withColumns({"_key": F.lit(key), "_cut": F.lit(False)})
@@ -64,14 +82,16 @@ def join_as_polled(
     """Give each row the last versions polled at or before its own ``polled_at``, however old.
 
     ``histories`` maps an id column of ``rows`` to the history of those ids. With ``how="left"`` a
-    row without a version stays.
+    row without a version stays. Rows that were written twice count once.
     """
-    periods = checkpoint(_validity(rows, histories)).join_side
-    periods = periods.withColumn("_slot", period_index("_from", HOUR))
+    slot = _slot_seconds(histories.values())
+    periods = checkpoint(_validity(rows, histories, slot)).join_side
+    periods = periods.withColumn("_slot", period_index("_from", slot))
+    joined = rows.distinct()
     for key in histories:
-        matched = rows.join(periods.where(F.col("_key") == key), _is_current(key, HOUR), how)
-        rows = matched.select(*rows.columns, f"_version.{key}.*")
-    return rows
+        matched = joined.join(periods.where(F.col("_key") == key), _is_current(key, slot), how)
+        joined = matched.select(*joined.columns, f"_version.{key}.*")
+    return joined
 
 
 def join_fresh(rows: DataFrame, key: str, history: DataFrame, max_age: int) -> DataFrame:

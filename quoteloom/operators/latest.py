@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.feeds import POLL_ORDER
+from quoteloom.operators.grouping import aggregate
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -15,7 +16,7 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     hot key sends no more through the shuffle than a rare one.
     """
     others = [name for name in rows.columns if name not in keys]
-    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_row"))
+    newest = aggregate(rows, keys, F.max_by(F.struct(*others), F.struct(*order)).alias("_row"))
     return newest.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))
 
 

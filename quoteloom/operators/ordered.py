@@ -25,7 +25,9 @@ class Look:
         """What a whole block hands on."""
         if self.total:
             return F.sum(name)
-        position = F.when(F.col(name).isNotNull(), F.struct(*order))
+        # A lone column stays out of a struct, so that Spark can aggregate by hashing.
+        place = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+        position = F.when(F.col(name).isNotNull(), place)
         return F.min_by(name, position) if self.ahead else F.max_by(name, position)
 
     def gathered(

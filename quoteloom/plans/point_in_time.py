@@ -27,6 +27,6 @@ def fact_as_polled(staging: Staging) -> DataFrame:
         "quoteId": _history(inputs.rates, "rates_id"),
         "baseId": _history(inputs.assets, "asset_id"),
     }
-    joined = join_as_polled(inputs.markets.drop("quoteSymbol").distinct(), histories)
+    joined = join_as_polled(inputs.markets.drop("quoteSymbol"), histories)
     fact = joined.select("seq", *renamed(FACT_MARKETS.columns))
     return fact.withColumn("updated", utc_text("updated"))

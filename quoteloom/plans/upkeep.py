@@ -19,10 +19,10 @@ def quotes_by_day(
 
 def without_repeats(markets: DataFrame) -> DataFrame:
     """Each distinct quote once, with the span of polls and the number of messages that sent it."""
-    return markets.groupBy(*MARKETS.columns).agg(
+    return markets.distinct().groupBy(*MARKETS.columns).agg(
         F.min("polled_at").alias("first_polled_at"),
         F.max("polled_at").alias("last_polled_at"),
-        F.count_distinct("seq").alias("messages"),
+        F.count("*").alias("messages"),
     )
 
 

@@ -27,32 +27,33 @@ def _declared_fields() -> Column:
     return F.explode(by_topic[F.col("topic")]).alias("field", "kind")
 
 
-def field_quality(messages: DataFrame) -> DataFrame:
-    """For every feed field, in how many objects it is absent, null or lost in typing.
+def _finding() -> Column:
+    """What is wrong with the member ``field`` of a record, if anything."""
+    field = F.col("field")
+    missing = F.when(F.map_contains_key("record", field), "null_values").otherwise("absent")
+    finding = F.when(F.col("record")[field].isNull(), missing)
+    for kind in CONVERTED_KINDS:
+        is_lost = typed(field_text(field, kind), kind).isNull()
+        finding = finding.when(F.col("kind") == kind, F.when(is_lost, "unreadable"))
+    return finding
 
-    Each topic gets one extra row without a record, so that a silent feed is reported with zeros.
-    """
-    every_topic = messages.sparkSession.tvf.explode(F.lit(list(FEEDS))).toDF("topic")
-    members = (
+
+def field_quality(messages: DataFrame) -> DataFrame:
+    """For every feed field, in how many objects it is absent, null or lost in typing."""
+    findings = ("absent", "null_values", "unreadable")
+    counts = (
         _objects(messages)
-        .unionByName(every_topic, allowMissingColumns=True)
         .select("topic", "message", "record", _declared_fields())
+        .withColumn("finding", _finding())
+        .groupBy("topic", "field")
+        .agg(
+            F.count("*").alias("messages"),
+            *(F.count_if(F.col("finding") == finding).alias(finding) for finding in findings),
+        )
     )
-    field = F.col("field")
-    text, is_sent = F.col("record")[field], F.map_contains_key("record", field)
-    is_lost = reduce(
-        or_,
-        (
-            (F.col("kind") == kind) & typed(field_text(field, kind), kind).isNull()
-            for kind in CONVERTED_KINDS
-        ),
-    )
-    return members.groupBy("topic", "field").agg(
-        F.count("record").alias("messages"),
-        F.count_if(~is_sent).alias("absent"),
-        F.count_if(text.isNull() & is_sent).alias("null_values"),
-        F.count_if(text.isNotNull() & is_lost).alias("unreadable"),
-    )
+    topics = messages.sparkSession.tvf.explode(F.lit(list(FEEDS))).toDF("topic")
+    every_field = topics.select("topic", _declared_fields()).drop("kind")
+    return every_field.join(counts, ["topic", "field"], "left").fillna(0)
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:

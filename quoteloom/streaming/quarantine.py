@@ -1,14 +1,13 @@
 """A stricter consumer, which sets unusable messages aside with a reason."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.feeds import DEFAULT_YEAR, FEEDS, Feed
 from quoteloom.functions.casts import to_timestamp
 from quoteloom.functions.times import in_year
 from quoteloom.operators.joins import all_present
-from quoteloom.operators.records import cast_fields, flatten, parse_feed
-from quoteloom.operators.stack import union_all
+from quoteloom.operators.records import cast_fields, decode, flatten, parse, parse_feed, text_struct
 from quoteloom.sources.tables import table_path
 from quoteloom.sources.topics import Topics
 from quoteloom.streaming.sinks import Live, append_to
@@ -16,8 +15,8 @@ from quoteloom.streaming.sinks import Live, append_to
 QUARANTINE = "quarantine"
 
 
-def with_reason(messages: DataFrame, feed: Feed, year: int | None) -> DataFrame:
-    """The feed's parsed messages with the first ``reason`` to reject each; null if there is none."""
+def _reason(feed: Feed, year: int | None) -> Column:
+    """The first reason to reject a parsed message of the feed; null if there is none."""
     reason = (
         F.when(F.coalesce(F.octet_length("value"), F.lit(0)) == 0, "empty")
         .when(F.col("record").isNull(), "malformed")
@@ -28,21 +27,23 @@ def with_reason(messages: DataFrame, feed: Feed, year: int | None) -> DataFrame:
         reason = reason.when(time.isNull(), "bad_time")
         if year is not None:
             reason = reason.when(~in_year(time, year), "wrong_year")
-    return parse_feed(messages, feed).withColumn("reason", reason)
+    return reason
 
 
 def accepted(messages: DataFrame, feed: Feed, year: int | None) -> DataFrame:
-    usable = with_reason(messages, feed, year).where(F.col("reason").isNull())
+    usable = parse_feed(messages, feed).where(_reason(feed, year).isNull())
     return cast_fields(flatten(usable, feed), feed)
 
 
 def rejected(messages: DataFrame, year: int | None) -> DataFrame:
     """The unusable messages of all feeds with their original bytes, ready to be replayed."""
-    checked = union_all(
-        with_reason(messages, feed, year).select("seq", "topic", "polled_at", "value", "reason")
-        for feed in FEEDS.values()
+    checked_fields = {name for f in FEEDS.values() for name in (*f.key, f.time_field) if name}
+    reasons = (F.when(F.col("topic") == feed.name, _reason(feed, year)) for feed in FEEDS.values())
+    return (
+        parse(decode(messages), text_struct(sorted(checked_fields)))
+        .select("seq", "topic", "polled_at", "value", F.coalesce(*reasons).alias("reason"))
+        .where(F.col("reason").isNotNull())
     )
-    return checked.where(F.col("reason").isNotNull())
 
 
 def stage_or_quarantine(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quoteloom.feeds import ASSETS, MARKET
 from quoteloom.functions.numbers import is_positive
 from quoteloom.functions.times import MINUTE, period_start, shifted, utc_hour_label
+from quoteloom.operators.grouping import aggregate
 from quoteloom.operators.joins import all_present
 from quoteloom.operators.records import typed_rows
 from quoteloom.sources.tables import table_path
@@ -97,7 +98,9 @@ def live_candles(
     )
 
     def combine(candles: DataFrame) -> DataFrame:
-        return candles.groupBy(*MARKET, "window_start").agg(
+        return aggregate(
+            candles,
+            [*MARKET, "window_start"],
             F.min_by("open_price", "opened").alias("open_price"),
             F.max("high_price").alias("high_price"),
             F.min("low_price").alias("low_price"),

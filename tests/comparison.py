@@ -17,6 +17,14 @@ TABLES = (
     "staged_markets",
 )
 
+# Settings under which tiny inputs are planned like large ones.
+SKEW_AT_ANY_SIZE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
+
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """A connection in UTC on which the folder's tables are views."""
@@ -95,3 +103,9 @@ def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
         elif not got.equals(due):
             row = next(row for row in range(len(got)) if got[row] != due[row])
             raise AssertionError(f"got {tuples(result)[row]}, expected {tuples(expected)[row]}")
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan that adaptive execution ends up with."""
+    result.toArrow()
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
