@@ -1,4 +1,4 @@
-"""Spark jobs that turn digital-asset market feeds into staging tables, a star schema and reports."""
+"""Spark jobs that turn digital-asset market feeds into a star schema and reports."""
 
 import sys
 

@@ -1,6 +1,6 @@
 """Which pairs the exchanges list, and how that changes."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.feeds import MARKET, PAIR
@@ -37,7 +37,8 @@ def _calendar(presence: DataFrame) -> DataFrame:
 
 def listing_changes(markets: DataFrame) -> DataFrame:
     """The markets that are new, returned or gone on each polled day, against the one before."""
-    presence = markets.where(all_present(*MARKET)).select(*MARKET, utc_day("polled_at").alias("day"))
+    listed = markets.where(all_present(*MARKET))
+    presence = listed.select(*MARKET, utc_day("polled_at").alias("day"))
     by_day = Window.partitionBy(*MARKET).orderBy("day")
     stays = (
         presence.distinct()
@@ -46,11 +47,11 @@ def listing_changes(markets: DataFrame) -> DataFrame:
         .join(_calendar(presence), "day")
     )
 
-    def missing(side: str):
+    def missing(side: str) -> Column:
         neighbour = F.col(f"day_{side}")
         return neighbour.isNotNull() & ~neighbour.eqNullSafe(F.col(f"seen_{side}"))
 
-    def change(day: str, previous_day: str, event):
+    def change(day: str, previous_day: str, event: Column) -> Column:
         return F.struct(
             F.col(day).alias("day"), F.col(previous_day).alias("previous_day"), event.alias("event")
         )

@@ -11,7 +11,7 @@ from quoteloom.functions.numbers import is_positive, percent_change
 from quoteloom.functions.times import DAY, MICROS, period_index, utc_day
 from quoteloom.operators.asof import join_as_polled
 from quoteloom.operators.grouping import aggregate
-from quoteloom.operators.joins import all_present
+from quoteloom.operators.joins import all_present, attach
 from quoteloom.operators.latest import last_polled, latest
 from quoteloom.operators.lineage import checkpoint
 from quoteloom.operators.median import exact_median
@@ -111,9 +111,9 @@ def prices_in_fiat(assets: DataFrame, rates: DataFrame, sheet_size: int = 1000)
         F.collect_list(F.struct("id", "currencySymbol", "rateUsd")).alias("rates")
     )
     prices = last_polled(assets.where(is_positive("priceUsd")), "id", "priceUsd")
+    lookups = prices.withColumn("sheet", F.explode(F.sequence(F.lit(0), F.lit(sheet_count - 1))))
     return (
-        prices.withColumn("sheet", F.explode(F.sequence(F.lit(0), F.lit(sheet_count - 1))))
-        .join(sheets, "sheet")
+        attach(lookups, F.broadcast(sheets) if fiat.is_small else sheets, ["sheet"])
         .select("id", "priceUsd", F.explode("rates").alias("rate"))
         .select(
             F.col("id").alias("asset_id"),

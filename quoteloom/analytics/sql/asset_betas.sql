@@ -1,5 +1,7 @@
 WITH returns AS ({{period_returns}}),
-leader AS (SELECT baseId FROM ({{usd_ticks}}) GROUP BY baseId ORDER BY count(*) DESC, baseId LIMIT 1)
+leader AS (
+    SELECT baseId FROM ({{usd_ticks}}) GROUP BY baseId ORDER BY count(*) DESC, baseId LIMIT 1
+)
 SELECT y.baseId, x.baseId AS benchmark_id, count(*) AS periods,
        CASE WHEN count(DISTINCT x.log_return) > 1
             THEN regr_slope(y.log_return, x.log_return) END AS beta,

@@ -5,6 +5,7 @@ WITH valued AS (
 )
 SELECT polled_at, id, supply * priceUsd AS market_cap_usd,
        rank() OVER (PARTITION BY polled_at ORDER BY market_cap_usd DESC) AS cap_rank,
-       100 * market_cap_usd / sum(market_cap_usd) OVER (PARTITION BY polled_at) AS dominance_percent,
+       100 * market_cap_usd / sum(market_cap_usd) OVER (PARTITION BY polled_at)
+           AS dominance_percent,
        rank AS reported_rank
 FROM valued

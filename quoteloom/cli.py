@@ -21,7 +21,7 @@ from quoteloom.sources.tables import (
     stream_responses,
     stream_staged,
 )
-from quoteloom.sources.topics import FileTopics, open_topics
+from quoteloom.sources.topics import FileTopics, Topics, open_topics
 from quoteloom.sources.warehouse import Warehouse
 from quoteloom.streaming import (
     alerts,
@@ -59,6 +59,10 @@ _FROM_STAGED_MARKETS = {
 _CHECKS_YEAR = ("dedup", "quarantine")
 
 
+def _topics(spark: SparkSession, args: Arguments) -> Topics:
+    return open_topics(spark, args.topics, dict(args.source_option))
+
+
 def _database(spark: SparkSession, args: Arguments) -> Database | None:
     if not args.staging.startswith("jdbc:"):
         return None
@@ -99,13 +103,12 @@ def publish(spark: SparkSession, args: Arguments) -> None:
 
 def watch(spark: SparkSession, args: Arguments) -> None:
     """Show and keep the raw messages of all four topics."""
-    topics = open_topics(spark, args.topics, dict(args.source_option))
-    monitor.monitor(topics, args.output, args.every).finish()
+    monitor.monitor(_topics(spark, args), args.output, args.every).finish()
 
 
 def consume(spark: SparkSession, args: Arguments) -> None:
     """Type the feeds' messages and append them to staging."""
-    topics, database = open_topics(spark, args.topics, dict(args.source_option)), _database(spark, args)
+    topics, database = _topics(spark, args), _database(spark, args)
     if database and not args.checkpoint:
         raise SystemExit("staging in a database needs --checkpoint")
     how = {"every": args.every, "year": args.year, "from_latest": args.from_latest}
@@ -184,7 +187,7 @@ def live(spark: SparkSession, args: Arguments) -> None:
 
 def label(spark: SparkSession, args: Arguments) -> None:
     """Label live quotes with the names held in staging."""
-    topics, staging = open_topics(spark, args.topics, dict(args.source_option)), _staging(spark, args)
+    topics, staging = _topics(spark, args), _staging(spark, args)
     enrich.label_live_quotes(topics, staging, args.output, args.every, args.year).finish()
 
 
@@ -220,7 +223,7 @@ _OPTIONS = {
     "output": {"help": "folder to write to"},
     "responses": {"help": "data folder of the poll responses"},
     "source": {"help": "data folder or, for tables fed by topics, kafka://HOST:PORT"},
-    "source-option": {**_ASSIGNMENTS, "metavar": "NAME=VALUE", "help": "e.g. maxBytesPerTrigger=10g"},
+    "source-option": {**_ASSIGNMENTS, "metavar": "NAME=VALUE", "help": "e.g. maxFilesPerTrigger=9"},
     "staging": {"help": "data folder or JDBC URL of the staging tables"},
     "start-from": {"help": "data folder whose staged markets fill the table if it is new"},
     "table": {"default": star.WIDE, "help": "name of the wide table (default: %(default)s)"},
@@ -281,4 +284,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("quoteloom").setLevel(logging.INFO)
-    args.action(SparkSession.getActiveSession() or build_session(args.master, dict(args.conf)), args)
+    spark = SparkSession.getActiveSession() or build_session(args.master, dict(args.conf))
+    args.action(spark, args)

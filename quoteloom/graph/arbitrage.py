@@ -115,13 +115,14 @@ def _search_with_joins(prices: DataFrame, kept: float) -> DataFrame:
 
     entered = F.array_position("route", F.col("currency")).cast("int")
     length = F.size("route") - entered
-    route = F.slice("route", entered, length + 1)
-    gain = F.aggregate(F.slice("rates", entered, length), F.lit(1.0), lambda gain, rate: gain * rate)
+    route = F.slice("route", entered, length + 1).alias("route")
+    rates = F.slice("rates", entered, length)
+    gain = F.aggregate(rates, F.lit(1.0), lambda product, rate: product * rate).alias("gain")
     is_open = ~F.bool_and("settled") & (F.max(length) == 0)
     found = []
     while True:
         walks = working_table(_relax(walks, trades), "walks")
-        found.append(walks.where(length > 0).select(*BOOK, route.alias("route"), gain.alias("gain")))
+        found.append(walks.where(length > 0).select(*BOOK, route, gain))
         open_books = checkpoint(walks.groupBy(*BOOK).agg(is_open.alias("open")).where("open"))
         if not open_books.rows:
             return latest(union_all(found), BOOK, ["gain", "route"])

@@ -24,19 +24,21 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return attach(edges, smallest, ["high"]).select(moved, "smallest").toDF("high", "low").distinct()
+    relinked = attach(edges, smallest, ["high"]).select(moved, "smallest")
+    return relinked.toDF("high", "low").distinct()
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """``node`` and ``component``, its smallest id, for all nodes linked to a different one."""
     edges = links.select(F.greatest(one, other), F.least(one, other)).toDF("high", "low")
     edges = edges.where(F.col("high") != F.col("low")).distinct()
+    smallest = F.min(F.least("source", "target")).alias("smallest")
     while True:
         edges = working_table(edges, "component-edges")
         neighbourhoods = checkpoint(
             both_ways(edges, "high", "low")
             .groupBy(F.col("source").alias("node"))
-            .agg(F.min(F.least("source", "target")).alias("smallest"), F.count("*").alias("degree")),
+            .agg(smallest, F.count("*").alias("degree")),
             # In a star, every node but the centre has the centre as its only neighbour.
             unsettled=F.count_if((F.col("smallest") < F.col("node")) & (F.col("degree") > 1)),
         )

@@ -13,7 +13,8 @@ WITH RECURSIVE links AS MATERIALIZED (
     SELECT *, 0 AS step, 1 / total AS score FROM currencies
     UNION ALL
     SELECT id, total, dead_end, step + 1,
-           0.15 / total + 0.85 * (coalesce(received, 0) + sum(if(dead_end, score, 0)) OVER () / total)
+           0.15 / total
+           + 0.85 * (coalesce(received, 0) + sum(if(dead_end, score, 0)) OVER () / total)
     FROM scores
     LEFT JOIN (
         SELECT quoteId AS id, sum(score * share) AS received

@@ -20,7 +20,7 @@ _NORMAL_IQR = 1.349
 _LEAST_SPREAD = 0.25
 
 
-def _typical_days(markets: DataFrame) -> DataFrame:
+def _typical_markets(markets: DataFrame) -> DataFrame:
     """Each market's usual volume, trades and price spread. Quartiles ignore its wild quotes."""
     trades = F.col("tradesCount24Hr")
     prices = F.percentile_approx("priceUsd", [0.25, 0.75])
@@ -58,31 +58,29 @@ def inflated_volume_scores(markets: DataFrame, exchanges: DataFrame) -> DataFram
     ``evidence``: trade counts and price moves, or the much weaker price moves alone for exchanges
     that report no counts. ``reported_volume_usd`` is the exchange's own latest claim.
     """
-    typical = checkpoint(_typical_days(markets)).frame
-    counts_trades = F.col("log_trades").isNotNull()
-    counted = typical.where(counts_trades)
+    typical = checkpoint(_typical_markets(markets)).frame
+    counted = typical.where(F.col("log_trades").isNotNull())
+    counting = counted.select("exchangeId").distinct()
     by_moves = _with_excess(typical, [F.col("log_moves")])
     explained = stack(
         "evidence",
         {
             "trades_and_prices": _with_excess(counted, [F.col("log_trades"), F.col("log_moves")]),
-            "prices": attach(by_moves, counted.select("exchangeId").distinct(), ["exchangeId"], "anti"),
+            "prices": attach(by_moves, counting, ["exchangeId"], "anti"),
         },
     )
-    judged = explained.groupBy("exchangeId", "evidence").agg(
+    by_exchange = explained.groupBy("exchangeId", "evidence").agg(
         F.count("*").alias("markets"),
         F.sum("volume").alias("volume_usd"),
         F.avg("excess").alias("excess"),
     )
     quartiles = F.percentile_approx("excess", [0.25, 0.5, 0.75])
-    peers = judged.groupBy("evidence").agg(
-        quartiles[1].alias("usual"),
-        F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_IQR, F.lit(_LEAST_SPREAD)).alias("spread"),
-    )
+    spread = F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_IQR, F.lit(_LEAST_SPREAD))
+    peers = by_exchange.groupBy("evidence").agg(quartiles[1].alias("usual"), spread.alias("spread"))
     claims = last_polled(exchanges, "exchangeId", "name", "volumeUsd")
     score = (F.col("excess") - F.col("usual")) / F.col("spread")
     return (
-        attach(judged, peers, ["evidence"])
+        attach(by_exchange, peers, ["evidence"])
         .join(claims, "exchangeId", "left")
         .select(
             "exchangeId",

@@ -24,7 +24,7 @@ def _scaled(price_range: str) -> Column:
 
 
 def _examples(markets: DataFrame, min_ticks: int) -> DataFrame:
-    """Each market and day that has a range, as the day before has, with features of earlier days."""
+    """The days of a market that have a range, as the day before has, with signs from earlier."""
     price = F.col("priceUsd")
     quartiles = F.percentile(price, [0.25, 0.75])
     days = (

@@ -11,9 +11,9 @@ from quoteloom.operators.lineage import checkpoint
 
 FEATURES = ("log_volume", "log_ticks", "log_range")
 
-# Passes of k-means|| seeding. The usual two can miss a point when there are very few different
-# ones, which shows as too few centres; the fit is then repeated with many.
-_SEEDING_PASSES = (2, 20)
+# Passes of k-means|| seeding in each attempt. With very few different points the usual two can
+# leave a segment empty; the fit is then repeated with many.
+_ATTEMPTS = (2, 20, 20)
 
 
 def market_features(markets: DataFrame) -> DataFrame:
@@ -34,9 +34,11 @@ def _moments(name: str) -> Column:
 
 
 def _centres(points: DataFrame, count: int, seed: int) -> list[list[float]]:
-    for passes in _SEEDING_PASSES:
-        model = KMeans(k=count, seed=seed, initSteps=passes, maxIter=100, tol=0.005).fit(points)
-        centres = sorted(centre.tolist() for centre in model.clusterCenters())
+    for attempt, passes in enumerate(_ATTEMPTS):
+        k_means = KMeans(k=count, seed=seed + attempt, initSteps=passes, maxIter=100, tol=0.005)
+        model = k_means.fit(points)
+        sized = zip(model.clusterCenters(), model.summary.clusterSizes)
+        centres = sorted(centre.tolist() for centre, size in sized if size)
         if len(centres) == count:
             break
     return centres

@@ -1,4 +1,4 @@
-"""Keeping an intermediate result, so that it is computed once and survives the loss of executors."""
+"""Keeping an intermediate result, so that it is computed once and outlives lost executors."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -22,10 +22,14 @@ class Saved:
     size: int
     figures: Mapping[str, Any]
 
+    @property
+    def is_small(self) -> bool:
+        return self.size <= BROADCAST_BYTES
+
     @property
     def join_side(self) -> DataFrame:
         """The frame, marked for broadcast only if its measured size allows."""
-        return F.broadcast(self.frame) if self.size <= BROADCAST_BYTES else self.frame
+        return F.broadcast(self.frame) if self.is_small else self.frame
 
 
 def _row_bytes(rows: DataFrame) -> Column:

@@ -10,8 +10,8 @@ from quoteloom.functions.times import in_year
 
 
 def decode(messages: DataFrame) -> DataFrame:
-    """Add ``message``, the payload read as UTF-8 text."""
-    return messages.withColumn("message", F.col("value").cast("string"))
+    """Add ``message``, the payload read as UTF-8 text. Other bytes become U+FFFD."""
+    return messages.withColumn("message", F.make_valid_utf8(F.col("value").cast("string")))
 
 
 def parse(decoded: DataFrame, kind: str) -> DataFrame:

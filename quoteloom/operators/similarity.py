@@ -51,7 +51,8 @@ def similar_sets(
 
     def side(name: str, share_left: float) -> DataFrame:
         early = positions.where(F.col("left") >= share_left * F.col("size"))
-        return early.select(*item, F.struct("size", "set").alias(name), F.col("left").alias(f"{name}_left"))
+        left = F.col("left").alias(f"{name}_left")
+        return early.select(*item, F.struct("size", "set").alias(name), left)
 
     lowest = threshold - _SLACK
     overlap_share = lowest / (1 + lowest)

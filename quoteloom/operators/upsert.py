@@ -2,8 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from quoteloom.operators.lineage import cached
 from quoteloom.sources.versioned import VersionedTable
@@ -11,11 +10,6 @@ from quoteloom.sources.versioned import VersionedTable
 Combine = Callable[[DataFrame], DataFrame]
 
 
-def hash_bucket(buckets: int, *keys: str) -> Column:
-    """A partition for tables that have no time to be laid out by."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
-
-
 def upsert(
     table: VersionedTable, rows: DataFrame, combine: Combine, version: int | None = None
 ) -> None:
@@ -31,5 +25,5 @@ def upsert(
         table.replace(combine(rows), version)
         return
     with cached(combine(rows)) as changes:
-        stored = table.read(table.partitions_of(changes))
+        stored = table.read(touched_by=changes)
         table.replace(combine(changes.unionByName(stored)), version)

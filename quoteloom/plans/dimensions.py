@@ -9,8 +9,9 @@ from quoteloom.functions.times import DAY, period_index
 from quoteloom.operators.latest import latest
 from quoteloom.operators.ordered import following, look_along, previous, total_before
 from quoteloom.operators.records import typed_rows
-from quoteloom.operators.upsert import hash_bucket, upsert
+from quoteloom.operators.upsert import upsert
 from quoteloom.plans.wide import reporting
+from quoteloom.sources.layout import by_hash
 from quoteloom.sources.versioned import VersionedTable
 
 ASSET_DESCRIPTION = ("name", "rank", "symbol", "explorer")
@@ -69,7 +70,7 @@ class CurrentAssets:
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 8) -> None:
         schema = f"{ASSETS.staged_schema}, is_message boolean, was_staged boolean"
-        self._table = VersionedTable(spark, path, schema, bucket=hash_bucket(buckets, "id"))
+        self._table = VersionedTable(spark, path, schema, by_hash(buckets, "id"))
 
     def merge_staged(self, assets: DataFrame) -> None:
         self._merge(assets, is_message=False)

@@ -7,6 +7,7 @@ from the versions alone, and the stored fact, by far the largest table, is never
 
 from collections import defaultdict
 from datetime import date
+from itertools import chain, repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from quoteloom.operators.stack import stack, union_all
 from quoteloom.plans.star import FACT_MARKETS
 from quoteloom.plans.wide import join_versions, project, renamed, with_text_times
 from quoteloom.sources.tables import Staging
-from quoteloom.sources.versioned import AppendedTable, complete_writes
+from quoteloom.sources.versioned import AppendedTable
 
 _FACT_INPUTS = {*FACT_MARKETS.columns.values(), "exchangeId", "baseId", "rates_id"}
 
@@ -47,7 +48,7 @@ def _added_on(day: date, versions: Staging, gaining: set[str]) -> DataFrame:
     joins = []
     for place, name in enumerate(Staging._fields):
         if name in gaining:
-            ages = [seen < day] * place + [seen == day] + [seen <= day] * (len(versions) - place - 1)
+            ages = chain([seen < day] * place, [seen == day], repeat(seen <= day))
             chosen = (rows.where(age).drop("first_seen") for rows, age in zip(versions, ages))
             joins.append(join_versions(Staging(*chosen)))
     return _as_fact(union_all(joins), day)
@@ -63,13 +64,14 @@ def merge_days(staging: Staging, path: str, through: date | None = None) -> Appe
     Each day is one atomic write, so a run that stopped can simply be repeated. Merge only days
     whose polls are all staged: a day that is stored is not looked at again.
     """
-    *dimensions, quotes = project(with_text_times(staging), "polled_at").transform(_first_seen)
-    versions = Staging(*(checkpoint(rows).join_side for rows in dimensions), checkpoint(quotes).frame)
+    inputs = project(with_text_times(staging), "polled_at")
+    *dimensions, quotes = (checkpoint(_first_seen(rows)) for rows in inputs)
+    versions = Staging(*(saved.join_side for saved in dimensions), quotes.frame)
     spark = staging.markets.sparkSession
     no_rows = join_versions(versions.transform(lambda rows: rows.drop("first_seen")))
     fact = AppendedTable(spark, path, _as_fact(no_rows, None).schema)
 
-    stored_up_to = max(complete_writes(spark, path), default=0)
+    stored_up_to = fact.version()
     for day, gaining in _tables_by_day(versions).items():
         if day.toordinal() > stored_up_to and day <= (through or date.max):
             fact.append(_added_on(day, versions, gaining), version=day.toordinal())

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from quoteloom.feeds import MARKETS
 from quoteloom.functions.times import utc_day
 from quoteloom.operators.records import typed_rows
+from quoteloom.sources.layout import by_day
 from quoteloom.sources.versioned import VersionedTable
 
 
@@ -14,12 +15,13 @@ def quotes_by_day(
     spark: SparkSession, path: str, schema: StructType | str = MARKETS.schema
 ) -> VersionedTable:
     """A table of quotes laid out by the UTC day of ``updated``. Null times form a day too."""
-    return VersionedTable(spark, path, schema, day=utc_day("updated"))
+    return VersionedTable(spark, path, schema, by_day("updated"))
 
 
 def without_repeats(markets: DataFrame) -> DataFrame:
     """Each distinct quote once, with the span of polls and the number of messages that sent it."""
-    return markets.distinct().groupBy(*MARKETS.columns).agg(
+    written_once = markets.distinct()
+    return written_once.groupBy(*MARKETS.columns).agg(
         F.min("polled_at").alias("first_polled_at"),
         F.max("polled_at").alias("last_polled_at"),
         F.count("*").alias("messages"),

@@ -1 +1 @@
-"""Reports on what goes wrong at each stage: polls, messages, staged columns, join keys and quotes."""
+"""Reports on what goes wrong in polls, messages, staged columns, join keys and quotes."""

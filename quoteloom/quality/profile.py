@@ -28,7 +28,7 @@ def _column_profile(name: str, kind: str) -> Column:
 
 
 def table_profile(staged: DataFrame, feed: Feed) -> DataFrame:
-    """Nulls, impossible numbers, range and estimated distinct values of each column, in one scan."""
+    """Nulls, impossible numbers, range and distinct estimate of each column, in one scan."""
     columns = F.array(*(_column_profile(name, kind) for name, kind in feed.fields.items()))
     return staged.agg(columns.alias("columns")).select(F.inline("columns"))
 

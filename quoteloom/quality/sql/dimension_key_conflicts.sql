@@ -12,7 +12,7 @@ WITH described AS (
 )
 SELECT dimension, id, len(seen) AS descriptions,
        array_to_string(
-           filter(names, lambda name, place: list_unique(apply(seen, lambda one: [one[place]])) > 1),
+           filter(names, lambda name, n: list_unique(apply(seen, lambda one: [one[n]])) > 1),
            ','
        ) AS differing
 FROM (SELECT dimension, id, names, list(description) AS seen FROM described GROUP BY ALL)

@@ -1,5 +1,7 @@
 """The few file system calls the jobs need, on any store that Spark can reach."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -24,10 +26,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.isFile(location)
 
 
+def matching_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern, last name first, fetched only as they are asked for."""
+    store, location = _resolve(spark, pattern)
+    return (status.getPath().toString() for status in reversed(store.globStatus(location) or ()))
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
-    store, location = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in store.globStatus(location) or ())
+    return sorted(matching_backwards(spark, pattern))
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:

@@ -1,135 +1,132 @@
-"""Parquet tables that change all at once or not at all.
+"""Parquet tables that change all at once or not at all. Each has one writer at a time.
 
 Overwriting Parquet in place deletes the old files first, so a failure loses the table. Here every
 write goes to a new numbered folder, and counts once Spark has put its ``_SUCCESS`` marker there.
 A stream numbers its writes by batch, which is how a replayed batch is recognised.
 """
 
-import re
 import uuid
 from collections.abc import Collection
+from posixpath import basename, dirname
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from quoteloom.sources import files
+from quoteloom.sources.layout import Layout
 
 # Superseded writes that are left in place for readers who started before they were replaced.
 _KEPT_FOR_READERS = 20
 
+_ANY_WRITE = "v[0-9]*-*"
 
-class _NumberedWrites:
-    """``partition`` is at most one keyword, naming the expression that the table is laid out by."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, **partition: Column
-    ) -> None:
-        if len(partition) > 1:
-            raise ValueError("a table is laid out by one expression at most")
+def complete_writes(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table's complete writes, oldest first."""
+    return [dirname(marker) for marker in files.matching(spark, f"{path}/{_ANY_WRITE}/_SUCCESS")]
+
+
+def _current_folders(spark: SparkSession, path: str) -> dict[str | None, str]:
+    """The last complete folder of each partition, or of the whole table under the key None."""
+    writes = set(complete_writes(spark, path))
+    written = files.matching(spark, f"{path}/{_ANY_WRITE}/*=*")
+    partitions = {basename(folder): folder for folder in written if dirname(folder) in writes}
+    return partitions or {None: folder for folder in sorted(writes)}
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the ``VersionedTable`` at ``path``, for readers that know only where it is."""
+    return spark.read.parquet(*_current_folders(spark, path).values())
+
+
+class _NumberedWrites:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._column = next(iter(partition), None)
-        self._label = F.coalesce(*(by.cast("string") for by in partition.values()), F.lit("null"))
         self._own_writes: set[str] = set()
 
+    def version(self) -> int:
+        """The number of the last complete write; -1 if there is none."""
+        for folder in files.matching_backwards(self.spark, f"{self.path}/{_ANY_WRITE}"):
+            if files.exists(self.spark, f"{folder}/_SUCCESS"):
+                return int(basename(folder)[1:].partition("-")[0])
+        return -1
+
     def exists(self) -> bool:
-        return bool(complete_writes(self.spark, self.path))
+        return self.version() >= 0
 
     def is_written(self, version: int) -> bool:
-        """Whether ``version`` is complete already. Only the newest one can be replayed."""
-        newest = max(complete_writes(self.spark, self.path), default=-1)
-        if version < newest:
+        """Whether ``version`` is complete already. Only the last one can be replayed."""
+        last = self.version()
+        if version < last:
             raise ValueError(
-                f"{self.path} is at version {newest}, past {version}; "
+                f"{self.path} is at version {last}, past {version}; "
                 "a stream must keep the checkpoint that it started the table with"
             )
-        return version == newest
-
-    def partitions_of(self, rows: DataFrame) -> set[str] | None:
-        """The partitions that ``rows`` belong in; None if the table has none."""
-        if self._column is None:
-            return None
-        return {label for (label,) in rows.select(self._label).distinct().collect()}
+        return version == last
 
-    def _write(self, rows: DataFrame, version: int | None) -> str:
+    def _write(self, writer: DataFrameWriter, version: int | None) -> str:
         if version is None:
-            version = max(complete_writes(self.spark, self.path), default=-1) + 1
+            version = self.version() + 1
         elif self.is_written(version):
-            return complete_writes(self.spark, self.path)[version]
-        name = f"v{version:010d}-{uuid.uuid4().hex[:8]}"
-        folder = f"{self.path}/{name}"
-        if self._column is None:
-            rows.write.parquet(folder)
-        else:
-            # Rebalancing gathers a small partition in one file and spreads a large one over many.
-            labelled = rows.withColumn(self._column, self._label).hint("rebalance", self._column)
-            labelled.write.partitionBy(self._column).parquet(folder)
-        if not files.exists(self.spark, f"{folder}/_SUCCESS"):
-            raise RuntimeError("mapreduce.fileoutputcommitter.marksuccessfuljobs must stay on")
-        self._own_writes.add(name)
+            return complete_writes(self.spark, self.path)[-1]
+        folder = f"{self.path}/v{version:010d}-{uuid.uuid4().hex[:8]}"
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        self._own_writes.add(basename(folder))
         return folder
 
-    def _pieces(self, partitions: Collection[str] | None) -> list[tuple[str | None, str]]:
-        """(partition, folder) for everything written, oldest first."""
-        writes = set(complete_writes(self.spark, self.path).values())
-        if self._column is None:
-            return [(None, folder) for folder in sorted(writes)]
-        pieces = []
-        for folder in files.matching(self.spark, f"{self.path}/v*/{self._column}=*"):
-            write, _, label = folder.rpartition(f"/{self._column}=")
-            if write in writes and (partitions is None or label in partitions):
-                pieces.append((label, folder))
-        return pieces
-
     def _read(self, folders: Collection[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
 
-def complete_writes(spark: SparkSession, path: str) -> dict[int, str]:
-    """The folder of every complete write of a table, by version."""
-    markers = files.matching(spark, f"{path}/v*/_SUCCESS")
-    found = (re.fullmatch(r"(.*/v(\d+)-\w+)/_SUCCESS", marker) for marker in markers)
-    return {int(match[2]): match[1] for match in found if match}
-
-
 class AppendedTable(_NumberedWrites):
     """A table that only grows. Stored rows are never rewritten."""
 
     def append(self, rows: DataFrame, version: int | None = None) -> str:
         """Add ``rows`` as the next version, or as the given one unless it is stored already.
         Returns their folder."""
-        return self._write(rows, version)
+        return self._write(rows.write, version)
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        return self._read([folder for _, folder in self._pieces(partitions)])
+    def read(self) -> DataFrame:
+        return self._read(complete_writes(self.spark, self.path))
 
 
 class VersionedTable(_NumberedWrites):
-    """A table in which each write replaces the partitions it has rows for, or else everything."""
+    """A table in which a write replaces the partitions it has rows for, or, without a ``layout``,
+    everything."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, layout: Layout | None = None
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self.layout = layout
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        return self._read(dict(self._pieces(partitions)).values())
+    def read(self, touched_by: DataFrame | None = None) -> DataFrame:
+        """All rows, or just those of the partitions that the rows ``touched_by`` belong in."""
+        folders = _current_folders(self.spark, self.path)
+        if self.layout is None or touched_by is None:
+            return self._read(folders.values())
+        touched = self.layout.folders(touched_by)
+        return self._read([folders[name] for name in touched if name in folders])
 
     def replace(self, rows: DataFrame, version: int | None = None) -> str:
         """Write ``rows`` as the next version, or as the given one unless it is stored already.
         Returns their folder."""
-        folder = self._write(rows, version)
+        folder = self._write(self.layout.writer(rows) if self.layout else rows.write, version)
         if len(self._own_writes) > _KEPT_FOR_READERS:
             self._remove_own_old_writes()
         return folder
 
     def superseded(self) -> list[str]:
         """The folders, oldest first, that no new reader uses and a retention policy may remove."""
-        live = dict(self._pieces(None)).values()
-        in_use = {folder.rpartition("/")[0] for folder in live} if self._column else set(live)
-        return sorted(set(complete_writes(self.spark, self.path).values()) - in_use)
+        current = _current_folders(self.spark, self.path)
+        in_use = {dirname(folder) if name else folder for name, folder in current.items()}
+        return [folder for folder in complete_writes(self.spark, self.path) if folder not in in_use]
 
     def _remove_own_old_writes(self) -> None:
         """Keep a long-running stream from piling up copies. Other runs' writes are left alone."""
         for folder in self.superseded()[:-_KEPT_FOR_READERS]:
-            name = folder.rpartition("/")[2]
-            if name in self._own_writes:
+            if basename(folder) in self._own_writes:
                 files.remove_folder(self.spark, folder)
-                self._own_writes.remove(name)
+                self._own_writes.remove(basename(folder))

@@ -6,6 +6,7 @@ Appending and replacing are therefore atomic, and neither copies nor deletes any
 
 import re
 import uuid
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,9 +44,9 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         if not self._is_registered(name):
             if builds := complete_writes(self.spark, self._folder(name, "builds")):
-                self._point_at(name, builds[max(builds)])
+                self._point_at(name, builds[-1])
             elif loads := complete_writes(self.spark, self._folder(name, "loads")):
-                self.append_files(name, loads[max(loads)])
+                self.append_files(name, loads[-1])
         return self.spark.table(self._qualified(name)).drop(LOAD)
 
     def export(self, name: str, rows: DataFrame) -> str:
@@ -60,10 +61,11 @@ class Warehouse:
         folders = [exported]
         if not self._is_registered(name):
             loads = self._folder(name, "loads")
-            self._create(name, exported, f"PARTITIONED BY ({LOAD} string) LOCATION {_literal(loads)}")
-            folders = complete_writes(self.spark, loads).values()
+            storage = f"PARTITIONED BY ({LOAD} string) LOCATION {_literal(loads)}"
+            self._create(name, exported, storage)
+            folders = complete_writes(self.spark, loads)
         partitions = " ".join(
-            f"PARTITION ({LOAD} = {_literal(folder.rpartition('/')[2])}) LOCATION {_literal(folder)}"
+            f"PARTITION ({LOAD} = {_literal(basename(folder))}) LOCATION {_literal(folder)}"
             for folder in folders
         )
         self.spark.sql(f"ALTER TABLE {self._qualified(name)} ADD IF NOT EXISTS {partitions}")

@@ -102,6 +102,7 @@ def price_alerts(
     prices = asset_prices(topics)
     alerts = AppendedTable(prices.sparkSession, f"{folder}/alerts", _ALERT)
     anchors = VersionedTable(prices.sparkSession, f"{folder}/anchors", _PRICE)
+    is_alert = F.col("anchor_price").isNotNull()
     direction = F.when(F.col("priceUsd") >= up * F.col("anchor_price"), "up").otherwise("down")
 
     def raise_alerts(batch: DataFrame, number: int) -> None:
@@ -109,8 +110,8 @@ def price_alerts(
             return
         with cached(batch):
             chain = checkpoint(anchor_chain(batch, anchors.read(), up, down)).frame
-        moved = chain.where(F.col("anchor_price").isNotNull())
-        alerts.append(moved.withColumn("direction", direction), number)
-        anchors.replace(latest(chain.drop("anchor_price"), ["id"], ["seq"]), number)
+        alerts.append(chain.where(is_alert).withColumn("direction", direction), number)
+        last = latest(chain.withColumn("is_alert", is_alert), ["id"], ["is_alert", "seq"])
+        anchors.replace(last.select(*batch.columns), number)
 
     return Live([for_each_batch(prices, raise_alerts, checkpoint_of(folder), every)], alerts.read)

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from quoteloom.feeds import MARKETS, RATES
 from quoteloom.functions.numbers import is_positive
-from quoteloom.functions.times import HOUR, MINUTE, shifted, utc_hour_label
+from quoteloom.functions.times import HOUR, MINUTE, shifted
 from quoteloom.operators.asof import join_fresh
 from quoteloom.operators.joins import all_present
 from quoteloom.operators.latest import latest
 from quoteloom.operators.lineage import cached
 from quoteloom.operators.records import typed_rows
 from quoteloom.operators.upsert import upsert
+from quoteloom.sources.layout import by_hour
 from quoteloom.sources.topics import Topics
 from quoteloom.sources.versioned import VersionedTable
 from quoteloom.streaming.sinks import Live, checkpoint_of, for_each_batch
@@ -59,23 +60,26 @@ def convert_live_quotes(
     are laid out by hour, and a batch converts again just the hours its messages can affect.
     """
     messages = topics.stream([MARKETS.name, RATES.name])
-    spark, hour = messages.sparkSession, utc_hour_label("polled_at")
-    rates = VersionedTable(spark, f"{folder}/rates", _RATE, hour=hour)
-    converted = VersionedTable(spark, f"{folder}/converted", _CONVERTED, hour=hour)
+    spark, layout = messages.sparkSession, by_hour("polled_at")
+    rates = VersionedTable(spark, f"{folder}/rates", _RATE, layout)
+    converted = VersionedTable(spark, f"{folder}/converted", _CONVERTED, layout)
     one_per_poll = partial(latest, keys=("id", "polled_at"), order=("seq",))
 
     def update(batch: DataFrame, number: int) -> None:
         if converted.is_written(number):
             return
-        with cached(_usable_quotes(batch)) as new_quotes, cached(_usable_rates(batch)) as new_rates:
+        new_quotes, new_rates = _usable_quotes(batch), _usable_rates(batch)
+        if not converted.exists():
             upsert(rates, new_rates, one_per_poll, number)
-            quotes, rate_hours = new_quotes, None
-            if converted.exists():
-                affected = new_quotes.select("polled_at").union(_reach(new_rates, max_age))
-                stored = converted.read(converted.partitions_of(affected))
-                quotes = new_quotes.unionByName(stored.select(*new_quotes.columns))
-                rate_hours = rates.partitions_of(_reach(quotes, -max_age))
-            converted.replace(convert(quotes, rates.read(rate_hours), max_age), number)
+            converted.replace(convert(new_quotes, rates.read(), max_age), number)
+            return
+        with cached(new_quotes), cached(new_rates):
+            upsert(rates, new_rates, one_per_poll, number)
+            affected = new_quotes.select("polled_at").union(_reach(new_rates, max_age))
+            stored = converted.read(touched_by=affected)
+            quotes = new_quotes.unionByName(stored.select(*new_quotes.columns))
+            in_reach = rates.read(touched_by=_reach(quotes, -max_age))
+            converted.replace(convert(quotes, in_reach, max_age), number)
 
     query = for_each_batch(messages, update, checkpoint_of(folder), every)
     return Live([query], lambda: converted.read().drop("polled_at"))

@@ -8,7 +8,7 @@ from quoteloom.feeds import MARKET, MARKETS
 from quoteloom.operators.joins import all_present
 from quoteloom.operators.latest import latest
 from quoteloom.operators.records import typed_rows
-from quoteloom.operators.upsert import hash_bucket
+from quoteloom.sources.layout import by_hash
 from quoteloom.sources.topics import Topics
 from quoteloom.streaming.sinks import Live, upsert_into
 
@@ -26,4 +26,4 @@ def current_markets(
         .select(*MARKET, "seq", "updated", "priceQuote", "priceUsd", "volumeUsd24Hr")
     )
     newest = partial(latest, keys=MARKET, order=("updated", "seq"))
-    return upsert_into(quotes, path, newest, every, bucket=hash_bucket(buckets, *MARKET))
+    return upsert_into(quotes, path, newest, by_hash(buckets, *MARKET), every)

@@ -1,14 +1,16 @@
 """Staging each market quote once, although every poll sends it again."""
 
+from posixpath import basename
+
 from pyspark.sql import DataFrame
 
 from quoteloom.feeds import DEFAULT_YEAR, MARKETS
-from quoteloom.functions.times import utc_hour_label
 from quoteloom.operators.joins import attach
 from quoteloom.operators.lineage import cached
 from quoteloom.operators.records import typed_rows
+from quoteloom.sources import files
+from quoteloom.sources.layout import by_hour
 from quoteloom.sources.topics import Topics
-from quoteloom.sources.versioned import AppendedTable
 from quoteloom.streaming.sinks import Live, checkpoint_of, for_each_batch
 
 
@@ -19,17 +21,30 @@ def stage_unseen_quotes(
 
     A repeat may come at any time, so streaming deduplication would have to keep a second copy of
     the whole table as state. But a repeat has the same ``updated`` as its original: the table is
-    laid out by that hour, and a batch is compared with just the hours it has quotes for.
+    laid out by that hour, and a batch is compared with just the hours it has quotes for. The same
+    comparison makes a replayed batch harmless, so the table is plain partitioned Parquet.
     """
     quotes = typed_rows(topics.stream([MARKETS.name]), MARKETS, year).select(*MARKETS.columns)
-    staged = AppendedTable(quotes.sparkSession, path, quotes.schema, hour=utc_hour_label("updated"))
+    spark, layout = quotes.sparkSession, by_hour("updated")
+
+    def stored_hours() -> list[str]:
+        return files.matching(spark, f"{path}/{layout.name}=*")
+
+    def read(folders: list[str]) -> DataFrame:
+        return spark.read.schema(MARKETS.schema).parquet(*folders)
+
+    def append(rows: DataFrame) -> None:
+        layout.writer(rows).mode("append").parquet(path)
 
-    def append_unseen(batch: DataFrame, number: int) -> None:
-        if not staged.exists():
-            staged.append(batch.distinct(), number)
+    def append_unseen(batch: DataFrame, _number: int) -> None:
+        stored = stored_hours()
+        if not stored:
+            append(batch.distinct())
             return
         with cached(batch.distinct()) as arrived:
-            seen = staged.read(staged.partitions_of(arrived))
-            staged.append(attach(arrived, seen, MARKETS.columns, "anti"), number)
+            touched = set(layout.folders(arrived))
+            seen = read([folder for folder in stored if basename(folder) in touched])
+            append(attach(arrived, seen, MARKETS.columns, "anti"))
 
-    return Live([for_each_batch(quotes, append_unseen, checkpoint_of(path), every)], staged.read)
+    query = for_each_batch(quotes, append_unseen, checkpoint_of(path), every)
+    return Live([query], lambda: read(stored_hours()))

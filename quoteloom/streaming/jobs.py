@@ -65,7 +65,7 @@ def ingest_markets(spark: SparkSession, data: str) -> DataFrame:
 
 
 def jdbc_append_sink(spark: SparkSession, data: str, database: Database | None = None) -> DataFrame:
-    """Append the typed rates topic to a table in a relational database, by default an embedded one."""
+    """Append the typed rates topic to a table in a database, by default an embedded one."""
     consumer = ingest.stage_feed_in_database(
         FileTopics(spark, data),
         RATES,

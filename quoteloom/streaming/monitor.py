@@ -23,7 +23,8 @@ def monitor(topics: Topics, path: str, every: str | None = None) -> Live[DataFra
         batch.show(truncate=100)
         received.append(batch, number)
 
-    return Live([for_each_batch(messages, show_and_keep, checkpoint_of(path), every)], received.read)
+    query = for_each_batch(messages, show_and_keep, checkpoint_of(path), every)
+    return Live([query], received.read)
 
 
 def tail(topics: Topics, path: str, every: str | None = None) -> Live[DataFrame]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.times import MINUTE, period_index, shifted
 from quoteloom.operators.joins import all_present
-from quoteloom.operators.upsert import hash_bucket
+from quoteloom.sources.layout import by_hash
 from quoteloom.streaming.sinks import Live, upsert_into
 
 
@@ -51,5 +51,5 @@ def exchange_sessions(
         F.col("updated").alias("session_end"),
         F.lit(1).cast("bigint").alias("quotes"),
     )
-    bucket = hash_bucket(buckets, "exchangeId")
-    return upsert_into(singles, path, partial(merge_spans, gap=gap), every, bucket=bucket)
+    layout = by_hash(buckets, "exchangeId")
+    return upsert_into(singles, path, partial(merge_spans, gap=gap), layout, every)

@@ -5,10 +5,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Generic, TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quoteloom.operators.upsert import Combine, upsert
+from quoteloom.sources.layout import Layout
 from quoteloom.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -79,7 +80,7 @@ def append_to(rows: DataFrame, path: str, every: str | None = None) -> Live[Data
 
 
 def upsert_into(
-    rows: DataFrame, path: str, combine: Combine, every: str | None, **partition: Column
+    rows: DataFrame, path: str, combine: Combine, layout: Layout, every: str | None = None
 ) -> Live[DataFrame]:
     """Merge every batch into a stored table of ``combine``d rows, exactly once.
 
@@ -87,7 +88,7 @@ def upsert_into(
     table is the state instead: a batch reads and rewrites only the partitions it touches, and the
     executors hold nothing in between.
     """
-    table = VersionedTable(rows.sparkSession, path, rows.schema, **partition)
+    table = VersionedTable(rows.sparkSession, path, rows.schema, layout)
 
     def merge(batch: DataFrame, number: int) -> None:
         upsert(table, batch, combine, version=number)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from quoteloom.feeds import ASSETS, MARKET
 from quoteloom.functions.numbers import is_positive
-from quoteloom.functions.times import MINUTE, period_start, shifted, utc_hour_label
+from quoteloom.functions.times import MINUTE, period_start, shifted
 from quoteloom.operators.grouping import aggregate
 from quoteloom.operators.joins import all_present
 from quoteloom.operators.records import typed_rows
+from quoteloom.sources.layout import by_hour
 from quoteloom.sources.tables import table_path
 from quoteloom.sources.topics import Topics
 from quoteloom.streaming.sinks import Live, append_to, upsert_into
@@ -47,7 +48,7 @@ def topic_throughput(topics: Topics, path: str, every: str | None = None) -> Liv
             F.sum("empty_messages").alias("empty_messages"),
         )
 
-    return upsert_into(singles, path, combine, every, hour=utc_hour_label("minute_start"))
+    return upsert_into(singles, path, combine, by_hour("minute_start"), every)
 
 
 def sliding_prices(
@@ -73,7 +74,7 @@ def sliding_prices(
             (F.sum(F.col("avg_price") * F.col("messages")) / F.sum("messages")).alias("avg_price"),
         )
 
-    return upsert_into(singles, path, combine, every, hour=utc_hour_label("window_start"))
+    return upsert_into(singles, path, combine, by_hour("window_start"), every)
 
 
 def live_candles(
@@ -109,7 +110,6 @@ def live_candles(
             F.max("closed").alias("closed"),
         )
 
-    hour = utc_hour_label("window_start")
-    candles = upsert_into(singles, f"{folder}/{CANDLES}", combine, every, hour=hour)
+    candles = upsert_into(singles, f"{folder}/{CANDLES}", combine, by_hour("window_start"), every)
     late = append_to(usable.where(is_late), table_path(folder, LATE_QUOTES), every)
     return Live([*candles.queries, *late.queries], lambda: candles.read().drop("opened", "closed"))

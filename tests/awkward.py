@@ -81,7 +81,8 @@ class _Inventor(random.Random):
         return sent
 
     def spoiled(self, text: str) -> str | None:
-        broken = [None, "", " ", "null", "{}", "<html>", text[:-1], f"[{text}]", f"{text} x", text * 2]
+        broken = [None, "", " ", "null", "{}", "<html>"]
+        broken += [text[:-1], f"[{text}]", f"{text} x", text * 2]
         return self.choice(broken) if self.random() < 0.12 else text
 
     def staged_rows(self, feed: Feed, count: int) -> list[dict]:
@@ -136,7 +137,7 @@ def write_awkward_folder(folder: Path, seed: int = 0) -> str:
     tables = {
         RESPONSES: inventor.responses(70),
         MESSAGES: inventor.messages(900),
-        **{FEEDS[n].staged_table: inventor.staged_rows(FEEDS[n], size) for n, size in sizes.items()},
+        **{f.staged_table: inventor.staged_rows(f, sizes[f.name]) for f in FEEDS.values()},
     }
     for name, rows in tables.items():
         inventor.shuffle(rows)

@@ -47,7 +47,8 @@ def test_smoothing_remembers_a_price_from_days_before(spark):
 def test_the_grid_carries_a_price_for_a_day_and_never_past_the_last_tick(spark):
     quotes = [quote(1.0), quote(2.0, updated=at(hours=30.5)), quote(3.0, updated=at(hours=32.5))]
     grid = series.hourly_grid(markets(spark, [*quotes, quote(baseId="b", updated=at(minutes=5))]))
-    expected = [(at(hours=hour), 1.0) for hour in range(25)] + [(at(hours=h), 2.0) for h in (31, 32)]
+    expected = [(at(hours=hour), 1.0) for hour in range(25)]
+    expected += [(at(hours=31), 2.0), (at(hours=32), 2.0)]
     assert_same_rows(grid.select("grid_time", "priceUsd"), expected)
 
 
@@ -59,7 +60,8 @@ def test_fiat_prices_do_not_depend_on_the_size_of_a_rate_sheet(spark, small_data
 
 def test_a_pegged_asset_has_a_beta_of_zero_and_no_correlation(spark):
     leader = [1.0, 2.0, 1.5, 3.0, 2.0, 2.5, 4.0, 3.0, 5.0]
-    paths = {"a": leader, "squared": [p * p for p in leader], "pegged": [1.0] * 9, "new": leader[1:]}
+    squared = [price * price for price in leader]
+    paths = {"a": leader, "squared": squared, "pegged": [1.0] * 9, "new": leader[1:]}
     quotes = [
         quote(price, baseId=asset, updated=at(hours=4 * period))
         for asset, path in paths.items()
@@ -113,7 +115,8 @@ def test_delay_quantiles_are_real_delays_of_nearly_the_right_rank(spark, medium_
         query(
             medium_data,
             """SELECT exchangeId, list_sort(list(floor(epoch(polled_at)) - floor(epoch(updated))))
-               FROM staged_markets WHERE exchangeId IS NOT NULL AND updated IS NOT NULL GROUP BY 1""",
+               FROM staged_markets WHERE exchangeId IS NOT NULL AND updated IS NOT NULL
+               GROUP BY 1""",
         )
     )
     estimated = jobs.approx_delay_quantiles(spark, medium_data).collect()

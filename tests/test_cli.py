@@ -58,7 +58,7 @@ def test_backfilling_a_new_table(spark, small_data, tmp_path):
 
 
 @pytest.mark.parametrize(("table", "column"), [("dedup", "priceQuote"), ("sessions", "quotes")])
-def test_live_tables_are_shown_when_the_input_ends(spark, small_data, tmp_path, capsys, table, column):
+def test_live_tables_are_shown_at_the_end(spark, small_data, tmp_path, capsys, table, column):
     run(f"live {table} --source {small_data} --output {tmp_path} --once")
     assert column in capsys.readouterr().out
 

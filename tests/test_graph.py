@@ -49,7 +49,7 @@ def test_a_search_gives_the_same_wherever_it_ends(spark, medium_data, search, na
 
 
 def test_a_hub_does_not_pair_its_markets_with_each_other(spark):
-    spokes = [(f"in{n}", "hub") for n in range(20_000)] + [("hub", f"out{n}") for n in range(20_000)]
+    spokes = [pair for n in range(20_000) for pair in ((f"in{n}", "hub"), ("hub", f"out{n}"))]
     rows = markets(spark, [quote(2.0, baseId=b, quoteId=q) for b, q in [*spokes, ("in7", "out9")]])
     assert_same_rows(triangles.triangles(rows), [("x", START, "in7", "hub", "out9", 2.0, 4.0, 2.0)])
 
@@ -76,7 +76,8 @@ def check_cycles(found, prices: list[tuple]) -> None:
 
     cycles = found.toArrow().to_pylist()
     profitable = sorted(book for book, rates in books.items() if has_gain(rates))
-    assert sorted((cycle["exchangeId"], cycle["hour_start"]) for cycle in cycles) == profitable != []
+    assert profitable
+    assert sorted((cycle["exchangeId"], cycle["hour_start"]) for cycle in cycles) == profitable
     for cycle in cycles:
         route, rates = cycle["route"], books[cycle["exchangeId"], cycle["hour_start"]]
         assert route[0] == route[-1] and len(set(route)) == len(route) - 1
@@ -89,7 +90,7 @@ def test_arbitrage_is_found_in_exactly_the_books_that_have_it(spark, medium_data
 
 
 @pytest.mark.parametrize("in_task_markets", [0, 4, 100], ids=["joins", "both", "tasks"])
-def test_long_and_marginal_cycles_are_judged_alike_either_way(spark, awkward_data, in_task_markets):
+def test_long_and_marginal_cycles_come_out_alike_either_way(spark, awkward_data, in_task_markets):
     def ring(exchange: str, length: int, edge: float) -> list[tuple]:
         last = edge / 0.999**length / 2 ** (length - 1)
         prices = [2.0] * (length - 1) + [last]
@@ -97,6 +98,6 @@ def test_long_and_marginal_cycles_are_judged_alike_either_way(spark, awkward_dat
 
     prices = query(awkward_data, definition("hourly_quote_prices"))
     prices += ring("long", 7, 1.000001) + ring("fees win", 7, 0.999999) + ring("short", 2, 1.01)
-    rows = [quote(p, exchangeId=e, baseId=b, quoteId=q, updated=hour) for e, b, q, hour, p in prices]
+    rows = [quote(p, exchangeId=e, baseId=b, quoteId=q, updated=t) for e, b, q, t, p in prices]
     found = arbitrage.arbitrage_cycles(markets(spark, rows), in_task_markets=in_task_markets)
     check_cycles(found, prices)

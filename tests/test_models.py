@@ -80,7 +80,7 @@ def test_range_forecasts_cover_the_later_examples_and_keep_up_with_a_line(spark,
 
 def test_a_forecast_does_not_see_its_own_day(spark, medium_data):
     rows = read_staged(spark, medium_data, MARKETS)
-    price = F.when(F.col("updated") >= at(days=4), F.col("priceUsd") ** 3).otherwise(F.col("priceUsd"))
+    price = F.col("priceUsd") ** F.when(F.col("updated") >= at(days=4), 3).otherwise(1)
     original, altered = (
         price_range.forecast_ranges(table).drop("actual_range")
         for table in (rows, rows.withColumn("priceUsd", price))

@@ -66,7 +66,8 @@ def _history_and_questions(spark, step: int):
 
 
 def _last_version(versions, key, time, max_age=10**9):
-    known = [v for v in versions if key and v[0] == key and 0 <= (time - v[1]).total_seconds() <= max_age]
+    own = [version for version in versions if key and version[0] == key]
+    known = [version for version in own if 0 <= (time - version[1]).total_seconds() <= max_age]
     return max(known)[2] if known else None
 
 
@@ -124,7 +125,7 @@ def test_the_cap_keeps_exactly_the_limit_whatever_the_partitioning(spark, limit)
 @pytest.mark.parametrize("threshold", [0.3, 0.7, 1.0])
 def test_no_similar_pair_is_missed(spark, threshold):
     draw = random.Random(2)
-    sets = [set(range(10)), set(range(7)), set(range(10)), set(range(30)), set(range(9, 30)), {1, 2}]
+    sets = list(map(set, [range(10), range(7), range(10), range(30), range(9, 30), (1, 2)]))
     for _ in range(60):
         sets.append({x for x in draw.choice(sets) if draw.random() < 0.9} | {draw.randrange(40)})
     rows = frame(spark, "s int, item int", [(s, x) for s, xs in enumerate(sets) for x in xs] * 2)

@@ -21,7 +21,18 @@ from tests.comparison import (
     final_plan,
     tuples,
 )
-from tests.rows import START, at, markets, message, messages, millis, quote, responses, staged, staging
+from tests.rows import (
+    START,
+    at,
+    markets,
+    message,
+    messages,
+    millis,
+    quote,
+    responses,
+    staged,
+    staging,
+)
 
 
 @pytest.fixture
@@ -126,7 +137,8 @@ def test_daily_merges_resume_without_touching_stored_rows(spark, small_data, tmp
 
 def test_a_return_to_an_earlier_description_is_a_new_version(spark):
     polls = [(0, "old"), (1, "old"), (2, "overruled"), (2, None), (5, None), (9, "old")]
-    rows = staged(spark, ASSETS, [{"id": "a", "polled_at": at(days=d), "name": n} for d, n in polls])
+    assets = [{"id": "a", "polled_at": at(days=day), "name": name} for day, name in polls]
+    rows = staged(spark, ASSETS, assets)
     assert_same_rows(
         asset_history(rows).select("version", "name", "valid_from", "valid_to", "is_current"),
         [
@@ -150,7 +162,11 @@ def test_merging_assets_again_or_in_another_order_changes_nothing(spark, tmp_pat
         current.merge_messages(batch)
     assert_same_rows(
         current.read().select("id", "name", "outcome"),
-        [("tied", "message", "updated"), ("stale", "staged", "kept"), ("new", "second", "inserted")],
+        [
+            ("tied", "message", "updated"),
+            ("stale", "staged", "kept"),
+            ("new", "second", "inserted"),
+        ],
     )
 
 

@@ -37,7 +37,8 @@ def test_an_outlier_must_be_beyond_the_band_of_a_large_enough_group(spark):
         for asset, path in prices.items()
         for minute, price in enumerate(path)
     ]
-    assert_same_rows(quotes.price_outliers(markets(spark, rows)).select("ratio"), [(0.79,), (1.26,)])
+    outliers = quotes.price_outliers(markets(spark, rows))
+    assert_same_rows(outliers.select("ratio"), [(0.79,), (1.26,)])
 
 
 @pytest.mark.parametrize("data", ["medium_data", "awkward_data", "empty_data"])

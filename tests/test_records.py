@@ -66,7 +66,9 @@ def test_text_is_read_leniently_in_either_ansi_mode(spark, configure, kind, ansi
     assert_same_rows(texts.select("text", typed(F.col("text"), kind)), list(readings.items()))
 
 
-@pytest.mark.parametrize("time", [utc(2024, 3, 10, 2, 30), utc(2024, 11, 3, 4), utc(1969, 12, 31, 23)])
+@pytest.mark.parametrize(
+    "time", [utc(2024, 3, 10, 2, 30), utc(2024, 11, 3, 4), utc(1969, 12, 31, 23)]
+)
 def test_calendar_fields_are_utc_even_where_local_clocks_jump(spark, time):
     fields = frame(spark, "t timestamp", [(time.replace(microsecond=999_999),)]).select(
         times.utc_text("t"), times.utc_hour_label("t"), times.utc_day("t"), times.utc_year("t")
@@ -86,7 +88,8 @@ def test_anything_but_one_whole_object_gives_a_row_of_nulls(spark):
 
 def test_members_are_matched_exactly_and_text_is_left_alone(spark):
     payload = r' {"ID":"x","symbol":" € ","currencySymbol":{"k":1},"type":true,"rateUsd":2} '
-    rows = typed_rows(messages(spark, [message("rates", payload), message("Rates", payload)]), RATES)
+    sent = messages(spark, [message("rates", payload), message("Rates", payload)])
+    rows = typed_rows(sent, RATES)
     assert tuples(rows.select(*RATES.columns)) == [(None, " € ", '{"k":1}', "true", 2.0)]
 
 
@@ -125,7 +128,8 @@ def test_replayed_markets_name_every_field_even_if_null(spark, awkward_data):
 
 
 def test_the_stages_of_typing_agree_with_its_result(spark, awkward_data):
-    rates, quotes = stages.typed_rates(spark, awkward_data), stages.typed_markets(spark, awkward_data)
+    rates = stages.typed_rates(spark, awkward_data)
+    quotes = stages.typed_markets(spark, awkward_data)
     parsed = stages.parsed_rates(spark, awkward_data)
     assert_same_rows(parsed.select("seq", "record.id"), rates.select("seq", "id"))
     doubles = stages.double_fields(spark, awkward_data).where("topic = 'rates'")

@@ -13,8 +13,9 @@ from quoteloom.plans.wide import wide_table
 from quoteloom.session import scratch_folder, shared_folder
 from quoteloom.sources import endpoints, versioned
 from quoteloom.sources.jdbc import Database
+from quoteloom.sources.layout import Layout
 from quoteloom.sources.topics import FileTopics, from_kafka, open_topics
-from quoteloom.sources.versioned import AppendedTable, VersionedTable
+from quoteloom.sources.versioned import AppendedTable, VersionedTable, read_current
 from quoteloom.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows, tuples
 from tests.rows import START, frame, quote, staged, staging
@@ -67,12 +68,13 @@ def test_kafka_topics_subscribe_by_name_and_number_their_records(spark):
 
 
 def test_a_write_replaces_only_its_own_partitions(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), KEYED, part=F.col("key"))
+    table = VersionedTable(spark, str(tmp_path), KEYED, Layout("part", F.col("key")))
     assert table.read().collect() == []
     first = table.replace(frame(spark, KEYED, [("a", 1), ("b", 1), (None, 1)]))
     table.replace(frame(spark, KEYED, [("b", 2), (None, 2)]))
     assert_same_rows(table.read(), [("a", 1), ("b", 2), (None, 2)])
-    assert_same_rows(table.read({"b"}), [("b", 2)])
+    assert_same_rows(table.read(touched_by=frame(spark, KEYED, [("b", 0), ("c", 0)])), [("b", 2)])
+    assert_same_rows(read_current(spark, table.path), table.read())
     assert table.superseded() == []
     table.replace(frame(spark, KEYED, [("a", 3)]))
     assert [Path(folder).name for folder in table.superseded()] == [Path(first).name]
