@@ -53,6 +53,11 @@ def exchange_volume_ranks(spark: SparkSession, data: str) -> DataFrame:
     return volumes.exchange_ranks(read_staged(spark, data, MARKETS))
 
 
+def venue_concentration(spark: SparkSession, data: str) -> DataFrame:
+    """Measure how far each asset's daily volume depends on a single exchange."""
+    return volumes.venue_concentration(read_staged(spark, data, MARKETS))
+
+
 def volume_rollup(spark: SparkSession, data: str) -> DataFrame:
     """Store the reporting table of daily volume, with subtotals."""
     markets, rates = read_staged(spark, data, MARKETS), read_staged(spark, data, RATES)

@@ -29,6 +29,27 @@ def exchange_ranks(markets: DataFrame) -> DataFrame:
     return ranked.select(*volumes.columns, share, rank)
 
 
+def venue_concentration(markets: DataFrame) -> DataFrame:
+    """How far each asset's daily volume depends on one exchange.
+
+    ``effective_exchanges`` is the number of equally large exchanges that would be as concentrated:
+    the inverse of the Herfindahl index. Exchanges without volume do not count.
+    """
+    volume = F.col("volume_usd")
+    by_exchange = (
+        daily_volumes(markets)
+        .where(volume > 0)
+        .groupBy("day", "baseId", "exchangeId")
+        .agg(F.sum(volume).alias("volume_usd"))
+    )
+    return by_exchange.groupBy("day", "baseId").agg(
+        F.count("*").alias("exchanges"),
+        F.sum(volume).alias("volume_usd"),
+        (100 * F.max(volume) / F.sum(volume)).alias("largest_share_percent"),
+        F.try_divide(F.sum(volume) ** 2, F.sum(volume**2)).alias("effective_exchanges"),
+    )
+
+
 def volume_rollup(markets: DataFrame, rates: DataFrame) -> DataFrame:
     """Daily volume by exchange and kind of quote currency, with both subtotals and the total."""
     kinds = last_polled(rates, "id", "type").toDF("quoteId", "quote_type")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quoteloom.catalog import JOBS, purpose
 from quoteloom.feeds import DEFAULT_YEAR, FEEDS, MARKETS
 from quoteloom.plans import flow, incremental, star, upkeep, wide
+from quoteloom.quality.marts import star_schema_audit
 from quoteloom.session import build_session
 from quoteloom.sources.jdbc import Database
 from quoteloom.sources.tables import (
@@ -22,6 +23,7 @@ from quoteloom.sources.tables import (
     stream_staged,
 )
 from quoteloom.sources.topics import FileTopics, Topics, open_topics
+from quoteloom.sources.versioned import read_current
 from quoteloom.sources.warehouse import Warehouse
 from quoteloom.streaming import (
     alerts,
@@ -98,7 +100,7 @@ def publish(spark: SparkSession, args: Arguments) -> None:
     """Publish the records of stored responses to their feeds' topics."""
     responses = stream_responses(spark, args.responses, **dict(args.source_option))
     topics = open_topics(spark, args.topics)
-    wait_for(producer.publish_responses(responses, topics, args.checkpoint, args.every))
+    producer.publish_responses(responses, topics, args.checkpoint, args.every)
 
 
 def watch(spark: SparkSession, args: Arguments) -> None:
@@ -147,6 +149,15 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
     star.row_counts(warehouse).show()
 
 
+def audit(spark: SparkSession, args: Arguments) -> None:
+    """Check how the stored fact joins to its dimensions; fail if it names an unknown id."""
+    findings = star_schema_audit(_warehouse(spark, args)).collect()
+    for finding in findings:
+        print(finding.asDict())
+    if any(finding.orphan_rows for finding in findings):
+        raise SystemExit("the fact names ids that a dimension lacks")
+
+
 def catch_up(spark: SparkSession, args: Arguments) -> None:
     """Take new responses through topics and staging to the star schema."""
     warehouse = _warehouse(spark, args)
@@ -191,6 +202,11 @@ def label(spark: SparkSession, args: Arguments) -> None:
     enrich.label_live_quotes(topics, staging, args.output, args.every, args.year).finish()
 
 
+def show(spark: SparkSession, args: Arguments) -> None:
+    """Show, or export as plain Parquet, the current rows of a versioned table."""
+    _deliver(read_current(spark, args.path), args.output)
+
+
 def run(spark: SparkSession, args: Arguments) -> None:
     """Run one job over a data folder; see the jobs command."""
     _deliver(JOBS[args.job](spark, args.data), args.output)
@@ -265,6 +281,7 @@ def _parser() -> argparse.ArgumentParser:
     add(load, "staging warehouse", "namespace table limit jdbc-properties")
     add(transform, "warehouse", "namespace table mart")
     add(refresh, "staging warehouse", "namespace limit jdbc-properties")
+    add(audit, "warehouse", "namespace")
     add(catch_up, "responses folder warehouse", "namespace year")
     add(merge_fact, "staging output through", "jdbc-properties")
     add(compact, "staging output", "jdbc-properties")
@@ -272,6 +289,7 @@ def _parser() -> argparse.ArgumentParser:
     add(label, "topics staging output", "year jdbc-properties source-option", batches)
     tables = sorted({*_FROM_TOPICS, *_FROM_STAGED_MARKETS})
     add(live, "source output", "year source-option", batches).add_argument("table", choices=tables)
+    add(show, "", "output").add_argument("path", help="folder of the table")
     add(run, "data", "output").add_argument("job", choices=sorted(JOBS), metavar="job")
     return parser
 

@@ -6,7 +6,7 @@ inherits from the others, and that is put in front of the block as a seed row. T
 rows themselves then spans one key and block.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Look:
-    """What to gather from the rows on one side of the current row."""
+    """What to gather from the rows on one side of the current row: the nearest non-null value, or
+    a ``fold`` of all values by an aggregate that can be applied to its own results."""
 
     value: Column
     ahead: bool = False
-    total: bool = False
+    fold: Callable[[str], Column] | None = None
 
     def summary(self, name: str, order: Sequence[str]) -> Column:
         """What a whole block hands on."""
-        if self.total:
-            return F.sum(name)
+        if self.fold:
+            return self.fold(name)
         # A lone column stays out of a struct, so that Spark can aggregate by hashing.
         place = F.col(order[0]) if len(order) == 1 else F.struct(*order)
         position = F.when(F.col(name).isNotNull(), place)
@@ -36,8 +37,8 @@ class Look:
         """The look over each ``keys`` group, walking ``first`` rows before all others."""
         direction = F.desc if self.ahead else F.asc
         walk = Window.partitionBy(*keys).orderBy(*first, *map(direction, order))
-        fold = F.sum(name) if self.total else F.last(name, ignorenulls=True)
-        return fold.over(walk.rowsBetween(Window.unboundedPreceding, -1))
+        so_far = self.fold(name) if self.fold else F.last(name, ignorenulls=True)
+        return so_far.over(walk.rowsBetween(Window.unboundedPreceding, -1))
 
 
 def previous(value: Column) -> Look:
@@ -52,12 +53,17 @@ def following(value: Column) -> Look:
 
 def total_before(value: Column) -> Look:
     """The sum of ``value`` over the earlier rows; null for the first row."""
-    return Look(value, total=True)
+    return Look(value, fold=F.sum)
 
 
 def total_after(value: Column) -> Look:
     """The sum of ``value`` over the later rows; null for the last row."""
-    return Look(value, ahead=True, total=True)
+    return Look(value, ahead=True, fold=F.sum)
+
+
+def highest_before(value: Column) -> Look:
+    """The greatest ``value`` among the earlier rows; null for the first row."""
+    return Look(value, fold=F.max)
 
 
 def look_along(

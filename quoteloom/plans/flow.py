@@ -8,7 +8,7 @@ from quoteloom.sources.topics import FileTopics
 from quoteloom.sources.warehouse import Warehouse
 from quoteloom.streaming.ingest import stage_feeds
 from quoteloom.streaming.producer import publish_responses
-from quoteloom.streaming.sinks import checkpoint_of, wait_for
+from quoteloom.streaming.sinks import checkpoint_of
 
 
 def catch_up(
@@ -20,5 +20,5 @@ def catch_up(
     stopped at any point resumes without losing or repeating a row.
     """
     topics = FileTopics(responses.sparkSession, folder)
-    wait_for(publish_responses(responses, topics, checkpoint_of(topics.path)))
+    publish_responses(responses, topics, checkpoint_of(topics.path))
     refresh(stage_feeds(topics, folder, year=year).finish(), warehouse)

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.feeds import MARKETS
-from quoteloom.quality import keys, messages, polls, profile, quotes
+from quoteloom.plans.star import refresh
+from quoteloom.quality import keys, marts, messages, polls, profile, quotes
 from quoteloom.sources.tables import read_responses, read_staged, read_staging
 from quoteloom.sources.topics import FileTopics
+from quoteloom.sources.warehouse import Warehouse
 
 
 def poll_health(spark: SparkSession, data: str) -> DataFrame:
@@ -28,6 +30,11 @@ def schema_drift_report(spark: SparkSession, data: str) -> DataFrame:
     return messages.schema_drift(FileTopics(spark, data).read())
 
 
+def message_lateness(spark: SparkSession, data: str) -> DataFrame:
+    """Measure by topic and hour how many messages arrive out of order, and how late."""
+    return messages.lateness(FileTopics(spark, data).read())
+
+
 def staging_profile(spark: SparkSession, data: str) -> DataFrame:
     """Profile every staged column."""
     return profile.staging_profile(read_staging(spark, data))
@@ -61,3 +68,10 @@ def stale_markets(spark: SparkSession, data: str) -> DataFrame:
 def price_outliers(spark: SparkSession, data: str) -> DataFrame:
     """Flag the quotes that lie far from their asset's hourly median."""
     return quotes.price_outliers(read_staged(spark, data, MARKETS))
+
+
+def star_schema_audit(spark: SparkSession, data: str) -> DataFrame:
+    """Refresh a warehouse and count the fact rows that each dimension would lose or multiply."""
+    warehouse = Warehouse.scratch(spark)
+    refresh(read_staging(spark, data), warehouse)
+    return marts.star_schema_audit(warehouse)

@@ -1,4 +1,4 @@
-"""How the messages on the topics differ from the feeds' declared fields."""
+"""How the messages on the topics differ from the feeds' declared fields, and how late they come."""
 
 from functools import reduce
 from operator import or_
@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 from quoteloom.feeds import FEEDS
 from quoteloom.functions.casts import CONVERTED_KINDS, typed
+from quoteloom.functions.times import HOUR, period_start, seconds_between
+from quoteloom.operators.ordered import highest_before, look_along
 from quoteloom.operators.records import decode, field_text, parse
 
+_MESSAGES_PER_BLOCK = 100_000
+
 
 def _objects(messages: DataFrame) -> DataFrame:
     """The feeds' messages that are whole JSON objects, with all their members in ``record``."""
@@ -77,3 +81,26 @@ def schema_drift(messages: DataFrame) -> DataFrame:
             F.max("polled_at").alias("last_polled_at"),
         )
     )
+
+
+def lateness(messages: DataFrame) -> DataFrame:
+    """For each topic and hour of polling: how many messages arrived after one that was polled
+    later, and by how many seconds the worst was overtaken.
+
+    The worst case is how long to wait before treating an hour or a day of polls as complete.
+    """
+    first, last, count = messages.agg(F.min("seq"), F.max("seq"), F.count("*")).first()
+    block_width = (last - first + 1) / count * _MESSAGES_PER_BLOCK if count else 1
+    arrivals = look_along(
+        messages.select("topic", "seq", "polled_at"),
+        keys=["topic"],
+        order=["seq"],
+        block=F.floor(F.col("seq") / block_width),
+        newest_poll=highest_before(F.col("polled_at")),
+    )
+    delay = F.greatest(seconds_between("polled_at", "newest_poll"), F.lit(0.0))
+    return arrivals.groupBy("topic", period_start("polled_at", HOUR).alias("hour_start")).agg(
+        F.count("*").alias("messages"),
+        F.count_if(delay > 0).alias("late_messages"),
+        F.max(delay).alias("max_delay_seconds"),
+    )

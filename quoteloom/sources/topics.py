@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -73,15 +73,31 @@ class FileTopics:
         messages.write.mode("append").partitionBy("topic").parquet(self.path)
 
 
-# A publish number is the Kafka offset followed by this many bits for the partition.
+# Without a header, a publish number is the offset followed by this many bits for the partition.
 _PARTITION_BITS = 16
 
 
+def to_kafka(messages: DataFrame) -> DataFrame:
+    """Messages as keyless Kafka records, with their publish number and poll time as headers."""
+    numbers = {"seq": F.col("seq"), "polled_at": F.unix_micros("polled_at")}
+    headers = (
+        F.struct(F.lit(name).alias("key"), number.cast("string").cast("binary").alias("value"))
+        for name, number in numbers.items()
+    )
+    return messages.select("topic", "value", F.array(*headers).alias("headers"))
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. ``seq`` is unique in a topic and rises in each partition."""
+    """Kafka records as messages. Those of other producers get the broker's position and time."""
+
+    def header(name: str) -> Column:
+        named = F.get(F.filter("headers", lambda header: header["key"] == name), 0)
+        return named["value"].cast("string").try_cast("bigint")
+
+    position = F.shiftleft("offset", _PARTITION_BITS).bitwiseOR(F.col("partition"))
     return records.select(
-        F.shiftleft("offset", _PARTITION_BITS).bitwiseOR(F.col("partition")).alias("seq"),
-        F.col("timestamp").alias("polled_at"),
+        F.coalesce(header("seq"), position).alias("seq"),
+        F.coalesce(F.timestamp_micros(header("polled_at")), "timestamp").alias("polled_at"),
         "value",
         "topic",
     )
@@ -101,7 +117,7 @@ class KafkaTopics:
 
     def reader_options(self, names: Iterable[str] | None, start: str) -> dict[str, str]:
         chosen = {"subscribePattern": ".*"} if names is None else {"subscribe": ",".join(names)}
-        return {**self._connection, **chosen, "startingOffsets": start}
+        return {**self._connection, **chosen, "startingOffsets": start, "includeHeaders": "true"}
 
     def stream(self, names: Iterable[str] | None = None) -> DataFrame:
         options = self.reader_options(names, "earliest")
@@ -112,11 +128,10 @@ class KafkaTopics:
         return from_kafka(self.spark.readStream.load(format="kafka", **options))
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
-        writer = messages.select("topic", "value").writeStream
-        return writer.format("kafka").options(**self._connection)
+        return to_kafka(messages).writeStream.format("kafka").options(**self._connection)
 
     def publish(self, messages: DataFrame) -> None:
-        messages.select("topic", "value").write.save(format="kafka", **self._connection)
+        to_kafka(messages).write.save(format="kafka", **self._connection)
 
 
 def open_topics(

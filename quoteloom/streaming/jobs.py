@@ -22,7 +22,7 @@ from quoteloom.streaming import (
     sessions,
     windows,
 )
-from quoteloom.streaming.sinks import checkpoint_of, wait_for
+from quoteloom.streaming.sinks import checkpoint_of
 
 
 def _staged(spark: SparkSession, data: str, feed: Feed) -> DataFrame:
@@ -33,8 +33,7 @@ def _staged(spark: SparkSession, data: str, feed: Feed) -> DataFrame:
 def publish_snapshots(spark: SparkSession, data: str) -> DataFrame:
     """Publish every record of every usable poll response to its feed's topic."""
     topics = FileTopics(spark, scratch_folder(spark, "topics"))
-    responses = stream_responses(spark, data)
-    wait_for(producer.publish_responses(responses, topics, checkpoint_of(topics.path)))
+    producer.publish_responses(stream_responses(spark, data), topics, checkpoint_of(topics.path))
     published = topics.read("response_id bigint, element_index int")
     return published.select("response_id", "element_index", "topic", F.col("value").cast("string"))
 

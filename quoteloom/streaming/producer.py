@@ -1,16 +1,18 @@
 """The producer: poll the endpoints, and publish every record of every response."""
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.operators.envelopes import open_envelopes, outcome_counts, unnest
 from quoteloom.sources.endpoints import fetch
 from quoteloom.sources.tables import RESPONSES, table_path
 from quoteloom.sources.topics import Topics
-from quoteloom.streaming.sinks import Live, append_to, start
+from quoteloom.streaming.sinks import Live, append_to, start, wait_for
+
+log = logging.getLogger(__name__)
 
 POLL_INTERVAL = "60 seconds"
 
@@ -34,13 +36,21 @@ def poll_endpoints(
     return append_to(fetch(requests), table_path(folder, RESPONSES), every)
 
 
+def _report(polls: Row) -> None:
+    log.info("published %d records from %d responses", polls.records, polls.delivered)
+    if polls.bad_url:
+        counts = polls.failed, polls.unreadable, polls.empty, polls.bad_url
+        log.warning("skipped %d failed, %d unreadable and %d empty responses, e.g. %s", *counts)
+
+
 def publish_responses(
     responses: DataFrame, topics: Topics, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
+) -> None:
     """Publish one keyless message per record of a stream of responses, repeats included.
 
-    A failed, unreadable or empty response yields nothing and stops nothing. Each batch reports how
-    many there were in its progress, under ``polls``.
+    A failed, unreadable or empty response yields nothing and stops nothing; each batch logs how
+    many it had. Returns when the stream ends.
     """
-    envelopes = open_envelopes(responses).observe("polls", *outcome_counts())
-    return start(topics.publisher(unnest(envelopes)), checkpoint, every)
+    bad_url = F.max(F.when(F.col("outcome") != "delivered", F.col("url"))).alias("bad_url")
+    envelopes = open_envelopes(responses).observe("polls", *outcome_counts(), bad_url)
+    wait_for(start(topics.publisher(unnest(envelopes)), checkpoint, every), report=_report)

@@ -1,19 +1,16 @@
 """Starting streams into tables, and waiting for them."""
 
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Generic, TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quoteloom.operators.upsert import Combine, upsert
 from quoteloom.sources.layout import Layout
 from quoteloom.sources.versioned import VersionedTable
 
-log = logging.getLogger(__name__)
-
 Output = TypeVar("Output")
 
 _CHECK_SECONDS = 5
@@ -31,28 +28,32 @@ class Live(Generic[Output]):
         return self.read()
 
 
-def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until all queries end, logging what they observe. If one fails, stop all and raise."""
-    logged = dict.fromkeys(queries, -1)
+def wait_for(*queries: StreamingQuery, report: Callable[[Row], None] | None = None) -> None:
+    """Wait until all queries end. If one fails, stop the others and raise.
+
+    ``report`` is called with the figures that each batch has observed, as batches finish.
+    """
+    reported = dict.fromkeys(queries, -1)
     try:
-        while logged:
-            for query in list(logged):
+        while reported:
+            for query in list(reported):
                 ended = query.awaitTermination(_CHECK_SECONDS)
-                logged[query] = _log_observations(query, after=logged[query])
+                if report:
+                    reported[query] = _report_batches(query, reported[query], report)
                 if ended:
-                    del logged[query]
+                    del reported[query]
     finally:
-        for query in logged:
+        for query in reported:
             query.stop()
 
 
-def _log_observations(query: StreamingQuery, after: int) -> int:
+def _report_batches(query: StreamingQuery, last: int, report: Callable[[Row], None]) -> int:
     for progress in query.recentProgress:
-        if progress.batchId > after and progress.observedMetrics:
-            after = progress.batchId
-            for name, figures in progress.observedMetrics.items():
-                log.info("batch %d %s: %s", after, name, figures.asDict())
-    return after
+        if progress.batchId > last and progress.observedMetrics:
+            last = progress.batchId
+            for figures in progress.observedMetrics.values():
+                report(figures)
+    return last
 
 
 def checkpoint_of(table: str) -> str:

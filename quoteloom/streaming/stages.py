@@ -79,9 +79,11 @@ def decoded_messages(spark: SparkSession, data: str) -> DataFrame:
     return records.decode(FileTopics(spark, data).read()).select("seq", "message")
 
 
-def parsed_rates(spark: SparkSession, data: str) -> DataFrame:
-    """Show each rates message as a record of text fields, null if it is not one JSON object."""
-    return records.parse_feed(FileTopics(spark, data).read(), RATES).select("seq", "record")
+def parsed_messages(spark: SparkSession, data: str) -> DataFrame:
+    """Show each message as a record of all feeds' fields, null if it is not one JSON object."""
+    fields = sorted({name for feed in FEEDS.values() for name in feed.fields})
+    decoded = records.decode(FileTopics(spark, data).read())
+    return records.parse(decoded, records.text_struct(fields)).select("seq", "topic", "record")
 
 
 def market_texts(spark: SparkSession, data: str) -> DataFrame:

@@ -66,3 +66,8 @@ def awkward_data(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> str:
     return write_empty_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["medium_data", "awkward_data"])
+def varied_data(request) -> str:
+    return request.getfixturevalue(request.param)

@@ -110,16 +110,16 @@ def test_active_markets_are_close_and_ignore_order_and_repeats(spark):
     assert [row[2:] for row in shuffled] == [row[2:] for row in hours]
 
 
-def test_delay_quantiles_are_real_delays_of_nearly_the_right_rank(spark, medium_data):
+def test_delay_quantiles_are_real_delays_of_nearly_the_right_rank(spark, varied_data):
     delays = dict(
         query(
-            medium_data,
+            varied_data,
             """SELECT exchangeId, list_sort(list(floor(epoch(polled_at)) - floor(epoch(updated))))
                FROM staged_markets WHERE exchangeId IS NOT NULL AND updated IS NOT NULL
                GROUP BY 1""",
         )
     )
-    estimated = jobs.approx_delay_quantiles(spark, medium_data).collect()
+    estimated = jobs.approx_delay_quantiles(spark, varied_data).collect()
     assert sorted(row.exchangeId for row in estimated) == sorted(delays)
     for row in estimated:
         own = delays[row.exchangeId]
@@ -130,15 +130,15 @@ def test_delay_quantiles_are_real_delays_of_nearly_the_right_rank(spark, medium_
             assert bisect_right(own, value) >= (share - 0.005) * len(own) - 1
 
 
-def test_the_sample_is_even_repeatable_and_weighted_to_the_whole(spark, medium_data):
+def test_the_sample_is_even_repeatable_and_weighted_to_the_whole(spark, varied_data):
     everything = dict(
         query(
-            medium_data,
+            varied_data,
             """SELECT exchangeId, list_sort(list(DISTINCT seq))
                FROM staged_markets WHERE exchangeId IS NOT NULL GROUP BY 1""",
         )
     )
-    sample = jobs.sample_quotes_per_exchange(spark, medium_data)
+    sample = jobs.sample_quotes_per_exchange(spark, varied_data)
     drawn = defaultdict(list)
     for row in sample.collect():
         drawn[row.exchangeId].append(row)
@@ -151,5 +151,5 @@ def test_the_sample_is_even_repeatable_and_weighted_to_the_whole(spark, medium_d
         in_lower_half += [row.seq < numbers[len(numbers) // 2] for row in rows]
     tolerance = 2 / math.sqrt(len(in_lower_half))
     assert sum(in_lower_half) / len(in_lower_half) == pytest.approx(0.5, abs=tolerance)
-    reordered = read_staged(spark, medium_data, MARKETS).repartition(5)
+    reordered = read_staged(spark, varied_data, MARKETS).repartition(5)
     assert_same_rows(estimates.sample_per_exchange(reordered), sample)

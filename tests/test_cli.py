@@ -7,7 +7,6 @@ import pytest
 
 from quoteloom.catalog import JOBS
 from quoteloom.cli import main
-from quoteloom.plans import upkeep
 from quoteloom.sources.jdbc import Database
 from tests.comparison import tuples
 from tests.rows import START, millis, quote
@@ -40,6 +39,16 @@ def test_from_endpoints_to_marts(spark, tmp_path, capsys):
     assert tuples(fact) == [(2.5, "2024-12-26 00:00:00")]
     run(f"refresh --staging {data} {warehouse}")
     assert spark.table("from_cli.wide").count() == 2
+    run(f"audit {warehouse}")
+
+
+def test_an_audit_fails_on_a_stale_dimension(spark, empty_data, small_data, tmp_path):
+    warehouse = f"--warehouse {tmp_path} --namespace audited"
+    run(f"refresh --staging {empty_data} {warehouse}")
+    run(f"load --staging {small_data} {warehouse}")
+    run(f"transform {warehouse} --mart fact_markets")
+    with pytest.raises(SystemExit, match="dimension lacks"):
+        run(f"audit {warehouse}")
 
 
 def test_consuming_into_a_database(spark, small_data, tmp_path):
@@ -52,8 +61,9 @@ def test_consuming_into_a_database(spark, small_data, tmp_path):
 
 
 def test_backfilling_a_new_table(spark, small_data, tmp_path):
-    run(f"backfill --topics {small_data} --output {tmp_path} --year 2024")
-    restaged = upkeep.quotes_by_day(spark, str(tmp_path)).read()
+    run(f"backfill --topics {small_data} --output {tmp_path}/quotes --year 2024")
+    run(f"show {tmp_path}/quotes --output {tmp_path}/plain")
+    restaged = spark.read.parquet(f"{tmp_path}/plain")
     assert restaged.count() == JOBS["typed_markets"](spark, small_data).count()
 
 

@@ -88,12 +88,12 @@ def test_a_forecast_does_not_see_its_own_day(spark, medium_data):
     assert_same_rows(original, altered)
 
 
-def test_segments_are_compact_and_each_market_is_nearest_its_own(spark, medium_data):
-    rows = tuples(jobs.cluster_markets(spark, medium_data))
+def test_segments_are_compact_and_each_market_is_nearest_its_own(spark, varied_data):
+    rows = tuples(jobs.cluster_markets(spark, varied_data))
     features = f"""SELECT exchangeId, baseId, quoteId, ln(avg(volumeUsd24Hr)), ln(count(*)),
                           ln(max(priceUsd) / min(priceUsd))
                    FROM ({definition("weighted_ticks")}) GROUP BY ALL"""
-    assert_same_rows([row[:-1] for row in rows], query(medium_data, features))
+    assert_same_rows([row[:-1] for row in rows], query(varied_data, features))
     points, labels = np.array([row[3:6] for row in rows]), np.array([row[6] for row in rows])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(labels) == set(range(6))

@@ -130,7 +130,7 @@ def test_replayed_markets_name_every_field_even_if_null(spark, awkward_data):
 def test_the_stages_of_typing_agree_with_its_result(spark, awkward_data):
     rates = stages.typed_rates(spark, awkward_data)
     quotes = stages.typed_markets(spark, awkward_data)
-    parsed = stages.parsed_rates(spark, awkward_data)
+    parsed = stages.parsed_messages(spark, awkward_data).where("topic = 'rates'")
     assert_same_rows(parsed.select("seq", "record.id"), rates.select("seq", "id"))
     doubles = stages.double_fields(spark, awkward_data).where("topic = 'rates'")
     assert_same_rows(doubles.select("seq", "value"), rates.select("seq", "rateUsd"))

@@ -14,11 +14,11 @@ from quoteloom.session import scratch_folder, shared_folder
 from quoteloom.sources import endpoints, versioned
 from quoteloom.sources.jdbc import Database
 from quoteloom.sources.layout import Layout
-from quoteloom.sources.topics import FileTopics, from_kafka, open_topics
+from quoteloom.sources.topics import FileTopics, from_kafka, open_topics, to_kafka
 from quoteloom.sources.versioned import AppendedTable, VersionedTable, read_current
 from quoteloom.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows, tuples
-from tests.rows import START, frame, quote, staged, staging
+from tests.rows import START, at, frame, message, messages, quote, staged, staging
 
 KEYED = "key string, n int"
 
@@ -51,22 +51,27 @@ def test_a_refused_request_keeps_its_status(monkeypatch):
     assert answer == {"status": 429, "error": "HTTP Error 429: slow down"}
 
 
-def test_kafka_topics_subscribe_by_name_and_number_their_records(spark):
+def test_kafka_topics_subscribe_by_name(spark):
     kafka = open_topics(spark, "kafka://one:1,two:2", {"maxOffsetsPerTrigger": "9"})
     assert kafka.reader_options(FEEDS, "latest") == {
         "kafka.bootstrap.servers": "one:1,two:2",
         "maxOffsetsPerTrigger": "9",
         "subscribe": "assets,rates,exchanges,markets",
         "startingOffsets": "latest",
+        "includeHeaders": "true",
     }
-    schema = "topic string, partition int, offset bigint, timestamp timestamp, value binary"
-    positions = [(0, 0), (1, 0), (0, 1), (1, 2**40)]
-    records = frame(spark, schema, [("rates", *position, START, b"{}") for position in positions])
-    numbers = [row.seq for row in from_kafka(records).collect()]
-    assert numbers == sorted(set(numbers))
     assert isinstance(open_topics(spark, "some/folder"), FileTopics)
 
 
+def test_messages_keep_their_number_and_poll_time_as_kafka_records(spark):
+    sent = messages(spark, [message("rates", "{}", polled_at=at(microseconds=n)) for n in (1, 2)])
+    from_broker = {"partition": F.lit(3), "offset": F.lit(2**40), "timestamp": F.lit(at(days=1))}
+    records = to_kafka(sent).withColumns(from_broker)
+    assert_same_rows(from_kafka(records), sent)
+    foreign = records.withColumn("headers", F.when(F.lit(False), F.col("headers")))
+    assert tuples(from_kafka(foreign))[0] == (2**56 + 3, at(days=1), b"{}", "rates")
+
+
 def test_a_write_replaces_only_its_own_partitions(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), KEYED, Layout("part", F.col("key")))
     assert table.read().collect() == []

@@ -1,7 +1,7 @@
 """Streams give the same result however their input is split, stopped and replayed."""
 
 import json
-import logging
+import re
 from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
@@ -99,23 +99,22 @@ def as_json(rows: list[tuple]) -> dict:
 
 
 @pytest.mark.parametrize("job", [jobs.publish_snapshots, stages.unnested_responses])
-def test_messages_equal_the_elements_of_the_responses(spark, medium_data, job):
-    expected = query(medium_data, definition("unnested_responses"))
-    assert as_json(tuples(job(spark, medium_data))) == as_json(expected)
+def test_messages_equal_the_elements_of_the_responses(spark, varied_data, job):
+    expected = query(varied_data, definition("unnested_responses"))
+    assert as_json(tuples(job(spark, varied_data))) == as_json(expected)
 
 
 def test_the_producer_resumes_and_reports_bad_polls(spark, awkward_data, tmp_path, caplog):
-    caplog.set_level(logging.INFO, "quoteloom")
     topics = FileTopics(spark, str(tmp_path))
     for _ in arriving(awkward_data, RESPONSES, tmp_path):
         responses = stream_responses(spark, str(tmp_path))
-        wait_for(producer.publish_responses(responses, topics, checkpoint_of(topics.path)))
+        producer.publish_responses(responses, topics, checkpoint_of(topics.path))
         lose_last_commits(tmp_path)
     published = topics.read("response_id bigint, element_index int")
     rows = tuples(published.select("response_id", "element_index", "topic", "value"))
     assert as_json(rows) == as_json(query(awkward_data, definition("unnested_responses")))
     assert published.select("seq").distinct().count() == len(rows)
-    assert "'failed': " in caplog.text and "'empty': " in caplog.text
+    assert re.search(r"skipped [1-9]\d* failed, .* [1-9]\d* empty .* https://feeds", caplog.text)
 
 
 def test_every_poll_fetches_each_endpoint_under_a_new_number(spark, tmp_path):
