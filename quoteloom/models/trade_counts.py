@@ -43,12 +43,12 @@ def impute_trade_counts(markets: DataFrame, held_out_from: date = HELD_OUT_FROM)
     train, log_count = quotes.where(F.col("split") == "train"), F.log1p("reported")
     line = least_squares(train, log_count, [F.ln("volumeUsd24Hr")])
 
-    by_market = train.groupBy(*MARKET).agg(
-        F.sum(log_count - line).alias("excess"), F.count("*").alias("rows")
-    )
-    exchange_effects = by_market.groupBy("exchangeId").agg(
-        (F.sum("excess") / (F.sum("rows") + _PRIOR_ROWS)).alias("exchange_effect")
-    )
+    residuals = F.sum(log_count - line).alias("excess"), F.count("*").alias("rows")
+    by_market = checkpoint(train.groupBy(*MARKET).agg(*residuals)).frame
+    exchange_effect = F.sum("excess") / (F.sum("rows") + _PRIOR_ROWS)
+    exchange_effects = checkpoint(
+        by_market.groupBy("exchangeId").agg(exchange_effect.alias("exchange_effect"))
+    ).join_side
     unexplained = F.col("excess") - F.col("rows") * F.col("exchange_effect")
     market_effects = attach(by_market, exchange_effects, ["exchangeId"]).select(
         *MARKET, (unexplained / (F.col("rows") + _PRIOR_ROWS)).alias("market_effect")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.session import scratch_folder, shared_folder
 
-BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)

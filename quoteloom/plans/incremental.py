@@ -6,56 +6,67 @@ from the versions alone, and the stored fact, by far the largest table, is never
 """
 
 from collections import defaultdict
+from collections.abc import Mapping
 from datetime import date
-from itertools import chain, repeat
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.times import utc_day
+from quoteloom.operators.fanout import FanOut
 from quoteloom.operators.lineage import checkpoint
 from quoteloom.operators.stack import stack, union_all
 from quoteloom.plans.star import FACT_MARKETS
-from quoteloom.plans.wide import join_versions, project, renamed, with_text_times
+from quoteloom.plans.wide import JOIN_KEYS, fan_out, join_all, project, renamed, with_text_times
 from quoteloom.sources.tables import Staging
 from quoteloom.sources.versioned import AppendedTable
 
-_FACT_INPUTS = {*FACT_MARKETS.columns.values(), "exchangeId", "baseId", "rates_id"}
+_FACT_INPUTS = {*FACT_MARKETS.columns.values(), *(key for on in JOIN_KEYS.values() for key in on)}
 
 
-def _first_seen(projected: DataFrame) -> DataFrame:
-    """The versions that differ in what the fact holds, each with the day it was first polled."""
-    columns = [name for name in projected.columns if name in _FACT_INPUTS]
-    return projected.groupBy(*columns).agg(utc_day(F.min("polled_at")).alias("first_seen"))
+def _versions(inputs: Staging, table: str) -> DataFrame:
+    """A table's versions that differ in what the fact holds, with the day each was first polled."""
+    rows = getattr(inputs, table)
+    columns = [name for name in rows.columns if name in _FACT_INPUTS]
+    return rows.groupBy(*columns).agg(utc_day(F.min("polled_at")).alias(f"{table}_since"))
 
 
-def _tables_by_day(versions: Staging) -> dict[date, set[str]]:
+def _gaining_tables(versions: Mapping[str, DataFrame]) -> dict[date, list[str]]:
     """For each day, in order, the tables that gain versions on it: at most four names a day."""
-    days = {name: rows.select("first_seen") for name, rows in versions._asdict().items()}
-    gaining = defaultdict(set)
-    for name, day in stack("table", days).distinct().collect():
-        gaining[day].add(name)
+    days = {table: rows.select(f"{table}_since").toDF("day") for table, rows in versions.items()}
+    gaining = defaultdict(list)
+    for table, day in sorted(stack("table", days).distinct().collect()):
+        gaining[day].append(table)
     return dict(sorted(gaining.items()))
 
 
-def _added_on(day: date, versions: Staging, gaining: set[str]) -> DataFrame:
+def _as_fact(joined: DataFrame, day: date | None) -> DataFrame:
+    return joined.select(*renamed(FACT_MARKETS.columns), F.lit(day).cast("date").alias("load_day"))
+
+
+def _added_on(
+    day: date, gaining: list[str], quotes: DataFrame, dimensions: Mapping[str, FanOut]
+) -> DataFrame:
     """The fact rows that use a version first seen on ``day`` and none seen later.
 
-    There is one join for each gaining table: its new versions with the old versions of the tables
-    before it and all versions of those after it. No row belongs to two of these joins.
+    There is one join for each gaining table: its new versions, with only the old versions of the
+    tables that had their turn before it. No row belongs to two of these joins.
     """
-    seen = F.col("first_seen")
-    joins = []
-    for place, name in enumerate(Staging._fields):
-        if name in gaining:
-            ages = chain([seen < day] * place, [seen == day], repeat(seen <= day))
-            chosen = (rows.where(age).drop("first_seen") for rows, age in zip(versions, ages))
-            joins.append(join_versions(Staging(*chosen)))
-    return _as_fact(union_all(joins), day)
 
-
-def _as_fact(joined: DataFrame, day: date | None) -> DataFrame:
-    return joined.select(*renamed(FACT_MARKETS.columns), F.lit(day).cast("date").alias("load_day"))
+    def in_turn(turn: int, table: str) -> Column:
+        since = F.col(f"{table}_since")
+        if table == gaining[turn]:
+            return since == day
+        return since < day if table in gaining[:turn] else since <= day
+
+    joins = (
+        join_all(
+            quotes.where(in_turn(turn, "markets")),
+            [versions.only(in_turn(turn, table)) for table, versions in dimensions.items()],
+        )
+        for turn in range(len(gaining))
+    )
+    return _as_fact(union_all(joins), day)
 
 
 def merge_days(staging: Staging, path: str, through: date | None = None) -> AppendedTable:
@@ -65,14 +76,13 @@ def merge_days(staging: Staging, path: str, through: date | None = None) -> Appe
     whose polls are all staged: a day that is stored is not looked at again.
     """
     inputs = project(with_text_times(staging), "polled_at")
-    *dimensions, quotes = (checkpoint(_first_seen(rows)) for rows in inputs)
-    versions = Staging(*(saved.join_side for saved in dimensions), quotes.frame)
-    spark = staging.markets.sparkSession
-    no_rows = join_versions(versions.transform(lambda rows: rows.drop("first_seen")))
-    fact = AppendedTable(spark, path, _as_fact(no_rows, None).schema)
-
-    stored_up_to = fact.version()
-    for day, gaining in _tables_by_day(versions).items():
-        if day.toordinal() > stored_up_to and day <= (through or date.max):
-            fact.append(_added_on(day, versions, gaining), version=day.toordinal())
+    quotes = checkpoint(_versions(inputs, "markets")).frame
+    dimensions = {table: fan_out(table, quotes, _versions(inputs, table)) for table in JOIN_KEYS}
+    schema = _as_fact(join_all(quotes, dimensions.values()), None).schema
+    fact = AppendedTable(quotes.sparkSession, path, schema)
+
+    versions = {"markets": quotes, **{table: of.versions for table, of in dimensions.items()}}
+    for day, gaining in _gaining_tables(versions).items():
+        if fact.version() < day.toordinal() and day <= (through or date.max):
+            fact.append(_added_on(day, gaining, quotes, dimensions), version=day.toordinal())
     return fact

@@ -8,6 +8,12 @@ from quoteloom.sources.tables import read_staged, read_staging
 from quoteloom.sources.warehouse import Warehouse
 
 
+def _markets_with(spark: SparkSession, data: str, dimension: str) -> DataFrame:
+    inputs = wide.project(read_staging(spark, data))
+    versions = getattr(inputs, dimension).distinct()
+    return wide.fan_out(dimension, inputs.markets, versions).join(inputs.markets.distinct())
+
+
 def reporting_exchanges(spark: SparkSession, data: str) -> DataFrame:
     """Show the staged exchange rows that the wide join may use."""
     return wide.reporting(read_staged(spark, data, EXCHANGES))
@@ -26,20 +32,17 @@ def quote_times_as_text(spark: SparkSession, data: str) -> DataFrame:
 
 def markets_with_assets(spark: SparkSession, data: str) -> DataFrame:
     """Join the distinct quotes to every version of the asset they buy."""
-    versions = wide.distinct_versions(read_staging(spark, data))
-    return wide.join_assets(versions.markets, versions.assets)
+    return _markets_with(spark, data, "assets")
 
 
 def markets_with_rates(spark: SparkSession, data: str) -> DataFrame:
     """Join the distinct quotes to every version of their quote currency's rate."""
-    versions = wide.distinct_versions(read_staging(spark, data))
-    return wide.join_rates(versions.markets, versions.rates)
+    return _markets_with(spark, data, "rates")
 
 
 def markets_with_exchanges(spark: SparkSession, data: str) -> DataFrame:
     """Join the distinct quotes to every version of their exchange."""
-    versions = wide.distinct_versions(read_staging(spark, data))
-    return wide.join_exchanges(versions.markets, versions.exchanges)
+    return _markets_with(spark, data, "exchanges")
 
 
 def wide_rows(spark: SparkSession, data: str) -> DataFrame:
@@ -54,4 +57,4 @@ def exported_wide_rows(spark: SparkSession, data: str) -> DataFrame:
 
 def previewed_wide_rows(spark: SparkSession, data: str) -> DataFrame:
     """Show the five rows that an extract prints."""
-    return wide.preview(wide.wide_table(read_staging(spark, data)))
+    return wide.WideJoin(read_staging(spark, data)).preview()

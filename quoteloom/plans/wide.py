@@ -1,6 +1,7 @@
 """The wide table: every market quote with every stored version of its asset, rate and exchange."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from quoteloom.functions.casts import boolean_label
 from quoteloom.functions.times import utc_text
 from quoteloom.operators.cap import cap_rows
+from quoteloom.operators.fanout import FanOut
 from quoteloom.sources.tables import Staging
 
 # The wide table's columns, in order, each with the staged column it comes from.
@@ -44,6 +46,14 @@ FROM_EXCHANGES = {
 FROM_MARKETS = ("quoteSymbol", "quoteId", "priceQuote", "percentExchangeVolume", "updated")
 WIDE_COLUMNS = (*FROM_ASSETS, *FROM_RATES, *FROM_EXCHANGES, *FROM_MARKETS)
 
+# The market column and the wide column of each join. Assets have the longest rows, so they come
+# last, after every shuffle.
+JOIN_KEYS = {
+    "exchanges": ("exchangeId", "exchange_id"),
+    "rates": ("quoteId", "rates_id"),
+    "assets": ("baseId", "asset_id"),
+}
+
 # The usual bound on a capped extract, and the size of its preview.
 EXTRACT_LIMIT = 1_000_000
 PREVIEW_ROWS = 5
@@ -78,51 +88,47 @@ def project(staging: Staging, *keep: str) -> Staging:
     )
 
 
-def distinct_versions(staging: Staging) -> Staging:
-    """Each table's contribution without repeats.
-
-    Every join key is a column of the wide table, so a wide row stems from exactly one version of
-    each input. Joining distinct versions therefore gives distinct rows, and the many times larger
-    join of all repeats is neither built nor shuffled.
-    """
-    return project(staging).transform(lambda rows: rows.distinct())
-
+def fan_out(name: str, markets: DataFrame, versions: DataFrame) -> FanOut:
+    """The join of projected markets to the projected ``versions`` of the dimension ``name``."""
+    key, id_column = JOIN_KEYS[name]
+    return FanOut.measure(markets, key, versions, id_column)
 
-def join_assets(markets: DataFrame, assets: DataFrame) -> DataFrame:
-    return markets.join(assets, F.col("baseId") == F.col("asset_id"))
 
+def join_all(markets: DataFrame, dimensions: Iterable[FanOut]) -> DataFrame:
+    return reduce(lambda rows, dimension: dimension.join(rows), dimensions, markets)
 
-def join_rates(markets: DataFrame, rates: DataFrame) -> DataFrame:
-    return markets.join(rates, F.col("quoteId") == F.col("rates_id"))
 
+class WideJoin:
+    """The joins of staging on ids alone, whatever the times.
 
-def join_exchanges(markets: DataFrame, exchanges: DataFrame) -> DataFrame:
-    return markets.join(exchanges, F.col("exchangeId") == F.col("exchange_id"))
+    Every join key is a column of the wide table, so a wide row stems from exactly one version of
+    each input. Joining distinct versions therefore gives distinct rows, and the many times larger
+    join of all repeats is neither built nor shuffled.
+    """
 
+    def __init__(self, staging: Staging) -> None:
+        inputs = project(staging)
+        self._markets = inputs.markets
+        self._dimensions = [
+            fan_out(name, inputs.markets, getattr(inputs, name).distinct()) for name in JOIN_KEYS
+        ]
 
-def join_versions(versions: Staging) -> DataFrame:
-    """Join projected tables on their ids, whatever their times.
+    def rows(self, limit: int | None = None) -> DataFrame:
+        """The distinct wide rows: all of them, or exactly ``limit`` if there are more."""
+        wide = join_all(self._markets.distinct(), self._dimensions).select(*WIDE_COLUMNS)
+        return wide if limit is None else cap_rows(wide, limit, spread_by=FROM_MARKETS)
 
-    All four grow, so none is forced into a broadcast: Spark broadcasts those that are small and
-    splits hot ids in the rest. Assets have the longest rows and join last, after every shuffle.
-    """
-    quoted = join_rates(join_exchanges(versions.markets, versions.exchanges), versions.rates)
-    return join_assets(quoted, versions.assets)
+    def preview(self) -> DataFrame:
+        """A few wide rows to check by eye. Repeats are not removed, so the scan can stop early."""
+        return join_all(self._markets, self._dimensions).select(*WIDE_COLUMNS).limit(PREVIEW_ROWS)
 
 
 def wide_table(staging: Staging, limit: int | None = None) -> DataFrame:
-    """The distinct wide rows: all of them, or exactly ``limit`` if there are more."""
-    wide = join_versions(distinct_versions(staging)).select(*WIDE_COLUMNS)
-    return wide if limit is None else cap_rows(wide, limit, spread_by=FROM_MARKETS)
-
-
-def preview(rows: DataFrame) -> DataFrame:
-    """A few arbitrary rows to check by eye."""
-    return rows.limit(PREVIEW_ROWS)
+    return WideJoin(staging).rows(limit)
 
 
 def extract(staging: Staging, limit: int | None = None) -> DataFrame:
     """Build the wide table and print a preview of it."""
-    wide = wide_table(staging, limit)
-    preview(wide).show()
-    return wide
+    join = WideJoin(staging)
+    join.preview().show()
+    return join.rows(limit)

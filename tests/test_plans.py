@@ -7,20 +7,16 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from quoteloom.catalog import JOBS
 from quoteloom.feeds import ASSETS, MARKETS
+from quoteloom.operators import lineage
 from quoteloom.plans import flow, incremental, jobs, stages, star, upkeep
 from quoteloom.plans.dimensions import CurrentAssets, asset_history
 from quoteloom.plans.wide import wide_table
 from quoteloom.sources.tables import RESPONSES, read_staging, stream_responses, table_path
 from quoteloom.sources.warehouse import Warehouse
 from quoteloom.sql import definition
-from tests.comparison import (
-    SKEW_AT_ANY_SIZE,
-    assert_matches_sql,
-    assert_same_rows,
-    final_plan,
-    tuples,
-)
+from tests.comparison import assert_matches_sql, assert_same_rows, final_plan, tuples
 from tests.rows import (
     START,
     at,
@@ -62,23 +58,31 @@ def test_wide_rows_are_not_shuffled_or_aggregated_after_the_joins(spark, small_d
     assert "polled_at" not in plan and "maxSupply" not in plan
 
 
-def test_a_hot_asset_is_split_when_no_table_can_be_broadcast(spark, configure):
-    configure(SKEW_AT_ANY_SIZE)
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    ids = [str(number) for number in range(97)]
+@pytest.fixture
+def no_broadcasts(configure, monkeypatch):
+    monkeypatch.setattr(lineage, "BROADCAST_BYTES", -1)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.mark.parametrize(("quotes", "versions"), [(3000, 1), (60, 100)], ids=["quoted", "volatile"])
+def test_a_hot_asset_is_spread_over_tasks(spark, configure, no_broadcasts, quotes, versions):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    others = [str(number) for number in range(100)]
     tables = staging(
         spark,
-        assets=[{"id": name} for name in ids],
-        rates=[{"id": name} for name in ids],
-        exchanges=[{"exchangeId": name, "updated": START} for name in ids],
-        markets=[
-            quote(n, exchangeId=ids[n % 89], quoteId=ids[n % 83], baseId=ids[n % 3 and n % 97])
-            for n in range(6000)
-        ],
+        assets=[{"id": name, "rank": n} for n, name in enumerate(others + ["hot"] * versions)],
+        rates=[{"id": "q"}],
+        exchanges=[{"exchangeId": "x", "updated": START}],
+        markets=[quote(n, baseId=name) for n, name in enumerate(others * 30 + ["hot"] * quotes)],
     )
-    wide = wide_table(tables)
-    assert "SortMergeJoin(skew=true) [baseId" in final_plan(wide)
-    assert wide.count() == 6000
+    sizes = [row[1] for row in wide_table(tables).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000 + quotes * versions
+    assert max(sizes) < 0.3 * sum(sizes)
+
+
+@pytest.mark.parametrize("name", ["wide_rows", "incremental_fact_merge"])
+def test_salted_joins_give_the_same_rows(spark, awkward_data, no_broadcasts, name):
+    assert_matches_sql(JOBS[name](spark, awkward_data), awkward_data, definition(name))
 
 
 def test_capped_extracts_and_previews_hold_only_wide_rows(spark, small_data):
