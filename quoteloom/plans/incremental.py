@@ -17,7 +17,7 @@ from quoteloom.operators.fanout import FanOut
 from quoteloom.operators.lineage import checkpoint
 from quoteloom.operators.stack import stack, union_all
 from quoteloom.plans.star import FACT_MARKETS
-from quoteloom.plans.wide import JOIN_KEYS, fan_out, join_all, project, renamed, with_text_times
+from quoteloom.plans.wide import JOIN_KEYS, fan_outs, join_all, project, renamed, with_text_times
 from quoteloom.sources.tables import Staging
 from quoteloom.sources.versioned import AppendedTable
 
@@ -77,9 +77,9 @@ def merge_days(staging: Staging, path: str, through: date | None = None) -> Appe
     """
     inputs = project(with_text_times(staging), "polled_at")
     quotes = checkpoint(_versions(inputs, "markets")).frame
-    dimensions = {table: fan_out(table, quotes, _versions(inputs, table)) for table in JOIN_KEYS}
-    schema = _as_fact(join_all(quotes, dimensions.values()), None).schema
-    fact = AppendedTable(quotes.sparkSession, path, schema)
+    joins = fan_outs(quotes, {table: _versions(inputs, table) for table in JOIN_KEYS})
+    dimensions = dict(zip(JOIN_KEYS, joins))
+    fact = AppendedTable(quotes.sparkSession, path, _as_fact(join_all(quotes, joins), None).schema)
 
     versions = {"markets": quotes, **{table: of.versions for table, of in dimensions.items()}}
     for day, gaining in _gaining_tables(versions).items():

@@ -10,8 +10,8 @@ from quoteloom.sources.warehouse import Warehouse
 
 def _markets_with(spark: SparkSession, data: str, dimension: str) -> DataFrame:
     inputs = wide.project(read_staging(spark, data))
-    versions = getattr(inputs, dimension).distinct()
-    return wide.fan_out(dimension, inputs.markets, versions).join(inputs.markets.distinct())
+    versions = {dimension: getattr(inputs, dimension).distinct()}
+    return wide.join_all(inputs.markets.distinct(), wide.fan_outs(inputs.markets, versions))
 
 
 def reporting_exchanges(spark: SparkSession, data: str) -> DataFrame:

@@ -3,12 +3,14 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.operators.stack import stack
 from quoteloom.plans.wide import renamed, wide_table, with_text_times
+from quoteloom.session import side_by_side
 from quoteloom.sources.tables import Staging
 from quoteloom.sources.warehouse import Warehouse
 
@@ -86,8 +88,8 @@ FACT_MARKETS = Mart(
     },
 )
 
-# Dimensions come first, so that the fact never names an id they lack.
-MARTS = (DIM_ASSETS, DIM_RATES, DIM_EXCHANGES, FACT_MARKETS)
+DIMENSIONS = (DIM_ASSETS, DIM_RATES, DIM_EXCHANGES)
+MARTS = (*DIMENSIONS, FACT_MARKETS)
 
 
 def export(
@@ -113,10 +115,13 @@ def rebuild(warehouse: Warehouse, mart: Mart, source: str = WIDE) -> None:
 
 
 def refresh(staging: Staging, warehouse: Warehouse, limit: int | None = None) -> None:
-    """Extract, load and rebuild every mart, stopping at the first stage that fails."""
+    """Extract, load and rebuild every mart, stopping at the first stage that fails.
+
+    The dimensions are replaced first, so that the fact never names an id they lack.
+    """
     load(staging, warehouse, limit=limit)
-    for mart in MARTS:
-        rebuild(warehouse, mart)
+    side_by_side(warehouse.spark, partial(rebuild, warehouse), DIMENSIONS)
+    rebuild(warehouse, FACT_MARKETS)
 
 
 def row_counts(warehouse: Warehouse) -> DataFrame:

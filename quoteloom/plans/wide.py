@@ -10,6 +10,7 @@ from quoteloom.functions.casts import boolean_label
 from quoteloom.functions.times import utc_text
 from quoteloom.operators.cap import cap_rows
 from quoteloom.operators.fanout import FanOut
+from quoteloom.session import side_by_side
 from quoteloom.sources.tables import Staging
 
 # The wide table's columns, in order, each with the staged column it comes from.
@@ -57,6 +58,7 @@ JOIN_KEYS = {
 # The usual bound on a capped extract, and the size of its preview.
 EXTRACT_LIMIT = 1_000_000
 PREVIEW_ROWS = 5
+_PREVIEW_QUOTES = 1000
 
 
 def renamed(columns: Mapping[str, str]) -> list[Column]:
@@ -88,10 +90,14 @@ def project(staging: Staging, *keep: str) -> Staging:
     )
 
 
-def fan_out(name: str, markets: DataFrame, versions: DataFrame) -> FanOut:
-    """The join of projected markets to the projected ``versions`` of the dimension ``name``."""
-    key, id_column = JOIN_KEYS[name]
-    return FanOut.measure(markets, key, versions, id_column)
+def fan_outs(markets: DataFrame, versions: Mapping[str, DataFrame]) -> list[FanOut]:
+    """The joins of projected markets to the projected ``versions`` of each named dimension."""
+
+    def measure(name: str) -> FanOut:
+        key, id_column = JOIN_KEYS[name]
+        return FanOut.measure(markets, key, versions[name], id_column)
+
+    return side_by_side(markets.sparkSession, measure, versions)
 
 
 def join_all(markets: DataFrame, dimensions: Iterable[FanOut]) -> DataFrame:
@@ -108,10 +114,9 @@ class WideJoin:
 
     def __init__(self, staging: Staging) -> None:
         inputs = project(staging)
+        versions = {name: getattr(inputs, name).distinct() for name in JOIN_KEYS}
         self._markets = inputs.markets
-        self._dimensions = [
-            fan_out(name, inputs.markets, getattr(inputs, name).distinct()) for name in JOIN_KEYS
-        ]
+        self._dimensions = fan_outs(inputs.markets, versions)
 
     def rows(self, limit: int | None = None) -> DataFrame:
         """The distinct wide rows: all of them, or exactly ``limit`` if there are more."""
@@ -119,8 +124,9 @@ class WideJoin:
         return wide if limit is None else cap_rows(wide, limit, spread_by=FROM_MARKETS)
 
     def preview(self) -> DataFrame:
-        """A few wide rows to check by eye. Repeats are not removed, so the scan can stop early."""
-        return join_all(self._markets, self._dimensions).select(*WIDE_COLUMNS).limit(PREVIEW_ROWS)
+        """A few wide rows to check by eye, from so few quotes that they cost next to nothing."""
+        quotes = self._markets.limit(_PREVIEW_QUOTES).distinct()
+        return join_all(quotes, self._dimensions).select(*WIDE_COLUMNS).limit(PREVIEW_ROWS)
 
 
 def wide_table(staging: Staging, limit: int | None = None) -> DataFrame:
