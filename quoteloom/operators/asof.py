@@ -52,7 +52,8 @@ def _slot_seconds(histories: Iterable[DataFrame]) -> int:
         .count()
         .where(F.col("count") > _POLLS_PER_SLOT)
     )
-    return {None: DAY, DAY: HOUR, HOUR: MINUTE}[crowded.agg(F.min("seconds")).first()[0]]
+    too_long = crowded.agg(F.collect_set("seconds")).first()[0]
+    return next(seconds for seconds in (DAY, HOUR, MINUTE) if seconds not in too_long)
 
 
 def _validity(rows: DataFrame, histories: Mapping[str, DataFrame], slot: int) -> DataFrame:

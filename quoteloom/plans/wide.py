@@ -10,6 +10,7 @@ from quoteloom.functions.casts import boolean_label
 from quoteloom.functions.times import utc_text
 from quoteloom.operators.cap import cap_rows
 from quoteloom.operators.fanout import FanOut
+from quoteloom.operators.lineage import checkpoint
 from quoteloom.session import side_by_side
 from quoteloom.sources.tables import Staging
 
@@ -120,13 +121,16 @@ class WideJoin:
 
     def rows(self, limit: int | None = None) -> DataFrame:
         """The distinct wide rows: all of them, or exactly ``limit`` if there are more."""
-        wide = join_all(self._markets.distinct(), self._dimensions).select(*WIDE_COLUMNS)
+        wide = self._joined(self._markets)
         return wide if limit is None else cap_rows(wide, limit, spread_by=FROM_MARKETS)
 
     def preview(self) -> DataFrame:
-        """A few wide rows to check by eye, from so few quotes that they cost next to nothing."""
-        quotes = self._markets.limit(_PREVIEW_QUOTES).distinct()
-        return join_all(quotes, self._dimensions).select(*WIDE_COLUMNS).limit(PREVIEW_ROWS)
+        """A few wide rows to check by eye, taken from the first quotes if those give enough."""
+        first = checkpoint(self._joined(self._markets.limit(_PREVIEW_QUOTES)).limit(PREVIEW_ROWS))
+        return first.frame if first.rows == PREVIEW_ROWS else self.rows().limit(PREVIEW_ROWS)
+
+    def _joined(self, markets: DataFrame) -> DataFrame:
+        return join_all(markets.distinct(), self._dimensions).select(*WIDE_COLUMNS)
 
 
 def wide_table(staging: Staging, limit: int | None = None) -> DataFrame:

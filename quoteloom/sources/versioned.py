@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from quoteloom.sources import files
 from quoteloom.sources.layout import Layout
 
-# Superseded writes that are left in place for readers who started before they were replaced.
+# Replaced files stay for this many further writes, so that queries reading them can finish.
 _KEPT_FOR_READERS = 20
 
 _ANY_WRITE = "v[0-9]*-*"
@@ -26,17 +26,17 @@ def complete_writes(spark: SparkSession, path: str) -> list[str]:
     return [dirname(marker) for marker in files.matching(spark, f"{path}/{_ANY_WRITE}/_SUCCESS")]
 
 
-def _current_folders(spark: SparkSession, path: str) -> dict[str | None, str]:
-    """The last complete folder of each partition, or of the whole table under the key None."""
-    writes = set(complete_writes(spark, path))
+def _current_folders(spark: SparkSession, path: str, writes: list[str]) -> dict[str | None, str]:
+    """Each partition's last folder among ``writes``, or the whole table's under the key None."""
+    complete = set(writes)
     written = files.matching(spark, f"{path}/{_ANY_WRITE}/*=*")
-    partitions = {basename(folder): folder for folder in written if dirname(folder) in writes}
-    return partitions or {None: folder for folder in sorted(writes)}
+    partitions = {basename(folder): folder for folder in written if dirname(folder) in complete}
+    return partitions or ({None: writes[-1]} if writes else {})
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The rows of the ``VersionedTable`` at ``path``, for readers that know only where it is."""
-    return spark.read.parquet(*_current_folders(spark, path).values())
+    return spark.read.parquet(*_current_folders(spark, path, complete_writes(spark, path)).values())
 
 
 class _NumberedWrites:
@@ -104,7 +104,7 @@ class VersionedTable(_NumberedWrites):
 
     def read(self, touched_by: DataFrame | None = None) -> DataFrame:
         """All rows, or just those of the partitions that the rows ``touched_by`` belong in."""
-        folders = _current_folders(self.spark, self.path)
+        folders = _current_folders(self.spark, self.path, complete_writes(self.spark, self.path))
         if self.layout is None or touched_by is None:
             return self._read(folders.values())
         touched = self.layout.folders(touched_by)
@@ -118,15 +118,16 @@ class VersionedTable(_NumberedWrites):
             self._remove_own_old_writes()
         return folder
 
-    def superseded(self) -> list[str]:
-        """The folders, oldest first, that no new reader uses and a retention policy may remove."""
-        current = _current_folders(self.spark, self.path)
+    def superseded(self, writes_ago: int = 0) -> list[str]:
+        """The folders that were out of use already ``writes_ago``, for a retention policy."""
+        writes = complete_writes(self.spark, self.path)[: -writes_ago or None]
+        current = _current_folders(self.spark, self.path, writes)
         in_use = {dirname(folder) if name else folder for name, folder in current.items()}
-        return [folder for folder in complete_writes(self.spark, self.path) if folder not in in_use]
+        return [folder for folder in writes if folder not in in_use]
 
     def _remove_own_old_writes(self) -> None:
         """Keep a long-running stream from piling up copies. Other runs' writes are left alone."""
-        for folder in self.superseded()[:-_KEPT_FOR_READERS]:
+        for folder in self.superseded(_KEPT_FOR_READERS):
             if basename(folder) in self._own_writes:
                 files.remove_folder(self.spark, folder)
                 self._own_writes.remove(basename(folder))

@@ -42,6 +42,7 @@ class Warehouse:
         return cls(spark, f"quoteloom_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"))
 
     def table(self, name: str) -> DataFrame:
+        """Read a table by name, registering it first if only its files are there."""
         if not self._is_registered(name):
             if builds := complete_writes(self.spark, self._folder(name, "builds")):
                 self._point_at(name, builds[-1])

@@ -12,7 +12,7 @@ from quoteloom.feeds import ASSETS, MARKETS
 from quoteloom.operators import lineage
 from quoteloom.plans import flow, incremental, jobs, stages, star, upkeep
 from quoteloom.plans.dimensions import CurrentAssets, asset_history
-from quoteloom.plans.wide import wide_table
+from quoteloom.plans.wide import WideJoin, wide_table
 from quoteloom.sources.tables import RESPONSES, read_staging, stream_responses, table_path
 from quoteloom.sources.warehouse import Warehouse
 from quoteloom.sql import definition
@@ -95,6 +95,11 @@ def test_capped_extracts_and_previews_hold_only_wide_rows(spark, small_data):
         assert len(kept) == len(everything.intersection(kept)) == size
 
 
+def test_a_preview_looks_past_quotes_that_match_nothing(spark, six_combinations):
+    quotes = markets(spark, [quote(baseId="unknown")] * 20_000 + [quote()])
+    assert WideJoin(six_combinations._replace(markets=quotes)).preview().count() == 5
+
+
 def test_a_second_refresh_doubles_the_wide_table_and_leaves_the_marts(spark, six_combinations):
     warehouse = Warehouse.scratch(spark)
     # The asset's two versions differ only in rank, which is in its dimension but not in the fact.

@@ -107,6 +107,12 @@ def test_a_table_removes_only_old_writes_of_its_own_run(spark, tmp_path, monkeyp
     assert [Path(folder).exists() for folder in writes] == [True, False, False, True, True]
 
 
+def test_an_old_write_that_was_only_just_replaced_stays_for_its_readers(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), KEYED, Layout("part", F.col("key")))
+    writes = [Path(table.replace(frame(spark, KEYED, [(key, 1)]))).name for key in "abba"]
+    assert [Path(folder).name for folder in table.superseded(writes_ago=1)] == writes[1:2]
+
+
 def test_failed_loads_and_rebuilds_raise_and_leave_tables_as_they_were(spark):
     warehouse, rows = Warehouse.scratch(spark), frame(spark, KEYED, [("a", 1)])
     warehouse.append_files("log", warehouse.export("log", rows))
