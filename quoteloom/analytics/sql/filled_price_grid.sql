@@ -1,10 +1,12 @@
 WITH ticks AS ({{usd_ticks}}),
 grid AS (
-    SELECT exchangeId, baseId, quoteId,
-           unnest(generate_series(date_trunc('hour', min(updated)), max(updated), INTERVAL 1 HOUR))
-               AS grid_time
-    FROM ticks
-    GROUP BY exchangeId, baseId, quoteId
+    SELECT DISTINCT exchangeId, baseId, quoteId,
+           unnest(generate_series(date_trunc('hour', updated), until, INTERVAL 1 HOUR)) AS grid_time
+    FROM (
+        SELECT *, least(updated + INTERVAL 24 HOUR, max(updated) OVER market) AS until
+        FROM ticks
+        WINDOW market AS (PARTITION BY exchangeId, baseId, quoteId)
+    )
 )
 SELECT grid.*, priceUsd, updated
 FROM grid

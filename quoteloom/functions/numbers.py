@@ -23,3 +23,9 @@ def percent_of(part: str, whole: str) -> Column:
 
 def percent_change(before: str, after: str) -> Column:
     return F.try_divide(100 * (F.col(after) - F.col(before)), F.col(before))
+
+
+def log_ratio(high: Column, low: Column) -> Column:
+    """ln(high / low) of positive numbers, finite even where the ratio itself overflows."""
+    ratio = high / low
+    return F.when(ratio < math.inf, F.ln(ratio)).otherwise(F.ln(high) - F.ln(low))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.analytics.ticks import usable_quotes
 from quoteloom.feeds import MARKET
+from quoteloom.functions.numbers import log_ratio
 from quoteloom.models.regression import least_squares
 from quoteloom.operators.joins import attach
 from quoteloom.operators.latest import last_polled
@@ -32,7 +33,7 @@ def _typical_markets(markets: DataFrame) -> DataFrame:
         .agg(
             F.percentile_approx("volumeUsd24Hr", 0.5).alias("volume"),
             F.log1p(F.percentile_approx(F.when(trades >= 0, trades), 0.5)).alias("log_trades"),
-            F.ln(F.ln(prices[1] / prices[0]) + 0.001).alias("log_moves"),
+            F.ln(log_ratio(prices[1], prices[0]) + 0.001).alias("log_moves"),
         )
     )
 

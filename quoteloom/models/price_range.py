@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.analytics.ticks import ticks
 from quoteloom.feeds import MARKET
+from quoteloom.functions.numbers import log_ratio
 from quoteloom.functions.times import utc_day
 from quoteloom.models.regression import least_squares
 from quoteloom.operators.lineage import checkpoint
@@ -26,14 +27,14 @@ def _scaled(price_range: str) -> Column:
 def _examples(markets: DataFrame, min_ticks: int) -> DataFrame:
     """The days of a market that have a range, as the day before has, with signs from earlier."""
     price = F.col("priceUsd")
-    quartiles = F.percentile(price, [0.25, 0.75])
+    quartiles = F.percentile(F.ln(price), [0.25, 0.75])
     days = (
         ticks(markets, "priceUsd")
         .groupBy(*MARKET, utc_day("updated").alias("day"))
         .agg(
             F.count("*").alias("ticks"),
-            F.ln(F.max(price) / F.min(price)).alias("actual_range"),
-            F.ln(quartiles[1] / quartiles[0]).alias("core_range"),
+            log_ratio(F.max(price), F.min(price)).alias("actual_range"),
+            (quartiles[1] - quartiles[0]).alias("core_range"),
         )
         .where(F.col("ticks") >= min_ticks)
     )

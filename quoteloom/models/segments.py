@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.analytics.ticks import ticks
 from quoteloom.feeds import MARKET
+from quoteloom.functions.numbers import log_ratio
 from quoteloom.operators.lineage import checkpoint
 
 FEATURES = ("log_volume", "log_ticks", "log_range")
@@ -17,13 +18,15 @@ _ATTEMPTS = (2, 20, 20)
 
 
 def market_features(markets: DataFrame) -> DataFrame:
+    # A sum of absurd volumes can overflow, and one infinite feature would fail the whole fit.
+    mean_volume = F.least(F.avg("volumeUsd24Hr"), F.max("volumeUsd24Hr"))
     return (
         ticks(markets, "priceUsd", "volumeUsd24Hr")
         .groupBy(*MARKET)
         .agg(
-            F.ln(F.avg("volumeUsd24Hr")).alias("log_volume"),
+            F.ln(mean_volume).alias("log_volume"),
             F.ln(F.count("*")).alias("log_ticks"),
-            F.ln(F.max("priceUsd") / F.min("priceUsd")).alias("log_range"),
+            log_ratio(F.max("priceUsd"), F.min("priceUsd")).alias("log_range"),
         )
     )
 
@@ -34,9 +37,10 @@ def _moments(name: str) -> Column:
 
 
 def _centres(points: DataFrame, count: int, seed: int) -> list[list[float]]:
+    # The block solver fails when seeding finds fewer centres than were asked for.
+    k_means = KMeans(k=count, maxIter=100, tol=0.005, solver="row")
     for attempt, passes in enumerate(_ATTEMPTS):
-        k_means = KMeans(k=count, seed=seed + attempt, initSteps=passes, maxIter=100, tol=0.005)
-        model = k_means.fit(points)
+        model = k_means.setSeed(seed + attempt).setInitSteps(passes).fit(points)
         sized = zip(model.clusterCenters(), model.summary.clusterSizes)
         centres = sorted(centre.tolist() for centre, size in sized if size)
         if len(centres) == count:

@@ -7,6 +7,7 @@ from quoteloom.operators.joins import attach
 from quoteloom.operators.latest import last_polled
 from quoteloom.operators.lineage import checkpoint
 from quoteloom.operators.records import typed_rows
+from quoteloom.session import side_by_side
 from quoteloom.sources.tables import Staging
 from quoteloom.sources.topics import Topics
 from quoteloom.streaming.sinks import Live, append_to
@@ -31,6 +32,6 @@ def label_live_quotes(
     ]
     quotes = typed_rows(topics.stream([MARKETS.name]), MARKETS, year)
     labelled = quotes.select("seq", *MARKET, "priceQuote", "updated")
-    for label in labels:
-        labelled = attach(labelled, checkpoint(label).join_side, label.columns[:1], "left")
+    for label in side_by_side(quotes.sparkSession, checkpoint, labels):
+        labelled = attach(labelled, label.join_side, label.frame.columns[:1], "left")
     return append_to(labelled, path, every)

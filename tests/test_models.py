@@ -103,7 +103,7 @@ def test_segments_are_compact_and_each_market_is_nearest_its_own(spark, varied_d
     assert np.square(points - means[labels]).sum() <= np.square(points).sum() / 2
 
 
-@pytest.mark.parametrize("volumes", [[5.0], [1.0, 1.001, 1.1, 3.0, 1e4, 1e40]], ids=len)
+@pytest.mark.parametrize("volumes", [[5], [1, 2, 3], [1, 1.001, 1.1, 3, 1e4, 1e40]], ids=len)
 def test_every_different_point_gets_a_segment_if_there_are_few(spark, volumes):
     repeated = volumes + volumes[:1] * 50
     rows = markets(spark, [quote(baseId=f"{n}", volumeUsd24Hr=v) for n, v in enumerate(repeated)])
@@ -111,6 +111,15 @@ def test_every_different_point_gets_a_segment_if_there_are_few(spark, volumes):
     assert sorted(tuples(used)) == [(number,) for number in range(len(volumes))]
 
 
+def test_absurd_numbers_do_not_fail_the_segmentation(spark):
+    absurd = [
+        quote(price, volumeUsd24Hr=1.7e308, updated=at(seconds=second))
+        for second, price in enumerate([5e-324, 1.7e308])
+    ]
+    rows = tuples(segments.segment_markets(markets(spark, [*absurd, quote(baseId="b")])))
+    assert len(rows) == 2 and np.isfinite([row[3:] for row in rows]).all()
+
+
 def test_planted_inflation_is_flagged_and_honest_giants_are_not(spark):
     draw, rows = random.Random(4), []
     factors = {**{f"honest{n}": 1 for n in range(30)}, "giant": 1, "washed": 40, "silent": 1}
