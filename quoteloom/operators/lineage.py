@@ -4,14 +4,18 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quoteloom.session import scratch_folder, shared_folder
+from quoteloom.sources import files
 
 BROADCAST_BYTES = 64 << 20
 
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class Saved:
@@ -64,7 +68,15 @@ def working_table(rows: DataFrame, label: str) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of tables that ``working_table`` returned and that nothing will read."""
+    for table in tables:
+        files.remove_folder(table.sparkSession, _FOLDERS.pop(table))
 
 
 @contextmanager
