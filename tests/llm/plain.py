@@ -78,7 +78,7 @@ def earlier_passages(docs: list, window: int = 50) -> list[tuple]:
 
 
 def repeated_bytes(docs: list, window: int = 400) -> list[tuple]:
-    """Id, number of bytes, number of spans removed and the bytes kept."""
+    """Id, number of bytes, number of spans removed, the bytes kept and their whole characters."""
     texts = [(doc_id, memoryview((text or "").encode())) for doc_id, text in docs]
 
     def windows(text: memoryview) -> list[int]:
@@ -92,8 +92,11 @@ def repeated_bytes(docs: list, window: int = 400) -> list[tuple]:
         for at, one in enumerate(windows(text)):
             if counts[one] > 1:
                 gone[at : at + window] = b"\1" * window
-        kept = bytes(byte for byte, removed in zip(text, gone) if not removed)
-        result.append((doc_id, len(text), sum(removed for removed, _ in groupby(gone)), kept))
+        runs = groupby(zip(gone, text), key=lambda byte: byte[0])
+        kept = [bytes(byte for _, byte in run) for removed, run in runs if not removed]
+        readable = "".join(run.decode(errors="ignore") for run in kept)
+        spans = sum(removed for removed, _ in groupby(gone))
+        result.append((doc_id, len(text), spans, b"".join(kept), readable))
     return result
 
 
