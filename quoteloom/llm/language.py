@@ -103,7 +103,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
-    """The rows, unchanged, whose text is in a learnt language with a score of ``min_score`` or more.
+    """The rows, unchanged, whose text is in a learnt language with at least ``min_score``.
 
     A model that has learnt nothing has no ground to reject any text that has a letter.
     """

@@ -13,6 +13,9 @@ from quoteloom.llm.batches import offsets_of, portions, ranges
 # Stems let one labelled example speak for a word's other forms, in any language.
 STEM_LETTERS = (4, 5, 6)
 
+# The stem that all words share.
+ANY_WORD = "*"
+
 
 def count_terms(
     texts: pa.Array, vocabulary: pa.Array | None = None
@@ -27,10 +30,11 @@ def count_terms(
     words, owners = split.flatten(), split.value_parent_indices().to_numpy()
     letters = pc.utf8_length(words).to_numpy()
     terms, token_of = [words.filter(letters > 0)], [owners[letters > 0]]
-    for length in STEM_LETTERS:
-        stems = pc.utf8_slice_codeunits(words.filter(letters >= length), 0, length)
-        terms.append(pc.binary_join_element_wise(stems, *pa.array(["*", ""], stems.type)))
-        token_of.append(owners[letters >= length])
+    for length in (0, *STEM_LETTERS):
+        long_enough = letters >= max(length, 1)
+        stems = pc.utf8_slice_codeunits(words.filter(long_enough), 0, length)
+        terms.append(pc.binary_join_element_wise(stems, *pa.array([ANY_WORD, ""], stems.type)))
+        token_of.append(owners[long_enough])
 
     terms = pa.concat_arrays(terms)
     vocabulary = terms.unique() if vocabulary is None else vocabulary

@@ -2,7 +2,8 @@
 
 Documents are compared by the exact cosine of their TF-IDF vectors. A few words in a hundred make a
 text toxic, and over all terms the nearest example would merely share its topic. The vectors
-therefore span the terms that the labels show to go with toxicity.
+therefore span the terms that the labels show to go with toxicity. A text that has any of these
+also gets a term that stands for any word at all, so that its vector shows how dense they are.
 """
 
 from collections.abc import Iterator
@@ -21,12 +22,12 @@ from quoteloom.llm.batches import bounds, offsets_of, portions
 from quoteloom.llm.block_max import BlockMaxIndex
 from quoteloom.llm.columns import text, with_fields
 from quoteloom.llm.sampling import bounded_sample
-from quoteloom.llm.terms import count_terms, term_counts
+from quoteloom.llm.terms import ANY_WORD, count_terms, term_counts
 from quoteloom.operators.latest import latest
 from quoteloom.operators.lineage import discard, working_table
 
-# A term is used if it is this much likelier in a toxic example, by a likelihood-ratio statistic of
-# at least this much.
+# A term is used if it is this much likelier in a toxic example, with a likelihood ratio that chance
+# gives once in ten thousand times.
 _MIN_LIFT = 4
 _MIN_EVIDENCE = 15
 
@@ -34,6 +35,7 @@ _MIN_EVIDENCE = 15
 _NEAREST_DISTANCE = 0.25
 
 _Vector = tuple[np.ndarray, np.ndarray]
+_NO_TERMS = np.empty(0, np.int32), np.empty(0)
 
 
 def tf_idf_vectors(bags: pa.StructArray, idf: np.ndarray) -> list[_Vector]:
@@ -46,6 +48,11 @@ def tf_idf_vectors(bags: pa.StructArray, idf: np.ndarray) -> list[_Vector]:
     return [(terms[start:stop], weights[start:stop]) for start, stop in pairwise(offsets_of(sizes))]
 
 
+def _telling_vectors(bags: pa.StructArray, idf: np.ndarray) -> list[_Vector]:
+    """The vectors, emptied where all that they say is that a text has words."""
+    return [vector if len(vector[0]) > 1 else _NO_TERMS for vector in tf_idf_vectors(bags, idf)]
+
+
 @dataclass(frozen=True)
 class Neighbourhood:
     """The indexed examples, and the logistic ``curve`` that turns votes into a probability."""
@@ -57,6 +64,14 @@ class Neighbourhood:
     neighbours: int
     curve: tuple[float, float] = (0.0, 0.0)
 
+    def search(self, vectors: list[_Vector], count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The nearest examples of each vector and their cosines. Equal vectors are sought once."""
+        known = {}
+        for terms, weights in vectors:
+            if (key := terms.tobytes() + weights.tobytes()) not in known:
+                known[key] = self.index.nearest(terms, weights, count)
+            yield known[key]
+
     def vote(self, examples: np.ndarray, cosines: np.ndarray) -> float:
         """The toxic share of the votes. A vote falls with distance, to nothing at a right angle,
         and one abstention keeps a few distant examples from deciding."""
@@ -64,8 +79,7 @@ class Neighbourhood:
         return weights @ self.labels[examples] / (weights.sum() + 1)
 
     def judge(self, bags: pa.StructArray) -> pa.StructArray:
-        vectors = tf_idf_vectors(bags, self.idf)
-        found = [self.index.nearest(*vector, self.neighbours) for vector in vectors]
+        found = list(self.search(_telling_vectors(bags, self.idf), self.neighbours))
         votes = np.array([self.vote(*nearest) for nearest in found])
         examples, cosines = map(np.concatenate, zip(*found))
         evidence = pa.StructArray.from_arrays(
@@ -154,17 +168,15 @@ def _inverse_frequencies(bags: DataFrame, term_count: int) -> np.ndarray:
 
 def _neighbourhood(examples: pa.Table, idf: np.ndarray, neighbours: int) -> Neighbourhood:
     """Index the examples, and calibrate on the votes that each of them gets from the others."""
-    examples = examples.sort_by([("family", "ascending"), ("toxic", "ascending")])
-    vectors = tf_idf_vectors(examples["bag"].combine_chunks(), idf)
-    terms, weights = map(np.concatenate, zip(*vectors, (np.empty(0, np.int32), np.empty(0))))
+    vectors = _telling_vectors(examples["bag"].combine_chunks(), idf)
+    terms, weights = map(np.concatenate, zip(*vectors, _NO_TERMS))
     owners = np.repeat(np.arange(len(vectors)), [len(own) for own, _ in vectors])
     index = BlockMaxIndex(owners, terms, weights, len(idf))
     doc_ids, labels = examples["doc_id"].cast(pa.int64()).to_numpy(), examples["toxic"].to_numpy()
     model = Neighbourhood(idf, index, doc_ids, labels, neighbours)
 
     votes = np.zeros(len(vectors))
-    for example, vector in enumerate(vectors):
-        nearest, cosines = index.nearest(*vector, neighbours + 1)
+    for example, (nearest, cosines) in enumerate(model.search(vectors, neighbours + 1)):
         others = np.flatnonzero(nearest != example)[:neighbours]
         votes[example] = model.vote(nearest[others], cosines[others])
     return replace(model, curve=_platt_curve(votes, labels))
@@ -173,7 +185,7 @@ def _neighbourhood(examples: pa.Table, idf: np.ndarray, neighbours: int) -> Neig
 def score_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    neighbours: int = 15,
+    neighbours: int = 5,
     max_examples: int = 20_000,
     max_terms: int = 20_000,
     max_postings: int = 1_000_000,
@@ -181,22 +193,26 @@ def score_toxicity(
     """``doc_id``, the probability ``score`` that its whole text is toxic, and the ``evidence``: the
     nearest examples, each with its ``doc_id``, label and ``cosine``.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Other labels, and those of unknown or null ids,
-    are ignored; if an id's labels disagree it is toxic, and if it has several texts one is used.
-    At most ``max_examples`` are drawn. Their index, which is broadcast, has at most ``max_terms``
-    terms and ``max_postings`` postings of 32 bytes or less. Document frequencies cover all ``docs``.
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Other labels, and those of unknown or null
+    ids, are ignored. If an id's labels disagree it is toxic, and of several texts one is used. At
+    most ``max_examples`` are drawn. Their index, which is broadcast, has a posting for each and at
+    most ``max_postings`` more, of 32 bytes or less, for at most ``max_terms`` telling terms.
+    Document frequencies cover all ``docs``.
 
-    Equal texts get equal scores. A text without any telling term, such as a null or empty one, has
-    no evidence and scores as such examples do. Without examples every score is one half.
+    Equal texts get equal scores, and a hash of their texts settles ties between examples. A text
+    without any telling term, such as a null or empty one, has no evidence and scores as such
+    examples do. Without examples every score is one half.
     """
     examples = _examples(docs, labels, max_examples)
-    vocabulary = _telling_terms(examples, max_terms, max_postings)
+    vocabulary = [*_telling_terms(examples, max_terms, max_postings), ANY_WORD]
     bag = term_counts(text(), vocabulary).alias("bag")
     bags = working_table(docs.select("doc_id", bag), "term-counts")
     idf = _inverse_frequencies(bags, len(vocabulary))
-    indexed = examples.select("doc_id", "toxic", "family", bag).toArrow()
-    discard(examples)
-    model = cloudpickle.dumps(_neighbourhood(indexed, idf, neighbours))
+    indexed = working_table(examples.select("doc_id", "toxic", "family", bag), "example-terms")
+    # With like examples side by side, the bounds of a block are tight.
+    in_order = indexed.orderBy("bag.terms", "family", "toxic").toArrow()
+    discard(examples, indexed)
+    model = cloudpickle.dumps(_neighbourhood(in_order, idf, neighbours))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("score double, evidence array<struct<doc_id: bigint, toxic: int, cosine: double>>")

@@ -72,4 +72,4 @@ def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
     """Exactly these rows, each as often, in any order."""
     got, wanted = Counter(tuples(actual)), Counter(expected)
     differences = [f"{row!r:.300}" for row in (got - wanted) + (wanted - got)]
-    assert not differences
+    assert not differences, differences[:5]

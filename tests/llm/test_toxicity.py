@@ -34,7 +34,7 @@ def test_terms_are_lower_cased_words_and_their_stems():
     vocabulary, rows, terms, counts = count_terms(pa.array(["", "Écrit,écrit! a-b", "?!"]))
     assert set(rows) == {1}
     found = dict(zip(vocabulary.take(terms).to_pylist(), counts))
-    assert found == {"écrit": 2, "écri*": 2, "écrit*": 2, "a": 1, "b": 1}
+    assert found == {"écrit": 2, "écri*": 2, "écrit*": 2, "a": 1, "b": 1, "*": 4}
 
 
 def test_vectors_weigh_the_logarithm_of_a_count_by_rarity():
@@ -45,7 +45,7 @@ def test_vectors_weigh_the_logarithm_of_a_count_by_rarity():
     assert weights == pytest.approx(raw / math.hypot(*raw))
 
 
-def test_held_out_documents_are_scored_well_and_their_labels_are_unused(spark, medium_data, tmp_path):
+def test_held_out_documents_are_scored_well_without_their_labels(spark, medium_data, tmp_path):
     truth = dict(stored(medium_data, "labels", "doc_id", "toxic"))
     result = jobs.toxicity_scores(spark, medium_data)
     judged = [(truth[i], p) for i, held, _, p, _ in tuples(result) if held and i in truth]
@@ -70,7 +70,7 @@ def test_awkward_rows_and_an_insult_at_the_very_end(spark):
     assert_rows(scored.selectExpr("doc_id", "score >= 0.7"), expected)
     assert_rows(scored.selectExpr("doc_id", "size(evidence) > 0"), expected)
     evidence = scored.where("doc_id = 500").first().evidence
-    assert len(evidence) == 15
+    assert len(evidence) == 5
     assert all(one.toxic == 1 and one.doc_id % 4 == 0 and 0 < one.cosine < 1 for one in evidence)
 
 
