@@ -28,7 +28,7 @@ def _shortened(docs: DataFrame, remove: Callable[[DataFrame], DataFrame]) -> Dat
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or are not clearly in any language of the corpus."""
+    """Drop the documents that have no letter or are not mostly in one language of the corpus."""
     return keep_identified(docs, fit_languages(docs.where(~held_out())))
 
 

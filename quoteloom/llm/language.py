@@ -102,7 +102,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, language(F.make_valid_utf8(text())))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows, unchanged, whose text is in a learnt language with at least ``min_score``.
 
     A model that has learnt nothing has no ground to reject any text that has a letter.
