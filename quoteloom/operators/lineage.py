@@ -1,6 +1,6 @@
 """Keeping an intermediate result, so that it is computed once and outlives lost executors."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -79,6 +79,19 @@ def discard(*tables: DataFrame) -> None:
         files.remove_folder(table.sparkSession, _FOLDERS.pop(table))
 
 
+def fixed_point(rows: DataFrame, step: Callable[[DataFrame], DataFrame], label: str) -> DataFrame:
+    """Apply ``step`` until it marks no row as ``changed``, and return the result as a working
+    table. Every round is stored, and frees the one before."""
+    earlier = []
+    while True:
+        seen = Observation()
+        table = working_table(rows.observe(seen, F.count_if("changed").alias("changes")), label)
+        discard(*earlier)
+        if not seen.get["changes"]:
+            return table
+        rows, earlier = step(table), [table]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions in a ``with`` block. Lost blocks are recomputed."""

@@ -1,9 +1,12 @@
-"""Putting several DataFrames with the same columns into one."""
+"""Putting several DataFrames, or a few rows, with the same columns into one."""
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -18,3 +21,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def stack(label: str, frames: Mapping[str | int, DataFrame]) -> DataFrame:
     """Union the frames, with a first column ``label`` that says which one a row came from."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows as a DataFrame. Passed as Arrow, they need no Python worker to be read."""
+    records = pa.array(list(map(tuple, rows)), to_arrow_type(StructType.fromDDL(schema)))
+    return spark.createDataFrame(pa.Table.from_struct_array(records))

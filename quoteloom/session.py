@@ -3,11 +3,11 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -51,6 +51,17 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Free the shuffle files of each action in a ``with`` block as it ends. Otherwise those of a
+    job's successive steps pile up until some garbage collection happens to find them."""
+    return configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the session of ``rows`` shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -85,3 +96,20 @@ def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [run.result() for run in running]
+
+
+def within(spark: SparkSession, seconds: float | None, action: Callable[[], object]) -> None:
+    """Run a Spark action. If it takes over ``seconds``, cancel it and raise ``TimeoutError``."""
+    group = uuid.uuid4().hex
+
+    def in_group() -> None:
+        spark.sparkContext.setJobGroup(group, "under a time limit", interruptOnCancel=True)
+        action()
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(in_group))
+        if wait([running], seconds).not_done:
+            spark.sparkContext._jsc.sc().cancelJobGroupAndFutureJobs(group)
+            if running.exception():
+                raise TimeoutError(f"cancelled after {seconds} seconds") from running.exception()
+    running.result()

@@ -37,6 +37,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(matching_backwards(spark, pattern))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file."""
+    store, location = _resolve(spark, path)
+    store.createNewFile(location)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Only for folders that the caller itself made in this run."""
     store, location = _resolve(spark, path)
