@@ -10,13 +10,15 @@ _LAST_SECOND = 253_402_300_799
 
 def to_int(text: Column) -> Column:
     """Drop a fraction (``-1.9`` is -1). An exponent or a value beyond 32 bits gives null."""
-    whole_part = F.regexp_replace(text, r"^\s*([+-]?)(\d*)\.\d*\s*$", r"$1\0$2")
+    whole_part = F.regexp_replace(text, r"^\s*([+-]?)(?=\.?\d)(\d*)\.\d*\s*$", r"$1\0$2")
     return F.when(text.contains("."), whole_part).otherwise(text).try_cast("int")
 
 
 def to_double(text: Column) -> Column:
-    """Exponents, ``NaN``, ``Infinity`` and ``-Infinity`` are readable."""
-    return text.try_cast("double")
+    """Exponents, ``NaN``, ``Infinity`` and ``-Infinity`` are readable. Java's type suffixes and
+    hexadecimal numbers, which a plain cast would accept, are not."""
+    is_java_literal = text.rlike(r"^[^a-zA-Z]*+(?:[eE][^a-zA-Z]*+)?+[dDfFxX]")
+    return F.when(~is_java_literal, text).try_cast("double")
 
 
 def to_boolean(text: Column) -> Column:

@@ -1,33 +1,78 @@
-"""Strict JSON parsing with Spark's own parser."""
+"""Strict and exact JSON parsing with Spark's own parser.
+
+``from_json`` has two habits that are worked around here. It ignores whatever follows the first
+value, so a text is parsed inside a frame that only one whole value leaves intact. And in what it
+hands back as text it respells fractions and drops the quotes of array elements, so these are masked
+as marked strings beforehand and restored afterwards.
+"""
+
+import secrets
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
+
+# Drawn anew by every process, so that no payload can hold it. It never reaches a result.
+_MARK = f"m{secrets.token_hex(12)}"
+
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+_MEMBER = rf'"{_CHARACTERS}"\s*+:\s*+(?:"{_CHARACTERS}")?+'
+_INTEGER = r"(?:0|-?+[1-9]\d*+)(?![.eE])"
+_UP_TO_NEXT_MASK = (
+    rf'\G((?:{_MEMBER}|[^"\d-]++|{_INTEGER})*+)(?:({_NUMBER})(?!\s*+:)|"({_CHARACTERS})")'
+)
+_MASK = rf'"?{_MARK}([-+.\deE]+){_MARK}"?|{_MARK}{_MARK}'
+
 
+def _unmasked(text: Column) -> Column:
+    return F.when(text.contains(_MARK), F.regexp_replace(text, _MASK, "$1")).otherwise(text)
 
-def parse_object(text: Column, kind: str) -> Column:
-    """``text`` as the struct or map type ``kind``; null unless it is one whole JSON object.
 
-    ``from_json`` stops at the end of the first value and ignores whatever follows. The text is
-    therefore parsed inside a frame, which closes properly only if it held exactly one value.
-    """
-    framed = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(framed, f"items array<{kind}>, closed boolean, broken string", _STRICT)
-    whole = F.filter(
-        F.array(parsed),
-        lambda frame: frame["closed"] & frame["broken"].isNull() & (F.size(frame["items"]) == 1),
+def _read_object(text: Column, kind: str, use: Callable[[Column], Column]) -> Column:
+    """``use`` of the masked object, as a ``kind`` that has room for the member ``_MARK``."""
+    masked = F.regexp_replace(text, _UP_TO_NEXT_MASK, f'$1"{_MARK}$2{_MARK}$3"')
+    framed = F.concat(F.lit(f'{{"{_MARK}":['), masked, F.lit(f',{{"{_MARK}":"end"}}]}}'))
+    parsed = F.from_json(framed, f"{_MARK} array<{kind}>, broken string", _STRICT)
+
+    def content(frame: Column) -> Column:
+        first, second = (F.get(frame[_MARK], place) for place in range(2))
+        is_intact = frame["broken"].isNull() & second[_MARK].isNotNull()
+        return F.when(is_intact & first.isNotNull(), use(first))
+
+    return F.get(F.transform(F.array(parsed), content), 0)
+
+
+def parse_object(text: Column, names: Sequence[str] | None = None) -> Column:
+    """A struct of the members ``names``, or else a map of all members; null unless ``text`` is one
+    whole JSON object. Values are text, and numbers are spelled as they were sent."""
+    if names is None:
+        return _read_object(
+            text,
+            "map<string, string>",
+            lambda members: F.transform_values(members, lambda _, value: _unmasked(value)),
+        )
+    return _read_object(
+        text,
+        f"struct<{', '.join(f'{name}: string' for name in (*names, _MARK))}>",
+        lambda members: F.struct(*(_unmasked(members[name]).alias(name) for name in names)),
     )
-    return F.get(F.get(whole, 0)["items"], 0)
 
 
-def number_as_sent(text: Column, member: Column, parsed: Column) -> Column:
-    """The original spelling of a member that ``parse_object`` read as ``parsed``.
+def array_member(text: Column, name: str) -> Column:
+    """The elements, each as JSON text, of the member ``name``; null unless ``text`` is one whole
+    object in which that is an array."""
+
+    def as_json(element: Column) -> Column:
+        quoted = F.btrim(F.to_json(F.array(element)), F.lit("[]"))
+        is_string = element.startswith(_MARK * 2)
+        return F.coalesce(_unmasked(F.when(is_string, quoted).otherwise(element)), F.lit("null"))
 
-    The parser respells bare fractions (``1e3`` as ``1000.0``, ``12345678.5`` with an exponent),
-    which would make them read differently from quoted ones as integers.
-    """
-    pattern = F.concat(F.lit('"'), member, F.lit(r'"\s*:\s*(-?\d[\d.eE+-]*)'))
-    bare = F.call_function("regexp_extract", text, pattern)
-    is_same_number = bare.try_cast("double") == parsed.try_cast("double")
-    return F.coalesce(F.when(parsed.contains("."), F.when(is_same_number, bare)), parsed)
+    kind = f"struct<{name}: array<string>, {_MARK}: string>"
+    return _read_object(text, kind, lambda members: F.transform(members[name], as_json))

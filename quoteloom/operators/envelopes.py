@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.json_text import parse_object
+from quoteloom.functions.json_text import array_member, parse_object
 
 OUTCOMES = ("failed", "unreadable", "empty", "delivered")
 
@@ -16,37 +16,17 @@ def request_failed() -> Column:
     return F.col("status").isNull() | (F.col("status") >= 400)
 
 
-def _data(body: Column, element_type: str) -> Column:
-    """The body's ``data`` array; null unless the body is one whole object that has one."""
-    return parse_object(body, f"struct<data: array<{element_type}>>")["data"]
-
-
-def _as_json(body: Column, elements: Column) -> Column:
-    """``elements``, which were read as text, as JSON.
-
-    The two differ only for an element that is itself a JSON string and so lost its quotes. A body
-    that may hold one is read again as variants, which is exact but four times slower.
-    """
-    may_hold_strings = (
-        F.exists(elements, lambda element: ~element.startswith("{"))
-        | body.contains('"{')
-        | body.contains(r'"\u007')
-    )
-    exact = F.transform(_data(body, "variant"), lambda element: F.to_json(element))
-    return F.coalesce(F.when(may_hold_strings, exact), elements)
-
-
 def open_envelopes(responses: DataFrame) -> DataFrame:
     """Replace ``body`` by its ``records`` and the poll's ``outcome``, one of ``OUTCOMES``."""
     body, records = F.col("body"), F.col("records")
     outcome = (
         F.when(request_failed(), "failed")
         .when(F.size(records) > 0, "delivered")
-        .when(parse_object(body, "struct<data: string>").isNull(), "unreadable")
+        .when(parse_object(body, ["data"]).isNull(), "unreadable")
         .otherwise("empty")
     )
-    opened = responses.withColumn("records", F.when(~request_failed(), _data(body, "string")))
-    return opened.withColumns({"records": _as_json(body, records), "outcome": outcome}).drop("body")
+    opened = responses.withColumn("records", F.when(~request_failed(), array_member(body, "data")))
+    return opened.withColumn("outcome", outcome).drop("body")
 
 
 def outcome_counts() -> list[Column]:
@@ -58,6 +38,11 @@ def outcome_counts() -> list[Column]:
     ]
 
 
+def response_of(seq: str) -> Column:
+    """The response from which ``unnest`` made the message with that publish number."""
+    return F.shiftright(seq, _POSITION_BITS)
+
+
 def unnest(envelopes: DataFrame) -> DataFrame:
     """One message for each record of the opened envelopes, on the topic named by its feed.
 
@@ -69,7 +54,7 @@ def unnest(envelopes: DataFrame) -> DataFrame:
         F.shiftleft("response_id", _POSITION_BITS).bitwiseOR(F.col("element_index")).alias("seq"),
         F.col("feed").alias("topic"),
         "polled_at",
-        F.coalesce("record", F.lit("null")).cast("binary").alias("value"),
+        F.col("record").cast("binary").alias("value"),
         "response_id",
         "element_index",
     )

@@ -1,11 +1,13 @@
 """From message bytes to typed rows and back. Every step works on batches and streams alike."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.feeds import Feed
 from quoteloom.functions.casts import typed
-from quoteloom.functions.json_text import number_as_sent, parse_object
+from quoteloom.functions.json_text import parse_object
 from quoteloom.functions.times import in_year
 
 
@@ -14,36 +16,24 @@ def decode(messages: DataFrame) -> DataFrame:
     return messages.withColumn("message", F.make_valid_utf8(F.col("value").cast("string")))
 
 
-def parse(decoded: DataFrame, kind: str) -> DataFrame:
-    """Add ``record``, the message as the struct or map type ``kind``; null if it is no object.
+def parse(decoded: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """Add ``record``: the text of the members ``names``, or a map of all; null if it is no object.
 
     The record leaves a one-row generator. Catalyst cannot push a filter on it below that, so each
     message is parsed once however many conditions follow.
     """
-    record = parse_object(F.col("message"), kind)
+    record = parse_object(F.col("message"), names)
     return decoded.withColumn("record", F.explode_outer(F.array(record)))
 
 
-def text_struct(names: list[str]) -> str:
-    """The type of a record whose fields are all still text."""
-    return f"struct<{', '.join(f'{name}: string' for name in names)}>"
-
-
 def parse_feed(messages: DataFrame, feed: Feed) -> DataFrame:
     """The messages of one feed's topic, each with its ``record`` of text fields."""
-    return parse(decode(messages.where(F.col("topic") == feed.name)), text_struct(feed.columns))
-
-
-def field_text(name: Column | str, kind: str) -> Column:
-    """One field of a parsed message, as the text that typing reads."""
-    text = F.col("record")[name]
-    return number_as_sent(F.col("message"), F.lit(name), text) if kind == "int" else text
+    return parse(decode(messages.where(F.col("topic") == feed.name)), feed.columns)
 
 
 def flatten(parsed: DataFrame, feed: Feed) -> DataFrame:
     """``seq``, ``polled_at`` and one text column for each field of the feed."""
-    texts = (field_text(name, kind).alias(name) for name, kind in feed.fields.items())
-    return parsed.select("seq", "polled_at", *texts)
+    return parsed.select("seq", "polled_at", *(f"record.{name}" for name in feed.fields))
 
 
 def cast_fields(texts: DataFrame, feed: Feed) -> DataFrame:

@@ -10,7 +10,7 @@ from quoteloom.feeds import FEEDS
 from quoteloom.functions.casts import CONVERTED_KINDS, typed
 from quoteloom.functions.times import HOUR, period_start, seconds_between
 from quoteloom.operators.ordered import highest_before, look_along
-from quoteloom.operators.records import decode, field_text, parse
+from quoteloom.operators.records import decode, parse
 
 _MESSAGES_PER_BLOCK = 100_000
 
@@ -18,7 +18,7 @@ _MESSAGES_PER_BLOCK = 100_000
 def _objects(messages: DataFrame) -> DataFrame:
     """The feeds' messages that are whole JSON objects, with all their members in ``record``."""
     known = messages.where(F.col("topic").isin(*FEEDS))
-    return parse(decode(known), "map<string, string>").where(F.col("record").isNotNull())
+    return parse(decode(known)).where(F.col("record").isNotNull())
 
 
 def _declared_fields() -> Column:
@@ -37,7 +37,7 @@ def _finding() -> Column:
     missing = F.when(F.map_contains_key("record", field), "null_values").otherwise("absent")
     finding = F.when(F.col("record")[field].isNull(), missing)
     for kind in CONVERTED_KINDS:
-        is_lost = typed(field_text(field, kind), kind).isNull()
+        is_lost = typed(F.col("record")[field], kind).isNull()
         finding = finding.when(F.col("kind") == kind, F.when(is_lost, "unreadable"))
     return finding
 
@@ -47,7 +47,7 @@ def field_quality(messages: DataFrame) -> DataFrame:
     findings = ("absent", "null_values", "unreadable")
     counts = (
         _objects(messages)
-        .select("topic", "message", "record", _declared_fields())
+        .select("topic", "record", _declared_fields())
         .withColumn("finding", _finding())
         .groupBy("topic", "field")
         .agg(

@@ -7,7 +7,7 @@ from quoteloom.feeds import DEFAULT_YEAR, FEEDS, Feed
 from quoteloom.functions.casts import to_timestamp
 from quoteloom.functions.times import in_year
 from quoteloom.operators.joins import all_present
-from quoteloom.operators.records import cast_fields, decode, flatten, parse, parse_feed, text_struct
+from quoteloom.operators.records import cast_fields, decode, flatten, parse, parse_feed
 from quoteloom.sources.tables import table_path
 from quoteloom.sources.topics import Topics
 from quoteloom.streaming.sinks import Live, append_to
@@ -40,7 +40,7 @@ def rejected(messages: DataFrame, year: int | None) -> DataFrame:
     checked_fields = {name for f in FEEDS.values() for name in (*f.key, f.time_field) if name}
     reasons = (F.when(F.col("topic") == feed.name, _reason(feed, year)) for feed in FEEDS.values())
     return (
-        parse(decode(messages), text_struct(sorted(checked_fields)))
+        parse(decode(messages), sorted(checked_fields))
         .select("seq", "topic", "polled_at", "value", F.coalesce(*reasons).alias("reason"))
         .where(F.col("reason").isNotNull())
     )

@@ -33,7 +33,7 @@ def _conversions(spark: SparkSession, data: str, kind: str) -> DataFrame:
 
     def of_feed(feed: Feed) -> DataFrame:
         texts = [
-            F.struct(F.lit(name).alias("field"), records.field_text(name, kind).alias("text"))
+            F.struct(F.lit(name).alias("field"), F.col("record")[name].alias("text"))
             for name in feed.fields
             if feed.fields[name] == kind
         ]
@@ -83,7 +83,7 @@ def parsed_messages(spark: SparkSession, data: str) -> DataFrame:
     """Show each message as a record of all feeds' fields, null if it is not one JSON object."""
     fields = sorted({name for feed in FEEDS.values() for name in feed.fields})
     decoded = records.decode(FileTopics(spark, data).read())
-    return records.parse(decoded, records.text_struct(fields)).select("seq", "topic", "record")
+    return records.parse(decoded, fields).select("seq", "topic", "record")
 
 
 def market_texts(spark: SparkSession, data: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 import math
 from datetime import UTC, date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,6 +34,9 @@ READINGS = {
         "1e3": None,
         "1.5e3": None,
         "1.2.3": None,
+        "7.": 7,
+        ".": None,
+        "-.": None,
     },
     "double": {
         " 1.5 ": 1.5,
@@ -41,6 +45,10 @@ READINGS = {
         "Infinity": math.inf,
         "-Infinity": -math.inf,
         "1,234.50": None,
+        "12d": None,
+        "5F": None,
+        "1e3f": None,
+        "0x1p3": None,
     },
     "boolean": {"TRUE": True, " y ": True, "1": True, "No": False, "f": False, "maybe": None},
     "timestamp": {
@@ -81,6 +89,9 @@ def test_anything_but_one_whole_object_gives_a_row_of_nulls(spark):
     whole = '{"id":"a","rateUsd":"1"}'
     broken = [None, "", "null", "junk", whole[:-1], '{"id":"a",', f"[{whole}]", "{'id':'a'}"]
     followed = [whole + rest for rest in (" x", whole, f",{whole}", "]", "}", '],"timestamp":1}')]
+    escaping = [whole + rest for rest in ('],"x":[1', '],"closed":true} junk', ",{}]} junk", ",{}")]
+    not_numbers = [f'{{"id":"a","rateUsd":{n}}}' for n in ("NaN", "01.5", "1.", ".5", "1.5.2", "-")]
+    broken += [*escaping, *not_numbers, '{"id":"a",1.5:2}', '"text"', "1.5"]
     payloads = [*broken, *followed, '{"id":"a","type":"\t,"symbol":"b"}', b"\xff\xfe"]
     rows = typed_rows(messages(spark, [message("rates", text) for text in payloads]), RATES)
     assert tuples(rows.select(*RATES.columns)) == [(None,) * 5] * len(payloads)
@@ -100,6 +111,20 @@ def test_bare_numbers_read_like_quoted_ones(spark):
     assert_same_rows(rows.select("id", "rank"), 2 * list(numbers.items()))
 
 
+def test_bare_numbers_keep_their_spelling_in_text_fields(spark):
+    numbers = ["1.50", "1e3", "12345678.5", "-0", "1E400", '{"k":[1.50,"2.50",-0.0]}']
+    sent = [f'{{"name":"say \\"1.0\\", [\\\\","id":{number}}}' for number in numbers]
+    rows = typed_rows(messages(spark, [message("assets", text) for text in sent]), ASSETS)
+    assert_same_rows(rows.select("id", "name"), [(n, 'say "1.0", [\\') for n in numbers])
+
+
+def test_bare_numbers_reach_staging_as_the_response_spelled_them(spark):
+    body = '{"data":[{"id":1.50,"rank":12345678.5,"supply":1e400},{"id":1e3,"rank":1e3}]}'
+    published = unnest(open_envelopes(responses(spark, [{"feed": "assets", "body": body}])))
+    rows = typed_rows(published, ASSETS).select("id", "rank", "supply")
+    assert_same_rows(rows, [("1.50", 12345678, math.inf), ("1e3", None, None)])
+
+
 @pytest.mark.parametrize(("year", "kept"), [(2024, [2, 3]), (2025, [4]), (None, [1, 2, 3, 4, 5])])
 def test_the_year_check_ends_at_utc_midnight(spark, year, kept):
     edges = [1704067199999, 1704067200000, 1735689599999, 1735689600000, None]
@@ -150,6 +175,18 @@ def test_every_element_is_published_as_the_json_it_was(spark):
     assert [row.element_index for row in published] == [0, 1, 2, 0, 1, 2, 3, 4, 5, 0]
 
 
+def test_no_digit_or_quote_is_lost_in_publishing(spark):
+    elements = ['{"supply":19804168.000000000123456}', "1e400", '"x"', '{"a":1,"a":2}', '"[1.0]"']
+    elements += ['[ "a" , [ "" , 0.10 ] ]', '{ "k" : [ "v" ] , "n" : -1.0E-2 }', r'"\"\\"']
+    elements.append(json.dumps({"long": '\\"' * 50_000, "many": [0.5] * 20_000}))
+    body = f'{{"data":[{",".join(elements)}]}}'
+    published = unnest(open_envelopes(responses(spark, [{"body": body}]))).orderBy("seq").collect()
+    exactly = {"parse_float": Decimal, "object_pairs_hook": list}
+    assert [json.loads(row.value, **exactly) for row in published] == [
+        json.loads(element, **exactly) for element in elements
+    ]
+
+
 def test_each_response_falls_in_the_first_class_that_fits(spark):
     full = '{"data":[{"id":"a","id":"b"},7]}'
     cases = [
