@@ -1,144 +1,141 @@
 """The exchanges and hours in which some closed chain of trades, of any length, beats the fees.
 
-Such a chain is a cycle whose logarithmic rates sum to more than zero, and Bellman-Ford relaxation
-finds one if there is any. Books are measured first. Small ones, nearly all, are searched inside a
-task. The others are searched with joins, so that no book has to fit anywhere.
-"""
+Such a chain is a cycle whose logarithmic rates sum to more than zero. All books are searched at
+once, with joins. Dead ends are peeled off and chains are folded into single links, which takes
+rounds in proportion to the logarithm of their length. Bellman-Ford relaxation then runs on the
+junctions that are left.
 
-import math
-from itertools import pairwise
+A link joins the currencies ``low`` and ``high``. Its ways ``up`` and ``down`` each have a
+``weight``, the logarithm of their rate, and the ``stops`` that lie between the ends.
+"""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.feeds import PAIR
 from quoteloom.graph.links import BOOK, book_prices
-from quoteloom.operators.grouping import aggregate
 from quoteloom.operators.joins import attach
 from quoteloom.operators.latest import latest
-from quoteloom.operators.lineage import checkpoint, working_table
-from quoteloom.operators.stack import union_all
-
-IN_TASK_MARKETS = 20_000
+from quoteloom.operators.lineage import fixed_point
 
 # A smaller improvement of a logarithm is floating-point noise.
 _NOISE = 1e-12
 
 
-def _cycle_among(came_from: dict[str, str]) -> list[str] | None:
-    """A closed route among the trades by which each currency was last improved, if any."""
-    walked_from = {}
-    for start in came_from:
-        currency = start
-        while currency in came_from and currency not in walked_from:
-            walked_from[currency] = start
-            currency = came_from[currency]
-        if walked_from.get(currency) == start:
-            backwards = [currency, came_from[currency]]
-            while backwards[-1] != currency:
-                backwards.append(came_from[backwards[-1]])
-            return backwards[::-1]
-    return None
-
-
-def _gaining_cycle(book: list[dict], kept: float) -> dict | None:
-    """The ``route`` and ``gain`` of a profitable cycle among one book's markets, or None."""
-    rates = {}
-    for market in book:
-        base, quote, price = market["baseId"], market["quoteId"], market["priceQuote"]
-        rates[base, quote] = max(rates.get((base, quote), 0), kept * price)
-        rates[quote, base] = max(rates.get((quote, base), 0), kept / price)
-    trades = [(*trade, math.log(rate) - _NOISE) for trade, rate in sorted(rates.items())]
-    worth, came_from = {source: 0.0 for source, _ in rates}, {}
-    while True:
-        improved = False
-        for source, target, weight in trades:
-            if worth[source] + weight > worth[target]:
-                worth[target], came_from[target], improved = worth[source] + weight, source, True
-        if not improved:
-            return None
-        if route := _cycle_among(came_from):
-            return {"route": route, "gain": math.prod(rates[trade] for trade in pairwise(route))}
-
-
-def _search_in_tasks(prices: DataFrame, kept: float) -> DataFrame:
-    @F.arrow_udf("route array<string>, gain double")
-    def search(books: pa.Array) -> pa.Array:
-        cycles = [_gaining_cycle(book, kept) for book in books.to_numpy(zero_copy_only=False)]
-        return pa.array(cycles, pa.struct({"route": pa.list_(pa.string()), "gain": pa.float64()}))
-
-    books = aggregate(prices, BOOK, F.collect_list(F.struct(*PAIR, "priceQuote")).alias("markets"))
-    # Leaving a generator, the result cannot be filtered early, which would run the search twice.
-    cycles = books.where(F.size("markets") > 1).select(*BOOK, F.inline(F.array(search("markets"))))
-    return cycles.where(F.col("gain").isNotNull())
-
-
-def _best_trades(prices: DataFrame, kept: float) -> DataFrame:
-    """For each book, the best ``rate`` at which ``currency`` buys ``target`` after the fee."""
-
-    def trade(sold: str, bought: str, rate: Column) -> Column:
-        ends = F.col(sold).alias("currency"), F.col(bought).alias("target")
-        return F.struct(*ends, rate.alias("rate"))
-
-    price = F.col("priceQuote")
-    both = F.array(trade(*PAIR, kept * price), trade(*reversed(PAIR), kept / price))
-    trades = prices.select(*BOOK, F.inline(both))
-    return trades.groupBy(*BOOK, "currency", "target").agg(F.max("rate").alias("rate"))
+def _trade(source: Column, target: Column, way: Column) -> Column:
+    return F.struct(source.alias("source"), target.alias("target"), way.alias("way"))
+
+
+def _way(weight: Column, stops: Column) -> Column:
+    return F.struct(weight.alias("weight"), stops.alias("stops"))
+
+
+def _both_trades() -> Column:
+    low, high = F.col("low"), F.col("high")
+    return F.array(_trade(low, high, F.col("up")), _trade(high, low, F.col("down")))
+
+
+def _links(trades: DataFrame) -> DataFrame:
+    """The best way in each direction between any two currencies that have trades."""
+    ends, rises = ("source", "target"), F.col("source") < F.col("target")
+    return trades.groupBy(*BOOK, F.least(*ends).alias("low"), F.greatest(*ends).alias("high")).agg(
+        F.max(F.when(rises, F.col("way"))).alias("up"),
+        F.max(F.when(~rises, F.col("way"))).alias("down"),
+        F.bool_or("changed").alias("changed"),
+    )
+
+
+def _fold(links: DataFrame) -> DataFrame:
+    """Bypass currencies that have at most two links, but never two neighbours at once.
+
+    Each link goes to the one of its ends that draws the lower lot, and a currency that gets all its
+    links is bypassed. A link whose two ways gain is a cycle already, so its ends stay.
+    """
+    gains = F.col("up.weight") + F.col("down.weight") > 0
+    ends = links.select(*BOOK, gains.alias("gains"), F.inline(_both_trades()))
+    draw = F.min(F.xxhash64("source", "target")).alias("draw")
+    lot = F.struct(F.count("*").alias("links"), draw, F.col("source").alias("currency"))
+    lots = ends.groupBy(*BOOK, "source").agg(F.when(~F.bool_or("gains"), lot).alias("lot"))
+    lots = lots.where(F.col("lot.links") <= 2)
+    for end in ("low", "high"):
+        links = attach(links, lots.toDF(*BOOK, end, f"{end}_lot"), [*BOOK, end], "left")
+    links = links.select(*BOOK, F.least("low_lot", "high_lot").alias("lot"), _both_trades())
+    links = links.toDF(*BOOK, "lot", "trades")
+
+    def through(arriving: Column, leaving: Column) -> Column:
+        stops = F.concat(arriving.way.stops, F.array(leaving.source), leaving.way.stops)
+        way = _way(arriving.way.weight + leaving.way.weight, stops)
+        return _trade(arriving.source, leaving.target, way)
+
+    owned = links.where(F.col("lot").isNotNull()).groupBy(*BOOK, "lot")
+    owned = owned.agg(F.flatten(F.collect_list("trades")).alias("trades"))
+    arriving = F.filter("trades", lambda trade: trade.target == F.col("lot.currency"))
+    leaving = F.filter("trades", lambda trade: trade.source == F.col("lot.currency"))
+    bypass = F.zip_with(arriving, F.reverse(leaving), through)
+    has_all = F.size("trades") == 2 * F.col("lot.links")
+    owned = owned.withColumn("trades", F.when(has_all, bypass).otherwise(F.col("trades")))
+
+    trades = links.where(F.isnull("lot")).unionByName(owned).select(*BOOK, F.inline("trades"))
+    folding = lots.select(*BOOK).distinct().withColumn("changed", F.lit(True))
+    return _links(attach(trades.where(F.col("source") != F.col("target")), folding, BOOK, "left"))
+
+
+def _cycle() -> Column:
+    """The end of a walk's ``route``, from its first visit to the currency where it now stands."""
+    entered = F.array_position("route", F.col("source")).cast("int")
+    return F.slice("route", entered, F.size("route"))
 
 
 def _relax(walks: DataFrame, trades: DataFrame) -> DataFrame:
-    """Extend the walks that are not ``settled`` by one trade, and keep each currency's best."""
-    extended = attach(trades, walks.where(~F.col("settled")), [*BOOK, "currency"]).select(
+    """Extend the walks that have just ``changed`` by one link, and keep each currency's best.
+
+    An improving walk that returns to a currency has closed a profitable cycle. Its book is done,
+    and keeps nothing but such walks.
+    """
+    extended = attach(trades, walks.where("changed"), [*BOOK, "source"]).select(
         *BOOK,
-        F.col("target").alias("currency"),
-        (F.col("worth") + (F.ln("rate") - _NOISE)).alias("worth"),
+        F.col("target").alias("source"),
+        (F.col("worth") + (F.col("way.weight") - _NOISE)).alias("worth"),
         F.array_append("route", F.col("target")).alias("route"),
-        F.array_append("rates", F.col("rate")).alias("rates"),
-        "settled",
+        F.lit(False).alias("is_old"),
     )
-    offers = walks.withColumn("settled", F.lit(True)).unionByName(extended)
-    return latest(offers, [*BOOK, "currency"], ["worth", "settled", "route"])
-
-
-def _search_with_joins(prices: DataFrame, kept: float) -> DataFrame:
-    """Relax all books at once. A book is done when no walk improves, or when an improving walk
-    returns to a currency it has passed, which closes a profitable cycle."""
-    trades = working_table(_best_trades(prices, kept), "trades")
-    start = {
-        "worth": F.lit(0.0),
-        "route": F.array("currency"),
-        "rates": F.array().cast("array<double>"),
-        "settled": F.lit(False),
-    }
-    walks = trades.select(*BOOK, "currency").distinct().withColumns(start)
-
-    entered = F.array_position("route", F.col("currency")).cast("int")
-    length = F.size("route") - entered
-    route = F.slice("route", entered, length + 1).alias("route")
-    rates = F.slice("rates", entered, length)
-    gain = F.aggregate(rates, F.lit(1.0), lambda product, rate: product * rate).alias("gain")
-    is_open = ~F.bool_and("settled") & (F.max(length) == 0)
-    found = []
-    while True:
-        walks = working_table(_relax(walks, trades), "walks")
-        found.append(walks.where(length > 0).select(*BOOK, route, gain))
-        open_books = checkpoint(walks.groupBy(*BOOK).agg(is_open.alias("open")).where("open"))
-        if not open_books.rows:
-            return latest(union_all(found), BOOK, ["gain", "route"])
-        walks = attach(walks, open_books.join_side, BOOK, "semi")
-
-
-def arbitrage_cycles(
-    markets: DataFrame, kept: float = 0.999, in_task_markets: int = IN_TASK_MARKETS
-) -> DataFrame:
+    offers = walks.drop("changed").withColumn("is_old", F.lit(True)).unionByName(extended)
+    best = latest(offers, [*BOOK, "source"], ["worth", "is_old", "route"])
+    is_closed = F.size(_cycle()) > 1
+    solved = best.where(is_closed).select(*BOOK).distinct().withColumn("solved", F.lit(True))
+    kept = attach(best, solved, BOOK, "left").where(is_closed | F.isnull("solved"))
+    return kept.withColumn("changed", ~F.col("is_old") & ~is_closed).select(*walks.columns)
+
+
+def _spelled_out(cycles: DataFrame, trades: DataFrame) -> DataFrame:
+    """Each book's cycle of junctions with the stops between them, and its gain."""
+    steps = cycles.select(*BOOK, "cycle", F.posexplode("cycle").alias("step", "source"))
+    steps = steps.withColumn("target", F.get("cycle", F.col("step") + 1)).drop("cycle")
+    taken = trades.join(steps, [*BOOK, "source", "target"])
+    stops = F.array_prepend("way.stops", F.col("source")).alias("stops")
+    leg = F.struct("step", stops, "way.weight")
+    legs = taken.groupBy(*BOOK).agg(F.sort_array(F.collect_list(leg)).alias("legs"))
+    visited = F.flatten("legs.stops")
+    route = F.array_append(visited, visited[0])
+    gain = F.exp(F.aggregate("legs.weight", F.lit(0.0), lambda total, weight: total + weight))
+    return legs.select(*BOOK, route.alias("route"), gain.alias("gain"))
+
+
+def arbitrage_cycles(markets: DataFrame, kept: float = 0.999) -> DataFrame:
     """One profitable ``route`` and its ``gain`` for each book that has any.
 
     ``kept`` is the share of each trade that the fee leaves.
     """
-    prices = checkpoint(book_prices(markets)).frame
-    large_books = checkpoint(prices.groupBy(*BOOK).count().where(F.col("count") > in_task_markets))
-    if not large_books.rows:
-        return _search_in_tasks(prices, kept)
-    small, large = (attach(prices, large_books.join_side, BOOK, how) for how in ("anti", "semi"))
-    return _search_in_tasks(small, kept).unionByName(_search_with_joins(large, kept))
+    base, quote = map(F.col, PAIR)
+    fee, price, direct = F.ln(F.lit(kept)), F.ln("priceQuote"), F.array().cast("array<string>")
+    sale = _trade(base, quote, _way(fee + price, direct))
+    purchase = _trade(quote, base, _way(fee - price, direct))
+    offered = book_prices(markets).select(*BOOK, F.inline(F.array(sale, purchase)))
+    links = fixed_point(_links(offered.withColumn("changed", F.lit(True))), _fold, "links")
+
+    trades = links.select(*BOOK, F.inline(_both_trades()))
+    start = {"worth": F.lit(0.0), "route": F.array("source"), "changed": F.lit(True)}
+    walks = trades.select(*BOOK, "source").distinct().withColumns(start)
+    walks = fixed_point(walks, lambda some: _relax(some, trades), "walks")
+    cycles = walks.select(*BOOK, "worth", _cycle().alias("cycle")).where(F.size("cycle") > 1)
+    return _spelled_out(latest(cycles, BOOK, ["worth", "cycle"]), trades)

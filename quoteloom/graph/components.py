@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quoteloom.feeds import PAIR
 from quoteloom.graph.links import between_two_currencies, both_ways
 from quoteloom.operators.joins import attach
-from quoteloom.operators.lineage import checkpoint, working_table
+from quoteloom.operators.lineage import checkpoint, discard, working_table
 
 
 def _large_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:
@@ -33,8 +33,8 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     edges = links.select(F.greatest(one, other), F.least(one, other)).toDF("high", "low")
     edges = edges.where(F.col("high") != F.col("low")).distinct()
     smallest = F.min(F.least("source", "target")).alias("smallest")
+    edges = working_table(edges, "component-edges")
     while True:
-        edges = working_table(edges, "component-edges")
         neighbourhoods = checkpoint(
             both_ways(edges, "high", "low")
             .groupBy(F.col("source").alias("node"))
@@ -43,8 +43,11 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
             unsettled=F.count_if((F.col("smallest") < F.col("node")) & (F.col("degree") > 1)),
         )
         if not neighbourhoods.figures["unsettled"]:
+            discard(edges)
             return neighbourhoods.frame.select("node", F.col("smallest").alias("component"))
-        edges = _small_star(_large_star(edges, neighbourhoods.join_side))
+        starred = _small_star(_large_star(edges, neighbourhoods.join_side))
+        edges, earlier = working_table(starred, "component-edges"), edges
+        discard(earlier)
 
 
 def trading_components(markets: DataFrame) -> DataFrame:

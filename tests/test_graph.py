@@ -1,7 +1,8 @@
-"""The graph jobs on long chains and hubs, and both ways of running those that have two."""
+"""The graph jobs on long chains and hubs, and on random graphs against plain searches."""
 
 import math
 import random
+import statistics
 from collections import defaultdict
 from itertools import pairwise
 
@@ -9,6 +10,8 @@ import pytest
 
 from quoteloom.feeds import RATES
 from quoteloom.graph import arbitrage, components, jobs, reach, triangles
+from quoteloom.operators import lineage
+from quoteloom.sources import files
 from quoteloom.sources.tables import read_staging
 from quoteloom.sql import definition
 from tests.comparison import assert_matches_sql, assert_same_rows, query
@@ -20,6 +23,19 @@ def chain() -> list[str]:
     return [f"token{number:03}" for number in random.Random(3).sample(range(300), 300)]
 
 
+@pytest.fixture
+def rounds(monkeypatch) -> list[str]:
+    """The folder of every working table, which is one for each round of a loop."""
+    folders, new_folder = [], lineage.scratch_folder
+
+    def record(*arguments) -> str:
+        folders.append(new_folder(*arguments))
+        return folders[-1]
+
+    monkeypatch.setattr(lineage, "scratch_folder", record)
+    return folders
+
+
 def test_a_long_chain_is_one_component(spark, chain):
     links = [*pairwise(chain), ("island", "isle"), ("alone", "alone"), ("orphan", None)]
     rows = markets(spark, [quote(baseId=base, quoteId=paid) for base, paid in links])
@@ -28,23 +44,50 @@ def test_a_long_chain_is_one_component(spark, chain):
     assert_same_rows(components.trading_components(rows), expected)
 
 
-def test_hops_and_prices_follow_a_chain_to_its_end(spark, chain):
+def test_hops_and_prices_follow_a_chain_to_its_end_in_few_rounds(spark, chain, rounds):
     rows = markets(spark, [quote(2.0, baseId=base, quoteId=paid) for paid, base in pairwise(chain)])
     rates = staged(spark, RATES, [{"id": chain[0], "type": "fiat", "rateUsd": 1.0}])
     hops = [(token, depth, chain[0]) for depth, token in enumerate(chain)]
     assert_same_rows(reach.fiat_hops(rows, rates), hops)
     prices = [(token, depth, 2.0**depth) for depth, token in enumerate(chain)]
     assert_same_rows(reach.implied_usd_prices(rows, rates), prices)
+    assert len(rounds) < 45
+    assert sum(files.exists(spark, folder) for folder in rounds) == 3
+
+
+def test_searches_agree_with_a_plain_one_on_trees_rings_and_islands(spark):
+    draw = random.Random(5)
+    links = [(f"n{draw.randrange(400)}", f"n{draw.randrange(400)}") for _ in range(430)]
+    links += [(f"ring{n}", f"ring{(n + 1) % 5}") for n in range(5)]
+    priced = [(f"x{n}", *link, draw.uniform(0.5, 2)) for n, link in enumerate(links + links[::3])]
+    seeds = {f"n{number}": draw.uniform(0.5, 2) for number in range(25)}
+
+    def spread(labels: dict, offers: list[tuple], choose) -> list[tuple]:
+        found, depth = {node: (0, label) for node, label in labels.items()}, 1
+        while level := [offer for offer in offers if offer[0] in found and offer[1] not in found]:
+            made = defaultdict(list)
+            for source, target, factor in level:
+                made[target].append(found[source][1] * factor)
+            found |= {node: (depth, choose(values)) for node, values in made.items()}
+            depth += 1
+        return [(node, *result) for node, result in found.items()]
+
+    rows = markets(spark, [quote(p, exchangeId=e, baseId=b, quoteId=q) for e, b, q, p in priced])
+    rates = staged(spark, RATES, [{"id": n, "type": "fiat", "rateUsd": seeds[n]} for n in seeds])
+    prices = spread(seeds, [(q, b, price) for _, b, q, price in priced], statistics.median)
+    assert_same_rows(reach.implied_usd_prices(rows, rates), prices)
+    both_ways = [(*ends, 1) for b, q in links if b != q for ends in ((b, q), (q, b))]
+    hops = spread({node: node for node, *_ in both_ways if node in seeds}, both_ways, min)
+    assert_same_rows(reach.fiat_hops(rows, rates).dropna(), hops)
 
 
-@pytest.mark.parametrize("tail_links", [0, 10**6], ids=["joins only", "with tail"])
 @pytest.mark.parametrize(
     ("search", "name"),
     [(reach.fiat_hops, "fiat_conversion_hops"), (reach.implied_usd_prices, "implied_usd_prices")],
 )
-def test_a_search_gives_the_same_wherever_it_ends(spark, medium_data, search, name, tail_links):
+def test_a_search_matches_its_definition_on_a_larger_graph(spark, medium_data, search, name):
     staging = read_staging(spark, medium_data)
-    found = search(staging.markets, staging.rates, tail_links)
+    found = search(staging.markets, staging.rates)
     assert_matches_sql(found, medium_data, definition(name))
 
 
@@ -89,8 +132,7 @@ def test_arbitrage_is_found_in_exactly_the_books_that_have_it(spark, medium_data
     check_cycles(jobs.arbitrage_cycles(spark, medium_data), prices)
 
 
-@pytest.mark.parametrize("in_task_markets", [0, 4, 100], ids=["joins", "both", "tasks"])
-def test_long_and_marginal_cycles_come_out_alike_either_way(spark, awkward_data, in_task_markets):
+def test_long_marginal_and_tangled_cycles_are_found(spark, awkward_data):
     def ring(exchange: str, length: int, edge: float) -> list[tuple]:
         last = edge / 0.999**length / 2 ** (length - 1)
         prices = [2.0] * (length - 1) + [last]
@@ -98,6 +140,19 @@ def test_long_and_marginal_cycles_come_out_alike_either_way(spark, awkward_data,
 
     prices = query(awkward_data, definition("hourly_quote_prices"))
     prices += ring("long", 7, 1.000001) + ring("fees win", 7, 0.999999) + ring("short", 2, 1.01)
+    draw = random.Random(4)
+    for book in range(120):
+        pairs = sorted({tuple(draw.sample("abcdefghijkl", 2)) for _ in range(8 + book % 20)})
+        prices += [(f"tangle{book}", *pair, START, draw.uniform(0.9982, 1.0018)) for pair in pairs]
     rows = [quote(p, exchangeId=e, baseId=b, quoteId=q, updated=t) for e, b, q, t, p in prices]
-    found = arbitrage.arbitrage_cycles(markets(spark, rows), in_task_markets=in_task_markets)
-    check_cycles(found, prices)
+    check_cycles(arbitrage.arbitrage_cycles(markets(spark, rows)), prices)
+
+
+def test_a_cycle_of_hundreds_of_trades_takes_few_rounds(spark, chain, rounds):
+    rows = [quote(1.0, baseId=base, quoteId=paid) for base, paid in pairwise(chain)]
+    rows.append(quote(2.0, baseId=chain[199], quoteId=chain[0]))
+    (cycle,) = arbitrage.arbitrage_cycles(markets(spark, rows)).collect()
+    start = chain.index(cycle.route[0])
+    assert cycle.route == chain[start:200] + chain[: start + 1]
+    assert cycle.gain == pytest.approx(2 * 0.999**200)
+    assert len(rounds) < 30
