@@ -1,9 +1,9 @@
 """Point-in-time joins: each row meets the version of an id that was known when it was polled.
 
 A history has ``id``, ``polled_at``, ``seq`` and the columns to hand on. It is turned into periods
-of validity within slots of time, and the rows meet those in an ordinary join on id and slot, which
-Spark can broadcast or split. The rows are never sorted by id, and each is compared only with the
-versions of one slot.
+of validity within slots of time, and the rows meet those in a join on id and slot. Each history is
+measured by itself: a small one is broadcast, and a large one has its busy ids and slots salted.
+Each row is compared only with the versions of one slot.
 """
 
 from collections.abc import Iterable, Mapping
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.feeds import POLL_ORDER
 from quoteloom.functions.times import DAY, HOUR, MINUTE, period_index, period_start, shifted
+from quoteloom.operators.fanout import FanOut
 from quoteloom.operators.lineage import checkpoint
 from quoteloom.operators.ordered import following, look_along, previous
 from quoteloom.operators.stack import union_all
@@ -30,14 +31,18 @@ def _versions(history: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _is_current(key: str, slot_seconds: int) -> Column:
+def _at(key: str, slot_seconds: int) -> Column:
+    return F.struct(F.col(key).alias("_id"), period_index("polled_at", slot_seconds).alias("_slot"))
+
+
+def _measure(rows: DataFrame, at: Column, periods: DataFrame) -> FanOut:
+    keyed = periods.withColumn("_of", F.struct("_id", "_slot")).drop("_id", "_slot")
+    return FanOut.measure(rows.select(at.alias("_at")), "_at", keyed, "_of")
+
+
+def _is_current() -> Column:
     polled_at = F.col("polled_at")
-    return (
-        (F.col(key) == F.col("_id"))
-        & (period_index(polled_at, slot_seconds) == F.col("_slot"))
-        & (polled_at >= F.col("_from"))
-        & (F.col("_until").isNull() | (polled_at < F.col("_until")))
-    )
+    return (polled_at >= F.col("_from")) & (F.isnull("_until") | (polled_at < F.col("_until")))
 
 
 def _slot_seconds(histories: Iterable[DataFrame]) -> int:
@@ -86,12 +91,14 @@ def join_as_polled(
     row without a version stays. Rows that were written twice count once.
     """
     slot = _slot_seconds(histories.values())
-    periods = checkpoint(_validity(rows, histories, slot)).join_side
+    periods = checkpoint(_validity(rows, histories, slot)).frame
     periods = periods.withColumn("_slot", period_index("_from", slot))
     joined = rows.distinct()
     for key in histories:
-        matched = joined.join(periods.where(F.col("_key") == key), _is_current(key, slot), how)
-        joined = matched.select(*joined.columns, f"_version.{key}.*")
+        own = periods.where(F.col("_key") == key).withColumn("_version", F.col(f"_version.{key}"))
+        versions = _measure(rows, _at(key, slot), own.drop("_key"))
+        matched = versions.join(joined.withColumn("_at", _at(key, slot)), _is_current(), how)
+        joined = matched.select(*joined.columns, "_version.*")
     return joined
 
 
@@ -107,6 +114,7 @@ def join_fresh(rows: DataFrame, key: str, history: DataFrame, max_age: int) -> D
         .withColumn("_slot", F.explode(F.array(own_slot, own_slot + 1)))
         .withColumn("_until", F.lead("_from").over(in_slot))
     )
-    is_fresh = F.col("polled_at") <= shifted("_from", max_age)
-    matched = rows.join(periods, _is_current(key, max_age) & is_fresh, "left")
+    at, is_fresh = _at(key, max_age), F.col("polled_at") <= shifted("_from", max_age)
+    versions = _measure(rows, at, periods)
+    matched = versions.join(rows.withColumn("_at", at), _is_current() & is_fresh, "left")
     return matched.select(*rows.columns, "_version.*")

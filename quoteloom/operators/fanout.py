@@ -9,7 +9,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.operators.joins import attach
 from quoteloom.operators.lineage import checkpoint
+from quoteloom.session import shuffle_partitions
 
 _PIECES_PER_PARTITION = 4
 
@@ -20,10 +22,9 @@ def _hot_ids(uses: DataFrame, versions: DataFrame) -> DataFrame:
     There are no more such ids than pieces, a fixed number per shuffle partition.
     """
     used, stored = (ids.toDF("_id").groupBy("_id").count() for ids in (uses, versions))
-    output = (used["count"].cast("double") * stored["count"]).alias("rows")
-    work = checkpoint(used.join(stored, "_id").select("_id", output), total=F.sum("rows"))
-    partitions = int(uses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece = (work.figures["total"] or 1) / (partitions * _PIECES_PER_PARTITION)
+    output = (used["count"].cast("double") * F.coalesce(stored["count"], F.lit(1))).alias("rows")
+    work = checkpoint(used.join(stored, "_id", "left").select("_id", output), total=F.sum("rows"))
+    piece = (work.figures["total"] or 1) / (shuffle_partitions(uses) * _PIECES_PER_PARTITION)
     hot = work.frame.where(F.col("rows") > piece)
     return checkpoint(hot.select("_id", F.ceil(F.col("rows") / piece).alias("_pieces"))).join_side
 
@@ -47,20 +48,20 @@ class FanOut:
     def only(self, condition: Column) -> "FanOut":
         return replace(self, versions=self.versions.where(condition))
 
-    def join(self, rows: DataFrame) -> DataFrame:
-        """Every row with every version of its id. Null and unknown ids give nothing."""
-        same_id = F.col(self.key) == F.col(self.id_column)
+    def join(self, rows: DataFrame, fits: Column | bool = True, how: str = "inner") -> DataFrame:
+        """Every row with every version of its id that ``fits``. Null ids match nothing."""
+        matches = (F.col(self.key) == F.col(self.id_column)) & fits
         if self.hot_ids is None:
-            return rows.join(self.versions, same_id)
+            return rows.join(self.versions, matches, how)
 
         def salted(side: DataFrame, id_column: str, salt: Column) -> DataFrame:
-            looked_up = side.join(self.hot_ids, F.col(id_column) == F.col("_id"), "left")
-            return looked_up.withColumn("_salt", salt).drop("_id", "_pieces")
+            looked_up = attach(side, self.hot_ids.toDF(id_column, "_pieces"), [id_column], "left")
+            return looked_up.withColumn("_salt", salt).drop("_pieces")
 
         pieces = F.coalesce("_pieces", F.lit(1))
         one_piece = F.pmod(F.xxhash64("*"), pieces)
         every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
         left = salted(rows, self.key, one_piece).withColumnRenamed("_salt", "_row_salt")
         right = salted(self.versions, self.id_column, every_piece)
-        joined = left.join(right, same_id & (F.col("_row_salt") == F.col("_salt")))
+        joined = left.join(right, matches & (F.col("_row_salt") == F.col("_salt")), how)
         return joined.drop("_row_salt", "_salt")

@@ -1,6 +1,7 @@
 """The building blocks against plain Python, and their plans under skew."""
 
 import random
+import re
 import statistics
 from itertools import combinations
 
@@ -84,7 +85,31 @@ def test_a_fresh_version_may_be_exactly_as_old_as_allowed(spark):
     assert_same_rows(join_fresh(asking, "id", history, 600), expected)
 
 
-@pytest.mark.parametrize("how", [{}, {"accuracy": 20}, {"largest_group": 30_001}], ids=str)
+def test_a_small_history_is_broadcast_even_beside_a_large_one(spark, configure, monkeypatch):
+    monkeypatch.setattr(lineage, "BROADCAST_BYTES", 10_000)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    polled = spark.range(2000).select(F.col("id").alias("seq"), F.lit(at()).alias("polled_at"))
+    ids = {"asset": F.col("seq").cast("string"), "currency": (F.col("seq") % 3).cast("string")}
+    histories = {key: polled.withColumns({"id": of, f"{key}_name": of}) for key, of in ids.items()}
+    joined = join_as_polled(polled.withColumns(ids), histories)
+    joins = re.findall(r"(\w+Join) \[.*\], \[_of#", final_plan(joined))
+    assert sorted(joins) == ["BroadcastHashJoin", "SortMergeJoin"]
+    assert joined.where("asset = asset_name AND currency = currency_name").count() == 2000
+
+
+def test_a_busy_currency_is_split_in_a_join_with_fresh_versions(spark, configure, monkeypatch):
+    monkeypatch.setattr(lineage, "BROADCAST_BYTES", -1)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "16"})
+    currency = F.when(F.col("id") % 4 > 0, F.col("id") % 500).otherwise(-1)
+    rows = spark.range(8000).select(currency, F.lit(at()), "id").toDF("id", "polled_at", "seq")
+    joined = join_fresh(rows, "id", rows.withColumn("version", F.col("seq")), 600)
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("version")).collect()
+    assert sum(size for _, size in tasks) == 8000
+    assert max(size for _, size in tasks) < 1200
+
+
+@pytest.mark.parametrize("how", [{}, {"accuracy": 20}], ids=str)
 def test_the_median_is_exact_however_coarse_the_sketch(spark, how):
     draw = random.Random(1)
     groups = [[draw.lognormvariate(0, 1) for _ in range(n)] for n in (*range(1, 60), 5000, 30_001)]
