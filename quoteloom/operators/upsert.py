@@ -1,13 +1,9 @@
 """Merging new rows into a stored table, rewriting only the partitions they touch."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from quoteloom.operators.lineage import cached
-from quoteloom.sources.versioned import VersionedTable
-
-Combine = Callable[[DataFrame], DataFrame]
+from quoteloom.sources.versioned import Combine, VersionedTable
 
 
 def upsert(

@@ -9,10 +9,8 @@ from quoteloom.functions.times import DAY, period_index
 from quoteloom.operators.latest import latest
 from quoteloom.operators.ordered import following, look_along, previous, total_before
 from quoteloom.operators.records import typed_rows
-from quoteloom.operators.upsert import upsert
 from quoteloom.plans.wide import reporting
-from quoteloom.sources.layout import by_hash
-from quoteloom.sources.versioned import VersionedTable
+from quoteloom.sources.versioned import CompactedTable
 
 ASSET_DESCRIPTION = ("name", "rank", "symbol", "explorer")
 
@@ -68,9 +66,9 @@ class CurrentAssets:
     staged row, and then the higher ``seq`` wins.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"{ASSETS.staged_schema}, is_message boolean, was_staged boolean"
-        self._table = VersionedTable(spark, path, schema, by_hash(buckets, "id"))
+        self._table = CompactedTable(spark, path, schema, _winners)
 
     def merge_staged(self, assets: DataFrame) -> None:
         self._merge(assets, is_message=False)
@@ -89,7 +87,7 @@ class CurrentAssets:
 
     def _merge(self, assets: DataFrame, is_message: bool) -> None:
         origin = {"is_message": F.lit(is_message), "was_staged": F.lit(not is_message)}
-        upsert(self._table, assets.where(F.col("id").isNotNull()).withColumns(origin), _winners)
+        self._table.append(assets.where(F.col("id").isNotNull()).withColumns(origin))
 
 
 def _winners(assets: DataFrame) -> DataFrame:

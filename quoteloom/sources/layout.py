@@ -36,8 +36,3 @@ def by_day(time: str) -> Layout:
 
 def by_hour(time: str) -> Layout:
     return Layout("hour", utc_hour_label(time))
-
-
-def by_hash(buckets: int, *keys: str) -> Layout:
-    """For tables that have no time to be laid out by. A table must keep its number of buckets."""
-    return Layout("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))

@@ -5,8 +5,9 @@ write goes to a new numbered folder, and counts once Spark has put its ``_SUCCES
 A stream numbers its writes by batch, which is how a replayed batch is recognised.
 """
 
+import math
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -15,9 +16,17 @@ from pyspark.sql.types import StructType
 from quoteloom.sources import files
 from quoteloom.sources.layout import Layout
 
+# Reduces rows to a table's grain. It is applied to its own results too, so it must be associative.
+Combine = Callable[[DataFrame], DataFrame]
+
 # Replaced files stay for this many further writes, so that queries reading them can finish.
 _KEPT_FOR_READERS = 20
 
+# A compaction folds this many writes of one size into one. If that cannot shrink them, it stops
+# once a folder holds this many batches.
+_FOLDED_AT_ONCE = 8
+_MOST_BATCHES = 512
+
 _ANY_WRITE = "v[0-9]*-*"
 
 
@@ -26,6 +35,10 @@ def complete_writes(spark: SparkSession, path: str) -> list[str]:
     return [dirname(marker) for marker in files.matching(spark, f"{path}/{_ANY_WRITE}/_SUCCESS")]
 
 
+def _version_of(folder: str) -> int:
+    return int(basename(folder)[1:].partition("-")[0])
+
+
 def _current_folders(spark: SparkSession, path: str, writes: list[str]) -> dict[str | None, str]:
     """Each partition's last folder among ``writes``, or the whole table's under the key None."""
     complete = set(writes)
@@ -44,13 +57,14 @@ class _NumberedWrites:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.kept_for_readers = _KEPT_FOR_READERS
         self._own_writes: set[str] = set()
 
     def version(self) -> int:
         """The number of the last complete write; -1 if there is none."""
         for folder in files.matching_backwards(self.spark, f"{self.path}/{_ANY_WRITE}"):
             if files.exists(self.spark, f"{folder}/_SUCCESS"):
-                return int(basename(folder)[1:].partition("-")[0])
+                return _version_of(folder)
         return -1
 
     def exists(self) -> bool:
@@ -66,31 +80,108 @@ class _NumberedWrites:
             )
         return version == last
 
-    def _write(self, writer: DataFrameWriter, version: int | None) -> str:
+    def superseded(self, writes_ago: int = 0) -> list[str]:
+        """The folders that were out of use already ``writes_ago``, for a retention policy."""
+        writes = complete_writes(self.spark, self.path)[: -writes_ago or None]
+        in_use = set(self._in_use(writes))
+        return [folder for folder in writes if folder not in in_use]
+
+    def _in_use(self, writes: list[str]) -> list[str]:
+        return writes
+
+    def _write(self, writer: DataFrameWriter, version: int | None, **notes: DataFrame) -> str:
         if version is None:
             version = self.version() + 1
         elif self.is_written(version):
             return complete_writes(self.spark, self.path)[-1]
         folder = f"{self.path}/v{version:010d}-{uuid.uuid4().hex[:8]}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        for name, rows in notes.items():
+            rows.write.parquet(f"{folder}/_notes/{name}")
+        marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        marked.parquet(folder, mode="append")
         self._own_writes.add(basename(folder))
         return folder
 
     def _read(self, folders: Collection[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def _remove_own_old_writes(self) -> None:
+        """Keep a long run from piling up copies. Other runs' writes are left alone."""
+        if len(self._own_writes) <= self.kept_for_readers:
+            return
+        for folder in self.superseded(self.kept_for_readers):
+            if basename(folder) in self._own_writes:
+                files.remove_folder(self.spark, folder)
+                self._own_writes.remove(basename(folder))
+
 
 class AppendedTable(_NumberedWrites):
     """A table that only grows. Stored rows are never rewritten."""
 
-    def append(self, rows: DataFrame, version: int | None = None) -> str:
+    def append(self, rows: DataFrame, version: int | None = None, **notes: DataFrame) -> str:
         """Add ``rows`` as the next version, or as the given one unless it is stored already.
-        Returns their folder."""
-        return self._write(rows.write, version)
+        Returns their folder. ``notes`` are other rows, stored if and only if these are."""
+        return self._write(rows.write, version, **notes)
 
     def read(self) -> DataFrame:
         return self._read(complete_writes(self.spark, self.path))
 
+    def read_last(self) -> DataFrame:
+        return self._read(complete_writes(self.spark, self.path)[-1:])
+
+    def notes(self, name: str, schema: StructType | str) -> DataFrame:
+        """The notes of that name, of all the writes that have any."""
+        complete = set(complete_writes(self.spark, self.path))
+        noted = files.matching(self.spark, f"{self.path}/{_ANY_WRITE}/_notes/{name}")
+        folders = (folder for folder in noted if dirname(dirname(folder)) in complete)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+
+class CompactedTable(_NumberedWrites):
+    """A table to which each batch adds only its own rows, however many keys they touch.
+
+    Every eighth write folds in the seven before it, every 64th the 63 before it, and so on. Rows
+    are thus rewritten ever more rarely, and a reader has few folders to ``combine``. Versions must
+    not skip a number.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        combine: Combine | None = None,
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self._combine = combine or (lambda rows: rows)
+        self._most_batches = math.inf if combine else _MOST_BATCHES
+
+    def _first_folded(self, version: int) -> int:
+        size = 1
+        while size < self._most_batches and (version + 1) % (size * _FOLDED_AT_ONCE) == 0:
+            size *= _FOLDED_AT_ONCE
+        return version + 1 - size
+
+    def _in_use(self, writes: list[str]) -> list[str]:
+        in_use, folded_from = [], math.inf
+        for folder in reversed(writes):
+            if _version_of(folder) < folded_from:
+                in_use.append(folder)
+                folded_from = self._first_folded(_version_of(folder))
+        return in_use
+
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add ``rows`` as the next version, or as the given one unless it is stored already."""
+        version = self.version() + 1 if version is None else version
+        if (first := self._first_folded(version)) < version:
+            stored = self._in_use(complete_writes(self.spark, self.path))
+            rows = rows.unionByName(self._read([f for f in stored if _version_of(f) >= first]))
+        self._write(self._combine(rows).write, version)
+        self._remove_own_old_writes()
+
+    def read(self) -> DataFrame:
+        return self._combine(self._read(self._in_use(complete_writes(self.spark, self.path))))
+
 
 class VersionedTable(_NumberedWrites):
     """A table in which a write replaces the partitions it has rows for, or, without a ``layout``,
@@ -114,20 +205,9 @@ class VersionedTable(_NumberedWrites):
         """Write ``rows`` as the next version, or as the given one unless it is stored already.
         Returns their folder."""
         folder = self._write(self.layout.writer(rows) if self.layout else rows.write, version)
-        if len(self._own_writes) > _KEPT_FOR_READERS:
-            self._remove_own_old_writes()
+        self._remove_own_old_writes()
         return folder
 
-    def superseded(self, writes_ago: int = 0) -> list[str]:
-        """The folders that were out of use already ``writes_ago``, for a retention policy."""
-        writes = complete_writes(self.spark, self.path)[: -writes_ago or None]
+    def _in_use(self, writes: list[str]) -> list[str]:
         current = _current_folders(self.spark, self.path, writes)
-        in_use = {dirname(folder) if name else folder for name, folder in current.items()}
-        return [folder for folder in writes if folder not in in_use]
-
-    def _remove_own_old_writes(self) -> None:
-        """Keep a long-running stream from piling up copies. Other runs' writes are left alone."""
-        for folder in self.superseded(_KEPT_FOR_READERS):
-            if basename(folder) in self._own_writes:
-                files.remove_folder(self.spark, folder)
-                self._own_writes.remove(basename(folder))
+        return [dirname(folder) if name else folder for name, folder in current.items()]

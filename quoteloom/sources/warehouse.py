@@ -1,7 +1,7 @@
 """The warehouse: named Parquet tables in one namespace of Spark's catalog.
 
 Rows are always written to a new folder first, and only then is the catalog pointed at the files.
-Appending and replacing are therefore atomic, and neither copies nor deletes any data.
+Appending and replacing are therefore atomic, and neither copies any data.
 """
 
 import re
@@ -17,6 +17,9 @@ from quoteloom.sources.versioned import AppendedTable, VersionedTable, complete_
 # The partition column of an appended table, which names the load that a row came with.
 LOAD = "_load"
 
+# Of the builds that one ``Warehouse`` makes of a table, it keeps the current one and the last.
+KEPT_BUILDS = 2
+
 
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"\w+", name, re.ASCII):
@@ -35,6 +38,7 @@ class Warehouse:
         self.spark = spark
         self.namespace = _identifier(namespace)
         self.location = files.qualified(spark, location)
+        self._builds: dict[str, VersionedTable] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -46,10 +50,15 @@ class Warehouse:
         if not self._is_registered(name):
             if builds := complete_writes(self.spark, self._folder(name, "builds")):
                 self._point_at(name, builds[-1])
-            elif loads := complete_writes(self.spark, self._folder(name, "loads")):
-                self.append_files(name, loads[-1])
+            else:
+                self.register_loads(name)
         return self.spark.table(self._qualified(name)).drop(LOAD)
 
+    def register_loads(self, name: str) -> None:
+        """Make sure that the catalog knows a table's loads, as after a stop it may not."""
+        if loads := complete_writes(self.spark, self._folder(name, "loads")):
+            self.append_files(name, loads[-1])
+
     def export(self, name: str, rows: DataFrame) -> str:
         """Write rows that are meant for a table as Parquet files, and return their folder."""
         loads = AppendedTable(self.spark, self._folder(name, "loads"), rows.schema)
@@ -71,15 +80,29 @@ class Warehouse:
         )
         self.spark.sql(f"ALTER TABLE {self._qualified(name)} ADD IF NOT EXISTS {partitions}")
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, load: str | None = None) -> DataFrame:
         """Rebuild a table in full and return it. Until the new rows are complete, and if writing
-        them fails, the name points to the old ones."""
+        them fails, the name points to the old ones. ``load`` names the last load they stem from."""
         if self._is_registered(name):
             self._check_columns(name, rows)
         builds = VersionedTable(self.spark, self._folder(name, "builds"), rows.schema)
-        self._point_at(name, builds.replace(rows))
+        builds.kept_for_readers = KEPT_BUILDS - 1
+        folder = self._builds.setdefault(name, builds).replace(rows)
+        self._point_at(name, folder)
+        if load:
+            files.touch(self.spark, f"{folder}/_after-{load}")
         return self.table(name)
 
+    def last_load(self, name: str) -> str | None:
+        """The name of the last load of an appended table, if it has any."""
+        loads = complete_writes(self.spark, self._folder(name, "loads"))
+        return basename(loads[-1]) if loads else None
+
+    def is_built(self, name: str, load: str | None = None) -> bool:
+        """Whether a table has been built at all, or, given a ``load``, after that one."""
+        last = complete_writes(self.spark, self._folder(name, "builds"))[-1:]
+        return any(not load or files.exists(self.spark, f"{build}/_after-{load}") for build in last)
+
     def _folder(self, name: str, kind: str) -> str:
         return f"{self.location}/{_identifier(name)}/{kind}"
 

@@ -1,13 +1,11 @@
 """Alerts whenever an asset has moved far enough from the price of its last alert, its anchor.
 
-Each alert depends on the one before, so an asset's messages must be walked in order. To keep a
-busy asset from occupying one task, evenly sized stretches of messages are first sifted in parallel
-for those that could alert under any anchor at all. The walk streams through only these.
+Each alert depends on the one before, so an asset's messages must be walked in order. Few of them
+need to be: they are cut into stretches, and a stretch whose lowest and highest prices both lie in
+the anchor's band is passed over unread. Each round walks, for every asset, the next stretch that
+leaves the band.
 """
 
-import math
-from bisect import insort
-from collections import deque
 from collections.abc import Iterator
 from functools import partial
 
@@ -15,80 +13,82 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.operators.joins import attach
 from quoteloom.operators.latest import latest
 from quoteloom.operators.lineage import cached, checkpoint
+from quoteloom.operators.stack import union_all
 from quoteloom.sources.topics import Topics
-from quoteloom.sources.versioned import AppendedTable, VersionedTable
+from quoteloom.sources.versioned import CompactedTable
 from quoteloom.streaming.sinks import Live, checkpoint_of, for_each_batch
 from quoteloom.streaming.windows import asset_prices
 
-_PRICE = "seq bigint, id string, polled_at timestamp, priceUsd double"
-_ANCHORING = f"{_PRICE}, anchor_price double"
+_ANCHORING = "seq bigint, id string, polled_at timestamp, priceUsd double, anchor_price double"
 _ALERT = f"{_ANCHORING}, direction string"
+_ANCHOR = "id string, priceUsd double, batch bigint"
 
-Batches = Iterator[pa.RecordBatch]
-
-
-def _ids_and_prices(batch: pa.RecordBatch) -> Iterator[tuple[str, float]]:
-    ids, prices = (batch[name].to_numpy(zero_copy_only=False) for name in ("id", "priceUsd"))
-    return zip(ids.tolist(), prices.tolist())
+# No batch takes more rounds than this.
+_MOST_STRETCHES = 64
 
-
-def _sift(batches: Batches, up: float, down: float) -> Batches:
-    """Drop the messages of a stretch that cannot alert, whichever anchor it is entered with.
-
-    The first alert of a stretch sets a new high or low in it. Any later one is far enough from a
-    message that could itself be the anchor at that point.
-    """
-    current = None
-    for batch in batches:
-        keep = []
-        for asset, price in _ids_and_prices(batch):
-            if asset != current:
-                current, anchors, low, high = asset, deque(), math.inf, -math.inf
-            possible_before = len(anchors)
-            while anchors and price >= up * anchors[0]:
-                anchors.popleft()
-            while anchors and price <= down * anchors[-1]:
-                anchors.pop()
-            keep.append(len(anchors) < possible_before or not low <= price <= high)
-            if keep[-1]:
-                insort(anchors, price)
-                low, high = min(low, price), max(high, price)
-        yield batch.filter(pa.array(keep, pa.bool_()))
+Batches = Iterator[pa.RecordBatch]
 
 
 def _walk(batches: Batches, up: float, down: float) -> Batches:
-    """Keep the messages that become anchors, each with the anchor it replaces, if any."""
+    """Keep the messages that alert. Each comes with the anchor at the start of its stretch, and
+    leaves with the one that it replaces."""
     current = anchor = None
     for batch in batches:
         rows, replaced = [], []
-        for row, (asset, price) in enumerate(_ids_and_prices(batch)):
+        columns = (batch[name].to_pylist() for name in ("id", "priceUsd", "anchor_price"))
+        for row, (asset, price, opening) in enumerate(zip(*columns)):
             if asset != current:
-                current, anchor = asset, None
-            if anchor is None or price >= up * anchor or price <= down * anchor:
+                current, anchor = asset, opening
+            if price >= up * anchor or price <= down * anchor:
                 rows.append(row)
                 replaced.append(anchor)
                 anchor = price
-        anchors = batch.take(pa.array(rows, pa.int64()))
-        yield anchors.append_column("anchor_price", pa.array(replaced, pa.float64()))
-
-
-def anchor_chain(prices: DataFrame, anchors: DataFrame, up: float, down: float) -> DataFrame:
-    """The stored ``anchors`` and those of the later ``prices`` that become anchors in turn."""
-    candidates = (
-        prices.repartitionByRange("id", "seq")
-        .sortWithinPartitions("id", "seq")
-        .mapInArrow(partial(_sift, up=up, down=down), _PRICE)
+        alerts = batch.drop_columns("anchor_price").take(pa.array(rows, pa.int64()))
+        yield alerts.append_column("anchor_price", pa.array(replaced, pa.float64()))
+
+
+def anchor_chain(
+    prices: DataFrame, anchors: DataFrame, up: float, down: float, stretch_rows: int = 200_000
+) -> DataFrame:
+    """The ``prices`` that become anchors after the stored ``anchors`` (``id``, ``priceUsd``), each
+    with the ``anchor_price`` that it replaces, if any."""
+    extents = prices.groupBy("id").agg(
+        F.min_by(F.struct(*prices.columns), "seq").alias("first"),
+        (F.max("seq").cast("double") - F.min("seq") + 1).alias("width"),
+        F.least(F.ceil(F.count("*") / stretch_rows), F.lit(_MOST_STRETCHES)).alias("stretches"),
     )
-    return (
-        anchors.withColumn("is_new", F.lit(False))
-        .unionByName(candidates.withColumn("is_new", F.lit(True)))
-        .repartition("id")
-        .sortWithinPartitions("id", "is_new", "seq")
-        .drop("is_new")
-        .mapInArrow(partial(_walk, up=up, down=down), _ANCHORING)
+    stored = anchors.select("id", F.col("priceUsd").alias("stored"))
+    assets = checkpoint(extents.join(stored, "id", "left"))
+    chain = [assets.frame.where(F.isnull("stored")).selectExpr("first.*", "stored AS anchor_price")]
+
+    share = (F.col("seq").cast("double") - F.col("first.seq")) / F.col("width")
+    placed = (
+        attach(prices, assets.join_side, ["id"])
+        .where(F.col("stored").isNotNull() | (F.col("seq") > F.col("first.seq")))
+        .select(F.floor(share * F.col("stretches")).alias("stretch"), *prices.columns)
     )
+    extremes = F.min("priceUsd").alias("low"), F.max("priceUsd").alias("high")
+    summaries = checkpoint(placed.groupBy("id", "stretch").agg(*extremes)).frame
+
+    anchor = F.col("anchor_price")
+    leaves_band = (F.col("high") >= up * anchor) | (F.col("low") <= down * anchor)
+    progress = assets.frame.select("id", F.lit(-1), F.coalesce("stored", "first.priceUsd"))
+    while True:
+        ahead = summaries.join(progress.toDF("id", "walked", "anchor_price"), "id")
+        due = ahead.where((F.col("stretch") > F.col("walked")) & leaves_band)
+        due = checkpoint(due.groupBy("id", anchor).agg(F.min("stretch").alias("stretch")))
+        if not due.rows:
+            return union_all(chain)
+        in_order = attach(placed, due.join_side, ["id", "stretch"]).repartition("id")
+        walked = in_order.sortWithinPartitions("id", "seq").mapInArrow(
+            partial(_walk, up=up, down=down), f"stretch bigint, {_ANCHORING}"
+        )
+        alerts = checkpoint(walked).frame
+        chain.append(alerts.drop("stretch"))
+        progress = alerts.groupBy("id").agg(F.max("stretch"), F.max_by("priceUsd", "seq"))
 
 
 def price_alerts(
@@ -97,11 +97,12 @@ def price_alerts(
     """Append an alert for each price of at least ``up`` or at most ``down`` times its anchor.
 
     An asset's first price is its first anchor, and anchors never expire. A batch stores its alerts
-    before its anchors, so a batch that is replayed still starts from the same anchors.
+    and then the anchors that it has moved, so one that is replayed starts from the same anchors.
     """
     prices = asset_prices(topics)
-    alerts = AppendedTable(prices.sparkSession, f"{folder}/alerts", _ALERT)
-    anchors = VersionedTable(prices.sparkSession, f"{folder}/anchors", _PRICE)
+    newest = partial(latest, keys=["id"], order=["batch"])
+    alerts = CompactedTable(prices.sparkSession, f"{folder}/alerts", _ALERT)
+    anchors = CompactedTable(prices.sparkSession, f"{folder}/anchors", _ANCHOR, newest)
     is_alert = F.col("anchor_price").isNotNull()
     direction = F.when(F.col("priceUsd") >= up * F.col("anchor_price"), "up").otherwise("down")
 
@@ -109,9 +110,9 @@ def price_alerts(
         if anchors.is_written(number):
             return
         with cached(batch):
-            chain = checkpoint(anchor_chain(batch, anchors.read(), up, down)).frame
+            chain = anchor_chain(batch, anchors.read(), up, down)
         alerts.append(chain.where(is_alert).withColumn("direction", direction), number)
-        last = latest(chain.withColumn("is_alert", is_alert), ["id"], ["is_alert", "seq"])
-        anchors.replace(last.select(*batch.columns), number)
+        moved = chain.groupBy("id").agg(F.max_by("priceUsd", "seq").alias("priceUsd"))
+        anchors.append(moved.withColumn("batch", F.lit(number).cast("bigint")), number)
 
     return Live([for_each_batch(prices, raise_alerts, checkpoint_of(folder), every)], alerts.read)

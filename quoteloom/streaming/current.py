@@ -2,28 +2,33 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.feeds import MARKET, MARKETS
 from quoteloom.operators.joins import all_present
 from quoteloom.operators.latest import latest
 from quoteloom.operators.records import typed_rows
-from quoteloom.sources.layout import by_hash
 from quoteloom.sources.topics import Topics
-from quoteloom.streaming.sinks import Live, upsert_into
+from quoteloom.sources.versioned import CompactedTable
+from quoteloom.streaming.sinks import Live, checkpoint_of, for_each_batch
 
+_COLUMNS = (*MARKET, "seq", "updated", "priceQuote", "priceUsd", "volumeUsd24Hr")
 
-def current_markets(
-    topics: Topics, path: str, every: str | None = None, buckets: int = 8
-) -> Live[DataFrame]:
-    """Upsert the markets topic by quote time, so a late message never replaces a newer quote.
 
-    The table has one row per market, as a full poll does. ``buckets`` must stay the same for it.
-    """
-    quotes = (
-        typed_rows(topics.stream([MARKETS.name]), MARKETS)
-        .where(all_present(*MARKET, "updated"))
-        .select(*MARKET, "seq", "updated", "priceQuote", "priceUsd", "volumeUsd24Hr")
-    )
+def _table(spark: SparkSession, folder: str) -> CompactedTable:
+    schema = ", ".join(f"{name} {MARKETS.fields.get(name, 'bigint')}" for name in _COLUMNS)
     newest = partial(latest, keys=MARKET, order=("updated", "seq"))
-    return upsert_into(quotes, path, newest, by_hash(buckets, *MARKET), every)
+    return CompactedTable(spark, f"{folder}/changes", schema, newest)
+
+
+def read_current_markets(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that ``current_markets`` keeps in ``folder``: one row per market."""
+    return _table(spark, folder).read()
+
+
+def current_markets(topics: Topics, folder: str, every: str | None = None) -> Live[DataFrame]:
+    """Upsert the markets topic by quote time, so a late message never replaces a newer quote."""
+    quotes = typed_rows(topics.stream([MARKETS.name]), MARKETS)
+    quotes = quotes.where(all_present(*MARKET, "updated")).select(*_COLUMNS)
+    table = _table(quotes.sparkSession, folder)
+    return Live([for_each_batch(quotes, table.append, checkpoint_of(folder), every)], table.read)

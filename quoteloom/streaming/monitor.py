@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from quoteloom.feeds import FEEDS
 from quoteloom.operators.records import decode
 from quoteloom.sources.topics import Topics
-from quoteloom.sources.versioned import AppendedTable
+from quoteloom.sources.versioned import CompactedTable
 from quoteloom.streaming.sinks import Live, append_to, checkpoint_of, for_each_batch
 
 MONITOR_INTERVAL = "1 minute"
@@ -17,7 +17,7 @@ def monitor(topics: Topics, path: str, every: str | None = None) -> Live[DataFra
     Spark's console sink would collect the whole batch in order to print twenty rows of it.
     """
     messages = decode(topics.stream(FEEDS)).select("message")
-    received = AppendedTable(messages.sparkSession, path, messages.schema)
+    received = CompactedTable(messages.sparkSession, path, messages.schema)
 
     def show_and_keep(batch: DataFrame, number: int) -> None:
         batch.show(truncate=100)

@@ -2,54 +2,62 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quoteloom.functions.times import MINUTE, period_index, shifted
+from quoteloom.functions.times import MINUTE, period_index, shifted, utc_day
 from quoteloom.operators.joins import all_present
-from quoteloom.sources.layout import by_hash
+from quoteloom.sources.layout import by_day
+from quoteloom.sources.versioned import VersionedTable
 from quoteloom.streaming.sinks import Live, upsert_into
 
+SESSION_GAP = 30 * MINUTE
+
+_SPAN = "exchangeId string, session_start timestamp, session_end timestamp, quotes bigint"
+
 
 def _fuse(spans: DataFrame) -> DataFrame:
-    """One span for each exchange and ``part``."""
-    return (
-        spans.groupBy("exchangeId", "part")
-        .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.sum("quotes").alias("quotes"),
-        )
-        .drop("part")
+    """One span for each exchange, ``period`` and ``part``."""
+    return spans.groupBy("exchangeId", "period", "part").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("quotes").alias("quotes"),
     )
 
 
-def merge_spans(spans: DataFrame, gap: int) -> DataFrame:
-    """Join an exchange's spans that overlap or lie at most ``gap`` seconds apart.
+def merge_spans(spans: DataFrame, gap: int, period: Column) -> DataFrame:
+    """Join the spans of an exchange and ``period`` that lie at most ``gap`` seconds apart.
 
     Spans that start in the same slot of ``gap`` seconds always join, so they are fused by an
     aggregate first. The window then sees one row per slot, however busy the exchange is.
     """
-    slots = _fuse(spans.withColumn("part", period_index("session_start", gap)))
-    in_order = Window.partitionBy("exchangeId").orderBy("session_start")
+    slots = _fuse(spans.withColumns({"period": period, "part": period_index("session_start", gap)}))
+    in_order = Window.partitionBy("exchangeId", "period").orderBy("session_start")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = slots.withColumn("after_silence", F.col("session_start") > shifted(reached, gap))
-    return _fuse(marked.withColumn("part", F.count_if("after_silence").over(in_order)))
+    numbered = marked.withColumn("part", F.count_if("after_silence").over(in_order))
+    return _fuse(numbered).drop("period", "part")
+
+
+def read_sessions(spark: SparkSession, folder: str, gap: int = SESSION_GAP) -> DataFrame:
+    """The sessions that ``exchange_sessions`` keeps in ``folder``, joined again across midnight."""
+    days = VersionedTable(spark, f"{folder}/days", _SPAN, by_day("session_start"))
+    return merge_spans(days.read(), gap, F.lit(0))
 
 
 def exchange_sessions(
-    markets: DataFrame,
-    path: str,
-    every: str | None = None,
-    gap: int = 30 * MINUTE,
-    buckets: int = 8,
+    markets: DataFrame, folder: str, every: str | None = None, gap: int = SESSION_GAP
 ) -> Live[DataFrame]:
-    """Keep the sessions of a stream of staged markets. A late quote can join two into one."""
+    """Keep the sessions of a stream of staged markets. A late quote can join two into one.
+
+    Sessions are stored cut at midnight, so a batch reopens only the days of its own quotes.
+    """
     singles = markets.where(all_present("exchangeId", "updated")).select(
         "exchangeId",
         F.col("updated").alias("session_start"),
         F.col("updated").alias("session_end"),
         F.lit(1).cast("bigint").alias("quotes"),
     )
-    layout = by_hash(buckets, "exchangeId")
-    return upsert_into(singles, path, partial(merge_spans, gap=gap), layout, every)
+    within_days = partial(merge_spans, gap=gap, period=utc_day("session_start"))
+    days = upsert_into(singles, f"{folder}/days", within_days, by_day("session_start"), every)
+    return Live(days.queries, partial(read_sessions, markets.sparkSession, folder, gap))

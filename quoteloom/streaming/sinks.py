@@ -7,9 +7,9 @@ from typing import Generic, TypeVar
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quoteloom.operators.upsert import Combine, upsert
+from quoteloom.operators.upsert import upsert
 from quoteloom.sources.layout import Layout
-from quoteloom.sources.versioned import VersionedTable
+from quoteloom.sources.versioned import Combine, VersionedTable
 
 Output = TypeVar("Output")
 

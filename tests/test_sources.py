@@ -15,7 +15,7 @@ from quoteloom.sources import endpoints, versioned
 from quoteloom.sources.jdbc import Database
 from quoteloom.sources.layout import Layout
 from quoteloom.sources.topics import FileTopics, from_kafka, open_topics, to_kafka
-from quoteloom.sources.versioned import AppendedTable, VersionedTable, read_current
+from quoteloom.sources.versioned import AppendedTable, CompactedTable, VersionedTable, read_current
 from quoteloom.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows, tuples
 from tests.rows import START, at, frame, message, messages, quote, staged, staging
@@ -113,6 +113,32 @@ def test_an_old_write_that_was_only_just_replaced_stays_for_its_readers(spark, t
     assert [Path(folder).name for folder in table.superseded(writes_ago=1)] == writes[1:2]
 
 
+def test_small_writes_are_folded_into_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "_KEPT_FOR_READERS", 1)
+    monkeypatch.setattr(versioned, "_FOLDED_AT_ONCE", 3)
+    table = CompactedTable(spark, str(tmp_path), KEYED)
+    for batch in sorted([*range(13), 8]):
+        table.append(frame(spark, KEYED, [("a", batch)]), batch)
+    assert_same_rows(table.read(), [("a", batch) for batch in range(13)])
+    assert len(list(tmp_path.iterdir())) == 3
+
+
+def test_notes_of_a_failed_write_are_invisible(spark, tmp_path):
+    table, rows = AppendedTable(spark, str(tmp_path), KEYED), frame(spark, KEYED, [("a", 1)])
+    with pytest.raises(Exception, match="no space"):
+        table.append(failing(rows), origin=spark.range(5))
+    table.append(rows, origin=spark.range(1))
+    assert tuples(table.read()) == [("a", 1)]
+    assert tuples(table.notes("origin", "id bigint")) == [(0,)]
+
+
+def test_repeated_rebuilds_leave_two_builds(spark, tmp_path):
+    warehouse = Warehouse(spark, "rebuilt_often", str(tmp_path))
+    for n in range(4):
+        assert tuples(warehouse.replace("mart", frame(spark, KEYED, [("a", n)]))) == [("a", n)]
+    assert len(list(tmp_path.glob("mart/builds/v*"))) == 2
+
+
 def test_failed_loads_and_rebuilds_raise_and_leave_tables_as_they_were(spark):
     warehouse, rows = Warehouse.scratch(spark), frame(spark, KEYED, [("a", 1)])
     warehouse.append_files("log", warehouse.export("log", rows))

@@ -35,7 +35,7 @@ from quoteloom.streaming import (
 )
 from quoteloom.streaming.sinks import append_to, checkpoint_of, wait_for
 from tests.comparison import assert_matches_sql, assert_same_rows, query, tuples
-from tests.rows import arrow, at, frame, message, messages, numbered, quote
+from tests.rows import arrow, at, frame, markets, message, messages, numbered, quote
 
 
 def instalments(rows: pa.Table, table: Path, count: int = 3) -> Iterator[None]:
@@ -224,11 +224,41 @@ def test_alerts_of_one_busy_asset_match_a_plain_walk(spark, configure):
             anchor = prices[-1]
     schema = "seq bigint, id string, polled_at timestamp, priceUsd double"
     rows = frame(spark, schema, [(seq, "a", at(), price) for seq, price in enumerate(prices)][::-1])
-    chain = alerts.anchor_chain(rows, rows.limit(0), up=1.02, down=0.98)
+    chain = alerts.anchor_chain(rows, rows.limit(0), up=1.02, down=0.98, stretch_rows=5000)
     assert len(expected) > 1
     assert sorted(tuples(chain.select("seq", "anchor_price"))) == expected
 
 
+def test_only_a_stretch_that_alerts_is_walked(spark, monkeypatch):
+    walked, walk = spark.sparkContext.accumulator(0), alerts._walk
+
+    def counted(batches, **band):
+        return walk((walked.add(len(batch)) or batch for batch in batches), **band)
+
+    monkeypatch.setattr(alerts, "_walk", counted)
+    price = 100 + F.col("id") / 40_000 + F.when(F.col("id") >= 25_000, 2).otherwise(0)
+    rows = spark.range(40_000).select("id", F.lit("a"), F.lit(at()), price)
+    rows = rows.toDF("seq", "id", "polled_at", "priceUsd")
+    chain = alerts.anchor_chain(rows, rows.limit(0), up=1.02, down=0.98, stretch_rows=1000)
+    assert sorted(tuples(chain.select("seq", "anchor_price"))) == [(0, None), (25_000, 100.0)]
+    assert walked.value == 1000
+
+
+def test_a_batch_that_touches_every_key_leaves_the_old_files(spark, tmp_path):
+    folder, topics = str(tmp_path), FileTopics(spark, str(tmp_path))
+    stored = []
+    for day in range(2):
+        quotes = [quote(day + 1, exchangeId=f"x{n}", updated=at(days=day)) for n in range(50)]
+        topics.publish(messages(spark, [message("markets", one) for one in quotes], 100 * day))
+        markets(spark, quotes).write.parquet(f"{folder}/staged_markets.parquet", mode="append")
+        staged = stream_staged(spark, folder, MARKETS)
+        newest = current.current_markets(topics, f"{folder}/current").finish()
+        spells = sessions.exchange_sessions(staged, f"{folder}/sessions").finish()
+        stored.append({*newest.inputFiles(), *spells.inputFiles()})
+    assert stored[0] < stored[1]
+    assert (tuples(newest.select("priceUsd")), spells.count()) == ([(2.0,)] * 50, 100)
+
+
 def test_frequent_pairs_stay_within_their_bounds_when_the_summary_overflows(spark, tmp_path):
     share, error = 0.05, 0.02
     bases = [f"rare{n % 700}" if n % 4 else f"common{n % 12}" for n in range(2700)]
