@@ -17,7 +17,6 @@ FORECAST_FROM = date(2024, 12, 30)
 # Ranges are modelled as ln(range + _OFFSET), which keeps days without any move finite.
 _OFFSET = 0.001
 _RIDGE = 100
-_HISTORY_DAYS = 28
 
 
 def _scaled(price_range: str) -> Column:
@@ -39,7 +38,7 @@ def _examples(markets: DataFrame, min_ticks: int) -> DataFrame:
         .where(F.col("ticks") >= min_ticks)
     )
     by_day = Window.partitionBy(*MARKET).orderBy(F.unix_date("day"))
-    history = by_day.rangeBetween(-_HISTORY_DAYS, -1)
+    history = by_day.rowsBetween(Window.unboundedPreceding, -1)
     return days.select(
         *MARKET,
         "day",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from quoteloom.feeds import DEFAULT_YEAR
 from quoteloom.plans.star import refresh
+from quoteloom.sources.tables import Staging
 from quoteloom.sources.topics import FileTopics
 from quoteloom.sources.warehouse import Warehouse
 from quoteloom.streaming.ingest import stage_feeds
@@ -11,6 +12,13 @@ from quoteloom.streaming.producer import publish_responses
 from quoteloom.streaming.sinks import checkpoint_of
 
 
+def stage_responses(responses: DataFrame, folder: str, year: int | None = DEFAULT_YEAR) -> Staging:
+    """Publish and stage, in ``folder``, the responses of a stream that are new."""
+    topics = FileTopics(responses.sparkSession, folder)
+    publish_responses(responses, topics, checkpoint_of(topics.path))
+    return stage_feeds(topics, folder, year=year).finish()
+
+
 def catch_up(
     responses: DataFrame, folder: str, warehouse: Warehouse, year: int | None = DEFAULT_YEAR
 ) -> None:
@@ -19,6 +27,4 @@ def catch_up(
     ``folder`` holds the topics and the staging tables with their checkpoints, so a call that was
     stopped at any point resumes without losing or repeating a row.
     """
-    topics = FileTopics(responses.sparkSession, folder)
-    publish_responses(responses, topics, checkpoint_of(topics.path))
-    refresh(stage_feeds(topics, folder, year=year).finish(), warehouse)
+    refresh(stage_responses(responses, folder, year), warehouse, time_limit=None, resume=False)

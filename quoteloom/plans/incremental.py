@@ -3,39 +3,66 @@
 A fact row is one version each of a market quote, an asset, a rate and an exchange, and it comes
 into being on the day on which the last of the four is first seen. A day's new rows thus follow
 from the versions alone, and the stored fact, by far the largest table, is never read or rewritten.
+
+Each write of the fact notes the versions that it has merged. Any other version is new, however late
+it arrives.
 """
 
 from collections import defaultdict
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from quoteloom.functions.times import utc_day
+from quoteloom.feeds import POLL_ORDER
+from quoteloom.functions.times import midnight, utc_day
 from quoteloom.operators.fanout import FanOut
-from quoteloom.operators.lineage import checkpoint
-from quoteloom.operators.stack import stack, union_all
+from quoteloom.operators.joins import attach
+from quoteloom.operators.lineage import Saved, checkpoint
+from quoteloom.operators.stack import literal_rows, stack, union_all
 from quoteloom.plans.star import FACT_MARKETS
 from quoteloom.plans.wide import JOIN_KEYS, fan_outs, join_all, project, renamed, with_text_times
+from quoteloom.session import side_by_side
 from quoteloom.sources.tables import Staging
-from quoteloom.sources.versioned import AppendedTable
+from quoteloom.sources.versioned import AppendedTable, VersionedTable
 
 _FACT_INPUTS = {*FACT_MARKETS.columns.values(), *(key for on in JOIN_KEYS.values() for key in on)}
+_LONG_AGO = date(1600, 1, 1)
+_PROGRESS = "source string, seq bigint, day date"
+
+
+def _arrivals(rows: DataFrame, done: Row | None, through: date | None) -> Saved:
+    """The versions among the rows that no finished run has read, with the ``day`` of their first
+    poll. Publish numbers rise with arrival, so the scan can skip all others."""
+    if through:
+        rows = rows.where(F.col("polled_at") < midnight(through + timedelta(days=1)))
+    if done:
+        later_day = F.col("polled_at") >= midnight(done.day + timedelta(days=1))
+        rows = rows.where((F.col("seq") > done.seq) | later_day)
+    versions = rows.groupBy(*(name for name in rows.columns if name in _FACT_INPUTS)).agg(
+        utc_day(F.min("polled_at")).alias("day"),
+        F.struct(F.max("seq").alias("seq"), utc_day(F.max("polled_at")).alias("day")).alias("last"),
+    )
+    return checkpoint(versions, seq=F.max("last.seq"), day=F.max("last.day"))
 
 
-def _versions(inputs: Staging, table: str) -> DataFrame:
-    """A table's versions that differ in what the fact holds, with the day each was first polled."""
-    rows = getattr(inputs, table)
-    columns = [name for name in rows.columns if name in _FACT_INPUTS]
-    return rows.groupBy(*columns).agg(utc_day(F.min("polled_at")).alias(f"{table}_since"))
+def _dated(arrived: DataFrame, table: str, fact: AppendedTable, earliest: date) -> DataFrame:
+    """All versions of a table with the day on which they are merged: ``_LONG_AGO`` if they have
+    been, and never before ``earliest`` otherwise."""
+    columns = arrived.drop("day", "last").schema
+    merged = fact.notes(table, columns)
+    if fact.exists():
+        arrived = checkpoint(attach(arrived, merged, columns.names, "anti")).frame
+    new = arrived.select(*columns.names, F.greatest("day", F.lit(earliest)).alias(f"{table}_since"))
+    return new.union(merged.select("*", F.lit(_LONG_AGO)))
 
 
 def _gaining_tables(versions: Mapping[str, DataFrame]) -> dict[date, list[str]]:
     """For each day, in order, the tables that gain versions on it: at most four names a day."""
     days = {table: rows.select(f"{table}_since").toDF("day") for table, rows in versions.items()}
-    gaining = defaultdict(list)
-    for table, day in sorted(stack("table", days).distinct().collect()):
+    new, gaining = stack("table", days).where(F.col("day") > _LONG_AGO), defaultdict(list)
+    for table, day in sorted(new.distinct().collect()):
         gaining[day].append(table)
     return dict(sorted(gaining.items()))
 
@@ -70,19 +97,37 @@ def _added_on(
 
 
 def merge_days(staging: Staging, path: str, through: date | None = None) -> AppendedTable:
-    """Append to the fact at ``path`` each UTC day of polls that it lacks, up to ``through``.
+    """Append to the fact at ``path`` what has arrived since the last run, polled up to ``through``.
 
-    Each day is one atomic write, so a run that stopped can simply be repeated. Merge only days
-    whose polls are all staged: a day that is stored is not looked at again.
+    Each UTC day of polls is one atomic write, so a run that stopped can simply be repeated. Rows
+    that come late for a day already merged are loaded with the next day, or with the last one if
+    the next has not begun.
     """
-    inputs = project(with_text_times(staging), "polled_at")
-    quotes = checkpoint(_versions(inputs, "markets")).frame
-    joins = fan_outs(quotes, {table: _versions(inputs, table) for table in JOIN_KEYS})
+    spark = staging.markets.sparkSession
+    inputs = project(with_text_times(staging), *POLL_ORDER)._asdict()
+    kinds = {name: kind for rows in inputs.values() for name, kind in rows.dtypes}
+    schema = ", ".join(f"{name} {kinds[source]}" for name, source in FACT_MARKETS.columns.items())
+    fact = AppendedTable(spark, path, f"{schema}, load_day date")
+    progress = VersionedTable(spark, f"{path}/_progress", _PROGRESS)
+    done = {row.source: row for row in progress.read().collect()}
+
+    def arrivals(name: str) -> tuple[str, Saved]:
+        return name, _arrivals(inputs[name], done.get(name), through)
+
+    arrived = dict(side_by_side(spark, arrivals, inputs))
+    reached = [(n, of.figures["seq"], of.figures["day"]) for n, of in arrived.items() if of.rows]
+    if not reached:
+        return fact
+    last_day = max((row.day for row in done.values()), default=_LONG_AGO)
+    earliest = last_day + timedelta(days=any(day > last_day for *_, day in reached))
+    versions = {name: _dated(of.frame, name, fact, earliest) for name, of in arrived.items()}
+
+    quotes = versions["markets"]
+    joins = fan_outs(quotes, {name: versions[name] for name in JOIN_KEYS})
     dimensions = dict(zip(JOIN_KEYS, joins))
-    fact = AppendedTable(quotes.sparkSession, path, _as_fact(join_all(quotes, joins), None).schema)
-
-    versions = {"markets": quotes, **{table: of.versions for table, of in dimensions.items()}}
     for day, gaining in _gaining_tables(versions).items():
-        if fact.version() < day.toordinal() and day <= (through or date.max):
-            fact.append(_added_on(day, gaining, quotes, dimensions), version=day.toordinal())
+        notes = {name: versions[name].where(F.col(f"{name}_since") == day) for name in gaining}
+        fact.append(_added_on(day, gaining, quotes, dimensions), **notes)
+    marks = progress.read().union(literal_rows(spark, reached, _PROGRESS)).groupBy("source")
+    progress.replace(marks.agg(F.max("seq").alias("seq"), F.max("day").alias("day")))
     return fact

@@ -1,14 +1,19 @@
 """The batch loads, each run once over a data folder into fresh tables in the shared folder."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.feeds import ASSETS, DEFAULT_YEAR, EXCHANGES, MARKETS
 from quoteloom.plans import dimensions, flow, incremental, point_in_time, star, upkeep, wide
+from quoteloom.plans.archive import ArchivedStaging
 from quoteloom.session import scratch_folder
 from quoteloom.sources.tables import read_staged, read_staging, stream_responses
 from quoteloom.sources.topics import FileTopics
 from quoteloom.sources.warehouse import Warehouse
 
+ARCHIVE_CUTOFF = datetime(2024, 12, 29, tzinfo=UTC)
+
 
 def _rebuilt(spark: SparkSession, data: str, mart: star.Mart) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
@@ -57,7 +62,7 @@ def fact_markets(spark: SparkSession, data: str) -> DataFrame:
 def refresh_star_schema(spark: SparkSession, data: str) -> DataFrame:
     """Run the whole batch refresh and count the rows and keys of the five tables."""
     warehouse = Warehouse.scratch(spark)
-    star.refresh(read_staging(spark, data), warehouse)
+    star.refresh(read_staging(spark, data), warehouse, time_limit=None)
     return star.row_and_key_counts(warehouse)
 
 
@@ -117,3 +122,17 @@ def backfill_markets_year(
     for _ in range(runs):
         upkeep.backfill(target, FileTopics(spark, data).read(), year)
     return upkeep.daily_contents(target.read())
+
+
+def archive_staging(
+    spark: SparkSession, data: str, cutoff: datetime = ARCHIVE_CUTOFF, runs: int = 2
+) -> DataFrame:
+    """Move old rows from a copy of staging to an archive, and list where each row then is.
+
+    The job is run ``runs`` times, as after a retry; the later runs change nothing.
+    """
+    tables = ArchivedStaging(spark, scratch_folder(spark, "archived-staging"))
+    tables.start_from(read_staging(spark, data))
+    for _ in range(runs):
+        tables.archive_before(cutoff)
+    return tables.whereabouts()

@@ -1,3 +1,3 @@
-FROM (
-    SELECT DISTINCT asset_id, asset_name, asset_rank, asset_symbol, explorer FROM ({{wide_rows}})
-) AS dimension(id, name, rank, symbol, explorer)
+SELECT DISTINCT asset_id AS id, asset_name AS name, asset_rank AS rank, asset_symbol AS symbol,
+       explorer
+FROM ({{wide_rows}})

@@ -1,4 +1,2 @@
-FROM (
-    SELECT DISTINCT exchange_id, exchange_name, exchange_rank, socket, exchange_url
-    FROM ({{wide_rows}})
-) AS dimension(exchange_id, name, rank, socket, exchange_url)
+SELECT DISTINCT exchange_id, exchange_name AS name, exchange_rank AS rank, socket, exchange_url
+FROM ({{wide_rows}})

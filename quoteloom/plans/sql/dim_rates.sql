@@ -1,3 +1,3 @@
-FROM (
-    SELECT DISTINCT rates_id, rates_symbol, rates_currency_symbol, rates_type FROM ({{wide_rows}})
-) AS dimension(id, symbol, currency_Symbol, type)
+SELECT DISTINCT rates_id AS id, rates_symbol AS symbol, rates_currency_symbol AS currency_Symbol,
+       rates_type AS type
+FROM ({{wide_rows}})

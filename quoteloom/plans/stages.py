@@ -57,4 +57,4 @@ def exported_wide_rows(spark: SparkSession, data: str) -> DataFrame:
 
 def previewed_wide_rows(spark: SparkSession, data: str) -> DataFrame:
     """Show the five rows that an extract prints."""
-    return wide.WideJoin(read_staging(spark, data)).preview()
+    return wide.preview(wide_rows(spark, data))

@@ -3,14 +3,14 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.operators.stack import stack
-from quoteloom.plans.wide import renamed, wide_table, with_text_times
-from quoteloom.session import side_by_side
+from quoteloom.operators.stack import literal_rows, stack
+from quoteloom.plans.wide import preview, renamed, wide_table, with_text_times
+from quoteloom.session import side_by_side, within
 from quoteloom.sources.tables import Staging
 from quoteloom.sources.warehouse import Warehouse
 
@@ -19,6 +19,10 @@ log = logging.getLogger(__name__)
 WIDE = "wide"
 WIDE_KEY = ("exchange_id", "asset_id", "quoteId")
 
+# How often a refresh tries each mart, and the seconds that it allows for one attempt.
+MART_ATTEMPTS = 2
+MART_TIME_LIMIT = 300
+
 
 @dataclass(frozen=True, eq=False)
 class Mart:
@@ -102,26 +106,94 @@ def export(
 def load(
     staging: Staging, warehouse: Warehouse, table: str = WIDE, limit: int | None = None
 ) -> None:
-    """Export the wide rows and append the files to a warehouse table, creating it and its
-    namespace if they are missing. A failed load raises and adds nothing."""
+    """Export the wide rows, append the files to a warehouse table and print a preview of them.
+
+    The table and its namespace are created if missing. A failed load raises and adds nothing.
+    """
     log.info("loading %s.%s", warehouse.namespace, table)
-    warehouse.append_files(table, export(staging, warehouse, table, limit))
+    exported = export(staging, warehouse, table, limit)
+    warehouse.append_files(table, exported)
+    preview(warehouse.spark.read.schema(warehouse.table(table).schema).parquet(exported)).show()
 
 
 def rebuild(warehouse: Warehouse, mart: Mart, source: str = WIDE) -> None:
     """Replace a mart from the stored wide table. If that fails, the earlier mart stays readable."""
     log.info("rebuilding %s.%s", warehouse.namespace, mart.name)
-    warehouse.replace(mart.name, mart.build(warehouse.table(source)))
-
-
-def refresh(staging: Staging, warehouse: Warehouse, limit: int | None = None) -> None:
-    """Extract, load and rebuild every mart, stopping at the first stage that fails.
-
-    The dimensions are replaced first, so that the fact never names an id they lack.
+    warehouse.replace(mart.name, mart.build(warehouse.table(source)), warehouse.last_load(source))
+
+
+class Step(NamedTuple):
+    """What a run did about one table: ``built``, ``failed``, ``blocked`` by a failure, or ``kept``
+    as an earlier run finished it."""
+
+    table_name: str
+    attempts: int
+    outcome: str
+
+
+class RefreshFailed(RuntimeError):
+    def __init__(self, steps: list[Step]) -> None:
+        failed = (step.table_name for step in steps if step.outcome == "failed")
+        super().__init__(f"could not build {', '.join(failed)}; the log has the causes")
+        self.steps = steps
+
+
+def try_rebuild(
+    warehouse: Warehouse, mart: Mart, source: str = WIDE, time_limit: float | None = MART_TIME_LIMIT
+) -> Step:
+    """Rebuild a mart, trying once more if that fails or is cancelled at the ``time_limit``."""
+    for attempt in range(1, MART_ATTEMPTS + 1):
+        try:
+            within(warehouse.spark, time_limit, lambda: rebuild(warehouse, mart, source))
+            return Step(mart.name, attempt, "built")
+        except Exception as error:
+            log.warning("attempt %d at %s failed: %s", attempt, mart.name, error)
+    return Step(mart.name, MART_ATTEMPTS, "failed")
+
+
+def refresh(
+    staging: Staging,
+    warehouse: Warehouse,
+    limit: int | None = None,
+    time_limit: float | None = MART_TIME_LIMIT,
+    resume: bool = True,
+) -> list[Step]:
+    """Extract, load and rebuild every mart. Raises ``RefreshFailed`` if a mart cannot be built.
+
+    The dimensions come first, each regardless of the others, and the fact only after all three, so
+    that it never names an id they lack. If the last load has not reached the fact, that refresh is
+    resumed instead: nothing is loaded, and the marts that it finished are kept.
     """
-    load(staging, warehouse, limit=limit)
-    side_by_side(warehouse.spark, partial(rebuild, warehouse), DIMENSIONS)
-    rebuild(warehouse, FACT_MARKETS)
+    last = warehouse.last_load(WIDE)
+    if resume and last and not warehouse.is_built(FACT_MARKETS.name, last):
+        warehouse.register_loads(WIDE)
+        steps = [Step(WIDE, 0, "kept")]
+    else:
+        load(staging, warehouse, limit=limit)
+        last, steps = warehouse.last_load(WIDE), [Step(WIDE, 1, "built")]
+
+    def build(mart: Mart) -> Step:
+        if warehouse.is_built(mart.name, last):
+            return Step(mart.name, 0, "kept")
+        if any(step.outcome == "failed" for step in steps):
+            return Step(mart.name, 0, "blocked")
+        return try_rebuild(warehouse, mart, WIDE, time_limit)
+
+    steps += side_by_side(warehouse.spark, build, DIMENSIONS)
+    steps.append(build(FACT_MARKETS))
+    if steps[-1].outcome != "built":
+        raise RefreshFailed(steps)
+    return steps
+
+
+def report(warehouse: Warehouse, steps: list[Step]) -> DataFrame:
+    """The steps of a run, each with the present ``row_count`` of its table, if that exists."""
+
+    def size(name: str) -> int | None:
+        return warehouse.table(name).count() if name == WIDE or warehouse.is_built(name) else None
+
+    schema = "table_name string, attempts int, outcome string, row_count bigint"
+    return literal_rows(warehouse.spark, [(*step, size(step.table_name)) for step in steps], schema)
 
 
 def row_counts(warehouse: Warehouse) -> DataFrame:

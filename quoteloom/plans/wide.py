@@ -10,7 +10,6 @@ from quoteloom.functions.casts import boolean_label
 from quoteloom.functions.times import utc_text
 from quoteloom.operators.cap import cap_rows
 from quoteloom.operators.fanout import FanOut
-from quoteloom.operators.lineage import checkpoint
 from quoteloom.session import side_by_side
 from quoteloom.sources.tables import Staging
 
@@ -59,7 +58,6 @@ JOIN_KEYS = {
 # The usual bound on a capped extract, and the size of its preview.
 EXTRACT_LIMIT = 1_000_000
 PREVIEW_ROWS = 5
-_PREVIEW_QUOTES = 1000
 
 
 def renamed(columns: Mapping[str, str]) -> list[Column]:
@@ -105,40 +103,28 @@ def join_all(markets: DataFrame, dimensions: Iterable[FanOut]) -> DataFrame:
     return reduce(lambda rows, dimension: dimension.join(rows), dimensions, markets)
 
 
-class WideJoin:
-    """The joins of staging on ids alone, whatever the times.
+def wide_table(staging: Staging, limit: int | None = None) -> DataFrame:
+    """The distinct rows of staging joined on ids alone, whatever the times: all of them, or exactly
+    ``limit`` if there are more.
 
     Every join key is a column of the wide table, so a wide row stems from exactly one version of
     each input. Joining distinct versions therefore gives distinct rows, and the many times larger
     join of all repeats is neither built nor shuffled.
     """
+    inputs = project(staging)
+    versions = {name: getattr(inputs, name).distinct() for name in JOIN_KEYS}
+    joined = join_all(inputs.markets.distinct(), fan_outs(inputs.markets, versions))
+    wide = joined.select(*WIDE_COLUMNS)
+    return wide if limit is None else cap_rows(wide, limit, spread_by=FROM_MARKETS)
 
-    def __init__(self, staging: Staging) -> None:
-        inputs = project(staging)
-        versions = {name: getattr(inputs, name).distinct() for name in JOIN_KEYS}
-        self._markets = inputs.markets
-        self._dimensions = fan_outs(inputs.markets, versions)
-
-    def rows(self, limit: int | None = None) -> DataFrame:
-        """The distinct wide rows: all of them, or exactly ``limit`` if there are more."""
-        wide = self._joined(self._markets)
-        return wide if limit is None else cap_rows(wide, limit, spread_by=FROM_MARKETS)
-
-    def preview(self) -> DataFrame:
-        """A few wide rows to check by eye, taken from the first quotes if those give enough."""
-        first = checkpoint(self._joined(self._markets.limit(_PREVIEW_QUOTES)).limit(PREVIEW_ROWS))
-        return first.frame if first.rows == PREVIEW_ROWS else self.rows().limit(PREVIEW_ROWS)
 
-    def _joined(self, markets: DataFrame) -> DataFrame:
-        return join_all(markets.distinct(), self._dimensions).select(*WIDE_COLUMNS)
-
-
-def wide_table(staging: Staging, limit: int | None = None) -> DataFrame:
-    return WideJoin(staging).rows(limit)
+def preview(wide: DataFrame) -> DataFrame:
+    """A few of the rows, to check by eye."""
+    return wide.limit(PREVIEW_ROWS)
 
 
 def extract(staging: Staging, limit: int | None = None) -> DataFrame:
     """Build the wide table and print a preview of it."""
-    join = WideJoin(staging)
-    join.preview().show()
-    return join.rows(limit)
+    wide = wide_table(staging, limit)
+    preview(wide).show()
+    return wide

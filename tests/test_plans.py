@@ -2,6 +2,7 @@
 
 import json
 import math
+import time
 from datetime import date
 
 import pytest
@@ -11,9 +12,11 @@ from quoteloom.catalog import JOBS
 from quoteloom.feeds import ASSETS, MARKETS
 from quoteloom.operators import lineage
 from quoteloom.plans import flow, incremental, jobs, stages, star, upkeep
+from quoteloom.plans.archive import ArchivedStaging
 from quoteloom.plans.dimensions import CurrentAssets, asset_history
-from quoteloom.plans.wide import WideJoin, wide_table
+from quoteloom.plans.wide import preview, wide_table
 from quoteloom.sources.tables import RESPONSES, read_staging, stream_responses, table_path
+from quoteloom.sources.versioned import VersionedTable
 from quoteloom.sources.warehouse import Warehouse
 from quoteloom.sql import definition
 from tests.comparison import assert_matches_sql, assert_same_rows, final_plan, tuples
@@ -97,7 +100,7 @@ def test_capped_extracts_and_previews_hold_only_wide_rows(spark, small_data):
 
 def test_a_preview_looks_past_quotes_that_match_nothing(spark, six_combinations):
     quotes = markets(spark, [quote(baseId="unknown")] * 20_000 + [quote()])
-    assert WideJoin(six_combinations._replace(markets=quotes)).preview().count() == 5
+    assert preview(wide_table(six_combinations._replace(markets=quotes))).count() == 5
 
 
 def test_a_second_refresh_doubles_the_wide_table_and_leaves_the_marts(spark, six_combinations):
@@ -117,6 +120,47 @@ def test_a_refresh_stops_at_a_failed_load(spark, six_combinations):
     assert not spark.catalog.databaseExists(warehouse.namespace)
 
 
+def test_a_refresh_retries_once_and_resumes_without_loading_again(
+    spark, six_combinations, monkeypatch, capsys
+):
+    warehouse, faults = Warehouse.scratch(spark), ["dim_rates", "dim_assets", "dim_assets"]
+
+    def build(mart, wide, sound=star.Mart.build):
+        if mart.name not in faults:
+            return sound(mart, wide)
+        faults.remove(mart.name)
+        return sound(mart, wide).where(F.raise_error("no space").isNull())
+
+    monkeypatch.setattr(star.Mart, "build", build)
+    with pytest.raises(star.RefreshFailed, match="dim_assets") as failure:
+        star.refresh(six_combinations, warehouse)
+    assert "asset_symbol" in capsys.readouterr().out
+    assert tuples(star.report(warehouse, failure.value.steps)) == [
+        ("wide", 1, "built", 6),
+        ("dim_assets", 2, "failed", None),
+        ("dim_rates", 2, "built", 1),
+        ("dim_exchanges", 1, "built", 1),
+        ("fact_markets", 0, "blocked", None),
+    ]
+    restarted = Warehouse(spark, f"{warehouse.namespace}_again", warehouse.location)
+    assert tuples(star.report(restarted, star.refresh(six_combinations, restarted))) == [
+        ("wide", 0, "kept", 6),
+        ("dim_assets", 1, "built", 2),
+        ("dim_rates", 0, "kept", 1),
+        ("dim_exchanges", 0, "kept", 1),
+        ("fact_markets", 1, "built", 3),
+    ]
+
+
+def test_a_mart_is_cancelled_at_its_time_limit(spark, monkeypatch):
+    endless = spark.range(10**15).where(F.xxhash64("id") == 0)
+    monkeypatch.setattr(star, "rebuild", lambda house, mart, _: house.replace(mart.name, endless))
+    warehouse, started = Warehouse.scratch(spark), time.monotonic()
+    assert star.try_rebuild(warehouse, star.DIM_RATES, time_limit=1) == ("dim_rates", 2, "failed")
+    assert time.monotonic() - started < 60
+    assert not warehouse.is_built("dim_rates")
+
+
 def test_the_flow_takes_up_only_new_responses(spark, tmp_path):
     def polled(first: int, **records: dict) -> None:
         bodies = [
@@ -144,6 +188,44 @@ def test_daily_merges_resume_without_touching_stored_rows(spark, small_data, tmp
     assert_matches_sql(fact, small_data, definition("incremental_fact_merge"))
 
 
+def test_late_rows_are_merged_and_old_ones_are_not_read_again(spark, tmp_path, monkeypatch):
+    known = {"assets": [{"id": "a"}], "exchanges": [{"exchangeId": "x", "updated": START}]}
+    quotes, rates = [quote(1.0)], [{"id": "q", "rateUsd": 1.0}]
+
+    def merged() -> list[tuple]:
+        tables = staging(spark, markets=quotes, rates=rates, **known)
+        fact = incremental.merge_days(tables, str(tmp_path)).read()
+        return sorted(tuples(fact.select("rates_usd", "price_quote", F.day("load_day"))))
+
+    assert merged() == [(1.0, 1.0, 26)]
+    quotes += [quote(2.0), *(quote(price, polled_at=at(days=1)) for price in (1.0, 2.0, 3.0))]
+    two_days = [(1.0, 1.0, 26), (1.0, 2.0, 27), (1.0, 3.0, 27)]
+    assert merged() == two_days
+    rates.append({"id": "q", "rateUsd": 9.0})
+    everything = two_days + [(9.0, price, 27) for price in (1.0, 2.0, 3.0)]
+    assert merged() == everything
+    monkeypatch.delattr(incremental, "_dated")
+    assert merged() == everything
+
+
+def test_archiving_keeps_the_last_version_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    polls = [(1, "q", 0), (2, "q", 1), (2, "q", 1), (3, "q", 0), (4, None, 1), (5, "q", 3)]
+    rates = [{"seq": seq, "id": name, "polled_at": at(days=day)} for seq, name, day in polls]
+    tables = ArchivedStaging(spark, str(tmp_path))
+    tables.start_from(staging(spark, rates=rates, markets=[quote()]))
+    with monkeypatch.context() as stopped, pytest.raises(AttributeError):
+        stopped.delattr(VersionedTable, "replace")
+        tables.archive_before(at(days=1))
+    tables.archive_before(at(days=2))
+    assert_same_rows(
+        tables.whereabouts().drop("polled_at"),
+        [("staged_rates", seq, "archive", 1) for seq in (1, 3, 4)]
+        + [("staged_rates", 2, "staging", 2), ("staged_rates", 5, "staging", 1)]
+        + [("staged_markets", 1, "archive", 1)],
+    )
+    assert len(list(tmp_path.glob("*/staging/v*"))) == 4
+
+
 def test_a_return_to_an_earlier_description_is_a_new_version(spark):
     polls = [(0, "old"), (1, "old"), (2, "overruled"), (2, None), (5, None), (9, "old")]
     assets = [{"id": "a", "polled_at": at(days=day), "name": name} for day, name in polls]
