@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteloom.analytics import estimates, listings, prices, returns, series, volumes
+from quoteloom.analytics import estimates, index, listings, prices, returns, series, volumes
 from quoteloom.feeds import ASSETS, EXCHANGES, MARKETS, RATES
 from quoteloom.sources.tables import read_staged
 from quoteloom.sources.warehouse import Warehouse
@@ -128,3 +128,8 @@ def approx_delay_quantiles(spark: SparkSession, data: str) -> DataFrame:
 def sample_quotes_per_exchange(spark: SparkSession, data: str) -> DataFrame:
     """Draw a repeatable sample of a hundred quotes from every exchange."""
     return estimates.sample_per_exchange(read_staged(spark, data, MARKETS))
+
+
+def market_index(spark: SparkSession, data: str) -> DataFrame:
+    """Build a daily index of the hundred largest assets, weighted by market cap."""
+    return index.market_index(read_staged(spark, data, MARKETS), read_staged(spark, data, ASSETS))

@@ -1,13 +1,11 @@
 """What assets are worth: across markets, across currencies and against each other."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.analytics.ticks import hourly_closes, last_ticks, ticks
 from quoteloom.feeds import PAIR, POLL_ORDER
-from quoteloom.functions.numbers import is_positive, percent_change
+from quoteloom.functions.numbers import clamped, is_positive, percent_change
 from quoteloom.functions.times import DAY, MICROS, period_index, utc_day
 from quoteloom.operators.asof import join_as_polled
 from quoteloom.operators.grouping import aggregate
@@ -45,13 +43,14 @@ def quotes_in_usd(markets: DataFrame, rates: DataFrame) -> DataFrame:
 
 def weighted_prices(markets: DataFrame) -> DataFrame:
     """Each asset's hourly USD price over its markets, weighted by their volume."""
+    mean = _turnover() / F.sum("volumeUsd24Hr")
     return (
         hourly_closes(markets, "priceUsd", "volumeUsd24Hr")
         .groupBy("baseId", "hour_start")
         .agg(
             F.count("*").alias("markets"),
             F.sum("volumeUsd24Hr").alias("volume_usd"),
-            (_turnover() / F.sum("volumeUsd24Hr")).alias("price_usd"),
+            clamped(mean, F.min("priceUsd"), F.max("priceUsd")).alias("price_usd"),
         )
     )
 
@@ -98,36 +97,26 @@ def market_cap_ranks(assets: DataFrame) -> DataFrame:
     return ranked.withColumn("reported_rank", F.col("rank")).drop("seq", "rank")
 
 
-def prices_in_fiat(assets: DataFrame, rates: DataFrame, sheet_size: int = 1000) -> DataFrame:
-    """Every asset's latest price in every fiat currency.
-
-    The currencies are counted and packed into rate sheets of about ``sheet_size``; those of the
-    real world fit on one. An asset looks up each sheet by its number and unfolds it in place.
-    """
+def prices_in_fiat(assets: DataFrame, rates: DataFrame) -> DataFrame:
+    """Every asset's latest price in every fiat currency: all pairs, by definition. The currencies
+    are broadcast if they measure small, as those of the real world do."""
     fiat_rates = rates.where((F.col("type") == "fiat") & is_positive("rateUsd"))
-    fiat = checkpoint(last_polled(fiat_rates, "id", "currencySymbol", "rateUsd"))
-    sheet_count = max(1, math.ceil(fiat.rows / sheet_size))
-    sheets = fiat.frame.groupBy(F.pmod(F.hash("id"), sheet_count).alias("sheet")).agg(
-        F.collect_list(F.struct("id", "currencySymbol", "rateUsd")).alias("rates")
-    )
+    fiat = checkpoint(last_polled(fiat_rates, "id", "currencySymbol", "rateUsd")).join_side
     prices = last_polled(assets.where(is_positive("priceUsd")), "id", "priceUsd")
-    lookups = prices.withColumn("sheet", F.explode(F.sequence(F.lit(0), F.lit(sheet_count - 1))))
-    return (
-        attach(lookups, F.broadcast(sheets) if fiat.is_small else sheets, ["sheet"])
-        .select("id", "priceUsd", F.explode("rates").alias("rate"))
-        .select(
-            F.col("id").alias("asset_id"),
-            F.col("rate.id").alias("fiat_id"),
-            F.col("rate.currencySymbol").alias("currency_symbol"),
-            (F.col("priceUsd") / F.col("rate.rateUsd")).alias("price"),
-        )
-    )
+    currencies = fiat.toDF("fiat_id", "currency_symbol", "rate")
+    pairs = prices.toDF("asset_id", "usd").crossJoin(currencies)
+    return pairs.withColumn("price", F.col("usd") / F.col("rate")).drop("usd", "rate")
+
+
+def daily_closes(markets: DataFrame) -> DataFrame:
+    """For each asset and ``day``, the ``count`` and ``median`` of its markets' last prices."""
+    market_closes = last_ticks(markets, "priceUsd", day=utc_day("updated"))
+    return exact_median(market_closes, ["baseId", "day"], "priceUsd")
 
 
 def top_movers(markets: DataFrame, count: int = 10) -> DataFrame:
     """Each day's largest gainers and losers. An asset closes at the median of its markets."""
-    market_closes = last_ticks(markets, "priceUsd", day=utc_day("updated"))
-    closes = exact_median(market_closes, ["baseId", "day"], "priceUsd")
+    closes = daily_closes(markets)
     by_day = Window.partitionBy("baseId").orderBy("day")
     has_yesterday = F.lag("day").over(by_day) == F.date_sub("day", 1)
     change = F.col("change_percent")

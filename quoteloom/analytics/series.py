@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.analytics.ticks import last_ticks, ticks
 from quoteloom.feeds import MARKET
-from quoteloom.functions.numbers import percent_change
+from quoteloom.functions.numbers import clamped, percent_change
 from quoteloom.functions.times import (
     DAY,
     HOUR,
@@ -120,6 +120,7 @@ def smoothed_prices(markets: DataFrame, half_life: int = HOUR) -> DataFrame:
     )
 
     by_block = Window.partitionBy(*MARKET).orderBy(F.unix_seconds("end"))
+    earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
     still_felt = by_block.rangeBetween(-_HALVINGS_TO_ZERO * half_life, -1)
     inherited = F.aggregate(
         F.collect_list(F.struct("end", "total")).over(still_felt),
@@ -133,14 +134,19 @@ def smoothed_prices(markets: DataFrame, half_life: int = HOUR) -> DataFrame:
             F.min_by("priceUsd", "updated").alias("first_price"),
             F.max("updated").alias("last"),
             F.sum("added").alias("added"),
+            F.min("priceUsd").alias("low"),
+            F.max("priceUsd").alias("high"),
         )
+        .withColumns({"low": F.min("low").over(earlier), "high": F.max("high").over(earlier)})
         .withColumn("first_added", amount(F.lag("last").over(by_block), "first", "first_price"))
         .withColumn("total", F.col("first_added") + F.col("added"))
-        .select(*MARKET, "end", (inherited + F.col("first_added")).alias("opening"))
+        .select(*MARKET, "end", "low", "high", (inherited + F.col("first_added")).alias("opening"))
     )
 
-    running = steps.withColumn("added", F.sum("added").over(in_block))
+    so_far = {"added": F.sum("added"), "least": F.min("priceUsd"), "most": F.max("priceUsd")}
+    running = steps.withColumns({name: figure.over(in_block) for name, figure in so_far.items()})
     smoothed = (F.col("opening") + F.col("added")) / decay("updated", "end")
+    smoothed = clamped(smoothed, F.least("low", "least"), F.greatest("high", "most"))
     return attach(running, openings, [*MARKET, "end"]).select(
         *MARKET, "updated", "priceUsd", smoothed.alias("smoothed")
     )

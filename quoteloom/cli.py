@@ -4,7 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from quoteloom.catalog import JOBS, purpose
 from quoteloom.feeds import DEFAULT_YEAR, FEEDS, MARKETS
 from quoteloom.plans import flow, incremental, star, upkeep, wide
+from quoteloom.plans.archive import ArchivedStaging
+from quoteloom.quality import layers
 from quoteloom.quality.marts import star_schema_audit
 from quoteloom.session import build_session
 from quoteloom.sources.jdbc import Database
 from quoteloom.sources.tables import (
     Staging,
+    read_responses,
     read_staged,
     read_staging,
     stream_responses,
@@ -59,6 +62,10 @@ _FROM_STAGED_MARKETS = {
     "sessions": sessions.exchange_sessions,
 }
 _CHECKS_YEAR = ("dedup", "quarantine")
+_MERGED_ON_READ = {
+    "current-markets": current.read_current_markets,
+    "sessions": sessions.read_sessions,
+}
 
 
 def _topics(spark: SparkSession, args: Arguments) -> Topics:
@@ -139,14 +146,16 @@ def transform(spark: SparkSession, args: Arguments) -> None:
     """Rebuild marts from the warehouse's wide table."""
     for mart in star.MARTS:
         if not args.mart or mart.name in args.mart:
-            star.rebuild(_warehouse(spark, args), mart, args.table)
+            step = star.try_rebuild(_warehouse(spark, args), mart, args.table, args.time_limit)
+            if step.outcome == "failed":
+                raise star.RefreshFailed([step])
 
 
 def refresh(spark: SparkSession, args: Arguments) -> None:
-    """Extract, load and transform, stopping at a failed stage."""
+    """Extract, load and transform, or resume a refresh that did not finish."""
     warehouse = _warehouse(spark, args)
-    star.refresh(_staging(spark, args), warehouse, args.limit)
-    star.row_counts(warehouse).show()
+    steps = star.refresh(_staging(spark, args), warehouse, args.limit, args.time_limit)
+    star.report(warehouse, steps).show()
 
 
 def audit(spark: SparkSession, args: Arguments) -> None:
@@ -165,8 +174,26 @@ def catch_up(spark: SparkSession, args: Arguments) -> None:
     star.row_counts(warehouse).show()
 
 
+def reconcile(spark: SparkSession, args: Arguments) -> None:
+    """Count each response's records in the layers that catch-up wrote; fail if any are lost."""
+    messages, staging = FileTopics(spark, args.folder).read(), read_staging(spark, args.folder)
+    responses, stored = read_responses(spark, args.responses), _warehouse(spark, args)
+    counts = layers.reconcile(responses, messages, staging, stored.table(star.WIDE), args.year)
+    _deliver(counts, args.output)
+
+
+def archive(spark: SparkSession, args: Arguments) -> None:
+    """Move old rows from a stored copy of staging to its archive."""
+    tables = ArchivedStaging(spark, args.output)
+    if args.start_from:
+        tables.start_from(read_staging(spark, args.start_from))
+    tables.archive_before(args.cutoff)
+    for folder in tables.superseded():
+        print(f"no longer used: {folder}")
+
+
 def merge_fact(spark: SparkSession, args: Arguments) -> None:
-    """Add the days of staging that a stored fact table lacks."""
+    """Add to a stored fact table what staging has gained since the last merge."""
     incremental.merge_days(_staging(spark, args), args.output, args.through)
 
 
@@ -204,7 +231,7 @@ def label(spark: SparkSession, args: Arguments) -> None:
 
 def show(spark: SparkSession, args: Arguments) -> None:
     """Show, or export as plain Parquet, the current rows of a versioned table."""
-    _deliver(read_current(spark, args.path), args.output)
+    _deliver(_MERGED_ON_READ.get(args.kind, read_current)(spark, args.path), args.output)
 
 
 def run(spark: SparkSession, args: Arguments) -> None:
@@ -223,16 +250,27 @@ def _year(text: str) -> int | None:
     return None if text == "any" else int(text)
 
 
+def _seconds(text: str) -> float | None:
+    return None if text == "none" else float(text)
+
+
+def _utc_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
 _ASSIGNMENTS = {"type": _assignment, "action": "append", "default": []}
 _OPTIONS = {
     "api": {"help": "base URL under which each feed has an endpoint of its own name"},
     "checkpoint": {"help": "shared folder for the stream's progress"},
+    "cutoff": {"type": _utc_time, "help": "UTC day or time before which rows are old"},
     "data": {"help": "data folder"},
     "endpoint": {**_ASSIGNMENTS, "metavar": "FEED=URL", "help": "one endpoint; may be repeated"},
     "feed": {"choices": list(FEEDS), "action": "append", "help": "default: all four"},
     "folder": {"help": "data folder for the topics and staging"},
     "from-latest": {"action": "store_true", "help": "skip the backlog at the first start"},
     "jdbc-properties": {"type": Path, "help": "JSON file with the user, password and options"},
+    "kind": {"choices": list(_MERGED_ON_READ), "help": "needed for these live tables"},
     "limit": {"type": int, "help": "keep at most this many wide rows; default: all"},
     "mart": {"choices": [m.name for m in star.MARTS], "action": "append", "help": "default: all"},
     "namespace": {"default": "markets", "help": "warehouse namespace (default: %(default)s)"},
@@ -241,9 +279,14 @@ _OPTIONS = {
     "source": {"help": "data folder or, for tables fed by topics, kafka://HOST:PORT"},
     "source-option": {**_ASSIGNMENTS, "metavar": "NAME=VALUE", "help": "e.g. maxFilesPerTrigger=9"},
     "staging": {"help": "data folder or JDBC URL of the staging tables"},
-    "start-from": {"help": "data folder whose staged markets fill the table if it is new"},
+    "start-from": {"help": "data folder whose staged rows fill the table if it is new"},
     "table": {"default": star.WIDE, "help": "name of the wide table (default: %(default)s)"},
-    "through": {"type": date.fromisoformat, "help": "last UTC day whose polls are all staged"},
+    "through": {"type": date.fromisoformat, "help": "last UTC day of polls to merge"},
+    "time-limit": {
+        "type": _seconds,
+        "default": star.MART_TIME_LIMIT,
+        "help": "seconds for one attempt at a mart, or 'none' (default: %(default)s)",
+    },
     "topics": {"help": "data folder or kafka://HOST:PORT"},
     "warehouse": {"help": "folder of the warehouse"},
     "year": {"type": _year, "default": DEFAULT_YEAR, "help": "or 'any' (default: %(default)s)"},
@@ -279,17 +322,19 @@ def _parser() -> argparse.ArgumentParser:
     add(consume, "topics staging", consumer_options, batches)
     add(extract, "staging", "limit output jdbc-properties")
     add(load, "staging warehouse", "namespace table limit jdbc-properties")
-    add(transform, "warehouse", "namespace table mart")
-    add(refresh, "staging warehouse", "namespace limit jdbc-properties")
+    add(transform, "warehouse", "namespace table mart time-limit")
+    add(refresh, "staging warehouse", "namespace limit time-limit jdbc-properties")
     add(audit, "warehouse", "namespace")
     add(catch_up, "responses folder warehouse", "namespace year")
-    add(merge_fact, "staging output through", "jdbc-properties")
+    add(reconcile, "responses folder warehouse", "namespace year output")
+    add(archive, "output cutoff", "start-from")
+    add(merge_fact, "staging output", "through jdbc-properties")
     add(compact, "staging output", "jdbc-properties")
     add(backfill, "topics output year", "start-from")
     add(label, "topics staging output", "year jdbc-properties source-option", batches)
     tables = sorted({*_FROM_TOPICS, *_FROM_STAGED_MARKETS})
     add(live, "source output", "year source-option", batches).add_argument("table", choices=tables)
-    add(show, "", "output").add_argument("path", help="folder of the table")
+    add(show, "", "kind output").add_argument("path", help="folder of the table")
     add(run, "data", "output").add_argument("job", choices=sorted(JOBS), metavar="job")
     return parser
 

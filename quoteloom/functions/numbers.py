@@ -29,3 +29,8 @@ def log_ratio(high: Column, low: Column) -> Column:
     """ln(high / low) of positive numbers, finite even where the ratio itself overflows."""
     ratio = high / low
     return F.when(ratio < math.inf, F.ln(ratio)).otherwise(F.ln(high) - F.ln(low))
+
+
+def clamped(mean: Column, low: Column, high: Column) -> Column:
+    """A mean, brought back between the extremes of its values if rounding has taken it beyond."""
+    return F.least(F.greatest(mean, low), high)

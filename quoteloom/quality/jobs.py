@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteloom.feeds import MARKETS
-from quoteloom.plans.star import refresh
-from quoteloom.quality import keys, marts, messages, polls, profile, quotes
-from quoteloom.sources.tables import read_responses, read_staged, read_staging
+from quoteloom.feeds import MARKET, MARKETS
+from quoteloom.plans.flow import stage_responses
+from quoteloom.plans.star import WIDE, load, refresh
+from quoteloom.quality import keys, layers, marts, messages, polls, profile, quotes, repair
+from quoteloom.session import scratch_folder
+from quoteloom.sources.tables import read_responses, read_staged, read_staging, stream_responses
 from quoteloom.sources.topics import FileTopics
 from quoteloom.sources.warehouse import Warehouse
 
@@ -73,5 +75,21 @@ def price_outliers(spark: SparkSession, data: str) -> DataFrame:
 def star_schema_audit(spark: SparkSession, data: str) -> DataFrame:
     """Refresh a warehouse and count the fact rows that each dimension would lose or multiply."""
     warehouse = Warehouse.scratch(spark)
-    refresh(read_staging(spark, data), warehouse)
+    refresh(read_staging(spark, data), warehouse, time_limit=None)
     return marts.star_schema_audit(warehouse)
+
+
+def reconcile_layers(spark: SparkSession, data: str) -> DataFrame:
+    """Take the responses through to the wide table and count where their records were dropped."""
+    folder, warehouse = scratch_folder(spark, "layers"), Warehouse.scratch(spark)
+    staging = stage_responses(stream_responses(spark, data), folder)
+    load(staging, warehouse)
+    published = FileTopics(spark, folder).read()
+    return layers.reconcile(read_responses(spark, data), published, staging, warehouse.table(WIDE))
+
+
+def repair_market_ids(spark: SparkSession, data: str) -> DataFrame:
+    """Store the markets with misspelt and missing ids mended, and show what was done to each."""
+    repaired = repair.repair_ids(read_staging(spark, data))
+    stored = Warehouse.scratch(spark).replace("repaired_markets", repaired)
+    return stored.select("seq", *MARKET, *repair.RULES.values()).distinct()

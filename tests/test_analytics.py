@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.analytics import estimates, jobs, listings, prices, returns, series
 from quoteloom.feeds import ASSETS, MARKETS, RATES
+from quoteloom.operators import lineage
 from quoteloom.sources.tables import read_staged
 from quoteloom.sql import definition
 from tests.comparison import assert_matches_sql, assert_same_rows, final_plan, query, tuples
@@ -52,9 +53,10 @@ def test_the_grid_carries_a_price_for_a_day_and_never_past_the_last_tick(spark):
     assert_same_rows(grid.select("grid_time", "priceUsd"), expected)
 
 
-def test_fiat_prices_do_not_depend_on_the_size_of_a_rate_sheet(spark, small_data):
+def test_fiat_prices_are_the_same_if_the_rates_are_not_broadcast(spark, small_data, monkeypatch):
+    monkeypatch.setattr(lineage, "BROADCAST_BYTES", -1)
     assets, rates = (read_staged(spark, small_data, feed) for feed in (ASSETS, RATES))
-    priced = prices.prices_in_fiat(assets, rates, sheet_size=7)
+    priced = prices.prices_in_fiat(assets, rates)
     assert_matches_sql(priced, small_data, definition("asset_prices_in_fiat"))
 
 

@@ -18,6 +18,9 @@ del DEFINED_BY["unnested_responses"]
 
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+# Its result is all pairs by definition, and one side is measured before it is broadcast.
+ALLOWED = {"asset_prices_in_fiat": {"BroadcastNestedLoopJoin"}}
+
 
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])
 @pytest.mark.parametrize("name", DEFINED_BY)
@@ -26,7 +29,7 @@ def test_job_matches_its_definition(spark, request, name, data):
     result = JOBS[name](spark, folder)
     assert_matches_sql(result, folder, definition(DEFINED_BY[name]))
     plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    assert {operator for operator in SLOW_OPERATORS if operator in plan} <= ALLOWED.get(name, set())
 
 
 @pytest.mark.parametrize(
@@ -34,6 +37,9 @@ def test_job_matches_its_definition(spark, request, name, data):
     [
         "responses_to_star_schema",
         "row_cap",
+        "archive_staging",
+        "reconcile_layers",
+        "market_index",
         "incremental_fact_merge",
         "asof_fact_markets",
         "backfill_markets_year",
