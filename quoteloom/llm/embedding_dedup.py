@@ -157,7 +157,7 @@ def near_duplicate_vectors(
     usable = F.coalesce(finite & F.exists("vector", lambda number: number != 0), F.lit(False))
     distinct = checkpoint(rows.where(usable).groupBy("vector").agg(F.count("*").alias("copies")))
     count = min(distinct.rows // tile_rows + 1, max_pivots)
-    pivots = bounded_sample(distinct.frame, count, F.col("vector")).toArrow()["vector"]
+    pivots = bounded_sample(distinct.frame, count, "vector").toArrow()["vector"]
     cells = _cells(F.col("vector"), _unit(_matrix(pivots.combine_chunks())), threshold)
     classes = with_fields(distinct.frame, cells).withColumn("node", F.monotonically_increasing_id())
     classes = working_table(classes, "vector-classes")

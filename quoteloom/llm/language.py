@@ -58,7 +58,7 @@ def fit_languages(
     """
     usable = labelled.where(F.col("lang").isNotNull() & text().rlike(r"\p{L}"))
     usable = usable.select(F.col("lang").cast("string"), text_bytes()).toDF("lang", "content")
-    sample = bounded_sample(usable, max_documents, F.col("content"), F.col("lang"))
+    sample = bounded_sample(usable, max_documents, "content", "lang")
 
     size = F.length("content").cast("bigint")
     count = F.least(F.greatest(F.floor(size / WINDOW_BYTES), F.lit(1)), F.lit(windows_each))

@@ -1,6 +1,6 @@
 """Samples of bounded size, on which models are fitted."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.operators.joins import attach
@@ -8,15 +8,18 @@ from quoteloom.operators.lineage import checkpoint
 
 
 def bounded_sample(
-    rows: DataFrame, limit: int, identity: Column, stratum: Column | None = None
+    rows: DataFrame, limit: int, identity: str, stratum: str | None = None
 ) -> DataFrame:
-    """At most ``limit`` rows, drawn by the hash of ``identity`` and about evenly from each stratum.
+    """At most ``limit`` rows, drawn by the hash of ``identity`` and evenly from each ``stratum``.
 
-    The strata are counted first, so that few more rows than are wanted ever leave the scan.
+    The rows are counted first, so that few more than are wanted ever leave the scan.
     """
-    labelled = rows.withColumn("_stratum", F.lit(0) if stratum is None else stratum)
-    sizes = checkpoint(labelled.groupBy("_stratum").agg(F.count("*").alias("_members")))
+    if stratum is None:
+        sized, ties = rows.withColumn("_members", F.lit(rows.count())), []
+    else:
+        sizes = checkpoint(rows.groupBy(stratum).agg(F.count("*").alias("_members")))
+        sized, ties = attach(rows, sizes.join_side, [stratum]), [stratum]
     # Roughly the row's place in its stratum, were that shuffled.
     place = (F.xxhash64(identity) / 2.0**64 + 0.5) * F.col("_members")
-    drawn = attach(labelled, sizes.join_side, ["_stratum"]).where(place < 1.2 * limit + 30)
-    return drawn.orderBy(place, "_stratum").limit(limit).select(*rows.columns)
+    drawn = sized.where(place < 1.2 * limit + 30)
+    return drawn.orderBy(place, *ties).limit(limit).drop("_members")

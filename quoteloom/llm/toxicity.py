@@ -122,7 +122,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     known = labels.where(F.col("toxic").cast("int").isin(0, 1))
     known = known.join(docs.select("doc_id").distinct(), "doc_id", "semi")
     known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    drawn = F.broadcast(bounded_sample(known, limit, F.col("doc_id")))
+    drawn = F.broadcast(bounded_sample(known, limit, "doc_id"))
     texts = docs.select("doc_id", F.make_valid_utf8(text()).alias("text")).join(drawn, "doc_id")
     texts = latest(texts, ["doc_id"], ["text"]).withColumn("family", _family(F.col("text")))
     return working_table(latest(texts, ["family", "toxic"], ["text", "doc_id"]), "examples")
