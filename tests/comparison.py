@@ -15,6 +15,8 @@ TABLES = (
     "staged_rates",
     "staged_exchanges",
     "staged_markets",
+    "documents",
+    "embeddings",
 )
 
 # Settings under which tiny inputs are planned like large ones.
