@@ -29,6 +29,8 @@ _DISK_BACKED_STATE = {
     f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
     f"{_STORE}.rocksdb.maxMemoryUsageMB": "128",
     f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise every partition reserves megabytes of disk before it holds a single key.
+    f"{_STORE}.rocksdb.allowFAllocate": "false",
 }
 
 _SOURCE_SCHEMA = "doc_id bigint, text string"
@@ -98,14 +100,14 @@ class StreamingDeduplicator:
         return self
 
     def _fetch(self, locators: DataFrame) -> DataFrame:
-        """A working table of the normalised ``content`` at each locator, from those files only."""
-        wanted = checkpoint(locators.distinct())
+        """Add the normalised ``content`` at each locator, reading only the files that are named."""
+        wanted = checkpoint(locators)
         named = wanted.frame.select("locator.file").distinct().collect()
         paths = [unquote(row.file) for row in named] or [self.source]
         rows = locators.sparkSession.read.schema(_SOURCE_SCHEMA).parquet(*paths)
         found = rows.select(_locator().alias("locator"), "text")
-        found = found.join(wanted.join_side, "locator", "semi")
-        return working_table(found.select("locator", _normalised().alias("content")), "hit-texts")
+        found = found.join(wanted.join_side, "locator")
+        return found.select(*locators.columns, _normalised().alias("content"))
 
     def _decide(self, batch: DataFrame, number: int) -> None:
         batch = working_table(batch, "arrivals")
@@ -113,10 +115,12 @@ class StreamingDeduplicator:
         rows = attach(batch.where(F.col("first").isNull()).drop("first"), entries, ["digest"])
         rows = rows.withColumn("original", F.col("first.locator"))
         is_hit = F.col("locator") != F.col("original")
-        hits = working_table(rows.where(is_hit).select("locator", "original"), "hits")
+        pair = F.explode(F.array("locator", "original")).alias("locator")
+        texts = self._fetch(rows.where(is_hit).select(pair, "original").distinct())
+        texts = working_table(texts, "hit-texts")
 
-        texts = self._fetch(hits.select(F.explode(F.array(*hits.columns)).alias("locator")))
-        pairs = attach(hits.join(texts, "locator"), texts.toDF("original", "known"), ["original"])
+        originals = texts.where(~is_hit).select("original", F.col("content").alias("known"))
+        pairs = attach(texts.where(is_hit), originals, ["original"])
         unequal = pairs.where(F.col("content") != F.col("known")).select("locator", "content")
         decisions = rows.join(checkpoint(unequal).join_side, "locator", "left").select(
             "doc_id",
@@ -128,7 +132,7 @@ class StreamingDeduplicator:
             F.col("content").alias("variant"),
         )
         self.table.append(decisions, version=number)
-        discard(batch, hits, texts)
+        discard(batch, texts)
 
     def decisions(self) -> DataFrame:
         """One unchanging row per arrival: whether it ``is_copy`` of the document ``first_id``.
