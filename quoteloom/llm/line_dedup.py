@@ -16,6 +16,9 @@ from quoteloom.llm.spans import apply_spans, covered, items_outside, merge_spans
 from quoteloom.operators.joins import attach
 from quoteloom.operators.lineage import checkpoint, discard, working_table
 
+# A run of equal lines has no local minimum. It is cut after this many times the least length.
+_LONGEST = 8
+
 
 def _lines() -> Column:
     return F.when(text() != "", F.split(text(), "\n")).otherwise(F.array())
@@ -37,19 +40,24 @@ def _rolling_hashes(hashes: Column, width: int) -> Column:
 
 def _chunk_spans(rolling: Column, min_lines: int) -> Column:
     """The chunks as spans of lines. Only a whole document can be shorter than ``min_lines``."""
-    count = F.size(rolling)
+    count, longest = F.size(rolling), _LONGEST * min_lines
 
     def boundary(own: Column, line: Column) -> Column:
         near = (F.get(rolling, line + step) for step in range(1 - min_lines, min_lines) if step)
         has_room = (line + 1).between(min_lines, count - min_lines)
         return F.when(reduce(and_, (own < other for other in near), has_room), line + 1)
 
+    def divided(start: Column, stop: Column) -> Column:
+        def span(first: Column) -> Column:
+            has_rest = first + longest + min_lines <= stop
+            end = F.when(has_rest, first + longest).otherwise(stop)
+            return F.struct(first.alias("start"), end.alias("stop"))
+
+        last_start = F.greatest(start, stop - min_lines)
+        return F.transform(F.sequence(start, last_start, F.lit(longest)), span)
+
     def between(cuts: Column) -> Column:
-        return F.zip_with(
-            F.array_prepend(cuts, 0),
-            F.array_append(cuts, count),
-            lambda start, stop: F.struct(start.alias("start"), stop.alias("stop")),
-        )
+        return F.flatten(F.zip_with(F.array_prepend(cuts, 0), F.array_append(cuts, count), divided))
 
     return let(F.array_compact(F.transform(rolling, boundary)), between)
 

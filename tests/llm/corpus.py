@@ -61,7 +61,8 @@ def odd_documents() -> list[tuple]:
 
 def documents(spark: SparkSession, rows: Iterable[tuple], schema: str = DOCUMENT) -> DataFrame:
     """The rows in several partitions, with extra columns whose names invite a clash."""
-    return frame(spark, schema, rows).repartition(3).withColumns(dict.fromkeys(CLASHING, F.lit("x")))
+    extra = dict.fromkeys(CLASHING, F.lit("x"))
+    return frame(spark, schema, rows).repartition(3).withColumns(extra)
 
 
 def stored(folder: str, table: str, *columns: str) -> list[tuple]:

@@ -112,7 +112,13 @@ def line_chunks(text: str | None, min_lines: int = 2) -> list[list[str]]:
             near = rolling[at + 1 - min_lines : at] + rolling[at + 1 : at + min_lines]
             if rolling[at] < min(near):
                 chunks.append([])
-    return chunks
+    bounded = []
+    for chunk in chunks:
+        while len(chunk) >= 9 * min_lines:
+            bounded.append(chunk[: 8 * min_lines])
+            del chunk[: 8 * min_lines]
+        bounded.append(chunk)
+    return bounded
 
 
 def repeated_line_chunks(docs: list, min_lines: int = 2) -> list[tuple]:

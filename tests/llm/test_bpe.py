@@ -35,7 +35,8 @@ def test_ids_and_decoded_texts_equal_the_librarys(name, monkeypatch):
     texts += [f"a{chr(code)}1" for code in range(0, 0x20000, 7) if not 0xD800 <= code < 0xE000]
     texts += ["=" * length for length in range(90, 100)] + [words(1, 5000).replace(" ", "")]
     ids = pa.concat_arrays(list(tokenizer.encode_batches([pa.array(texts)])))
-    assert ids.to_pylist() == [one.ids for one in known.encode_batch(texts, add_special_tokens=False)]
+    expected = known.encode_batch(texts, add_special_tokens=False)
+    assert ids.to_pylist() == [one.ids for one in expected]
     decoded = pa.concat_arrays(list(tokenizer.decode_batches([ids]))).to_pylist()
     assert decoded == known.decode_batch(ids.to_pylist(), skip_special_tokens=False)
 
@@ -60,7 +61,8 @@ def test_byte_level_tokens_decode_to_the_very_text(spark):
 
 def test_broken_bytes_and_unknown_ids_do_not_stop_a_job(spark):
     tokenizer = jobs.load_tokenizer(BYTE_LEVEL)
-    broken = bpe.encode(spark.range(1).select(F.lit(b"a\xff").cast("string").alias("text")), tokenizer)
+    text = F.lit(b"a\xff").cast("string").alias("text")
+    broken = bpe.encode(spark.range(1).select(text), tokenizer)
     lists = spark.createDataFrame([(None,), ([64, None, -1, 10**6, 65],)], "ids array<int>")
     decoded = bpe.decode(lists.union(broken.select("ids")), tokenizer)
     assert tuples(decoded.select("decoded")) == [("",), ("ab",), ("a�",)]

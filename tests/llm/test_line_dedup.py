@@ -40,7 +40,14 @@ def test_a_block_is_found_however_far_it_is_shifted_but_a_lone_line_stays(spark)
     assert set(removed.values()) == {0}
 
 
-def test_colliding_hashes_remove_nothing_more_also_without_broadcasts(spark, configure, monkeypatch):
+def test_a_long_run_of_one_line_is_cut_all_the_same(spark):
+    rows = [(count, "\n".join([f"line {count}"] * count)) for count in (17, 18, 33, 3200)]
+    cut = line_dedup.remove_repeated_chunks(documents(spark, rows))
+    assert_rows(cut.select(*COLUMNS), plain.repeated_line_chunks(rows))
+    assert tuples(cut.where("n_removed > 0").select("doc_id", "n_removed")) == [(3200, 3184)]
+
+
+def test_colliding_hashes_remove_nothing_more_without_broadcasts(spark, configure, monkeypatch):
     def colliding(*arguments, chunks=line_dedup.line_chunks):
         return chunks(*arguments).withColumn("hash", F.col("hash") % 2)
 

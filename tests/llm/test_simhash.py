@@ -34,7 +34,7 @@ def test_no_close_pair_is_missed_in_any_segment(spark, distance, bucket_rows):
         prints |= {centre, *(centre ^ 1 << bit for bit in range(64))}
         prints |= {centre ^ 1 << draw.randrange(64) ^ 1 << draw.randrange(64) for _ in range(60)}
     signed = {one: one - (one >> 63 << 64) for one in prints}
-    close = (pair for pair in combinations(prints, 2) if (pair[0] ^ pair[1]).bit_count() <= distance)
+    close = ((a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= distance)
     nodes = frame(spark, "node bigint", [(one,) for one in signed.values()])
     found = simhash.close_pairs(nodes, distance, bucket_rows)
     once_each = found if bucket_rows > len(prints) else found.distinct()

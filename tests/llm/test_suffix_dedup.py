@@ -54,7 +54,7 @@ def check(spark, rows: list[tuple], window: int = 400, **options) -> None:
 
 def test_the_job_matches_a_count_of_all_windows(spark, small_data):
     results = plain.repeated_bytes(stored(small_data, "documents", "doc_id", "text"))
-    expected = [(i, n, n - len(kept), spans, plain.sha256(kept)) for i, n, spans, kept, _ in results]
+    expected = [(i, n, n - len(kept), cuts, plain.sha256(kept)) for i, n, cuts, kept, _ in results]
     assert_rows(jobs.repeated_bytes(spark, small_data), expected)
 
 
