@@ -2,7 +2,7 @@
 
 Such a chain is a cycle whose logarithmic rates sum to more than zero. All books are searched at
 once, with joins. Dead ends are peeled off and chains are folded into single links, which takes
-rounds in proportion to the logarithm of their length. Bellman-Ford relaxation then runs on the
+passes in proportion to the logarithm of their length. Bellman-Ford relaxation then runs on the
 junctions that are left.
 
 A link joins the currencies ``low`` and ``high``. Its ways ``up`` and ``down`` each have a

@@ -81,7 +81,7 @@ def discard(*tables: DataFrame) -> None:
 
 def fixed_point(rows: DataFrame, step: Callable[[DataFrame], DataFrame], label: str) -> DataFrame:
     """Apply ``step`` until it marks no row as ``changed``, and return the result as a working
-    table. Every round is stored, and frees the one before."""
+    table. Every pass is stored, and frees the one before."""
     earlier = []
     while True:
         seen = Observation()

@@ -2,7 +2,7 @@
 
 Each alert depends on the one before, so an asset's messages must be walked in order. Few of them
 need to be: they are cut into stretches, and a stretch whose lowest and highest prices both lie in
-the anchor's band is passed over unread. Each round walks, for every asset, the next stretch that
+the anchor's band is skipped unread. Each pass walks, for every asset, the next stretch that
 leaves the band.
 """
 
@@ -26,7 +26,7 @@ _ANCHORING = "seq bigint, id string, polled_at timestamp, priceUsd double, ancho
 _ALERT = f"{_ANCHORING}, direction string"
 _ANCHOR = "id string, priceUsd double, batch bigint"
 
-# No batch takes more rounds than this.
+# No batch takes more passes than this.
 _MOST_STRETCHES = 64
 
 Batches = Iterator[pa.RecordBatch]

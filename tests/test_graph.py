@@ -24,7 +24,7 @@ def chain() -> list[str]:
 
 
 @pytest.fixture
-def rounds(monkeypatch) -> list[str]:
+def passes(monkeypatch) -> list[str]:
     """The folder of every working table, which is one for each round of a loop."""
     folders, new_folder = [], lineage.scratch_folder
 
@@ -44,15 +44,15 @@ def test_a_long_chain_is_one_component(spark, chain):
     assert_same_rows(components.trading_components(rows), expected)
 
 
-def test_hops_and_prices_follow_a_chain_to_its_end_in_few_rounds(spark, chain, rounds):
+def test_hops_and_prices_follow_a_chain_to_its_end_in_few_passes(spark, chain, passes):
     rows = markets(spark, [quote(2.0, baseId=base, quoteId=paid) for paid, base in pairwise(chain)])
     rates = staged(spark, RATES, [{"id": chain[0], "type": "fiat", "rateUsd": 1.0}])
     hops = [(token, depth, chain[0]) for depth, token in enumerate(chain)]
     assert_same_rows(reach.fiat_hops(rows, rates), hops)
     prices = [(token, depth, 2.0**depth) for depth, token in enumerate(chain)]
     assert_same_rows(reach.implied_usd_prices(rows, rates), prices)
-    assert len(rounds) < 45
-    assert sum(files.exists(spark, folder) for folder in rounds) == 3
+    assert len(passes) < 45
+    assert sum(files.exists(spark, folder) for folder in passes) == 3
 
 
 def test_searches_agree_with_a_plain_one_on_trees_rings_and_islands(spark):
@@ -148,11 +148,11 @@ def test_long_marginal_and_tangled_cycles_are_found(spark, awkward_data):
     check_cycles(arbitrage.arbitrage_cycles(markets(spark, rows)), prices)
 
 
-def test_a_cycle_of_hundreds_of_trades_takes_few_rounds(spark, chain, rounds):
+def test_a_cycle_of_hundreds_of_trades_takes_few_passes(spark, chain, passes):
     rows = [quote(1.0, baseId=base, quoteId=paid) for base, paid in pairwise(chain)]
     rows.append(quote(2.0, baseId=chain[199], quoteId=chain[0]))
     (cycle,) = arbitrage.arbitrage_cycles(markets(spark, rows)).collect()
     start = chain.index(cycle.route[0])
     assert cycle.route == chain[start:200] + chain[: start + 1]
     assert cycle.gain == pytest.approx(2 * 0.999**200)
-    assert len(rounds) < 30
+    assert len(passes) < 30
