@@ -11,15 +11,16 @@ it arrives.
 from collections import defaultdict
 from collections.abc import Mapping
 from datetime import date, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.feeds import POLL_ORDER
 from quoteloom.functions.times import midnight, utc_day
 from quoteloom.operators.fanout import FanOut
 from quoteloom.operators.joins import attach
-from quoteloom.operators.lineage import Saved, checkpoint
+from quoteloom.operators.lineage import checkpoint
 from quoteloom.operators.stack import literal_rows, stack, union_all
 from quoteloom.plans.star import FACT_MARKETS
 from quoteloom.plans.wide import JOIN_KEYS, fan_outs, join_all, project, renamed, with_text_times
@@ -29,28 +30,54 @@ from quoteloom.sources.versioned import AppendedTable, VersionedTable
 
 _FACT_INPUTS = {*FACT_MARKETS.columns.values(), *(key for on in JOIN_KEYS.values() for key in on)}
 _LONG_AGO = date(1600, 1, 1)
-_PROGRESS = "source string, seq bigint, day date"
+_PROGRESS = "source string, seq bigint, day date, rows bigint"
 
 
-def _arrivals(rows: DataFrame, done: Row | None, through: date | None) -> Saved:
-    """The versions among the rows that no finished run has read, with the ``day`` of their first
-    poll. Publish numbers rise with arrival, so the scan can skip all others."""
+class _Mark(NamedTuple):
+    """Finished runs have read a table's ``rows`` up to this publish number and day of polls."""
+
+    seq: int = -(2**63)
+    day: date = _LONG_AGO
+    rows: int = 0
+
+
+def _polled_by(day: date) -> Column:
+    return F.col("polled_at") < midnight(day + timedelta(days=1))
+
+
+def _arrivals(rows: DataFrame, done: _Mark, through: date | None) -> tuple[DataFrame, _Mark]:
+    """The versions among the unread rows, with the ``day`` of their first poll, and the new mark.
+
+    Publish numbers rise with arrival, so the scan can skip what lies below the mark. Should the
+    table's size show that a row has slipped in there after all, everything is read again.
+    """
+    if done.rows:
+        beyond = rows.where((F.col("seq") > done.seq) | ~_polled_by(done.day))
+        is_as_left = rows.count() - beyond.count() == done.rows
+        rows, done = (beyond, done) if is_as_left else (rows, _Mark())
     if through:
-        rows = rows.where(F.col("polled_at") < midnight(through + timedelta(days=1)))
-    if done:
-        later_day = F.col("polled_at") >= midnight(done.day + timedelta(days=1))
-        rows = rows.where((F.col("seq") > done.seq) | later_day)
-    versions = rows.groupBy(*(name for name in rows.columns if name in _FACT_INPUTS)).agg(
+        rows = rows.where(_polled_by(through))
+    columns = [name for name in rows.columns if name in _FACT_INPUTS]
+    versions = rows.groupBy(*columns).agg(
         utc_day(F.min("polled_at")).alias("day"),
-        F.struct(F.max("seq").alias("seq"), utc_day(F.max("polled_at")).alias("day")).alias("last"),
+        utc_day(F.max("polled_at")).alias("last_day"),
+        F.max("seq").alias("seq"),
+        F.count("*").alias("rows"),
+    )
+    saved = checkpoint(
+        versions,
+        seq=F.greatest(F.max("seq"), F.lit(done.seq)),
+        day=F.greatest(F.max("last_day"), F.lit(done.day)),
+        read=F.coalesce(F.sum("rows"), F.lit(0)) + done.rows,
     )
-    return checkpoint(versions, seq=F.max("last.seq"), day=F.max("last.day"))
+    mark = _Mark(saved.figures["seq"], saved.figures["day"], saved.figures["read"])
+    return saved.frame.select(*columns, "day"), mark
 
 
 def _dated(arrived: DataFrame, table: str, fact: AppendedTable, earliest: date) -> DataFrame:
     """All versions of a table with the day on which they are merged: ``_LONG_AGO`` if they have
     been, and never before ``earliest`` otherwise."""
-    columns = arrived.drop("day", "last").schema
+    columns = arrived.drop("day").schema
     merged = fact.notes(table, columns)
     if fact.exists():
         arrived = checkpoint(attach(arrived, merged, columns.names, "anti")).frame
@@ -109,18 +136,17 @@ def merge_days(staging: Staging, path: str, through: date | None = None) -> Appe
     schema = ", ".join(f"{name} {kinds[source]}" for name, source in FACT_MARKETS.columns.items())
     fact = AppendedTable(spark, path, f"{schema}, load_day date")
     progress = VersionedTable(spark, f"{path}/_progress", _PROGRESS)
-    done = {row.source: row for row in progress.read().collect()}
-
-    def arrivals(name: str) -> tuple[str, Saved]:
-        return name, _arrivals(inputs[name], done.get(name), through)
-
-    arrived = dict(side_by_side(spark, arrivals, inputs))
-    reached = [(n, of.figures["seq"], of.figures["day"]) for n, of in arrived.items() if of.rows]
-    if not reached:
+    done = dict.fromkeys(inputs, _Mark())
+    done |= {name: _Mark(*mark) for name, *mark in progress.read().collect()}
+    last_day = max(mark.day for mark in done.values())
+    through = through and max(through, last_day)
+
+    found = side_by_side(spark, lambda name: _arrivals(inputs[name], done[name], through), inputs)
+    arrived, marks = (dict(zip(inputs, each)) for each in zip(*found))
+    if marks == done:
         return fact
-    last_day = max((row.day for row in done.values()), default=_LONG_AGO)
-    earliest = last_day + timedelta(days=any(day > last_day for *_, day in reached))
-    versions = {name: _dated(of.frame, name, fact, earliest) for name, of in arrived.items()}
+    earliest = last_day + timedelta(days=any(mark.day > last_day for mark in marks.values()))
+    versions = {name: _dated(rows, name, fact, earliest) for name, rows in arrived.items()}
 
     quotes = versions["markets"]
     joins = fan_outs(quotes, {name: versions[name] for name in JOIN_KEYS})
@@ -128,6 +154,5 @@ def merge_days(staging: Staging, path: str, through: date | None = None) -> Appe
     for day, gaining in _gaining_tables(versions).items():
         notes = {name: versions[name].where(F.col(f"{name}_since") == day) for name in gaining}
         fact.append(_added_on(day, gaining, quotes, dimensions), **notes)
-    marks = progress.read().union(literal_rows(spark, reached, _PROGRESS)).groupBy("source")
-    progress.replace(marks.agg(F.max("seq").alias("seq"), F.max("day").alias("day")))
+    progress.replace(literal_rows(spark, [(name, *marks[name]) for name in marks], _PROGRESS))
     return fact

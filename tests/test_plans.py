@@ -201,7 +201,7 @@ def test_late_rows_are_merged_and_old_ones_are_not_read_again(spark, tmp_path, m
     quotes += [quote(2.0), *(quote(price, polled_at=at(days=1)) for price in (1.0, 2.0, 3.0))]
     two_days = [(1.0, 1.0, 26), (1.0, 2.0, 27), (1.0, 3.0, 27)]
     assert merged() == two_days
-    rates.append({"id": "q", "rateUsd": 9.0})
+    rates.append({"id": "q", "rateUsd": 9.0, "seq": 0})
     everything = two_days + [(9.0, price, 27) for price in (1.0, 2.0, 3.0)]
     assert merged() == everything
     monkeypatch.delattr(incremental, "_dated")
