@@ -1,7 +1,8 @@
 """From raw documents to packed training tokens, in five stages.
 
 Each stage gets all that the one before has kept. All but the last return the columns that they
-were given, with ``n_chars`` brought up to date where they change a text.
+were given, with ``n_chars`` brought up to date where they change a text. Extra columns pass through
+whatever their names, nulls in them do not matter, and an empty table gives an empty table.
 """
 
 from collections.abc import Callable
@@ -28,27 +29,47 @@ def _shortened(docs: DataFrame, remove: Callable[[DataFrame], DataFrame]) -> Dat
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or are not mostly in one language of the corpus."""
+    """Drop the documents that have no letter or are not mostly in one language of the corpus.
+
+    Null and empty texts therefore go. A row without a ``lang`` or an id is judged like any other,
+    repeated rows share their fate, and if no row has a ``lang`` every text with a letter stays.
+    """
     return keep_identified(docs, fit_languages(docs.where(~held_out())))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep only the first copy of each chunk of lines. Documents that lose everything go."""
+    """Keep only the first copy of each chunk of lines. Documents that lose everything go.
+
+    The smallest id is first and a null id last. Rows that repeat both id and text are left to the
+    next stage, and null or empty texts stay as empty ones.
+    """
     return _shortened(docs, remove_repeated_chunks)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Exactly one row of a group stays, also of repeated rows or tied ids. A null id comes last, and
+    all texts without a word form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def deduplicate_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the strings of 400 bytes that still repeat. Documents that lose everything go."""
+    """Cut out the strings of 400 bytes that still repeat. Documents that lose everything go.
+
+    Every occurrence is cut, whatever its id, along with any character that a cut divides. Null or
+    empty texts stay as empty ones.
+    """
     return _shortened(docs, remove_repeated_bytes)
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of a document: its token ``ids`` and its place in a sequence."""
+    """One row for each piece of a document: its token ``ids`` and its place in a sequence.
+
+    Every row is packed, whatever its id. A null or empty text is one end token, and a long text
+    becomes as many pieces as it needs.
+    """
     pieces = cut_pieces(docs, load_tokenizer("byte_bpe_50k.json"))
     packed = pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
     place = "sequence_id", "offset"
