@@ -21,6 +21,7 @@ from quoteloom.llm.golay import INDEX_BITS, MOST_NEARBY, GolayDecoder
 from quoteloom.llm.groups import with_leader
 from quoteloom.operators.joins import attach
 from quoteloom.operators.lineage import checkpoint, discard, working_table
+from quoteloom.session import shuffle_partitions
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 65_535
@@ -118,7 +119,8 @@ def close_pairs(prints: DataFrame, max_distance: int = 2, bucket_rows: int = 64)
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     prints = docs.select("doc_id", document_key(), fingerprint(text_bytes(), shingle_words))
     prints = working_table(prints.toDF("doc_id", "document", "node"), "fingerprints")
-    distinct = prints.select("node").repartition("node").distinct()
+    # A fingerprint becomes many keys, so its few bytes must not decide the number of tasks.
+    distinct = prints.select("node").distinct().repartition(shuffle_partitions(docs), "node")
     links = working_table(close_pairs(distinct, max_distance), "close-fingerprints")
     groups = with_leader(prints, links, F.struct("document", "doc_id"))
     discard(links)
