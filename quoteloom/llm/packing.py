@@ -16,12 +16,13 @@ from quoteloom.llm.batches import binary_array, offsets_of, ranges
 from quoteloom.llm.bpe import BytePairTokenizer, tokenizable_text
 from quoteloom.llm.columns import spare_name
 from quoteloom.llm.packing_plan import Pattern, plan_sequences
-from quoteloom.operators.lineage import checkpoint, working_table
+from quoteloom.operators.lineage import working_table
+from quoteloom.operators.stack import literal_rows
+from quoteloom.session import shuffle_partitions
 
 ID_TYPE = np.dtype("<u4")
 
-# The pieces of one length are numbered in this many independent groups.
-_STRIPES = 1024
+_STRIPES_PER_PARTITION = 4
 
 
 def cut_pieces(
@@ -64,9 +65,15 @@ def cut_pieces(
     return texts.mapInArrow(cut, schema)
 
 
-def _numbered(pieces: DataFrame) -> DataFrame:
-    """Add each piece's ``number`` among those of its length, without gathering any length."""
-    striped = pieces.withColumn("stripe", F.pmod(F.xxhash64("piece"), F.lit(_STRIPES)))
+def _numbered(pieces: DataFrame, histogram: dict[int, int]) -> DataFrame:
+    """Add each piece's ``number`` among those of its length. A length is numbered in stripes, the
+    more the commoner it is, so that none is more than a fraction of one task's work."""
+    spark, total = pieces.sparkSession, sum(histogram.values())
+    wanted = _STRIPES_PER_PARTITION * shuffle_partitions(pieces)
+    shares = [(length, count * wanted // total + 1) for length, count in histogram.items()]
+    shares = F.broadcast(literal_rows(spark, shares, "length bigint, stripes bigint"))
+    stripe = F.pmod(F.xxhash64("piece"), F.col("stripes")).alias("stripe")
+    striped = pieces.join(shares, "length").select("piece", "length", stripe)
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("stripe"))
     stripes = striped.groupBy("length", "stripe").count().withColumn("so_far", so_far)
     place = F.row_number().over(Window.partitionBy("length", "stripe").orderBy("piece"))
@@ -82,9 +89,8 @@ def _slots(spark: SparkSession, plan: list[Pattern]) -> DataFrame:
             slots.append((length, placed[length], repeats, sequences, offset))
             placed[length] += repeats
         sequences += repeats
-    columns = np.array(slots, np.int64).reshape(-1, 5).T
-    names = ["length", "first_number", "repeats", "first_sequence", "offset"]
-    return spark.createDataFrame(pa.table(list(columns), names))
+    names = "length", "first_number", "repeats", "first_sequence", "offset"
+    return literal_rows(spark, slots, ", ".join(f"{name} bigint" for name in names))
 
 
 def pack(pieces: DataFrame, window: int = 2048, depth: int = 3) -> DataFrame:
@@ -96,14 +102,15 @@ def pack(pieces: DataFrame, window: int = 2048, depth: int = 3) -> DataFrame:
     name = spare_name(pieces)
     pieces = working_table(pieces.withColumn(name, F.monotonically_increasing_id()), "pieces")
     lengths = pieces.select(F.col(name).alias("piece"), "length")
-    plan = plan_sequences(dict(lengths.groupBy("length").count().collect()), window, depth)
+    histogram = dict(lengths.groupBy("length").count().collect())
+    slots = _slots(pieces.sparkSession, plan_sequences(histogram, window, depth))
 
     turn = F.col("number") - F.col("first_number")
-    slotted = _numbered(lengths).join(F.broadcast(_slots(pieces.sparkSession, plan)), "length")
+    slotted = _numbered(lengths, histogram).join(F.broadcast(slots), "length")
     places = slotted.where(turn.between(0, F.col("repeats") - 1)).select(
         F.col("piece").alias(name), (F.col("first_sequence") + turn).alias("sequence_id"), "offset"
     )
-    return pieces.drop("sequence_id", "offset").join(checkpoint(places).join_side, name).drop(name)
+    return pieces.drop("sequence_id", "offset").join(places, name).drop(name)
 
 
 def assemble(packed: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
