@@ -7,6 +7,7 @@ their number of copies.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from quoteloom.llm.induced_sort import permuted_common_prefixes, suffix_array
 from quoteloom.llm.spans import apply_spans, covered, merge_spans, outside
 from quoteloom.operators.joins import attach
 from quoteloom.operators.lineage import checkpoint, discard, working_table
+from quoteloom.session import freeing_shuffles
 
 _END, _SEPARATOR = 0, 1
 
@@ -94,9 +96,14 @@ def _distinct_segments(texts: DataFrame, places: DataFrame) -> DataFrame:
     orders = distinct.groupBy("first.document").agg(F.sort_array(F.collect_list(wanted)))
     holders = texts.select("document", "content").dropDuplicates(["document"])
     served = holders.join(orders.toDF("document", "wanted").hint("merge"), "document")
-    content = F.substring("content", F.col("start") + 1, F.col("stop") - F.col("start"))
-    segments = served.select("content", F.inline("wanted"))
-    return segments.select("anchor", "digest", "copies", content.alias("content"))
+
+    def read(content: Column, one: Column) -> Column:
+        own = F.substring(content, one["start"] + 1, one["stop"] - one["start"])
+        return one.dropFields("start", "stop").withField("content", own)
+
+    # Cut before they are exploded, or each segment would be made from a copy of its whole text.
+    segments = let(F.col("content"), lambda whole: F.transform("wanted", partial(read, whole)))
+    return served.select(F.inline(segments))
 
 
 def _repeated_spans(texts: DataFrame, window: int, slack: int, shard_bytes: int) -> DataFrame:
@@ -108,7 +115,8 @@ def _repeated_spans(texts: DataFrame, window: int, slack: int, shard_bytes: int)
     """
     places = _shared_places(texts, Winnower(window, window - slack))
     segments = working_table(_distinct_segments(texts, places), "distinct-segments")
-    most = max(shard_bytes // (3 * window), 1)
+    # Segments are shorter than three windows, so no anchor fills more than a quarter of a shard.
+    most = max(shard_bytes // (12 * window), 1)
     crowded = checkpoint(segments.groupBy("anchor").count().where(F.col("count") > most))
     used = [places, segments]
     if crowded.rows and slack:
@@ -155,8 +163,9 @@ def remove_repeated_bytes(
     """
     texts = docs.select(document_key(), F.lit(1).cast("bigint"), text_bytes())
     texts = texts.toDF("document", "copies", "content")
-    found = _repeated_spans(texts, min_bytes, min_bytes * 4 // 5, shard_bytes)
-    merged = merge_spans(found)
+    with freeing_shuffles(docs.sparkSession):
+        found = _repeated_spans(texts, min_bytes, min_bytes * 4 // 5, shard_bytes)
+        merged = merge_spans(found)
     discard(found)
 
     def cut(content: Column, spans: Column) -> Column:
