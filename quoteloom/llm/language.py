@@ -58,7 +58,6 @@ def fit_languages(
     """
     usable = labelled.where(F.col("lang").isNotNull() & text().rlike(r"\p{L}"))
     usable = usable.select(F.col("lang").cast("string"), text_bytes()).toDF("lang", "content")
-    sample = bounded_sample(usable, max_documents, "content", "lang")
 
     size = F.length("content").cast("bigint")
     count = F.least(F.greatest(F.floor(size / WINDOW_BYTES), F.lit(1)), F.lit(windows_each))
@@ -66,7 +65,10 @@ def fit_languages(
         F.sequence(F.lit(0), count - 1),
         lambda nth: F.substring("content", (nth * size / count + 1).cast("int"), WINDOW_BYTES),
     )
-    examples = sample.select("lang", F.explode(excerpts).alias("excerpt")).toArrow()
+    # Only the excerpts leave the scan, so the sample is bounded in bytes as well.
+    excerpted = usable.select("lang", F.xxhash64("content").alias("hash"), excerpts.alias("own"))
+    sample = bounded_sample(excerpted, max_documents, "hash", "lang")
+    examples = sample.select("lang", F.explode("own").alias("excerpt")).toArrow()
     if not len(examples):
         return LanguageModel([], None)
     examples = examples.sort_by([("lang", "ascending"), ("excerpt", "ascending")])
