@@ -21,7 +21,7 @@ from tokenizers.pre_tokenizers import Split
 
 from quoteloom.llm.batches import binary_array, bounds, offsets_of, portions, raw_bytes
 from quoteloom.llm.bpe_merges import Merges
-from quoteloom.llm.columns import text
+from quoteloom.llm.columns import text, with_fields
 
 # The two published patterns by which text is split into words: with its white space, and without.
 SPACED_WORDS = (
@@ -204,3 +204,15 @@ def decode(rows: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
         return tokenizer.decode_batches(batches)
 
     return rows.withColumn("decoded", token_text("ids"))
+
+
+def round_trip(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker for each task instead of two."""
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def ids_and_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in tokenizer.encode_batches(batches):
+            decoded = pa.concat_arrays(list(tokenizer.decode_batches([ids])))
+            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    return with_fields(docs, ids_and_text(tokenizable_text()))

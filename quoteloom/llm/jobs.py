@@ -75,7 +75,7 @@ def document_languages(spark: SparkSession, data: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data: str) -> DataFrame:
     """Encode every document with the word-level tokenizer, and decode it again."""
     tokenizer = load_tokenizer("word_bpe_49k.json")
-    return bpe.decode(bpe.encode(read_table(spark, data), tokenizer), tokenizer).select(
+    return bpe.round_trip(read_table(spark, data), tokenizer).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
