@@ -1,10 +1,11 @@
 """The Spark session and the shared folder in which jobs keep their working data."""
 
+import gc
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor, wait
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -51,10 +52,11 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
-def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """Free the shuffle files of each action in a ``with`` block as it ends. Otherwise those of a
-    job's successive steps pile up until some garbage collection happens to find them."""
-    return configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark's cleaner remove the shuffle files of finished steps now. It finds them only after
+    a garbage collection, which it otherwise asks for twice an hour."""
+    gc.collect()
+    spark._jvm.System.gc()
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
