@@ -25,6 +25,7 @@ from quoteloom.llm.suffix_automaton import PACKED_BYTES_PER_WORD, SuffixAutomato
 from quoteloom.operators import lineage
 from quoteloom.operators.joins import attach
 from quoteloom.operators.lineage import checkpoint, discard, working_table
+from quoteloom.session import free_shuffles
 
 _HOME_WORDS = 1024
 _PLACE = ["document", "offset"]
@@ -80,6 +81,7 @@ def _shared_stretches(texts: DataFrame, window: int, gram: int) -> DataFrame:
     schema = "offset int, content binary, words int, home bigint, follows boolean, leads boolean"
     stretches = working_table(explode_content(served, ["document"], _stretches, schema), "shared")
     discard(segments)
+    free_shuffles(texts.sparkSession)
     return stretches
 
 

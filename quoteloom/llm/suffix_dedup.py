@@ -23,7 +23,7 @@ from quoteloom.llm.induced_sort import permuted_common_prefixes, suffix_array
 from quoteloom.llm.spans import apply_spans, covered, merge_spans, outside
 from quoteloom.operators.joins import attach
 from quoteloom.operators.lineage import checkpoint, discard, working_table
-from quoteloom.session import freeing_shuffles
+from quoteloom.session import free_shuffles
 
 _END, _SEPARATOR = 0, 1
 
@@ -115,6 +115,7 @@ def _repeated_spans(texts: DataFrame, window: int, slack: int, shard_bytes: int)
     """
     places = _shared_places(texts, Winnower(window, window - slack))
     segments = working_table(_distinct_segments(texts, places), "distinct-segments")
+    free_shuffles(texts.sparkSession)
     # Segments are shorter than three windows, so no anchor fills more than a quarter of a shard.
     most = max(shard_bytes // (12 * window), 1)
     crowded = checkpoint(segments.groupBy("anchor").count().where(F.col("count") > most))
@@ -163,9 +164,8 @@ def remove_repeated_bytes(
     """
     texts = docs.select(document_key(), F.lit(1).cast("bigint"), text_bytes())
     texts = texts.toDF("document", "copies", "content")
-    with freeing_shuffles(docs.sparkSession):
-        found = _repeated_spans(texts, min_bytes, min_bytes * 4 // 5, shard_bytes)
-        merged = merge_spans(found)
+    found = _repeated_spans(texts, min_bytes, min_bytes * 4 // 5, shard_bytes)
+    merged = merge_spans(found)
     discard(found)
 
     def cut(content: Column, spans: Column) -> Column:
