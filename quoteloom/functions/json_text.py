@@ -28,6 +28,8 @@ _INTEGER = r"(?:0|-?+[1-9]\d*+)(?![.eE])"
 _UP_TO_NEXT_MASK = (
     rf'\G((?:{_MEMBER}|[^"\d-]++|{_INTEGER})*+)(?:({_NUMBER})(?!\s*+:)|"({_CHARACTERS})")'
 )
+# Without an array, a bare fraction or a minus zero there is nothing to mask.
+_MASKABLE = r"\[|:\s*+(?:-0|-?+\d++[.eE])"
 _MASK = rf'"?{_MARK}([-+.\deE]+){_MARK}"?|{_MARK}{_MARK}'
 
 
@@ -38,6 +40,7 @@ def _unmasked(text: Column) -> Column:
 def _read_object(text: Column, kind: str, use: Callable[[Column], Column]) -> Column:
     """``use`` of the masked object, as a ``kind`` that has room for the member ``_MARK``."""
     masked = F.regexp_replace(text, _UP_TO_NEXT_MASK, f'$1"{_MARK}$2{_MARK}$3"')
+    masked = F.when(text.rlike(_MASKABLE), masked).otherwise(text)
     framed = F.concat(F.lit(f'{{"{_MARK}":['), masked, F.lit(f',{{"{_MARK}":"end"}}]}}'))
     parsed = F.from_json(framed, f"{_MARK} array<{kind}>, broken string", _STRICT)
 
