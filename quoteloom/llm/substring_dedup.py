@@ -77,10 +77,14 @@ def _shared_stretches(texts: DataFrame, window: int, gram: int) -> DataFrame:
     )
     shared = attach(segments, holders.where(F.col("first.rank") < F.col("last")), ["anchor"])
     orders = shared.groupBy(*_PLACE).agg(F.sort_array(F.collect_set(described)).alias("segments"))
+    orders = working_table(orders, "shared-segments")
+    discard(segments)
+    free_shuffles(texts.sparkSession)
+
     served = texts.dropDuplicates(_PLACE).join(orders.hint("merge"), _PLACE)
     schema = "offset int, content binary, words int, home bigint, follows boolean, leads boolean"
     stretches = working_table(explode_content(served, ["document"], _stretches, schema), "shared")
-    discard(segments)
+    discard(orders)
     free_shuffles(texts.sparkSession)
     return stretches
 
