@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # The characters that separate words, which are also those at which ``bytes.split`` splits.
 BLANKS = " \t\n\x0b\x0c\r"
 
+DOCUMENT_KEY = "struct<rank: bigint, text_hash: bigint>"
+
 
 def text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -20,7 +22,9 @@ def text_bytes() -> Column:
 def document_key() -> Column:
     """What tells documents apart even if ids are null or repeated. It sorts by id, nulls last."""
     rank = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1))
-    return F.struct(rank.alias("rank"), F.xxhash64(text()).alias("text_hash"))
+    # Stored keys come back with nullable fields. Were these not nullable too, a join of the two
+    # would add that cast itself, and shuffle anew texts that are already partitioned by their key.
+    return F.struct(rank, F.xxhash64(text())).cast(DOCUMENT_KEY)
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:

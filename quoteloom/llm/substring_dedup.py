@@ -19,7 +19,7 @@ from xxhash import xxh3_64_intdigest
 
 from quoteloom.llm.anchors import Winnower
 from quoteloom.llm.batches import explode_content
-from quoteloom.llm.columns import BLANKS, document_key, let, text, text_bytes
+from quoteloom.llm.columns import BLANKS, DOCUMENT_KEY, document_key, let, text, text_bytes
 from quoteloom.llm.spans import apply_spans, covered, items_outside, merge_spans
 from quoteloom.llm.suffix_automaton import PACKED_BYTES_PER_WORD, SuffixAutomaton
 from quoteloom.operators import lineage
@@ -48,6 +48,15 @@ def _stretches(offset: int, content: bytes, segments: list[dict]) -> Iterator[tu
         yield offset + stretch["start"], b" ".join(run), len(run), stretch["home"], *roles
 
 
+def _with_orders(texts: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each distinct text with its ``segments``. The key is one column of one type, so that the
+    join can use the shuffle that made the texts distinct even where the offset is a constant."""
+    place = F.struct(*_PLACE).cast(f"struct<document: {DOCUMENT_KEY}, offset: int>").alias("place")
+    distinct = texts.select(place, "content").dropDuplicates(["place"])
+    served = distinct.join(orders.select(place, "segments").hint("merge"), "place")
+    return served.select("place.*", "content", "segments")
+
+
 def _shared_stretches(texts: DataFrame, window: int, gram: int) -> DataFrame:
     """A working table of the stretches whose anchors other documents have too.
 
@@ -81,7 +90,7 @@ def _shared_stretches(texts: DataFrame, window: int, gram: int) -> DataFrame:
     discard(segments)
     free_shuffles(texts.sparkSession)
 
-    served = texts.dropDuplicates(_PLACE).join(orders.hint("merge"), _PLACE)
+    served = _with_orders(texts, orders)
     schema = "offset int, content binary, words int, home bigint, follows boolean, leads boolean"
     stretches = working_table(explode_content(served, ["document"], _stretches, schema), "shared")
     discard(orders)
@@ -141,7 +150,7 @@ def _match(passages: DataFrame, stretches: DataFrame, window: int, shard_words:
                 yield pa.record_batch({"document": documents, "start": starts, "stop": stops})
 
     met = attach(parcels, automata.hint("broadcast" if fits else "merge"), ["shard"])
-    schema = "document struct<rank: bigint, text_hash: bigint>, start int, stop int"
+    schema = f"document {DOCUMENT_KEY}, start int, stop int"
     return met.select("automaton", "stretches").mapInArrow(stream, schema)
 
 
