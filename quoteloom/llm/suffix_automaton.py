@@ -1,7 +1,9 @@
 """The suffix automaton (Blumer et al.) of one shard of passages, over words."""
 
 import pickle
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import zstandard
 
@@ -13,64 +15,80 @@ PACKED_BYTES_PER_WORD = 96
 _SEPARATOR = b""
 
 
-class SuffixAutomaton:
-    """Accepts every run of words in the passages, and knows the first document that has it.
+class SuffixAutomaton(NamedTuple):
+    """Accepts every run of words in the passages, and knows the ``first`` document that has it.
 
     A state stands for runs that end at the same places. Its ``link`` leads to their longest suffix
     that ends elsewhere too, and ``longest`` is the length of the longest of them.
+
+    The states of the text's prefixes come first and in order, so the word ``onward`` leads from
+    each to the next. Most have no other move, and only the rest need a table in ``branches``.
     """
 
-    def __init__(self, moves: list[dict], link: list[int], longest: list[int], first: list[int]):
-        self.moves, self.link, self.longest, self.first = moves, link, longest, first
+    onward: list[bytes | None]
+    branches: dict[int, dict[bytes, int]]
+    link: list[int]
+    first: list[int]
+    longest: list[int]
 
     @classmethod
     def of(cls, passages: Iterable[tuple[int, bytes]]) -> "SuffixAutomaton":
         """Build it from pairs of a document's rank and a passage of that document."""
-        moves, link, longest, first = [{}], [-1], [0], [0]
-        spellings, last = {}, 0
+        words, first, spellings = [], [0], {}
         for rank, passage in sorted(passages):
-            for word in (*passage.split(), _SEPARATOR):
-                word = spellings.setdefault(word, word)
-                state, last = last, len(moves)
-                moves.append({})
-                link.append(0)
+            own = [*passage.split(), _SEPARATOR]
+            words += map(spellings.setdefault, own, own)
+            first += [rank] * len(own)
+        onward, branches = [*words, None], defaultdict(dict)
+        link, longest = [-1] + [0] * len(words), list(range(len(onward)))
+        for last, word in enumerate(words, 1):
+            state = link[last - 1]
+            while state >= 0:
+                is_onward = onward[state] == word
+                known = state + 1 if is_onward else branches[state].setdefault(word, last)
+                if known != last:
+                    link[last] = known
+                    break
+                state = link[state]
+            if state >= 0 and longest[known] > longest[state] + 1:
+                shorter = len(link)
+                branches[shorter] = dict(branches.get(known, ()))
+                if onward[known] is not None:
+                    branches[shorter][onward[known]] = known + 1
+                onward.append(None)
+                link.append(link[known])
                 longest.append(longest[state] + 1)
-                first.append(rank)
-                while state >= 0 and word not in moves[state]:
-                    moves[state][word] = last
+                first.append(first[known])
+                link[known] = link[last] = shorter
+                while state >= 0 and branches[state].get(word) == known:
+                    branches[state][word] = shorter
                     state = link[state]
-                if state < 0:
-                    continue
-                known = link[last] = moves[state][word]
-                if longest[known] > longest[state] + 1:
-                    shorter = len(moves)
-                    moves.append(moves[known].copy())
-                    link.append(link[known])
-                    longest.append(longest[state] + 1)
-                    first.append(first[known])
-                    link[known] = link[last] = shorter
-                    while state >= 0 and moves[state][word] == known:
-                        moves[state][word] = shorter
-                        state = link[state]
-        return cls(moves, link, longest, first)
+        return cls(onward, dict(branches), link, first, longest)
 
     def pack(self) -> bytes:
-        return zstandard.compress(pickle.dumps((self.moves, self.link, self.longest, self.first)))
+        """The length of a prefix is the number of its state, and is left out."""
+        *tables, longest = self
+        prefixes = self.onward.index(None) + 1
+        return zstandard.compress(pickle.dumps((*tables, prefixes, longest[prefixes:])))
 
     @classmethod
     def unpack(cls, packed: bytes) -> "SuffixAutomaton":
-        return cls(*pickle.loads(zstandard.decompress(packed)))
+        *tables, prefixes, others = pickle.loads(zstandard.decompress(packed))
+        return cls(*tables, [*range(prefixes), *others])
 
     def matching_statistics(self, words: Iterable[bytes], rank: int) -> Iterator[int]:
         """For each word, the longest run ending there that a document before ``rank`` has."""
-        moves, link, longest, first = self.moves, self.link, self.longest, self.first
+        onward, branches, link, first, longest = self
         state = length = 0
         for word in words:
-            while state and word not in moves[state]:
+            while state >= 0 and onward[state] != word and word not in branches.get(state, ()):
                 state = link[state]
                 length = longest[state]
-            state = moves[state].get(word, 0)
-            length = length + 1 if state else 0
+            if state < 0:
+                state = length = 0
+            else:
+                state = state + 1 if onward[state] == word else branches[state][word]
+                length += 1
             while state and first[state] >= rank:
                 state = link[state]
                 length = longest[state]
