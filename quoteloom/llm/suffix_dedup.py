@@ -125,6 +125,8 @@ def _repeated_spans(texts: DataFrame, window: int, slack: int, shard_bytes: int)
         common = attach(segments, crowded.join_side, ["anchor"], "semi")
         common = common.select(F.col("digest").alias("document"), "copies", "content")
         used.append(inner := _repeated_spans(common, window, slack // 8, shard_bytes))
+        # Merged, a segment has at most two spans to hand to each of its places.
+        inner = merge_spans(inner).frame.select("document", F.inline("spans"))
         inner = inner.select("document", "start", F.col("stop") - F.col("start"))
         found = _search_shards(rare, window, shard_bytes).union(inner)
     else:
