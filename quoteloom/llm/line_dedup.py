@@ -2,7 +2,8 @@
 
 A rolling hash runs over the hashes of a document's lines, and a chunk ends wherever it has a local
 minimum. A boundary thus depends on the few lines around it alone: text added above or below a
-block does not move the boundaries inside it.
+block does not move the boundaries inside it. In a run of equal lines the hashes tie and there is no
+minimum, so a stretch with ties is cut into the shortest chunks allowed, which then repeat.
 """
 
 from functools import reduce
@@ -16,7 +17,7 @@ from quoteloom.llm.spans import apply_spans, covered, items_outside, merge_spans
 from quoteloom.operators.joins import attach
 from quoteloom.operators.lineage import checkpoint, discard, working_table
 
-# A run of equal lines has no local minimum. It is cut after this many times the least length.
+# A stretch with neither a local minimum nor a tie is cut after this many times the least length.
 _LONGEST = 8
 
 
@@ -48,13 +49,17 @@ def _chunk_spans(rolling: Column, min_lines: int) -> Column:
         return F.when(reduce(and_, (own < other for other in near), has_room), line + 1)
 
     def divided(start: Column, stop: Column) -> Column:
-        def span(first: Column) -> Column:
-            has_rest = first + longest + min_lines <= stop
-            end = F.when(has_rest, first + longest).otherwise(stop)
-            return F.struct(first.alias("start"), end.alias("stop"))
+        def every(stride: Column) -> Column:
+            def span(first: Column) -> Column:
+                has_rest = first + stride + min_lines <= stop
+                end = F.when(has_rest, first + stride).otherwise(stop)
+                return F.struct(first.alias("start"), end.alias("stop"))
 
-        last_start = F.greatest(start, stop - min_lines)
-        return F.transform(F.sequence(start, last_start, F.lit(longest)), span)
+            last_start = F.greatest(start, stop - min_lines)
+            return F.transform(F.sequence(start, last_start, stride), span)
+
+        tied = F.size(F.array_distinct(F.slice(rolling, start + 1, stop - start))) < stop - start
+        return let(F.when(tied, min_lines).otherwise(longest), every)
 
     def between(cuts: Column) -> Column:
         return F.flatten(F.zip_with(F.array_prepend(cuts, 0), F.array_append(cuts, count), divided))

@@ -112,11 +112,13 @@ def line_chunks(text: str | None, min_lines: int = 2) -> list[list[str]]:
             near = rolling[at + 1 - min_lines : at] + rolling[at + 1 : at + min_lines]
             if rolling[at] < min(near):
                 chunks.append([])
-    bounded = []
+    bounded, unread = [], iter(rolling)
     for chunk in chunks:
-        while len(chunk) >= 9 * min_lines:
-            bounded.append(chunk[: 8 * min_lines])
-            del chunk[: 8 * min_lines]
+        tied = len({next(unread) for _ in chunk}) < len(chunk)
+        stride = min_lines if tied else 8 * min_lines
+        while len(chunk) >= stride + min_lines:
+            bounded.append(chunk[:stride])
+            del chunk[:stride]
         bounded.append(chunk)
     return bounded
 

@@ -44,7 +44,21 @@ def test_a_long_run_of_one_line_is_cut_all_the_same(spark):
     rows = [(count, "\n".join([f"line {count}"] * count)) for count in (17, 18, 33, 3200)]
     cut = line_dedup.remove_repeated_chunks(documents(spark, rows))
     assert_rows(cut.select(*COLUMNS), plain.repeated_line_chunks(rows))
-    assert tuples(cut.where("n_removed > 0").select("doc_id", "n_removed")) == [(3200, 3184)]
+    assert_rows(cut.select("doc_id", "n_removed"), [(17, 12), (18, 16), (33, 28), (3200, 3198)])
+
+
+@pytest.mark.parametrize(("min_lines", "period"), [(2, 1), (4, 1), (4, 2)])
+def test_a_short_run_amid_other_lines_leaves_one_chunk_and_its_ends(spark, min_lines, period):
+    runs = {count: [lines(count, period)] * count for count in range(4 * min_lines - 1, 50)}
+    rows = [
+        (count, "\n".join([lines(100 + count, 1 + count % 5), *run, lines(200 + count, 3)]))
+        for count, run in runs.items()
+    ]
+    cut = line_dedup.remove_repeated_chunks(documents(spark, rows), min_lines)
+    assert_rows(cut.select(*COLUMNS), plain.repeated_line_chunks(rows, min_lines))
+    for count, _, removed, text in tuples(cut.select(*COLUMNS)):
+        assert min_lines <= count * period - removed < 4 * min_lines - 1
+        assert set(text.split("\n")) == set(dict(rows)[count].split("\n"))
 
 
 def test_colliding_hashes_remove_nothing_more_without_broadcasts(spark, configure, monkeypatch):
