@@ -4,6 +4,9 @@ A rolling hash runs over the hashes of a document's lines, and a chunk ends wher
 minimum. A boundary thus depends on the few lines around it alone: text added above or below a
 block does not move the boundaries inside it. In a run of equal lines the hashes tie and there is no
 minimum, so a stretch with ties is cut into the shortest chunks allowed, which then repeat.
+
+Blank lines have no say in the boundaries and do not count towards a chunk's length. Each goes with
+the line before it, or with the first chunk if it opens the document.
 """
 
 from functools import reduce
@@ -25,6 +28,12 @@ def _lines() -> Column:
     return F.when(text() != "", F.split(text(), "\n")).otherwise(F.array())
 
 
+def _filled(lines: Column) -> Column:
+    """The numbers of the lines that are not blank."""
+    numbers = F.transform(lines, lambda line, number: F.when(line.rlike(f"[^{BLANKS}]"), number))
+    return F.array_compact(numbers)
+
+
 def _rolling_hashes(hashes: Column, width: int) -> Column:
     """The cyclic polynomial hash of the ``width`` line hashes that end at each line."""
 
@@ -68,24 +77,30 @@ def _chunk_spans(rolling: Column, min_lines: int) -> Column:
 
 
 def line_chunks(docs: DataFrame, min_lines: int = 2, hash_lines: int = 2) -> DataFrame:
-    """``document``, ``start``, ``stop``, ``content`` and its ``hash`` for every chunk that has at
-    least ``min_lines`` lines that are not blank. Chunks average ``2 * min_lines - 1`` lines."""
+    """``document``, ``start``, ``stop``, ``content`` and its ``hash`` for every chunk.
+
+    The chunks cover each document that has at least ``min_lines`` lines that are not blank, and
+    average ``2 * min_lines - 1`` such lines. ``content`` omits the blank lines at a chunk's ends.
+    """
     if min_lines < 2 or not 0 < hash_lines < 64:
         raise ValueError("chunks need at least two lines, and the rolling hash 1 to 63")
 
-    def chunks(lines: Column) -> Column:
+    def chunks(lines: Column, filled: Column) -> Column:
         def chunk(span: Column) -> Column:
-            own = F.slice(lines, span["start"] + 1, span["stop"] - span["start"])
-            filled = F.size(F.filter(own, lambda line: line.rlike(f"[^{BLANKS}]")))
-            content = F.array_join(own, "\n")
-            return F.when(filled >= min_lines, span.withField("content", content))
-
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
+            first, last = filled[span["start"]], filled[span["stop"] - 1]
+            return F.struct(
+                F.when(span["start"] > 0, first).otherwise(0).alias("start"),
+                F.coalesce(F.get(filled, span["stop"]), F.size(lines)).alias("stop"),
+                F.array_join(F.slice(lines, first + 1, last - first + 1), "\n").alias("content"),
+            )
+
+        hashes = F.transform(filled, lambda line: F.xxhash64(lines[line]))
         rolling = let(hashes, lambda each: _rolling_hashes(each, hash_lines))
         spans = let(rolling, lambda each: _chunk_spans(each, min_lines))
-        return F.array_compact(F.transform(spans, chunk))
+        return F.when(F.size(filled) >= min_lines, F.transform(spans, chunk))
 
-    cut = docs.select(document_key().alias("document"), let(_lines(), chunks).alias("chunks"))
+    chunked = let(_lines(), lambda lines: let(_filled(lines), lambda filled: chunks(lines, filled)))
+    cut = docs.select(document_key().alias("document"), chunked.alias("chunks"))
     # The outer form, since for the plain one Spark adds a filter that cuts every text again.
     found = cut.select("document", F.inline_outer("chunks")).where(F.col("content").isNotNull())
     return found.withColumn("hash", F.xxhash64("content"))
@@ -96,8 +111,9 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, hash_lines: int
 
     The first copy stays: that in the smallest id, and there the topmost. Between different texts
     with one id a hash decides, and rows that repeat both id and text all get the same result.
-    Lines end at line feeds. A lone repeated line is never removed, nor is a chunk of blank lines.
-    Null and empty texts have no lines and come back empty.
+    Lines end at line feeds. Blank lines at a chunk's ends are not compared, and stay or go with it.
+    A lone repeated line is never removed, nor is a text of blank lines. Null and empty texts have
+    no lines and come back empty.
 
     Replaces ``text`` and adds ``n_lines`` (before), ``n_removed`` and the maximal
     ``removed_spans``, in lines. The rolling hash covers ``hash_lines`` lines.

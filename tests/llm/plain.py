@@ -7,7 +7,7 @@ import hashlib
 import math
 import re
 from collections import Counter, defaultdict
-from itertools import combinations, groupby
+from itertools import combinations, groupby, pairwise
 
 import xxhash
 
@@ -101,13 +101,14 @@ def repeated_bytes(docs: list, window: int = 400) -> list[tuple]:
 
 
 def line_chunks(text: str | None, min_lines: int = 2) -> list[list[str]]:
-    lines = text.split("\n") if text else []
-    hashes = [xxhash.xxh64(line.encode(), seed=42).intdigest() for line in lines]
+    everything = text.split("\n") if text else []
+    lines = {number: line for number, line in enumerate(everything) if WORD.search(line)}
+    hashes = [xxhash.xxh64(line.encode(), seed=42).intdigest() for line in lines.values()]
     turned = [0, *((one << 1 | one >> 63) % 2**64 for one in hashes)]
     rolling = [(own ^ earlier ^ 2**63) for own, earlier in zip(hashes, turned)]
     chunks = [[]]
-    for at, line in enumerate(lines):
-        chunks[-1].append(line)
+    for at, number in enumerate(lines):
+        chunks[-1].append(number)
         if min_lines <= at + 1 <= len(lines) - min_lines:
             near = rolling[at + 1 - min_lines : at] + rolling[at + 1 : at + min_lines]
             if rolling[at] < min(near):
@@ -120,7 +121,8 @@ def line_chunks(text: str | None, min_lines: int = 2) -> list[list[str]]:
             bounded.append(chunk[:stride])
             del chunk[:stride]
         bounded.append(chunk)
-    return bounded
+    cuts = [0, *(chunk[0] for chunk in bounded[1:]), len(everything)]
+    return [everything[start:stop] for start, stop in pairwise(cuts)]
 
 
 def repeated_line_chunks(docs: list, min_lines: int = 2) -> list[tuple]:
@@ -132,11 +134,13 @@ def repeated_line_chunks(docs: list, min_lines: int = 2) -> list[tuple]:
     seen, results = set(), {}
     for doc in sorted(set(docs), key=order):
         chunks, kept = line_chunks(doc[1], min_lines), []
-        for chunk in map(tuple, chunks):
-            if chunk not in seen:
+        for chunk in chunks:
+            filled = [at for at, line in enumerate(chunk) if WORD.search(line)]
+            content = tuple(chunk[filled[0] : filled[-1] + 1]) if filled else ()
+            if content not in seen:
                 kept += chunk
-            if sum(bool(WORD.search(line)) for line in chunk) >= min_lines:
-                seen.add(chunk)
+            if len(filled) >= min_lines:
+                seen.add(content)
         count = sum(map(len, chunks))
         results[doc] = doc[0], count, count - len(kept), "\n".join(kept)
     return [results[doc] for doc in docs]

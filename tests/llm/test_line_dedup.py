@@ -61,6 +61,23 @@ def test_a_short_run_amid_other_lines_leaves_one_chunk_and_its_ends(spark, min_l
         assert set(text.split("\n")) == set(dict(rows)[count].split("\n"))
 
 
+@pytest.mark.parametrize("gap", ["\n\n", "\r\n\r\n", "\n \t\n\n"])
+def test_paragraphs_between_blank_lines_are_found_like_any_lines(spark, gap):
+    block = lines(1, 40)
+    tight = {1: block, 2: block, 3: f"{lines(2, 3)}\n{block}\n{lines(3, 2)}"}
+    tight[4] = "\n".join(["again"] * 20)
+    rows = [(n, text.replace("\n", gap)) for n, text in tight.items()]
+    rows.append((5, "\n\n" + block.replace("\n", gap) + "\n\n"))
+    cut = line_dedup.remove_repeated_chunks(documents(spark, rows))
+    kept = dict(tuples(cut.select("doc_id", "text")))
+    assert (kept[1], kept[2], kept[5]) == (block.replace("\n", gap), "", "")
+    assert sum(line in kept[3] for line in block.split("\n")) <= 10
+    assert kept[3].startswith(lines(2, 3).replace("\n", gap))
+    assert kept[3].endswith(lines(3, 2).replace("\n", gap))
+    assert 2 <= kept[4].count("again") <= 4
+    assert_rows(cut.select(*COLUMNS), plain.repeated_line_chunks(rows))
+
+
 def test_colliding_hashes_remove_nothing_more_without_broadcasts(spark, configure, monkeypatch):
     def colliding(*arguments, chunks=line_dedup.line_chunks):
         return chunks(*arguments).withColumn("hash", F.col("hash") % 2)
