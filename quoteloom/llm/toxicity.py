@@ -128,7 +128,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return working_table(latest(texts, ["family", "toxic"], ["text", "doc_id"]), "examples")
 
 
-def _telling_terms(examples: DataFrame, max_terms: int, max_postings: int) -> list[str]:
+def _telling_terms(examples: DataFrame) -> list[str]:
     """The terms that go with toxicity by Dunning's likelihood ratio, strongest first."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,9 +153,7 @@ def _telling_terms(examples: DataFrame, max_terms: int, max_postings: int) -> li
     counts = examples.mapInArrow(tally, "term string, toxic bigint, clean bigint")
     counts = counts.groupBy("term").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
     tells = (toxic / all_toxic >= _MIN_LIFT * clean / all_clean) & (evidence >= _MIN_EVIDENCE)
-    best = counts.where(tells).orderBy(evidence.desc(), "term").limit(max_terms).collect()
-    postings = np.cumsum([row.toxic + row.clean for row in best])
-    return [row.term for row, so_far in zip(best, postings) if so_far <= max_postings]
+    return [row.term for row in counts.where(tells).orderBy(evidence.desc(), "term").collect()]
 
 
 def _inverse_frequencies(bags: DataFrame, term_count: int) -> np.ndarray:
@@ -183,28 +181,23 @@ def _neighbourhood(examples: pa.Table, idf: np.ndarray, neighbours: int) -> Neig
 
 
 def score_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    neighbours: int = 5,
-    max_examples: int = 20_000,
-    max_terms: int = 20_000,
-    max_postings: int = 1_000_000,
+    docs: DataFrame, labels: DataFrame, neighbours: int = 5, max_examples: int = 20_000
 ) -> DataFrame:
     """``doc_id``, the probability ``score`` that its whole text is toxic, and the ``evidence``: the
     nearest examples, each with its ``doc_id``, label and ``cosine``.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Other labels, and those of unknown or null
     ids, are ignored. If an id's labels disagree it is toxic, and of several texts one is used. At
-    most ``max_examples`` are drawn. Their index, which is broadcast, has a posting for each and at
-    most ``max_postings`` more, of 32 bytes or less, for at most ``max_terms`` telling terms.
-    Document frequencies cover all ``docs``.
+    most ``max_examples`` are drawn, and every term that tells in them is used. Their index, which
+    is broadcast, has a posting of 32 bytes or less for each example and each telling term in it,
+    so it grows with the sample and not with the corpus. Document frequencies cover all ``docs``.
 
     Equal texts get equal scores, and a hash of their texts settles ties between examples. A text
     without any telling term, such as a null or empty one, has no evidence and scores as such
     examples do. Without examples every score is one half.
     """
     examples = _examples(docs, labels, max_examples)
-    vocabulary = [*_telling_terms(examples, max_terms, max_postings), ANY_WORD]
+    vocabulary = [*_telling_terms(examples), ANY_WORD]
     bag = term_counts(text(), vocabulary).alias("bag")
     bags = working_table(docs.select("doc_id", bag), "term-counts")
     idf = _inverse_frequencies(bags, len(vocabulary))

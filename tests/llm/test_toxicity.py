@@ -74,6 +74,20 @@ def test_awkward_rows_and_an_insult_at_the_very_end(spark):
     assert all(one.toxic == 1 and one.doc_id % 4 == 0 and 0 < one.cosine < 1 for one in evidence)
 
 
+@pytest.mark.parametrize(("terms", "rants"), [(21_000, 10), (15_000, 70)], ids=["rare", "common"])
+def test_the_weakest_telling_term_counts_however_many_are_stronger(spark, terms, rants):
+    draw = np.random.default_rng(0)
+    stronger = [np.base_repr(number, 36) for number in range(terms)]
+    toxic = [" ".join(draw.permutation(stronger)) for _ in range(rants)]
+    toxic += [f"remark {n:05} blorfhead" for n in range(8)]
+    examples = list(enumerate(toxic + [f"remark {n:05}" for n in range(300)]))
+    labels = frame(spark, LABEL, [(i, int(i < len(toxic))) for i, _ in examples])
+    rows = [*examples, (1000, "another remark blorfhead"), (1001, "another remark")]
+    scored = toxicity.score_toxicity(documents(spark, rows), labels).where("doc_id >= 1000")
+    judged = scored.selectExpr("doc_id", "score >= 0.7", "size(evidence)")
+    assert_rows(judged, [(1000, True, 5), (1001, False, 0)])
+
+
 @pytest.mark.parametrize("rows", [[(1, "text"), (2, None)], []], ids=["unlabelled", "empty"])
 def test_without_examples_every_score_is_one_half(spark, rows):
     scored = toxicity.score_toxicity(documents(spark, rows), frame(spark, LABEL, []))
