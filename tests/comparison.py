@@ -111,3 +111,16 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan that adaptive execution ends up with."""
     result.toArrow()
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+
+
+def record_plans(monkeypatch, module, function: str) -> list[str]:
+    """A list that gets the final plan of each result of a module's function."""
+    plans, original = [], getattr(module, function)
+
+    def record(*arguments, **options) -> DataFrame:
+        result = original(*arguments, **options)
+        plans.append(final_plan(result))
+        return result
+
+    monkeypatch.setattr(module, function, record)
+    return plans

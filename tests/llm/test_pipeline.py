@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from quoteloom.llm import simhash
 from quoteloom.operators.lineage import working_table
-from tests.comparison import tuples
+from tests.comparison import record_plans, tuples
 from tests.llm.corpus import documents, lines, odd_documents, words
 from tests.llm.test_packing import check_pieces
 
@@ -56,3 +57,12 @@ def test_a_whole_run_keeps_most_documents(spark, small_data):
     pieces = corpus_pipeline.run(spark, small_data)
     assert 160 < pieces.select("doc_id").distinct().count() < 200
     assert pieces.where("length(ids) <> 4 * length OR crc32(ids) <> ids_crc32").isEmpty()
+
+
+def test_near_deduplication_keeps_the_fuzzy_keys_on_the_executors(spark, monkeypatch):
+    plans = record_plans(monkeypatch, simhash, "close_pairs")
+    essay = words(1, 3000)
+    docs = labelled(spark, [(number, f"{essay} {words(number, 5)}") for number in range(9)])
+    corpus_pipeline.deduplicate_documents(spark, docs, "unused")
+    (plan,) = plans
+    assert plan.partition("Join")[0].endswith("SortMerge")
