@@ -8,9 +8,9 @@ import pytest
 
 from quoteloom.llm import jobs, simhash
 from quoteloom.llm.golay import GolayDecoder
-from tests.comparison import tuples
+from tests.comparison import record_plans, tuples
 from tests.llm import plain
-from tests.llm.corpus import assert_rows, documents, odd_documents, stored
+from tests.llm.corpus import assert_rows, documents, odd_documents, stored, words
 from tests.rows import frame
 
 
@@ -63,3 +63,13 @@ def test_exactly_one_row_of_each_component_is_kept(spark):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(map(rows.index, tuples(kept.select("doc_id", "text")))) == [1, 4, 5, 6, 7]
+
+
+def test_the_many_keys_of_few_fingerprints_are_not_broadcast(spark, monkeypatch):
+    plans = record_plans(monkeypatch, simhash, "close_pairs")
+    essay = words(1, 3000)
+    texts = [f"{essay} {words(number, 5)}" for number in range(9)]
+    texts += [words(number, 20) for number in range(300)]
+    simhash.near_duplicates(documents(spark, enumerate(texts)))
+    (plan,) = plans
+    assert plan.partition("Join")[0].endswith("SortMerge")
