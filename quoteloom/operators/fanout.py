@@ -45,6 +45,10 @@ class FanOut:
         hot = None if saved.is_small else _hot_ids(rows.select(key), saved.frame.select(id_column))
         return cls(key, saved.join_side, id_column, hot)
 
+    @property
+    def is_broadcast(self) -> bool:
+        return self.hot_ids is None
+
     def only(self, condition: Column) -> "FanOut":
         return replace(self, versions=self.versions.where(condition))
 

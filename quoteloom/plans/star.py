@@ -8,9 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.operators.clustering import distinct_in_ranges, tasks_for
 from quoteloom.operators.stack import literal_rows, stack
 from quoteloom.plans.wide import preview, renamed, wide_table, with_text_times
-from quoteloom.session import side_by_side, within
+from quoteloom.session import configured, side_by_side, within
 from quoteloom.sources.tables import Staging
 from quoteloom.sources.warehouse import Warehouse
 
@@ -23,18 +24,39 @@ WIDE_KEY = ("exchange_id", "asset_id", "quoteId")
 MART_ATTEMPTS = 2
 MART_TIME_LIMIT = 300
 
+# How many wide rows one task makes distinct, which takes it some 150 MB of memory.
+ROWS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True, eq=False)
 class Mart:
     """A table of the distinct values of some wide columns. ``key`` is what a row describes; it
-    repeats whenever anything else about it, such as its rank, has changed."""
+    repeats whenever anything else about it, such as its rank, has changed.
+
+    A mart with nearly as many rows as the wide table is built in ranges of its ``ranged_by``
+    columns. The others shrink to almost nothing before their shuffle.
+    """
 
     name: str
     key: tuple[str, ...]
     columns: Mapping[str, str]
+    ranged_by: tuple[str, ...] = ()
 
     def build(self, wide: DataFrame) -> DataFrame:
-        return wide.select(*renamed(self.columns)).distinct()
+        rows = wide.select(*renamed(self.columns))
+        if not self.ranged_by:
+            return rows.distinct()
+        return distinct_in_ranges(rows, self.ranged_by, tasks_for(wide, ROWS_PER_TASK))
+
+    def settings(self, wide: DataFrame) -> dict[str, str]:
+        """What keeps a build in ranges within memory: scans that are split by rows rather than by
+        their few stored bytes, and a small sample to find the bounds of the ranges."""
+        if not self.ranged_by:
+            return {}
+        return {
+            "spark.sql.files.minPartitionNum": str(tasks_for(wide, ROWS_PER_TASK)),
+            "spark.sql.execution.rangeExchange.sampleSizePerPartition": "20",
+        }
 
 
 # Each mart's columns, in order, with the wide column they come from.
@@ -90,6 +112,7 @@ FACT_MARKETS = Mart(
         "trading_pairs": "tradingPairs",
         "updated": "updated",
     },
+    ranged_by=("base_id", "exchange_id", "quote_id", "updated", "price_quote"),
 )
 
 DIMENSIONS = (DIM_ASSETS, DIM_RATES, DIM_EXCHANGES)
@@ -119,7 +142,9 @@ def load(
 def rebuild(warehouse: Warehouse, mart: Mart, source: str = WIDE) -> None:
     """Replace a mart from the stored wide table. If that fails, the earlier mart stays readable."""
     log.info("rebuilding %s.%s", warehouse.namespace, mart.name)
-    warehouse.replace(mart.name, mart.build(warehouse.table(source)), warehouse.last_load(source))
+    wide = warehouse.table(source)
+    with configured(warehouse.spark, mart.settings(wide)):
+        warehouse.replace(mart.name, mart.build(wide), warehouse.last_load(source))
 
 
 class Step(NamedTuple):

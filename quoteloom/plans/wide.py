@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quoteloom.functions.casts import boolean_label
 from quoteloom.functions.times import utc_text
 from quoteloom.operators.cap import cap_rows
+from quoteloom.operators.clustering import distinct_in_ranges, kept_in_order, tasks_for
 from quoteloom.operators.fanout import FanOut
 from quoteloom.session import side_by_side
 from quoteloom.sources.tables import Staging
@@ -47,14 +48,17 @@ FROM_EXCHANGES = {
 FROM_MARKETS = ("quoteSymbol", "quoteId", "priceQuote", "percentExchangeVolume", "updated")
 WIDE_COLUMNS = (*FROM_ASSETS, *FROM_RATES, *FROM_EXCHANGES, *FROM_MARKETS)
 
-# The market column and the wide column of each join. Assets have the longest rows, so they come
-# last, after every shuffle.
+# The market column and the wide column of each join. Assets have the longest rows, so of the
+# dimensions that need a shuffle they come last.
 JOIN_KEYS = {
     "exchanges": ("exchangeId", "exchange_id"),
     "rates": ("quoteId", "rates_id"),
     "assets": ("baseId", "asset_id"),
 }
 
+# How many quotes one task turns into wide rows.
+QUOTES_PER_TASK = 250_000
+
 # The usual bound on a capped extract, and the size of its preview.
 EXTRACT_LIMIT = 1_000_000
 PREVIEW_ROWS = 5
@@ -103,6 +107,17 @@ def join_all(markets: DataFrame, dimensions: Iterable[FanOut]) -> DataFrame:
     return reduce(lambda rows, dimension: dimension.join(rows), dimensions, markets)
 
 
+def _quotes_by_market(markets: DataFrame) -> DataFrame:
+    """The distinct quotes, each market's together unless they fill more than a task.
+
+    Markets are dealt out by a hash, which spreads those of an id with many versions.
+    """
+    market, within = ("baseId", "exchangeId", "quoteId"), ("updated", "priceQuote")
+    hashed = markets.withColumn("_market", F.xxhash64(*market))
+    quotes = distinct_in_ranges(hashed, ["_market", *within], tasks_for(markets, QUOTES_PER_TASK))
+    return kept_in_order(quotes.drop("_market"), [*market, *within])
+
+
 def wide_table(staging: Staging, limit: int | None = None) -> DataFrame:
     """The distinct rows of staging joined on ids alone, whatever the times: all of them, or exactly
     ``limit`` if there are more.
@@ -110,11 +125,14 @@ def wide_table(staging: Staging, limit: int | None = None) -> DataFrame:
     Every join key is a column of the wide table, so a wide row stems from exactly one version of
     each input. Joining distinct versions therefore gives distinct rows, and the many times larger
     join of all repeats is neither built nor shuffled.
+
+    Quotes are joined market by market, whose wide rows differ in few values and compress well.
+    Dimensions too large to broadcast come first, so that rows are shuffled before they multiply.
     """
     inputs = project(staging)
     versions = {name: getattr(inputs, name).distinct() for name in JOIN_KEYS}
-    joined = join_all(inputs.markets.distinct(), fan_outs(inputs.markets, versions))
-    wide = joined.select(*WIDE_COLUMNS)
+    joins = sorted(fan_outs(inputs.markets, versions), key=lambda join: join.is_broadcast)
+    wide = join_all(_quotes_by_market(inputs.markets), joins).select(*WIDE_COLUMNS)
     return wide if limit is None else cap_rows(wide, limit, spread_by=FROM_MARKETS)
 
 

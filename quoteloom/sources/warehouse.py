@@ -20,6 +20,14 @@ LOAD = "_load"
 # Of the builds that one ``Warehouse`` makes of a table, it keeps the current one and the last.
 KEPT_BUILDS = 2
 
+# Neighbouring rows repeat most values, which Zstandard packs tighter and faster than a dictionary
+# does. A row then takes so few bytes that row groups must be bounded by rows to stay splittable.
+_PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.row.count.limit": "500000",
+}
+
 
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"\w+", name, re.ASCII):
@@ -62,6 +70,7 @@ class Warehouse:
     def export(self, name: str, rows: DataFrame) -> str:
         """Write rows that are meant for a table as Parquet files, and return their folder."""
         loads = AppendedTable(self.spark, self._folder(name, "loads"), rows.schema)
+        loads.write_options = _PARQUET_OPTIONS
         if loads.exists():
             self._check_columns(name, rows)
         return loads.append(rows)
@@ -87,6 +96,7 @@ class Warehouse:
             self._check_columns(name, rows)
         builds = VersionedTable(self.spark, self._folder(name, "builds"), rows.schema)
         builds.kept_for_readers = KEPT_BUILDS - 1
+        builds.write_options = _PARQUET_OPTIONS
         folder = self._builds.setdefault(name, builds).replace(rows)
         self._point_at(name, folder)
         if load:
