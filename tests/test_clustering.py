@@ -5,10 +5,12 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from quoteloom.plans import star
+from quoteloom.plans.wide import wide_table
 from quoteloom.sources.warehouse import Warehouse
-from tests.rows import START, at, quote, staging
+from tests.rows import START, at, markets, quote, staging
 
 MARKETS, QUOTES, VERSIONS = 20, 50, 3
 FACT_ROWS = MARKETS * QUOTES * VERSIONS
@@ -45,3 +47,12 @@ def test_markets_stay_together_through_two_refreshes(spark, polled):
     assert warehouse.table("wide").count() == 2 * FACT_ROWS
     assert warehouse.table("fact_markets").count() == FACT_ROWS
     assert_together(warehouse.table("fact_markets"), "base_id", warehouse.table("wide"))
+
+
+def test_a_fact_of_one_market_is_built_in_tasks_of_bounded_size(spark, polled, monkeypatch):
+    monkeypatch.setattr(star, "ROWS_PER_TASK", 100)
+    quotes = markets(spark, [quote(n, baseId="asset0", updated=None) for n in range(1000)])
+    fact = star.FACT_MARKETS.build(wide_table(polled._replace(markets=quotes)))
+    sizes = [size for _, size in fact.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 * VERSIONS
+    assert max(sizes) < 200
