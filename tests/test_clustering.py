@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from quoteloom.operators import lineage
 from quoteloom.plans import star
 from quoteloom.plans.wide import wide_table
 from quoteloom.sources.warehouse import Warehouse
+from tests.comparison import final_plan
 from tests.rows import START, at, markets, quote, staging
 
 MARKETS, QUOTES, VERSIONS = 20, 50, 3
@@ -56,3 +58,10 @@ def test_a_fact_of_one_market_is_built_in_tasks_of_bounded_size(spark, polled, m
     sizes = [size for _, size in fact.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 1000 * VERSIONS
     assert max(sizes) < 200
+
+
+def test_a_large_dimension_is_joined_before_the_rows_multiply(polled, configure, monkeypatch):
+    monkeypatch.setattr(lineage, "BROADCAST_BYTES", 1000)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    after_assets, merged, _ = final_plan(wide_table(polled)).partition("SortMergeJoin")
+    assert merged and after_assets.count("BroadcastHashJoin") == 2
