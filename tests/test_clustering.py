@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from quoteloom.operators import lineage
 from quoteloom.plans import star
 from quoteloom.plans.wide import wide_table
+from quoteloom.quality.marts import star_schema_audit
 from quoteloom.sources.warehouse import Warehouse
-from tests.comparison import final_plan
+from tests.comparison import final_plan, tuples
 from tests.rows import START, at, markets, quote, staging
 
 MARKETS, QUOTES, VERSIONS = 20, 50, 3
@@ -65,3 +66,11 @@ def test_a_large_dimension_is_joined_before_the_rows_multiply(polled, configure,
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     after_assets, merged, _ = final_plan(wide_table(polled)).partition("SortMergeJoin")
     assert merged and after_assets.count("BroadcastHashJoin") == 2
+
+
+def test_an_audited_fact_has_each_row_once_and_its_markets_together(spark, polled):
+    warehouse, reranked = Warehouse.scratch(spark), polled.assets.withColumn("rank", F.lit(1))
+    star.refresh(polled._replace(assets=polled.assets.union(reranked)), warehouse)
+    assets = star_schema_audit(warehouse).where("dimension = 'dim_assets'")
+    assert tuples(assets) == [("dim_assets", FACT_ROWS, 0, MARKETS, 2 * FACT_ROWS)]
+    assert_together(warehouse.table("fact_markets"), "base_id", warehouse.table("wide"))
