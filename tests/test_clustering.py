@@ -74,3 +74,11 @@ def test_an_audited_fact_has_each_row_once_and_its_markets_together(spark, polle
     assets = star_schema_audit(warehouse).where("dimension = 'dim_assets'")
     assert tuples(assets) == [("dim_assets", FACT_ROWS, 0, MARKETS, 2 * FACT_ROWS)]
     assert_together(warehouse.table("fact_markets"), "base_id", warehouse.table("wide"))
+
+
+def test_a_resumed_refresh_keeps_markets_together_and_the_settings_as_they_were(spark, polled):
+    warehouse, settings = Warehouse.scratch(spark), spark.conf.getAll
+    star.load(polled, warehouse)
+    assert star.refresh(polled, warehouse)[0] == ("wide", 0, "kept")
+    assert_together(warehouse.table("fact_markets"), "base_id", warehouse.table("wide"))
+    assert spark.conf.getAll == settings
