@@ -9,12 +9,12 @@ from itertools import pairwise
 import pytest
 
 from quoteloom.feeds import RATES
-from quoteloom.graph import arbitrage, components, jobs, reach, triangles
+from quoteloom.graph import arbitrage, components, jobs, reach, search, triangles
 from quoteloom.operators import lineage
 from quoteloom.sources import files
 from quoteloom.sources.tables import read_staging
 from quoteloom.sql import definition
-from tests.comparison import assert_matches_sql, assert_same_rows, query
+from tests.comparison import assert_matches_sql, assert_same_rows, final_plan, query, record_plans
 from tests.rows import START, markets, quote, staged
 
 
@@ -156,3 +156,12 @@ def test_a_cycle_of_hundreds_of_trades_takes_few_passes(spark, chain, passes):
     assert cycle.route == chain[start:200] + chain[: start + 1]
     assert cycle.gain == pytest.approx(2 * 0.999**200)
     assert len(passes) < 30
+
+
+def test_no_pass_of_a_search_broadcasts_the_graph(spark, monkeypatch):
+    loops = [record_plans(monkeypatch, search, step) for step in ("_lengthen", "_advance")]
+    rows = markets(spark, [quote(baseId=base, quoteId=paid) for base, paid in pairwise("abcd")])
+    hops = reach.fiat_hops(rows, staged(spark, RATES, [{"id": "a", "type": "fiat"}]))
+    for plans in (*loops, [final_plan(hops)]):
+        assert plans and not any("Broadcast" in plan for plan in plans)
+    assert_same_rows(hops, [(name, depth, "a") for depth, name in enumerate("abcd")])
