@@ -82,3 +82,15 @@ def test_a_resumed_refresh_keeps_markets_together_and_the_settings_as_they_were(
     assert star.refresh(polled, warehouse)[0] == ("wide", 0, "kept")
     assert_together(warehouse.table("fact_markets"), "base_id", warehouse.table("wide"))
     assert spark.conf.getAll == settings
+
+
+def test_an_export_keeps_markets_together(spark, polled):
+    exported = spark.read.parquet(star.export(polled, Warehouse.scratch(spark)))
+    assert exported.count() == FACT_ROWS
+    assert_together(exported, "asset_id")
+
+
+def test_rows_that_compress_to_nothing_still_make_several_row_groups(spark):
+    rows = spark.range(1_200_000, numPartitions=1).select(F.lit(0).alias("zero"))
+    (file,) = stored_files(spark.read.parquet(Warehouse.scratch(spark).export("zeros", rows)))
+    assert file.num_row_groups == 3
