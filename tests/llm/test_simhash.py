@@ -6,9 +6,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from quoteloom.graph import components
 from quoteloom.llm import jobs, simhash
 from quoteloom.llm.golay import GolayDecoder
-from tests.comparison import record_plans, tuples
+from quoteloom.llm.groups import with_leader
+from tests.comparison import final_plan, record_plans, tuples
 from tests.llm import plain
 from tests.llm.corpus import assert_rows, documents, odd_documents, stored, words
 from tests.rows import frame
@@ -73,3 +75,17 @@ def test_the_many_keys_of_few_fingerprints_are_not_broadcast(spark, monkeypatch)
     simhash.near_duplicates(documents(spark, enumerate(texts)))
     (plan,) = plans
     assert plan.partition("Join")[0].endswith("SortMerge")
+
+
+def test_neither_documents_nor_their_leaders_are_broadcast(spark):
+    docs = documents(spark, [(number, words(number % 7, 20)) for number in range(30)])
+    assert "Broadcast" not in final_plan(simhash.near_duplicates(docs))
+
+
+def test_a_chain_of_links_is_followed_without_a_broadcast(spark, monkeypatch):
+    passes = record_plans(monkeypatch, components, "_small_star")
+    members = frame(spark, "doc_id bigint, node bigint", [(9 - node, node) for node in range(6)])
+    links = frame(spark, "one bigint, other bigint", [(node, node + 1) for node in range(4)])
+    groups = with_leader(members, links, members["doc_id"])
+    assert_rows(groups.select("doc_id", "leader"), [(4, 4), *((i, 5) for i in range(5, 10))])
+    assert passes and not any("Broadcast" in plan for plan in (*passes, final_plan(groups)))
