@@ -16,8 +16,10 @@ from quoteloom.llm.language import fit_languages, keep_identified
 from quoteloom.llm.line_dedup import remove_repeated_chunks
 from quoteloom.llm.packing import cut_pieces, pack
 from quoteloom.llm.simhash import drop_near_duplicates
+from quoteloom.llm.substring_dedup import remove_earlier_passages
 from quoteloom.llm.suffix_dedup import remove_repeated_bytes
 from quoteloom.operators.lineage import discard, working_table
+from quoteloom.session import free_shuffles
 
 
 def _shortened(docs: DataFrame, remove: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -56,12 +58,15 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def deduplicate_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the strings of 400 bytes that still repeat. Documents that lose everything go.
+    """Cut out the passages that still repeat. Documents that lose everything go.
 
-    Every occurrence is cut, whatever its id, along with any character that a cut divides. Null or
-    empty texts stay as empty ones.
+    Of a string of 400 bytes, every occurrence is cut, whatever its id, along with any character
+    that a cut divides. A run of 50 words can be shorter than that, and then stays only in the
+    document with the smallest id. Null or empty texts stay as empty ones.
     """
-    return _shortened(docs, remove_repeated_bytes)
+    without_long_strings = _shortened(docs, remove_repeated_bytes)
+    free_shuffles(spark)
+    return _shortened(without_long_strings, remove_earlier_passages)
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import corpus_pipeline
 from quoteloom.llm import simhash
 from quoteloom.operators.lineage import working_table
 from tests.comparison import record_plans, tuples
-from tests.llm.corpus import documents, lines, odd_documents, words
+from tests.llm.corpus import assert_rows, documents, lines, odd_documents, words
 from tests.llm.test_packing import check_pieces
 
 
@@ -66,3 +66,15 @@ def test_near_deduplication_keeps_the_fuzzy_keys_on_the_executors(spark, monkeyp
     corpus_pipeline.deduplicate_documents(spark, docs, "unused")
     (plan,) = plans
     assert plan.partition("Join")[0].endswith("SortMerge")
+
+
+def test_a_repeated_passage_of_short_words_stays_only_in_its_first_document(spark):
+    passage = " ".join(f"a{number}" for number in range(60))
+    phrase = " ".join(f"b{number}" for number in range(49))
+    assert len(passage.encode()) < 400
+    middles = {1: passage, 2: passage, 3: passage, 4: phrase, 5: phrase}
+    texts = {i: f"{words(i, 80)} <{i} {middle} {i}>" for i, middle in middles.items()}
+    cut = corpus_pipeline.deduplicate_strings(spark, labelled(spark, texts.items()), "unused")
+    expected = texts | {i: texts[i].replace(f"{passage} ", "") for i in (2, 3)}
+    kept = cut.select("doc_id", "text", "n_chars")
+    assert_rows(kept, [(i, text, len(text)) for i, text in expected.items()])
