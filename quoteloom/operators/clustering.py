@@ -1,4 +1,4 @@
-"""Distinct rows in ranges of their keys, so that similar rows lie side by side.
+"""Distinct rows in ranges or groups of their keys, so that similar rows lie side by side.
 
 Rows that share most of their values compress to a few bytes each, in a shuffle as in Parquet, but
 only while they are neighbours. A plain ``distinct`` scatters them by a hash of all their columns.
@@ -10,6 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.operators.lineage import checkpoint
+
+_PIECES_PER_TASK = 8
+
 
 def tasks_for(rows: DataFrame, rows_per_task: int) -> int:
     """Count ``rows`` and say how many tasks they need, at least one for each core."""
@@ -22,6 +26,23 @@ def distinct_in_ranges(rows: DataFrame, keys: Sequence[str], tasks: int) -> Data
     return rows.repartitionByRange(tasks, *keys).distinct()
 
 
+def distinct_in_groups(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
+    """``rows.distinct()`` in one shuffle, each task holding a range of the hashes of ``keys``.
+
+    Only the keys are read beforehand, to find the groups so large that they must be spread over
+    several tasks. Rows that are stored in the order of those hashes travel in few, large blocks.
+    """
+    hashed = rows.withColumn("_group", F.xxhash64(*keys))
+    tasks, piece = tasks_for(rows, rows_per_task), rows_per_task / _PIECES_PER_TASK
+    large = hashed.groupBy("_group").count().where(F.col("count") > piece)
+    large = checkpoint(large.select("_group", F.ceil(F.col("count") / piece).alias("_pieces")))
+    first = F.floor(F.col("_group") / 2.0**64 * tasks)
+    further = F.when(F.col("_pieces").isNotNull(), F.pmod(F.xxhash64(*rows.columns), "_pieces"))
+    task = F.pmod(first + further.otherwise(0), F.lit(tasks)).cast("int").alias("_task")
+    placed = hashed.join(large.join_side, "_group", "left").select(*rows.columns, task)
+    return placed.repartitionById(tasks, "_task").distinct().drop("_task")
+
+
 def kept_in_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sort each partition by ``keys``, even if the rows are joined next."""
     # Catalyst drops a sort that only feeds a join, unless a generator stands in between.

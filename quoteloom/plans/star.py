@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.operators.clustering import distinct_in_ranges, tasks_for
+from quoteloom.operators.clustering import distinct_in_groups, tasks_for
 from quoteloom.operators.stack import literal_rows, stack
 from quoteloom.plans.wide import preview, renamed, wide_table, with_text_times
 from quoteloom.session import configured, side_by_side, within
@@ -33,30 +33,27 @@ class Mart:
     """A table of the distinct values of some wide columns. ``key`` is what a row describes; it
     repeats whenever anything else about it, such as its rank, has changed.
 
-    A mart with nearly as many rows as the wide table is built in ranges of its ``ranged_by``
+    A mart with nearly as many rows as the wide table is built in groups of its ``grouped_by``
     columns. The others shrink to almost nothing before their shuffle.
     """
 
     name: str
     key: tuple[str, ...]
     columns: Mapping[str, str]
-    ranged_by: tuple[str, ...] = ()
+    grouped_by: tuple[str, ...] = ()
 
     def build(self, wide: DataFrame) -> DataFrame:
         rows = wide.select(*renamed(self.columns))
-        if not self.ranged_by:
+        if not self.grouped_by:
             return rows.distinct()
-        return distinct_in_ranges(rows, self.ranged_by, tasks_for(wide, ROWS_PER_TASK))
+        return distinct_in_groups(rows, self.grouped_by, ROWS_PER_TASK)
 
     def settings(self, wide: DataFrame) -> dict[str, str]:
-        """What keeps a build in ranges within memory: scans that are split by rows rather than by
-        their few stored bytes, and a small sample to find the bounds of the ranges."""
-        if not self.ranged_by:
+        """What keeps a build in groups within memory: scans that are split by rows rather than by
+        their few stored bytes."""
+        if not self.grouped_by:
             return {}
-        return {
-            "spark.sql.files.minPartitionNum": str(tasks_for(wide, ROWS_PER_TASK)),
-            "spark.sql.execution.rangeExchange.sampleSizePerPartition": "20",
-        }
+        return {"spark.sql.files.minPartitionNum": str(tasks_for(wide, ROWS_PER_TASK))}
 
 
 # Each mart's columns, in order, with the wide column they come from.
@@ -112,7 +109,7 @@ FACT_MARKETS = Mart(
         "trading_pairs": "tradingPairs",
         "updated": "updated",
     },
-    ranged_by=("base_id", "exchange_id", "quote_id", "updated", "price_quote"),
+    grouped_by=("base_id", "exchange_id", "quote_id"),
 )
 
 DIMENSIONS = (DIM_ASSETS, DIM_RATES, DIM_EXCHANGES)

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from quoteloom.operators import lineage
+from quoteloom.operators.clustering import distinct_in_groups
 from quoteloom.plans import star
 from quoteloom.plans.wide import wide_table
 from quoteloom.quality.marts import star_schema_audit
 from quoteloom.sources.warehouse import Warehouse
 from tests.comparison import final_plan, tuples
-from tests.rows import START, at, markets, quote, staging
+from tests.rows import START, at, frame, markets, quote, staging
 
 MARKETS, QUOTES, VERSIONS = 20, 50, 3
 FACT_ROWS = MARKETS * QUOTES * VERSIONS
@@ -61,6 +62,25 @@ def test_a_fact_of_one_market_is_built_in_tasks_of_bounded_size(spark, polled, m
     assert max(sizes) < 200
 
 
+def test_the_many_versions_of_one_quote_are_spread_over_tasks(spark, polled, monkeypatch):
+    monkeypatch.setattr(star, "ROWS_PER_TASK", 100)
+    versions = [{"id": "asset0", "supply": float(n)} for n in range(1000)]
+    assets = staging(spark, assets=versions).assets
+    one = polled._replace(assets=assets, markets=markets(spark, [quote(1, baseId="asset0")]))
+    fact = star.FACT_MARKETS.build(wide_table(one))
+    sizes = [size for _, size in fact.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000
+    assert max(sizes) < 200
+
+
+def test_equal_rows_of_a_spread_group_meet_in_one_shuffle(spark):
+    values = [None, float("nan"), 0.0, -0.0, *map(float, range(1, 30))]
+    rows = [(key, value) for key in (None, "a") for value in values] * 2 + [("rare", 1.0)]
+    found = distinct_in_groups(frame(spark, "key string, value double", rows), ["key"], 10)
+    assert found.count() == 2 * (len(values) - 1) + 1
+    assert final_plan(found).count("ShuffleQueryStage") == 1
+
+
 def test_a_large_dimension_is_joined_before_the_rows_multiply(polled, configure, monkeypatch):
     monkeypatch.setattr(lineage, "BROADCAST_BYTES", 1000)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
