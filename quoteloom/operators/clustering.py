@@ -16,9 +16,10 @@ _PIECES_PER_TASK = 8
 
 
 def tasks_for(rows: DataFrame, rows_per_task: int) -> int:
-    """Count ``rows`` and say how many tasks they need, at least one for each core."""
+    """Count ``rows`` and say how many tasks they need: equally many for each core, so that no
+    last wave of a few tasks leaves the other cores idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(cores, math.ceil(rows.count() / rows_per_task))
+    return cores * max(1, math.ceil(rows.count() / (rows_per_task * cores)))
 
 
 def distinct_in_ranges(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:

@@ -114,3 +114,11 @@ def test_rows_that_compress_to_nothing_still_make_several_row_groups(spark):
     rows = spark.range(1_200_000, numPartitions=1).select(F.lit(0).alias("zero"))
     (file,) = stored_files(spark.read.parquet(Warehouse.scratch(spark).export("zeros", rows)))
     assert file.num_row_groups == 3
+
+
+def test_an_export_gives_each_core_equally_many_files(spark, polled, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("quoteloom.plans.wide.QUOTES_PER_TASK", 20)
+    quotes = markets(spark, [quote(n, baseId="asset0") for n in range(20 * cores + 1)])
+    folder = star.export(polled._replace(markets=quotes), Warehouse.scratch(spark))
+    assert len(spark.read.parquet(folder).inputFiles()) == 2 * cores
