@@ -53,7 +53,11 @@ class Mart:
         their few stored bytes."""
         if not self.grouped_by:
             return {}
-        return {"spark.sql.files.minPartitionNum": str(tasks_for(wide, ROWS_PER_TASK))}
+        return {
+            "spark.sql.files.minPartitionNum": str(tasks_for(wide, ROWS_PER_TASK)),
+            # No split is smaller than this cost, and its usual 4 MB can hold millions of rows.
+            "spark.sql.files.openCostInBytes": "1",
+        }
 
 
 # Each mart's columns, in order, with the wide column they come from.

@@ -12,6 +12,7 @@ from quoteloom.operators.clustering import distinct_in_groups
 from quoteloom.plans import star
 from quoteloom.plans.wide import wide_table
 from quoteloom.quality.marts import star_schema_audit
+from quoteloom.session import configured
 from quoteloom.sources.warehouse import Warehouse
 from tests.comparison import final_plan, tuples
 from tests.rows import START, at, frame, markets, quote, staging
@@ -116,6 +117,17 @@ def test_rows_that_compress_to_nothing_still_make_several_row_groups(spark):
     assert file.num_row_groups == 3
 
 
+def test_the_fact_reads_a_small_file_of_many_rows_in_tasks_of_bounded_size(spark):
+    warehouse, total = Warehouse.scratch(spark), 4 * star.ROWS_PER_TASK
+    rows = spark.range(total, numPartitions=1).select((F.col("id") % 1000).alias("version"))
+    warehouse.append_files("wide", warehouse.export("wide", rows))
+    wide = warehouse.table("wide")
+    with configured(spark, star.FACT_MARKETS.settings(wide)):
+        sizes = [size for _, size in wide.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == total
+    assert max(sizes) <= star.ROWS_PER_TASK
+
+
 def test_an_export_gives_each_core_equally_many_files(spark, polled, monkeypatch):
     cores = spark.sparkContext.defaultParallelism
     monkeypatch.setattr("quoteloom.plans.wide.QUOTES_PER_TASK", 20)
