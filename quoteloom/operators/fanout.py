@@ -16,34 +16,49 @@ from quoteloom.session import shuffle_partitions
 _PIECES_PER_PARTITION = 4
 
 
-def _hot_ids(uses: DataFrame, versions: DataFrame) -> DataFrame:
+def _hot_ids(uses: DataFrame, versions: DataFrame, partitions: int) -> DataFrame:
     """``_id`` and its number of ``_pieces``, for the ids whose output is more than one piece.
 
-    There are no more such ids than pieces, a fixed number per shuffle partition.
+    There are no more such ids than pieces, a fixed number for each of the ``partitions``.
     """
     used, stored = (ids.toDF("_id").groupBy("_id").count() for ids in (uses, versions))
     output = (used["count"].cast("double") * F.coalesce(stored["count"], F.lit(1))).alias("rows")
     work = checkpoint(used.join(stored, "_id", "left").select("_id", output), total=F.sum("rows"))
-    piece = (work.figures["total"] or 1) / (shuffle_partitions(uses) * _PIECES_PER_PARTITION)
+    piece = (work.figures["total"] or 1) / (partitions * _PIECES_PER_PARTITION)
     hot = work.frame.where(F.col("rows") > piece)
     return checkpoint(hot.select("_id", F.ceil(F.col("rows") / piece).alias("_pieces"))).join_side
 
 
 @dataclass(frozen=True)
 class FanOut:
-    """The ``versions`` of some ids, measured once and ready to join to rows by their ``key``."""
+    """The ``versions`` of some ids, measured once and ready to join to rows by their ``key``.
+
+    A join that needs a shuffle runs in that many ``tasks``. Left to itself, Spark uses at most the
+    session's shuffle partitions, so what each task sorts grows with the input until it spills.
+    """
 
     key: str
     versions: DataFrame
     id_column: str
     hot_ids: DataFrame | None
+    tasks: int | None = None
 
     @classmethod
-    def measure(cls, rows: DataFrame, key: str, versions: DataFrame, id_column: str) -> "FanOut":
+    def measure(
+        cls,
+        rows: DataFrame,
+        key: str,
+        versions: DataFrame,
+        id_column: str,
+        min_tasks: int | None = None,
+    ) -> "FanOut":
         """Broadcast the versions if they are small; else find the ids that are hot in ``rows``."""
         saved = checkpoint(versions)
-        hot = None if saved.is_small else _hot_ids(rows.select(key), saved.frame.select(id_column))
-        return cls(key, saved.join_side, id_column, hot)
+        if saved.is_small:
+            return cls(key, saved.join_side, id_column, None)
+        partitions = max(shuffle_partitions(rows), min_tasks or 1)
+        hot = _hot_ids(rows.select(key), saved.frame.select(id_column), partitions)
+        return cls(key, saved.join_side, id_column, hot, partitions if min_tasks else None)
 
     @property
     def is_broadcast(self) -> bool:
@@ -60,7 +75,8 @@ class FanOut:
 
         def salted(side: DataFrame, id_column: str, salt: Column) -> DataFrame:
             looked_up = attach(side, self.hot_ids.toDF(id_column, "_pieces"), [id_column], "left")
-            return looked_up.withColumn("_salt", salt).drop("_pieces")
+            side = looked_up.withColumn("_salt", salt).drop("_pieces")
+            return side.repartition(self.tasks, id_column, "_salt") if self.tasks else side
 
         pieces = F.coalesce("_pieces", F.lit(1))
         one_piece = F.pmod(F.xxhash64("*"), pieces)

@@ -93,12 +93,14 @@ def project(staging: Staging, *keep: str) -> Staging:
     )
 
 
-def fan_outs(markets: DataFrame, versions: Mapping[str, DataFrame]) -> list[FanOut]:
+def fan_outs(
+    markets: DataFrame, versions: Mapping[str, DataFrame], min_tasks: int | None = None
+) -> list[FanOut]:
     """The joins of projected markets to the projected ``versions`` of each named dimension."""
 
     def measure(name: str) -> FanOut:
         key, id_column = JOIN_KEYS[name]
-        return FanOut.measure(markets, key, versions[name], id_column)
+        return FanOut.measure(markets, key, versions[name], id_column, min_tasks)
 
     return side_by_side(markets.sparkSession, measure, versions)
 
@@ -107,14 +109,14 @@ def join_all(markets: DataFrame, dimensions: Iterable[FanOut]) -> DataFrame:
     return reduce(lambda rows, dimension: dimension.join(rows), dimensions, markets)
 
 
-def _quotes_by_market(markets: DataFrame) -> DataFrame:
+def _quotes_by_market(markets: DataFrame, tasks: int) -> DataFrame:
     """The distinct quotes, each market's together unless they fill more than a task.
 
     Markets are dealt out by a hash, which spreads those of an id with many versions.
     """
     market, within = ("baseId", "exchangeId", "quoteId"), ("updated", "priceQuote")
     hashed = markets.withColumn("_market", F.xxhash64(*market))
-    quotes = distinct_in_ranges(hashed, ["_market", *within], tasks_for(markets, QUOTES_PER_TASK))
+    quotes = distinct_in_ranges(hashed, ["_market", *within], tasks)
     return kept_in_order(quotes.drop("_market"), [*market, *within])
 
 
@@ -131,8 +133,9 @@ def wide_table(staging: Staging, limit: int | None = None) -> DataFrame:
     """
     inputs = project(staging)
     versions = {name: getattr(inputs, name).distinct() for name in JOIN_KEYS}
-    joins = sorted(fan_outs(inputs.markets, versions), key=lambda join: join.is_broadcast)
-    wide = join_all(_quotes_by_market(inputs.markets), joins).select(*WIDE_COLUMNS)
+    tasks = tasks_for(inputs.markets, QUOTES_PER_TASK)
+    joins = sorted(fan_outs(inputs.markets, versions, tasks), key=lambda join: join.is_broadcast)
+    wide = join_all(_quotes_by_market(inputs.markets, tasks), joins).select(*WIDE_COLUMNS)
     return wide if limit is None else cap_rows(wide, limit, spread_by=FROM_MARKETS)
 
 

@@ -134,3 +134,25 @@ def test_an_export_gives_each_core_equally_many_files(spark, polled, monkeypatch
     quotes = markets(spark, [quote(n, baseId="asset0") for n in range(20 * cores + 1)])
     folder = star.export(polled._replace(markets=quotes), Warehouse.scratch(spark))
     assert len(spark.read.parquet(folder).inputFiles()) == 2 * cores
+
+
+@pytest.fixture
+def large_assets(configure, monkeypatch):
+    """Of the three dimensions, only the assets count as too large to broadcast."""
+    monkeypatch.setattr(lineage, "BROADCAST_BYTES", 1000)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+def test_a_large_dimension_is_joined_in_tasks_of_bounded_size(
+    spark, polled, large_assets, monkeypatch
+):
+    monkeypatch.setattr("quoteloom.plans.wide.QUOTES_PER_TASK", 100)
+    bases = [f"asset{number}" for number in range(1000)]
+    many = polled._replace(
+        assets=staging(spark, assets=[{"id": base} for base in bases]).assets,
+        markets=markets(spark, [quote(n, baseId=base) for n in range(3) for base in bases]),
+    )
+    files = stored_files(spark.read.parquet(star.export(many, Warehouse.scratch(spark))))
+    sizes = [file.metadata.num_rows for file in files]
+    assert sum(sizes) == 3000
+    assert max(sizes) < 200
