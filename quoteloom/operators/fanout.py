@@ -29,6 +29,10 @@ def _hot_ids(uses: DataFrame, versions: DataFrame, partitions: int) -> DataFrame
     return checkpoint(hot.select("_id", F.ceil(F.col("rows") / piece).alias("_pieces"))).join_side
 
 
+def _pieces() -> Column:
+    return F.coalesce("_pieces", F.lit(1))
+
+
 @dataclass(frozen=True)
 class FanOut:
     """The ``versions`` of some ids, measured once and ready to join to rows by their ``key``.
@@ -67,21 +71,27 @@ class FanOut:
     def only(self, condition: Column) -> "FanOut":
         return replace(self, versions=self.versions.where(condition))
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in the tasks of a join that is not broadcast, with a column that it drops again.
+
+        Equal rows meet there, so making them distinct before the join takes no further shuffle.
+        """
+        one_piece = F.pmod(F.xxhash64("*"), _pieces())
+        return self._salted(rows, self.key, one_piece).withColumnRenamed("_salt", "_row_salt")
+
     def join(self, rows: DataFrame, fits: Column | bool = True, how: str = "inner") -> DataFrame:
         """Every row with every version of its id that ``fits``. Null ids match nothing."""
         matches = (F.col(self.key) == F.col(self.id_column)) & fits
         if self.hot_ids is None:
             return rows.join(self.versions, matches, how)
 
-        def salted(side: DataFrame, id_column: str, salt: Column) -> DataFrame:
-            looked_up = attach(side, self.hot_ids.toDF(id_column, "_pieces"), [id_column], "left")
-            side = looked_up.withColumn("_salt", salt).drop("_pieces")
-            return side.repartition(self.tasks, id_column, "_salt") if self.tasks else side
-
-        pieces = F.coalesce("_pieces", F.lit(1))
-        one_piece = F.pmod(F.xxhash64("*"), pieces)
-        every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
-        left = salted(rows, self.key, one_piece).withColumnRenamed("_salt", "_row_salt")
-        right = salted(self.versions, self.id_column, every_piece)
+        every_piece = F.explode(F.sequence(F.lit(0), _pieces() - 1))
+        left = rows if "_row_salt" in rows.columns else self.spread(rows)
+        right = self._salted(self.versions, self.id_column, every_piece)
         joined = left.join(right, matches & (F.col("_row_salt") == F.col("_salt")), how)
         return joined.drop("_row_salt", "_salt")
+
+    def _salted(self, side: DataFrame, id_column: str, salt: Column) -> DataFrame:
+        looked_up = attach(side, self.hot_ids.toDF(id_column, "_pieces"), [id_column], "left")
+        side = looked_up.withColumn("_salt", salt).drop("_pieces")
+        return side.repartition(self.tasks, id_column, "_salt") if self.tasks else side

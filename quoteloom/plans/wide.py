@@ -109,12 +109,15 @@ def join_all(markets: DataFrame, dimensions: Iterable[FanOut]) -> DataFrame:
     return reduce(lambda rows, dimension: dimension.join(rows), dimensions, markets)
 
 
-def _quotes_by_market(markets: DataFrame, tasks: int) -> DataFrame:
+def _quotes_by_market(markets: DataFrame, tasks: int, first_join: FanOut) -> DataFrame:
     """The distinct quotes, each market's together unless they fill more than a task.
 
-    Markets are dealt out by a hash, which spreads those of an id with many versions.
+    Markets are dealt out by a hash, which spreads those of an id with many versions. If the
+    ``first_join`` has to shuffle the quotes anyway, they are dealt out only once, as it needs them.
     """
     market, within = ("baseId", "exchangeId", "quoteId"), ("updated", "priceQuote")
+    if not first_join.is_broadcast:
+        return kept_in_order(first_join.spread(markets).distinct(), [*market, *within])
     hashed = markets.withColumn("_market", F.xxhash64(*market))
     quotes = distinct_in_ranges(hashed, ["_market", *within], tasks)
     return kept_in_order(quotes.drop("_market"), [*market, *within])
@@ -135,7 +138,7 @@ def wide_table(staging: Staging, limit: int | None = None) -> DataFrame:
     versions = {name: getattr(inputs, name).distinct() for name in JOIN_KEYS}
     tasks = tasks_for(inputs.markets, QUOTES_PER_TASK)
     joins = sorted(fan_outs(inputs.markets, versions, tasks), key=lambda join: join.is_broadcast)
-    wide = join_all(_quotes_by_market(inputs.markets, tasks), joins).select(*WIDE_COLUMNS)
+    wide = join_all(_quotes_by_market(inputs.markets, tasks, joins[0]), joins).select(*WIDE_COLUMNS)
     return wide if limit is None else cap_rows(wide, limit, spread_by=FROM_MARKETS)
 
 

@@ -156,3 +156,14 @@ def test_a_large_dimension_is_joined_in_tasks_of_bounded_size(
     sizes = [file.metadata.num_rows for file in files]
     assert sum(sizes) == 3000
     assert max(sizes) < 200
+
+
+def test_quotes_are_made_distinct_and_meet_a_large_dimension_in_one_shuffle(
+    spark, polled, large_assets
+):
+    prices = [None, float("nan"), 0.0, -0.0, *map(float, range(1, 30))]
+    quotes = [{**quote(baseId="asset0"), "priceQuote": price} for price in prices * 2]
+    wide = wide_table(polled._replace(markets=markets(spark, quotes)))
+    assert wide.count() == (len(prices) - 1) * VERSIONS
+    # One shuffle of the quotes and one of the assets.
+    assert final_plan(wide).count("ShuffleQueryStage") == 2
